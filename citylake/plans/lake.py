@@ -7,6 +7,8 @@ from citylake.sources.bronze import BronzeFolder
 from citylake.sources.paths import ScratchFolder
 from citylake.sources.table import Table
 
+WEATHER_SHARDS = 4
+
 _SPLIT_BY_CITY = ("daily_aggregates", "merged_daily")
 
 
@@ -19,7 +21,7 @@ class Lake:
     gigabytes, and keep it for the life of the lake.
     """
 
-    def __init__(self, spark: SparkSession, root: str, weather_shards: int = 4):
+    def __init__(self, spark: SparkSession, root: str, weather_shards: int = WEATHER_SHARDS):
         self.spark = spark
         self.root = root = root.rstrip("/")
 

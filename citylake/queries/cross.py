@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citylake.operators.air.levels import air_city_hourly, air_daily
 from citylake.operators.bikes.rollups import bikes_city_hourly, moves_city_hourly
 from citylake.operators.bikes.series import station_series
-from citylake.operators.cross import daily, exposure, hourly
+from citylake.operators.cross import daily, exposure, hourly, routes
 from citylake.operators.weather.rollups import weather_city_hourly, weather_city_instants
 from citylake.plans import air as air_jobs
 from citylake.plans import cross as jobs
@@ -96,6 +96,12 @@ def cyclist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.cyclist_exposure(series, inputs.air(spark, data_dir))
 
 
+def low_exposure_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes to a city's busiest stations that avoid its most polluted areas during a peak."""
+    series = station_series(inputs.bikes_with_repeats(spark, data_dir))
+    return routes.low_exposure_routes(series, inputs.air(spark, data_dir))
+
+
 def _city_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     air = air_daily(inputs.air(spark, data_dir))
     return air, weather_city_daily(spark, data_dir), bike_city_daily(spark, data_dir)

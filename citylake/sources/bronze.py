@@ -75,6 +75,7 @@ class BronzeFolder:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Like ``read``, as a stream of the files that arrive."""
+        LakePath(self.spark, self.path).make_folder()
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         options = {"recursiveFileLookup": True, **stream_options(files_per_batch)}
         return _named(self._as_text(reader.options(**options).load(self.path)))

@@ -32,6 +32,9 @@ class LakePath:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if fnmatchcase(name, pattern))
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -59,7 +62,7 @@ class ScratchFolder(LakePath):
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         super().__init__(spark, f"{parent or shared_folder(spark)}/citylake-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
