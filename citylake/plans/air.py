@@ -9,7 +9,7 @@ from citylake.operators.air.clean import clean_air
 from citylake.operators.air.levels import air_daily
 from citylake.operators.audit import file_outcomes
 from citylake.plans.lake import Lake
-from citylake.plans.steps import read_or_report, report_files, write_reports
+from citylake.plans.steps import has_data, report_files, write_reports
 from citylake.runtime import materialize
 from citylake.sources.bronze import with_bronze_date
 from citylake.sources.formats import air_documents, format_air_documents, parse_air_files
@@ -48,10 +48,10 @@ def load_bronze(lake: Lake) -> dict[str, int]:
     return load_files(lake, bronze_files(lake))
 
 
-def build_gold(lake: Lake, city: str | None = None) -> None:
+def build_gold(lake: Lake, city: str | None = None, even_if_empty: bool = False) -> None:
     """Replace the Gold air table, or one city of it; warn and write nothing without Silver data."""
-    silver = read_or_report(lake.silver_air, F.col("city") == city if city else None)
-    if silver is None:
+    silver = lake.silver_air.read(F.col("city") == city if city else None)
+    if not (even_if_empty or has_data(silver, "Silver air")):
         return
     gold = lake.gold(GOLD_TABLE)
     if city:

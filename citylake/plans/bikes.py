@@ -10,7 +10,7 @@ from citylake.operators.bikes.clean import clean_bikes, with_fill_rate
 from citylake.operators.bikes.collect import flatten_stations, select_networks
 from citylake.operators.bikes.rollups import bikes_city_daily
 from citylake.plans.lake import Lake
-from citylake.plans.steps import read_or_report, report_files, write_gold
+from citylake.plans.steps import has_data, report_files, write_gold
 from citylake.runtime import materialize
 from citylake.sources.formats import bike_rows, format_bike_rows, parse_bike_files
 
@@ -55,9 +55,10 @@ def load_bronze(lake: Lake) -> dict[str, int]:
     return load_files(lake, lake.bronze_bikes.read())
 
 
-def build_gold(lake: Lake) -> None:
+def build_gold(lake: Lake, even_if_empty: bool = False) -> None:
     """Replace the five Gold bike tables, or warn and write nothing without Silver data."""
-    if (silver := read_or_report(lake.silver_bikes)) is not None:
+    silver = lake.silver_bikes.read()
+    if even_if_empty or has_data(silver, "Silver bike"):
         write_gold(lake, with_fill_rate(silver), GOLD_TABLES)
 
 

@@ -4,12 +4,11 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from citylake.operators.audit import status_counts
 from citylake.plans.lake import Lake
 from citylake.runtime import run_together
-from citylake.sources.table import Table
 
 log = logging.getLogger("citylake")
 
@@ -23,13 +22,12 @@ def report_files(job: str, files: DataFrame, by: Sequence[str] = ()) -> dict[str
     return counts
 
 
-def read_or_report(table: Table, where: Column | None = None) -> DataFrame | None:
-    """The table's rows or, with a warning, ``None`` if it has none."""
-    rows = table.read(where)
-    if rows.isEmpty():
-        log.warning("There is no data in %s, so nothing is built from it.", table.path)
-        return None
-    return rows
+def has_data(rows: DataFrame, what: str) -> bool:
+    """Whether there are any ``rows``; warns if not."""
+    is_empty = rows.isEmpty()
+    if is_empty:
+        log.warning("There is no %s data, so nothing is built from it.", what)
+    return not is_empty
 
 
 def write_gold(lake: Lake, silver: DataFrame, tables: Mapping[str, Operator]) -> None:

@@ -69,9 +69,10 @@ def load_bronze(lake: Lake) -> dict[str, int]:
     return load_files(lake, lake.bronze_weather.read())
 
 
-def build_gold(lake: Lake) -> None:
+def build_gold(lake: Lake, even_if_empty: bool = False) -> None:
     """Replace the four Gold weather tables. Raises ``NoDataError`` without Silver data."""
-    write_gold(lake, lake.silver_weather.require(), GOLD_TABLES)
+    silver = lake.silver_weather.read() if even_if_empty else lake.silver_weather.require()
+    write_gold(lake, silver, GOLD_TABLES)
 
 
 def build_daily(lake: Lake, catalog: DataFrame) -> None:
