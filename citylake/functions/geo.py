@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
+AXES = ("_x", "_y", "_z")
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -20,11 +20,18 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return F.atan2(F.sqrt(share), F.sqrt(F.abs(1 - share))) * (2 * EARTH_RADIUS_KM)
 
 
-def earth_centred_km(latitude: Column | str, longitude: Column | str) -> list[Column]:
-    """A point's three Cartesian coordinates, which have no seam at the poles or the date line."""
+def earth_centred_km(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
+    """A point's coordinates on the three ``AXES``, which have no seam at a pole or the date line."""
     from_axis = F.cos(F.radians(latitude)) * EARTH_RADIUS_KM
-    return [
-        from_axis * F.cos(F.radians(longitude)),
-        from_axis * F.sin(F.radians(longitude)),
-        F.sin(F.radians(latitude)) * EARTH_RADIUS_KM,
-    ]
+    return {
+        "_x": from_axis * F.cos(F.radians(longitude)),
+        "_y": from_axis * F.sin(F.radians(longitude)),
+        "_z": F.sin(F.radians(latitude)) * EARTH_RADIUS_KM,
+    }
+
+
+def alignment_with(latitude: float, longitude: float) -> Column:
+    """The dot product of a row's ``AXES`` with a fixed place's direction: the larger, the nearer."""
+    north, east = math.radians(latitude), math.radians(longitude)
+    unit = math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+    return F.expr(" + ".join(f"{axis} * {part!r}D" for axis, part in zip(AXES, unit)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake import schemas
-from citylake.domain import CITIES, POLLUTANTS, UNKNOWN_CITY, City
+from citylake.domain import CITIES, POLLUTANT_LABELS, POLLUTANTS, UNKNOWN_CITY, City
 from citylake.functions.numbers import finite, parse_number
 from citylake.functions.times import DAY, parse_iso_time
 from citylake.operators.cities import assign_city
@@ -80,12 +80,14 @@ def flatten_sensors(sites: DataFrame) -> DataFrame:
 def normalize_pollutants(readings: DataFrame, rules: AirRules = DEFAULT_RULES) -> DataFrame:
     """Add the first ``pollutant`` code found in the parameter's name, ignoring case and dots."""
     name = F.col("_name")
-    matches = [
-        F.when(F.trim(name) == code if rules.exact_names else name.contains(code), code)
-        for code in POLLUTANTS
-    ]
-    named = with_computed(readings, _name=F.replace(F.lower("parameter"), F.lit(".")))
-    return named.withColumn("pollutant", F.coalesce(*matches)).drop("_name")
+    if rules.exact_names:
+        spelling = F.trim(F.lower("parameter"))
+        tests = {code: name.isin(code, label.lower()) for code, label in POLLUTANT_LABELS.items()}
+    else:
+        spelling = F.replace(F.lower("parameter"), F.lit("."))
+        tests = {code: name.contains(code) for code in POLLUTANTS}
+    pollutant = F.coalesce(*[F.when(test, code) for code, test in tests.items()])
+    return with_computed(readings, _name=spelling).withColumn("pollutant", pollutant).drop("_name")
 
 
 def validate_measurements(readings: DataFrame, rules: AirRules = DEFAULT_RULES) -> DataFrame:

@@ -2,43 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.functions.times import add_seconds, utc_date
-from citylake.operators.frames import union_tables
+from citylake.functions.times import DAY, HOUR
+
+_MICROS = 1_000_000
 
 
 def join_latest(
-    events: DataFrame, states: DataFrame, on: Sequence[str], state_time: str, max_age_seconds: int
+    events: DataFrame,
+    states: DataFrame,
+    on: Sequence[str],
+    state_time: str,
+    max_age_seconds: int,
+    slot_seconds: int = HOUR,
 ) -> DataFrame:
     """Add to each event the columns of the latest state at or before its ``timestamp``.
 
     ``states`` holds one row per ``on`` and ``state_time``. A state older than ``max_age_seconds``
     does not match, and an event without a match gets nulls.
 
-    Only the distinct event times are sorted among the states, one key and day per window, each
-    state being repeated in the days it can reach. The events then take their match by equi-join.
+    The states, sorted one key and day at a time, become the disjoint spans in which each is the
+    latest. Events are never sorted by key: they equi-join on key and time slot, and so meet only the
+    few spans that overlap their slot.
     """
     columns = [name for name in states.columns if name not in on]
-    asked = events.select(*on, "timestamp").distinct().withColumn("_day", utc_date("timestamp"))
-    days = F.sequence(utc_date(state_time), utc_date(add_seconds(state_time, max_age_seconds)))
-    known = states.select(
-        *on,
-        F.col(state_time).alias("timestamp"),
-        F.struct(*columns).alias("_state"),
-        F.explode(days).alias("_day"),
-    )
-    so_far = (
-        Window.partitionBy(*on, "_day")
-        .orderBy("timestamp", F.isnull("_state"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day, slot = DAY * _MICROS, slot_seconds * _MICROS
+    observed = F.unix_micros(state_time)
+    expires = observed + max_age_seconds * _MICROS
+    superseded = F.lead(observed).over(Window.partitionBy(*on, "_day").orderBy(state_time))
+    first, last = F.col("_first"), F.col("_last")
+    spans = (
+        states.withColumn("_day", _periods(observed, expires, day))
+        .withColumn("_first", F.greatest(observed, "_day"))
+        .withColumn("_last", F.least(expires, superseded - 1, F.col("_day") + (day - 1)))
+        .where(first <= last)
+        .withColumn("_slot", _periods(first, last, slot))
+        .withColumnsRenamed({name: f"_{name}" for name in on})
     )
-    is_fresh = F.col("timestamp") <= add_seconds(f"_latest.{state_time}", max_age_seconds)
-    matches = (
-        union_tables(known, asked)
-        .withColumn("_latest", F.last("_state", ignorenulls=True).over(so_far))
-        .where(F.isnull("_state") & is_fresh)
-        .select(*on, "timestamp", "_latest.*")
-    )
-    return events.join(matches, [*on, "timestamp"], "left").select(*events.columns, *columns)
+    asked = F.unix_micros("timestamp")
+    matches = [
+        *[F.col(name) == F.col(f"_{name}") for name in on],
+        _period_start(asked, slot) == F.col("_slot"),
+        asked.between(first, last),
+    ]
+    return events.join(spans, matches, "left").select(*events.columns, *columns)
+
+
+def _period_start(micros: Column, length: int) -> Column:
+    return micros - F.pmod(micros, F.lit(length))
+
+
+def _periods(first: Column, last: Column, length: int) -> Column:
+    """A generator of the start of each period of ``length`` that a span overlaps."""
+    bounds = _period_start(first, length), _period_start(last, length)
+    return F.explode(F.sequence(*bounds, F.lit(length)))

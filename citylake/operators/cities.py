@@ -6,11 +6,11 @@ points against a table of places, use ``citylake.operators.spatial.nearest_withi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.domain import CITIES, CITY_RADIUS_KM, UNKNOWN_CITY, City
-from citylake.functions.geo import KM_PER_DEGREE, great_circle_km
+from citylake.functions.geo import alignment_with, earth_centred_km, great_circle_km
 from citylake.operators.frames import with_computed
 
 
@@ -22,27 +22,19 @@ def assign_nearest_city(
     Ties go to the earlier city. Without a centre within ``max_km``, or without finite coordinates,
     the city is ``"unknown"`` and the distance null.
     """
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    past_a_pole = F.abs(latitude) > 90
-    band = 1.001 * max_km / KM_PER_DEGREE
-
-    def candidate(priority: int, city: City) -> Column:
-        distance = great_circle_km(latitude, longitude, F.lit(city.latitude), F.lit(city.longitude))
-        # Latitude alone rules out most centres before any trigonometry.
-        may_be_near = (F.abs(latitude - city.latitude) <= band) | past_a_pole
-        return F.when(may_be_near, F.struct(distance, F.lit(priority), F.lit(city.name)))
-
-    nearest = F.array_min(F.array(*[candidate(*entry) for entry in enumerate(cities)]))
-    in_range = F.col("_nearest.col1") <= max_km
-    return (
-        with_computed(points, _nearest=nearest)
-        .withColumns(
-            {
-                "city": F.when(in_range, F.col("_nearest.col3")).otherwise(UNKNOWN_CITY),
-                "distance_km": F.when(in_range, F.col("_nearest.col1")),
-            }
-        )
-        .drop("_nearest")
+    point = F.col("latitude"), F.col("longitude")
+    # The nearest centre is the one that lies most in the point's direction from the Earth's centre.
+    # That takes no trigonometry per city, and only the winner's distance is worked out.
+    alignments = F.array(*[alignment_with(city.latitude, city.longitude) for city in cities])
+    winner = F.array_position("_alignments", F.array_max("_alignments")).cast("int")
+    name, *centre = (F.try_element_at(F.lit(list(field)), "_winner") for field in zip(*cities))
+    aligned = points.withColumns(earth_centred_km(*point)).withColumn("_alignments", alignments)
+    measured = with_computed(aligned.withColumn("_winner", winner), _km=great_circle_km(*point, *centre))
+    in_range = F.col("_km") <= max_km
+    return measured.select(
+        *points.columns,
+        F.when(in_range, name).otherwise(UNKNOWN_CITY).alias("city"),
+        F.when(in_range, F.col("_km")).alias("distance_km"),
     )
 
 

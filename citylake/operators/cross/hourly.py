@@ -1,7 +1,5 @@
 """The three feeds by city and hour, and how the weather moves bike use."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from citylake.operators.cross.daily import (
     MILD_TO_C,
     WINDY_FROM_MS,
 )
-from citylake.operators.frames import where_present
+from citylake.operators.frames import union_tables, where_present
 
 _CITY_HOUR = ["city", "hour_start"]
 
@@ -22,8 +20,10 @@ def merge_city_hourly(
     air: DataFrame, weather: DataFrame, bikes: DataFrame, moves: DataFrame
 ) -> DataFrame:
     """One row per city and hour of any of the hourly tables; an hour without steps moved none."""
-    tables = air, weather, bikes, moves
-    merged = reduce(lambda left, right: left.join(right, _CITY_HOUR, "full"), tables)
+    # A union and one aggregation shuffle once, where a chain of full joins would shuffle at each.
+    stacked = union_tables(air, weather, bikes, moves)
+    figures = [F.max(name).alias(name) for name in stacked.columns if name not in _CITY_HOUR]
+    merged = stacked.groupBy(_CITY_HOUR).agg(*figures)
     return merged.fillna(0, ["bikes_moved", "observed_seconds"])
 
 

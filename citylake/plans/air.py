@@ -1,5 +1,8 @@
 """The air-quality feed, from its documents to its report."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from citylake.plans.steps import has_data, report_files, write_reports
 from citylake.runtime import materialize
 from citylake.sources.bronze import with_bronze_date
 from citylake.sources.formats import air_documents, format_air_documents, parse_air_files
+from citylake.sources.paths import staged
 
 GOLD_TABLE = "daily_aggregates"
 
@@ -33,13 +37,13 @@ def bronze_files(lake: Lake) -> DataFrame:
 
 def load_documents(lake: Lake, documents: DataFrame) -> None:
     """Clean nested documents into Silver, replacing the earlier rows of their files."""
-    lake.silver_air.upsert(clean_air(documents), SILVER_KEYS)
+    lake.silver_air.load(clean_air(documents), SILVER_KEYS)
 
 
 def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
     """Clean JSON files into Silver, skipping bad ones, and return the number of files by status."""
-    cleaned, counts = _clean_files(files)
-    lake.silver_air.upsert(cleaned, SILVER_KEYS)
+    with _cleaning(files) as (cleaned, counts):
+        lake.silver_air.upsert(cleaned, SILVER_KEYS)
     return counts
 
 
@@ -67,20 +71,10 @@ def merge_late_files(lake: Lake, files: DataFrame) -> DataFrame:
     Gold is updated first, from Silver as it is about to be. In the other order, a stop between the
     two would forget which days the replaced rows belonged to, and leave those days stale for good.
     """
-    arriving, _ = _clean_files(files)
     lake.silver_air.finish_interrupted_update()
-    stored = lake.silver_air.read()
-    deliveries = arriving.select(*SILVER_KEYS).distinct()
-
-    same_folders = lake.silver_air.lies_in(lake.silver_air.partition_sizes(arriving))
-    replaced = stored.where(same_folders).join(deliveries, SILVER_KEYS, "left_semi")
-    changed = replaced.unionByName(arriving).select("city", utc_date("timestamp").alias("date"))
-    affected = materialize(changed.distinct())
-
-    survivors = _during(stored, affected).join(deliveries, SILVER_KEYS, "left_anti")
-    refreshed = air_daily(survivors.unionByName(arriving)).join(affected, CITY_DAY, "left_semi")
-    lake.gold(GOLD_TABLE).upsert(refreshed, CITY_DAY, retired=affected)
-    lake.silver_air.upsert(arriving, SILVER_KEYS)
+    with _cleaning(files) as (arriving, _):
+        affected = _refresh_gold(lake, arriving)
+        lake.silver_air.upsert(arriving, SILVER_KEYS)
     return affected
 
 
@@ -99,10 +93,29 @@ def build_report(lake: Lake) -> None:
     write_reports(lake, tables)
 
 
-def _clean_files(files: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    parsed = materialize(parse_air_files(files))
-    cleaned = materialize(clean_air(air_documents(parsed)))
-    return cleaned, report_files("Air cleaning", file_outcomes(parsed, cleaned))
+@contextmanager
+def _cleaning(files: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """The files' cleaned rows and the number of files by status, for the length of a block."""
+    with (
+        staged(parse_air_files(files)) as parsed,
+        staged(clean_air(air_documents(parsed))) as cleaned,
+    ):
+        yield cleaned, report_files("Air cleaning", file_outcomes(parsed, cleaned))
+
+
+def _refresh_gold(lake: Lake, arriving: DataFrame) -> DataFrame:
+    """Bring Gold in line with Silver as it will be with ``arriving``; return the changed days."""
+    stored = lake.silver_air.read()
+    deliveries = arriving.select(*SILVER_KEYS).distinct()
+    same_folders = lake.silver_air.lies_in(lake.silver_air.partition_sizes(arriving))
+    replaced = stored.where(same_folders).join(deliveries, SILVER_KEYS, "left_semi")
+    changed = replaced.unionByName(arriving).select("city", utc_date("timestamp").alias("date"))
+    affected = materialize(changed.distinct())
+
+    survivors = _during(stored, affected).join(deliveries, SILVER_KEYS, "left_anti")
+    refreshed = air_daily(survivors.unionByName(arriving)).join(affected, CITY_DAY, "left_semi")
+    lake.gold(GOLD_TABLE).load(refreshed, CITY_DAY, retired=affected)
+    return affected
 
 
 def _during(readings: DataFrame, days: DataFrame) -> DataFrame:

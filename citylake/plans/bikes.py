@@ -11,8 +11,8 @@ from citylake.operators.bikes.collect import flatten_stations, select_networks
 from citylake.operators.bikes.rollups import bikes_city_daily
 from citylake.plans.lake import Lake
 from citylake.plans.steps import has_data, report_files, write_gold
-from citylake.runtime import materialize
 from citylake.sources.formats import bike_rows, format_bike_rows, parse_bike_files
+from citylake.sources.paths import staged
 
 GOLD_TABLES = {
     "taux_par_station": availability.station_fill_ranking,
@@ -35,7 +35,7 @@ def collect_snapshots(
 
 def load_rows(lake: Lake, rows: DataFrame) -> None:
     """Clean raw station rows into Silver, each snapshot replacing its earlier version."""
-    lake.silver_bikes.upsert(clean_bikes(rows), ["source_file"], retired=rows)
+    lake.silver_bikes.load(clean_bikes(rows), ["source_file"], retired=rows)
 
 
 def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
@@ -44,10 +44,13 @@ def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
     A snapshot that lists a station replaces its earlier version, even if no row of it is valid. An
     unreadable or empty one changes nothing.
     """
-    parsed = materialize(parse_bike_files(files))
-    cleaned = materialize(clean_bikes(bike_rows(parsed)))
-    lake.silver_bikes.upsert(cleaned, ["source_file"], retired=parsed.where(F.size("stations") > 0))
-    return report_files("Bike cleaning", file_outcomes(parsed, cleaned))
+    with (
+        staged(parse_bike_files(files)) as parsed,
+        staged(clean_bikes(bike_rows(parsed))) as cleaned,
+    ):
+        delivered = parsed.where(F.size("stations") > 0)
+        lake.silver_bikes.upsert(cleaned, ["source_file"], retired=delivered)
+        return report_files("Bike cleaning", file_outcomes(parsed, cleaned))
 
 
 def load_bronze(lake: Lake) -> dict[str, int]:

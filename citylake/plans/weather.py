@@ -14,6 +14,7 @@ from citylake.plans.steps import report_files, write_gold, write_reports
 from citylake.runtime import materialize
 from citylake.sources.archive import Archive, download
 from citylake.sources.formats import parse_weather_files, weather_lines
+from citylake.sources.paths import staged
 
 EARLIER_YEARS = 5
 
@@ -53,15 +54,17 @@ def download_missing(
 
 def load_lines(lake: Lake, lines: DataFrame) -> None:
     """Clean raw lines into Silver. A file that keeps a row replaces its earlier version."""
-    lake.silver_weather.upsert(clean_weather(lines), ["source_file"])
+    lake.silver_weather.load(clean_weather(lines), ["source_file"])
 
 
 def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
     """Clean CSV files into Silver, skipping bad ones, and return the number of files by status."""
-    parsed = materialize(parse_weather_files(files))
-    cleaned = materialize(clean_weather(weather_lines(parsed)))
-    lake.silver_weather.upsert(cleaned, ["source_file"])
-    return report_files("Weather cleaning", file_outcomes(parsed, cleaned))
+    with (
+        staged(parse_weather_files(files)) as parsed,
+        staged(clean_weather(weather_lines(parsed))) as cleaned,
+    ):
+        lake.silver_weather.upsert(cleaned, ["source_file"])
+        return report_files("Weather cleaning", file_outcomes(parsed, cleaned))
 
 
 def load_bronze(lake: Lake) -> dict[str, int]:

@@ -4,6 +4,8 @@ Nothing is inferred from files: a column that a file lacks reads as null, and ev
 has all its columns.
 """
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 BIKE_SNAPSHOT_ROW = """
@@ -102,4 +104,9 @@ GOLD = {
 
 def column_names(schema: str) -> list[str]:
     """The top-level column names of a DDL schema, in order."""
-    return StructType.fromDDL(schema).fieldNames()
+    return _parsed(schema).fieldNames()
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

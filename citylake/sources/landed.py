@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citylake import schemas
+from citylake.runtime import spread
 
-# The columns by which the tables that are costly to parse are dealt out to idle cores.
+# The tables that are costly to parse, with keys that keep a reading's repeats in one task.
 _SPREAD_KEYS = {
-    "weather_obs": ("source_file", "row_no"),
+    "weather_obs": ("source_file", "station"),
     "weather_archive": ("source_file",),
     "bike_readings": ("source_file", "station_id"),
     "bike_files": ("source_file",),
@@ -16,17 +17,9 @@ _SPREAD_KEYS = {
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the ``schemas.LANDED`` tables.
-
-    Spark cuts a scan into one split per core, but none under a few megabytes, which would leave the
-    parsing of a small table to one or two cores. Such a table is dealt out first; a table large
-    enough to occupy the cluster is never shuffled here.
-    """
+    """Read one of the ``schemas.LANDED`` tables."""
     rows = spark.read.schema(schemas.LANDED[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in _SPREAD_KEYS and rows.rdd.getNumPartitions() <= cores // 2:
-        return rows.repartition(cores, *_SPREAD_KEYS[name])
-    return rows
+    return spread(rows, *_SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
 
 
 def stream_landed(

@@ -1,9 +1,11 @@
-"""Folder listings and marker files, on any file system that the Spark session can reach."""
+"""Listings, marker files and scratch folders, on any file system that Spark can reach."""
 
 import uuid
-from fnmatch import fnmatchcase
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from citylake.runtime import shared_folder
 
@@ -12,8 +14,8 @@ class LakePath:
     """A path in the session's Hadoop file systems. ``str()`` gives its qualified URI."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(uri)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
 
@@ -21,16 +23,22 @@ class LakePath:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> "LakePath":
-        return LakePath(self._spark, f"{self}/{child}")
+        return self._at(f"{self}/{child}")
+
+    def _at(self, uri: str) -> "LakePath":
+        """Another path on the same file system."""
+        other = copy(self)
+        other._path = self._new_path(uri)
+        return other
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def children(self, pattern: str = "[!._]*") -> list[str]:
-        """The names in this folder that match ``pattern``: by default, those that Spark reads."""
+    def children(self) -> list[str]:
+        """The names in this folder, without the hidden ones that Spark does not read."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if fnmatchcase(name, pattern))
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -44,7 +52,7 @@ class LakePath:
 
     def create(self, text: str = "") -> None:
         """Make this new file appear whole, or not at all."""
-        draft = LakePath(self._spark, f"{self}.{uuid.uuid4().hex}.tmp")
+        draft = self._at(f"{self}.{uuid.uuid4().hex}.tmp")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -57,15 +65,32 @@ class LakePath:
             raise OSError(f"Could not rename {self} to {target}.")
 
 
-class ScratchFolder(LakePath):
+class ScratchFolder:
     """A new folder with a unique name: the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
-        super().__init__(spark, f"{parent or shared_folder(spark)}/citylake-{uuid.uuid4().hex}")
-        self.make_folder()
+        self._own = LakePath(spark, f"{parent or shared_folder(spark)}/citylake-{uuid.uuid4().hex}")
+        self._own.make_folder()
+
+    def __str__(self) -> str:
+        return str(self._own)
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
+        self._own._files.delete(self._own._path, True)
 
     def remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+        self._own._files.deleteOnExit(self._own._path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once and kept as Parquet in the shared folder for the length of a block.
+
+    Unlike with a checkpoint, each later pass reads only the columns that it needs.
+    """
+    folder = ScratchFolder(rows.sparkSession)
+    try:
+        rows.write.parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    finally:
+        folder.remove()

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 
 from citylake import schemas
-from citylake.runtime import materialize
-from citylake.sources.paths import LakePath, ScratchFolder
+from citylake.sources.paths import LakePath, ScratchFolder, staged
 
 ROWS_PER_WRITE_TASK = 4_000_000
 
@@ -77,20 +76,23 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         self._writer(rows, "overwrite").parquet(self.path)
 
+    def load(self, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> None:
+        """``upsert`` for rows that are costly to compute. A first load is written in one pass."""
+        self.finish_interrupted_update()
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        with staged(rows) as computed:
+            self.upsert(computed, keys, retired)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> None:
-        """Add ``rows`` in place of all stored rows that share their ``keys`` or those of ``retired``.
+        """Add ``rows`` in place of the stored rows that share ``keys`` with them or with ``retired``.
 
         The keys must decide a row's partition. Only partitions that hold an outdated row are
         rewritten; elsewhere the rows are appended. Repeating an upsert, finished or not, leaves the
-        same table.
+        same table. ``rows`` is read several times.
         """
         self.finish_interrupted_update()
-        if not self.exists():
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._writer(self._in_ranges(rows, tasks), "overwrite").parquet(self.path)
-            return
-
-        rows = materialize(rows.select(self.columns))
         sizes = self.partition_sizes(rows)
         outdated, touched = rows.select(*keys), set(sizes)
         if retired is not None:
@@ -101,10 +103,11 @@ class Table:
         stored = self.read_partitions(touched)
         stale = set(self.partition_sizes(stored.join(outdated, list(keys), "left_semi")))
         if stale:
-            survivors = stored.join(outdated, list(keys), "left_anti")
-            self.replace_partitions(stale, survivors.unionByName(rows).where(self.lies_in(stale)))
+            survivors = stored.where(self.lies_in(stale)).join(outdated, list(keys), "left_anti")
+            arrivals = rows.where(self.lies_in(stale)).select(self.columns)
+            self.replace_partitions(stale, survivors.unionByName(arrivals))
         if fresh := {partition: size for partition, size in sizes.items() if partition not in stale}:
-            additions = self._in_ranges(rows.where(~self.lies_in(stale)), self._tasks(fresh))
+            additions = self._in_ranges(rows.where(~self.lies_in(stale)), fresh)
             self._writer(additions, "append").parquet(self.path)
 
     def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
@@ -121,7 +124,9 @@ class Table:
 
         An unreadable file is an error here: an update must not mistake it for an empty one.
         """
-        folders = [str(path) for path in map(self._partition_folder, partitions) if path.exists()]
+        root = self._folder
+        paths = [root / self._subfolder(partition) for partition in partitions] if root.exists() else []
+        folders = [str(path) for path in paths if path.exists()]
         if not folders:
             return self._no_rows()
         return self._reader().option("basePath", self.path).parquet(*folders).select(self.columns)
@@ -158,11 +163,11 @@ class Table:
     def _publish(self, update: Mapping) -> None:
         rows = self._reader().parquet(update["rows"])
         sizes = self.partition_sizes(rows)
-        writer = self._writer(self._in_ranges(rows, self._tasks(sizes)), "overwrite")
+        writer = self._writer(self._in_ranges(rows, sizes), "overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite leaves a partition alone if no row belongs in it any more.
         for partition in set(map(tuple, update["partitions"])) - set(sizes):
-            if (folder := self._partition_folder(partition)).exists():
+            if (folder := self._folder / self._subfolder(partition)).exists():
                 self._no_rows().drop(*self.partition_by).write.parquet(str(folder), "overwrite")
         (self._updates / "pending").rename(self._updates / f"applied-{update['id']}")
 
@@ -174,10 +179,9 @@ class Table:
     def _updates(self) -> LakePath:
         return LakePath(self.spark, f"{self.path}/_updates")
 
-    def _partition_folder(self, partition: Partition) -> LakePath:
+    def _subfolder(self, partition: Partition) -> str:
         values = (_ESCAPED_IN_FOLDER_NAMES.sub(lambda c: f"%{ord(c[0]):02X}", v) for v in partition)
-        levels = [f"{name}={value}" for name, value in zip(self.partition_by, values)]
-        return LakePath(self.spark, "/".join([self.path, *levels]))
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
 
     def _partition_values(self) -> list[Column]:
         values = [F.expr(self.derived.get(name, name)) for name in self.partition_by]
@@ -187,13 +191,11 @@ class Table:
         derived = [F.expr(sql).alias(name) for name, sql in self.derived.items()]
         return rows.select(*self.columns, *derived)
 
-    def _in_ranges(self, rows: DataFrame, tasks: int) -> DataFrame:
+    def _in_ranges(self, rows: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
         """Equal shares of the rows in table order, so a large partition spans several tasks."""
-        return self._with_derived(rows).repartitionByRange(tasks, *self.partition_by, *self.sort_by)
-
-    def _tasks(self, sizes: Mapping[Partition, int]) -> int:
         side_by_side = min(len(sizes), self.spark.sparkContext.defaultParallelism)
-        return max(1, side_by_side, math.ceil(sum(sizes.values()) / ROWS_PER_WRITE_TASK))
+        tasks = max(1, side_by_side, math.ceil(sum(sizes.values()) / ROWS_PER_WRITE_TASK))
+        return self._with_derived(rows).repartitionByRange(tasks, *self.partition_by, *self.sort_by)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)

@@ -34,7 +34,7 @@ def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) ->
         change = fold(totals, daily_totals(clean_air(batch)), _added_totals, batch_id)
         months = totals.read_partitions(change.partitions)
         changed = months.join(change.additions, air.CITY_DAY, "left_semi")
-        lake.gold(air.GOLD_TABLE).upsert(air_daily_from_totals(changed), air.CITY_DAY)
+        lake.gold(air.GOLD_TABLE).load(air_daily_from_totals(changed), air.CITY_DAY)
 
     return start(lake, "air_daily", documents, write_batch, continuous)
 

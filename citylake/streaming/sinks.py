@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from citylake.plans.lake import Lake
-from citylake.runtime import materialize
+from citylake.runtime import materialize, spread
 from citylake.sources.paths import LakePath
 from citylake.sources.table import Partition, Table
 
@@ -34,10 +34,9 @@ def start(
     """
     trigger = {"processingTime": POLL_INTERVAL} if continuous else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        stream.writeStream.trigger(**trigger)
+        .foreachBatch(lambda batch, batch_id: write_batch(spread(batch, "source_file"), batch_id))
         .option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
-        .trigger(**trigger)
         .start()
     )
 
