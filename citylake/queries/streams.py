@@ -34,7 +34,7 @@ def stream_air_distinct_readings(spark: SparkSession, data_dir: str) -> DataFram
     """Keep one copy of each air reading, although successive snapshots deliver it again."""
     lake = Lake.scratch(spark)
     air.stream_distinct_readings(lake, _documents(spark, data_dir)).awaitTermination()
-    return air.distinct_readings_table(lake).read()
+    return air.distinct_readings(lake)
 
 
 def stream_bike_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_bike_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     """Raise one alert for each period in which a station keeps running empty or full."""
     lake = Lake.scratch(spark)
     bikes.stream_critical_alerts(lake, _bike_rows(spark, data_dir)).awaitTermination()
-    return bikes.critical_alerts_table(lake).read()
+    return bikes.critical_alerts(lake)
 
 
 def stream_cyclist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_cyclist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     feeds = _documents(spark, data_dir), _bike_rows(spark, data_dir)
     cyclists.stream_cyclist_alerts(lake, *feeds).awaitTermination()
-    return cyclists.cyclist_alerts_table(lake).read()
+    return cyclists.cyclist_alerts(lake)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from citylake.sources.landed import stream_options
 from citylake.sources.paths import LakePath
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]*+(?<!_)\z"
+_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]*\.[A-Za-z]+\z"
 _ENCODED_MARK = "~"
 
 

@@ -119,11 +119,12 @@ def format_air_documents(documents: DataFrame) -> DataFrame:
 
 
 def _with_json(files: DataFrame, opening: str, data_type: str) -> DataFrame:
-    """Add ``document``: the parsed content if it is one whole JSON value that starts with ``opening``.
+    """Add ``document``: the content, parsed, if it is one JSON value that starts with ``opening``.
 
-    Spark's parsers ignore what follows the first value, so the content is put in an envelope whose
-    last key is only reached if nothing does. Where a part has an unexpected type, ``from_json`` may
-    drop its neighbours too; such files are parsed again as a variant, which nulls only that part.
+    Spark's parsers ignore whatever follows the first value, so the content is put in an envelope:
+    nothing but a single whole value fits both into an object and into an array. Where a part has
+    an unexpected type, ``from_json`` may drop its neighbours too; such files are parsed again as a
+    variant, which nulls only that part.
     """
     envelope = F.concat(F.lit('{"value": '), "content", F.lit(', "whole": true}'))
     fields = f"value {data_type}, whole boolean"
@@ -131,9 +132,13 @@ def _with_json(files: DataFrame, opening: str, data_type: str) -> DataFrame:
     parsed = with_computed(files, quick=F.from_json(envelope, f"{fields}, misfit string", strict))
 
     careful = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{fields}>")
-    quick = F.col("quick").dropFields("misfit")
-    parsed = with_computed(parsed, read=F.coalesce(F.when(F.isnotnull("quick.misfit"), careful), quick))
-    is_whole = F.col("read.whole") & F.col("content").rlike(rf"^\s*\{opening}")
+    repaired = F.when(F.isnotnull("quick.misfit"), careful)
+    parsed = with_computed(parsed, read=F.coalesce(repaired, F.col("quick").dropFields("misfit")))
+    is_whole = (
+        F.col("read.whole")
+        & F.col("content").rlike(rf"^\s*\{opening}")
+        & (F.json_array_length(F.concat(F.lit("["), "content", F.lit("]"))) == 1)
+    )
     return parsed.withColumn("document", F.when(is_whole, F.col("read.value")))
 
 

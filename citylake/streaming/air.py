@@ -39,19 +39,11 @@ def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) ->
     return start(lake, "air_daily", documents, write_batch, continuous)
 
 
-def distinct_readings_table(lake: Lake) -> Table:
-    """One row per sensor, pollutant and time, with the number of files that held it."""
-    schema = """
-        sensor_id string, pollutant string, timestamp timestamp, value double, unit string,
-        city string, source_file string, copies bigint"""
-    return table_by_day(lake, "air_readings", schema, "timestamp", ["sensor_id", "timestamp"])
-
-
 def stream_distinct_readings(
     lake: Lake, documents: DataFrame, continuous: bool = False
 ) -> StreamingQuery:
     """Keep one copy of each reading: that of the earliest snapshot, whenever that arrives."""
-    table = distinct_readings_table(lake)
+    table = _readings_table(lake)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         readings = where_present(clean_air(batch), "sensor_id").withColumn("copies", F.lit(1))
@@ -60,6 +52,18 @@ def stream_distinct_readings(
     return start(lake, "air_readings", documents, write_batch, continuous)
 
 
+def distinct_readings(lake: Lake) -> DataFrame:
+    """What ``stream_distinct_readings`` maintains: each reading and how many files held it."""
+    return _readings_table(lake).read()
+
+
+def _readings_table(lake: Lake) -> Table:
+    schema = """
+        sensor_id string, pollutant string, timestamp timestamp, value double, unit string,
+        city string, source_file string, copies bigint"""
+    return table_by_day(lake, "air_readings", schema, "timestamp", ["sensor_id", "timestamp"])
+
+
 def _added_totals(totals: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("total", "readings")]
     return totals.groupBy("city", "date", "pollutant").agg(*sums)

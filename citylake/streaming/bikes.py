@@ -69,21 +69,13 @@ def town_windows(lake: Lake) -> DataFrame:
     return _windows_table(lake).read().withColumn("taux_moyen", mean).drop("rate_thousandths")
 
 
-def critical_alerts_table(lake: Lake) -> Table:
-    """One row per period in which a station kept running empty or full."""
-    schema = """
-        station_id string, state string, start_time timestamp, end_time timestamp,
-        readings bigint"""
-    return table_by_day(lake, "critical_alerts", schema, "end_time", ["station_id", "start_time"])
-
-
 def stream_critical_alerts(lake: Lake, rows: DataFrame, continuous: bool = False) -> StreamingQuery:
     """Chain a station's empty, or full, readings into alerts while they are at most 2 hours apart.
 
     A reading can only extend an alert that ends near or after it. As the table is split by the day
     on which an alert ends, a live batch rewrites two days of it at most.
     """
-    table = critical_alerts_table(lake)
+    table = _alerts_table(lake)
 
     def within_reach(pieces: DataFrame) -> list[Partition]:
         earliest = add_seconds(F.min("start_time"), -ALERT_GAP_SECONDS)
@@ -106,6 +98,11 @@ def stream_critical_alerts(lake: Lake, rows: DataFrame, continuous: bool = False
     return start(lake, "critical_alerts", rows, write_batch, continuous)
 
 
+def critical_alerts(lake: Lake) -> DataFrame:
+    """The alerts that ``stream_critical_alerts`` maintains, open ones included."""
+    return _alerts_table(lake).read()
+
+
 def _rated(batch: DataFrame, key: str) -> DataFrame:
     return where_present(with_fill_rate(clean_bikes(batch)), key, "timestamp")
 
@@ -150,6 +147,13 @@ def _window_totals(windows: DataFrame) -> DataFrame:
     return windows.groupBy("ville", "window_start").agg(*totals)
 
 
+def _alerts_table(lake: Lake) -> Table:
+    schema = """
+        station_id string, state string, start_time timestamp, end_time timestamp,
+        readings bigint"""
+    return table_by_day(lake, "critical_alerts", schema, "end_time", ["station_id", "start_time"])
+
+
 def _merged_alerts(pieces: DataFrame) -> DataFrame:
     readings = F.sum("readings").alias("readings")
     return merge_intervals(pieces, ["station_id", "state"], ALERT_GAP_SECONDS, readings)

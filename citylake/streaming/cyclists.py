@@ -20,12 +20,6 @@ _CITY_HOUR = ["city", "hour_start"]
 _STATION_HOUR = [*_CITY_HOUR, "station_id"]
 
 
-def cyclist_alerts_table(lake: Lake) -> Table:
-    """One row per station that had bikes to lend during an hour of high PM2.5 in its city."""
-    columns = "station_id string, avg_pm25 double, max_bikes bigint"
-    return _hourly_table(lake, "cyclist_alerts", columns, _STATION_HOUR)
-
-
 def stream_cyclist_alerts(
     lake: Lake,
     documents: DataFrame,
@@ -40,7 +34,7 @@ def stream_cyclist_alerts(
     """
     particles = _hourly_table(lake, "hourly_pm25", "total decimal(38, 18), readings bigint", _CITY_HOUR)
     stock = _hourly_table(lake, "hourly_bikes", "station_id string, max_bikes bigint", _STATION_HOUR)
-    alerts = cyclist_alerts_table(lake)
+    alerts = _alerts_table(lake)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         air, bikes = (batch.where(F.col("feed") == feed) for feed in ("air", "bikes"))
@@ -65,6 +59,16 @@ def stream_cyclist_alerts(
     return start(lake, "cyclist_alerts", feeds, write_batch, continuous)
 
 
+def cyclist_alerts(lake: Lake) -> DataFrame:
+    """One row per station that had bikes to lend during an hour of high PM2.5 in its city."""
+    return _alerts_table(lake).read()
+
+
+def _alerts_table(lake: Lake) -> Table:
+    columns = "station_id string, avg_pm25 double, max_bikes bigint"
+    return _hourly_table(lake, "cyclist_alerts", columns, _STATION_HOUR)
+
+
 def _hourly_table(lake: Lake, name: str, columns: str, sort_by: list[str]) -> Table:
     schema = f"city string, hour_start timestamp, {columns}"
     return table_by_day(lake, name, schema, "hour_start", sort_by)
