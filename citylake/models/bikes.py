@@ -91,12 +91,14 @@ def station_profiles(rated: DataFrame, groups: int = 4, restarts: int = 5) -> Da
 
 def _hour_pairs(rated: DataFrame) -> DataFrame:
     """The station-hours that directly follow another, with what was known when they began."""
+    # The file's hash settles ties repeatably, and a single number keeps the aggregation unsorted.
+    latest = F.unix_micros("timestamp") + F.pmod(F.xxhash64("source_file"), F.lit(1_000_000))
     hours = (
         where_present(rated, "station_id", "timestamp")
         .groupBy("station_id", floor_time("timestamp", HOUR).alias("hour_start"))
         .agg(
             scaled_mean(RATE, THOUSANDTHS).alias("actual"),
-            *[F.max_by(name, "timestamp").alias(name) for name in (RATE, "latitude", "longitude")],
+            *[F.max_by(name, latest).alias(name) for name in (RATE, "latitude", "longitude")],
         )
     )
     in_time = Window.partitionBy("station_id").orderBy("hour_start")

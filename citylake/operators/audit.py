@@ -64,12 +64,16 @@ def outcome_shares(outcomes_by_feed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def city_coverage(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """For each layer, whose rows have a ``city`` and a ``date``: the records and days by city."""
+    """The records and days of each city in each layer.
+
+    A layer's rows have a ``city`` and a ``date``, and may each stand for several ``records``.
+    """
+    days = stack_named("layer", layers)
+    records = F.coalesce("records", F.lit(1)) if "records" in days.columns else F.lit(1)
     return (
-        stack_named("layer", {name: rows.select("city", "date") for name, rows in layers.items()})
-        .groupBy("layer", "city")
+        days.groupBy("layer", "city")
         .agg(
-            F.count("*").alias("record_count"),
+            F.sum(records).alias("record_count"),
             F.count_distinct("date").alias("day_count"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),

@@ -106,7 +106,9 @@ def _trips(stock: DataFrame, reach_m: int) -> DataFrame:
 def _leading_trips(trips: DataFrame, limit: int) -> tuple[DataFrame, bool]:
     """The first ``limit`` trips of each night and network, and whether any has more."""
     ranked = number_rows(trips, _TRIP_ORDER)
-    nights = ranked.groupBy(*_NIGHT).agg(F.min("rank_no").alias("first"), F.count("*").alias("size"))
+    nights = materialize(
+        ranked.groupBy(*_NIGHT).agg(F.min("rank_no").alias("first"), F.count("*").alias("size"))
+    )
     leading = ranked.join(nights, list(_NIGHT)).where(F.col("rank_no") < F.col("first") + limit)
     return leading.select(trips.columns), not nights.where(F.col("size") > limit).isEmpty()
 

@@ -1,8 +1,9 @@
-"""The three feeds by city and hour, and how the weather moves bike use."""
+"""The three feeds by city and hour, and how weather and pollution move bike use."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylake.domain import EPISODE_THRESHOLDS
 from citylake.functions.times import HOUR
 from citylake.operators.cross.daily import (
     CALM_BELOW_MS,
@@ -29,19 +30,14 @@ def merge_city_hourly(
 
 def rain_effect(weather: DataFrame, moves: DataFrame) -> DataFrame:
     """Each city's bikes moved per observed station-hour in rainy and in dry hours."""
-    rainy, dry = F.col("is_rainy"), ~F.col("is_rainy")
-    change = F.try_divide(100 * (F.col("rainy_rate") - F.col("dry_rate")), "dry_rate")
-    return (
-        moves.join(where_present(weather, "is_rainy"), _CITY_HOUR)
-        .groupBy("city")
-        .agg(
-            F.count_if(rainy).alias("rainy_hours"),
-            F.count_if(dry).alias("dry_hours"),
-            _move_rate(rainy).alias("rainy_rate"),
-            _move_rate(dry).alias("dry_rate"),
-        )
-        .withColumn("change_pct", change)
-    )
+    return _effect(moves.join(weather, _CITY_HOUR), F.col("is_rainy"), "rainy", "dry")
+
+
+def pollution_effect(
+    air: DataFrame, moves: DataFrame, threshold: float = EPISODE_THRESHOLDS["pm25"]
+) -> DataFrame:
+    """Each city's bikes moved per observed station-hour with PM2.5 above ``threshold`` and not."""
+    return _effect(moves.join(air, _CITY_HOUR), F.col("avg_pm25") > threshold, "polluted", "clean")
 
 
 def weather_bands(weather: DataFrame, bikes: DataFrame, moves: DataFrame) -> DataFrame:
@@ -68,6 +64,22 @@ def weather_bands(weather: DataFrame, bikes: DataFrame, moves: DataFrame) -> Dat
     )
 
 
+def _effect(hours: DataFrame, condition: Column, with_it: str, without_it: str) -> DataFrame:
+    """Bike activity by city with and without ``condition``, over the hours where that is known."""
+    rate, usual_rate = F.col(f"{with_it}_rate"), F.col(f"{without_it}_rate")
+    return (
+        hours.where(condition.isNotNull())
+        .groupBy("city")
+        .agg(
+            F.count_if(condition).alias(f"{with_it}_hours"),
+            F.count_if(~condition).alias(f"{without_it}_hours"),
+            _move_rate(condition).alias(f"{with_it}_rate"),
+            _move_rate(~condition).alias(f"{without_it}_rate"),
+        )
+        .withColumn("change_pct", F.try_divide(100 * (rate - usual_rate), usual_rate))
+    )
+
+
 def _move_rate(among: Column) -> Column:
     """Aggregate: bikes moved per observed station-hour, over the hours where ``among`` holds."""
     moved, seconds = (F.sum(F.when(among, F.col(c))) for c in ("bikes_moved", "observed_seconds"))

@@ -72,9 +72,19 @@ def merge_late_files(lake: Lake, files: DataFrame) -> DataFrame:
     two would forget which days the replaced rows belonged to, and leave those days stale for good.
     """
     lake.silver_air.finish_interrupted_update()
-    with _cleaning(files) as (arriving, _):
-        affected = _refresh_gold(lake, arriving)
-        lake.silver_air.upsert(arriving, SILVER_KEYS)
+    stored = lake.silver_air.read()
+    with (
+        _cleaning(files) as (arriving, _),
+        staged(arriving.select(SILVER_KEYS).distinct()) as deliveries,
+    ):
+        namesakes = _named_within(stored, deliveries).join(deliveries, SILVER_KEYS, "left_semi")
+        replaced = materialize(_dated(namesakes, *SILVER_KEYS, "bronze_date"))
+        affected = materialize(replaced.select(CITY_DAY).union(_dated(arriving, "city")).distinct())
+
+        survivors = _during(stored, affected).join(deliveries, SILVER_KEYS, "left_anti")
+        refreshed = air_daily(survivors.unionByName(arriving)).join(affected, CITY_DAY, "left_semi")
+        lake.gold(GOLD_TABLE).load(refreshed, CITY_DAY, retired=affected)
+        lake.silver_air.upsert(arriving, SILVER_KEYS, retired=replaced)
     return affected
 
 
@@ -103,19 +113,14 @@ def _cleaning(files: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
         yield cleaned, report_files("Air cleaning", file_outcomes(parsed, cleaned))
 
 
-def _refresh_gold(lake: Lake, arriving: DataFrame) -> DataFrame:
-    """Bring Gold in line with Silver as it will be with ``arriving``; return the changed days."""
-    stored = lake.silver_air.read()
-    deliveries = arriving.select(*SILVER_KEYS).distinct()
-    same_folders = lake.silver_air.lies_in(lake.silver_air.partition_sizes(arriving))
-    replaced = stored.where(same_folders).join(deliveries, SILVER_KEYS, "left_semi")
-    changed = replaced.unionByName(arriving).select("city", utc_date("timestamp").alias("date"))
-    affected = materialize(changed.distinct())
-
-    survivors = _during(stored, affected).join(deliveries, SILVER_KEYS, "left_anti")
-    refreshed = air_daily(survivors.unionByName(arriving)).join(affected, CITY_DAY, "left_semi")
-    lake.gold(GOLD_TABLE).load(refreshed, CITY_DAY, retired=affected)
-    return affected
+def _dated(readings: DataFrame, *columns: str) -> DataFrame:
+    return readings.select(*columns, utc_date("timestamp").alias("date")).distinct()
+
+
+def _named_within(readings: DataFrame, files: DataFrame) -> DataFrame:
+    """The readings from the first to the last of ``files``, as a filter that Parquet can apply."""
+    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
+    return readings.where(F.col("source_file").between(first, last))
 
 
 def _during(readings: DataFrame, days: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ class Lake:
                 "shard": f"pmod(xxhash64(source_file), {weather_shards})",
             },
             sort_by=["station_id", "timestamp", "source_file"],
+            skip_unreadable=True,
         )
         self.silver_bikes = Table(
             spark,
@@ -51,6 +52,7 @@ class Lake:
             partition_by=["snapshot_date"],
             derived={"snapshot_date": "regexp_substr(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"},
             sort_by=["source_file", "row_no"],
+            skip_unreadable=True,
         )
         self.silver_air = Table(
             spark,
@@ -58,6 +60,7 @@ class Lake:
             schemas.SILVER_AIR,
             partition_by=["city", "bronze_date"],
             sort_by=["source_file", "site_no", "sensor_no"],
+            skip_unreadable=True,
         )
 
         self.daily_weather = Table(spark, f"{root}/daily/weather", schemas.WEATHER_DAILY)

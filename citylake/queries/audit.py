@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citylake.functions.times import utc_date
 from citylake.operators import audit
 from citylake.operators.air import clean as air
-from citylake.operators.air.levels import air_daily
+from citylake.operators.air.levels import air_daily_from_totals, daily_totals
 from citylake.operators.bikes import clean as bikes
 from citylake.operators.frames import stack_named
 from citylake.operators.weather import clean as weather
@@ -46,10 +45,10 @@ def rejected_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities each layer holds, with how many records and over which days."""
-    readings = inputs.air(spark, data_dir)
+    totals = materialize(daily_totals(inputs.air(spark, data_dir)))
     layers = {
-        "air_silver": readings.withColumn("date", utc_date("timestamp")),
-        "air_gold_daily": air_daily(readings),
+        "air_silver": totals.withColumnRenamed("readings", "records"),
+        "air_gold_daily": air_daily_from_totals(totals),
         "weather_city_daily": weather_city_daily(spark, data_dir),
         "bike_city_daily": bike_city_daily(spark, data_dir),
     }

@@ -49,8 +49,7 @@ def usage_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes, ozone and bike usage with and without calm, heat, rain, mild air or particles."""
-    air, weather, bikes = _city_days(spark, data_dir)
-    return daily.condition_impact(daily.merge_city_daily(air, weather, bikes), weather)
+    return daily.condition_impact(*_city_days(spark, data_dir))
 
 
 def strong_interaction_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +72,12 @@ def rain_effect_on_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.rain_effect(_weather_hours(spark, data_dir), _move_hours(spark, data_dir))
 
 
+def pollution_effect_on_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each city's bike activity drops in hours with high fine-particle levels."""
+    air = air_city_hourly(inputs.air(spark, data_dir))
+    return hourly.pollution_effect(air, _move_hours(spark, data_dir))
+
+
 def cycling_weather_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bike activity under each combination of a temperature band and a wind band."""
     return hourly.weather_bands(

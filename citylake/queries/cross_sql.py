@@ -103,6 +103,15 @@ RAIN_EFFECT_ON_BIKES = f"""
            100 * (rainy_rate - dry_rate) / nullif(dry_rate, 0) AS change_pct
     FROM ({CROSS_CITY_HOURLY}) WHERE is_rainy IS NOT NULL AND observed_seconds > 0 GROUP BY city"""
 
+POLLUTION_EFFECT_ON_BIKES = f"""
+    SELECT city, count(*) FILTER (is_high) AS polluted_hours,
+           count(*) FILTER (NOT is_high) AS clean_hours,
+           {_MOVE_RATE.format("is_high")} AS polluted_rate,
+           {_MOVE_RATE.format("NOT is_high")} AS clean_rate,
+           100 * (polluted_rate - clean_rate) / nullif(clean_rate, 0) AS change_pct
+    FROM (SELECT *, round(avg_pm25, 10) > 15 AS is_high FROM ({CROSS_CITY_HOURLY}))
+    WHERE is_high IS NOT NULL AND observed_seconds > 0 GROUP BY city"""
+
 CYCLING_WEATHER_BANDS = f"""
     SELECT CASE WHEN avg_temperature < 15 THEN 'cool' WHEN avg_temperature <= 22 THEN 'mild'
                 WHEN avg_temperature <= 25 THEN 'warm' ELSE 'hot' END AS temp_band,

@@ -18,6 +18,8 @@ from citylake.sources.paths import LakePath
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]*\.[A-Za-z]+\z"
 _ENCODED_MARK = "~"
+# URL encoding leaves these alone, but they make a pattern or a hidden file of a name.
+_SPECIAL_TO_HADOOP = "*_"
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,9 @@ class BronzeFolder:
         """Where under this folder a row's ``source_file`` is kept."""
         name, folder = F.col("source_file"), F.expr(self.subfolder)
         is_plain = name.startswith(folder) & F.substr(name, F.length(folder) + 1).rlike(_PLAIN_NAME)
-        encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+        encoded = F.url_encode(name)
+        for character in _SPECIAL_TO_HADOOP:
+            encoded = F.replace(encoded, F.lit(character), F.lit(f"%{ord(character):02X}"))
         return F.when(is_plain, name).otherwise(F.concat(folder, F.lit(_ENCODED_MARK), encoded))
 
     def land(self, files: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Each table expects one writer at a time.
 """
 
 import json
+import logging
 import math
 import re
 import secrets
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from citylake import schemas
 from citylake.sources.paths import LakePath, ScratchFolder, staged
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_WRITE_TASK = 4_000_000
 
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str, ...]
+Sizes = Mapping[Partition, int]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -35,7 +39,8 @@ class Table:
     """A Parquet table with a declared schema.
 
     ``partition_by`` names columns of the schema or of ``derived``, which maps the names of columns
-    that exist only as folders to the SQL expressions that give them.
+    that exist only as folders to the SQL expressions that give them. With ``skip_unreadable``,
+    ``read`` passes over damaged files.
     """
 
     spark: SparkSession
@@ -44,6 +49,7 @@ class Table:
     partition_by: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
+    skip_unreadable: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -53,13 +59,15 @@ class Table:
         return bool(self._folder.children())
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The rows of all readable files, matched by column name; none if the table is missing.
+        """The rows of all files, matched by column name; none if the table is missing.
 
         ``where`` may use the derived columns to skip partitions.
         """
         if not self.exists():
             return self._no_rows()
-        rows = self._reader().option("ignoreCorruptFiles", True).parquet(self.path)
+        if (self._updates / "pending").exists():
+            log.warning("An update of %s is unfinished; repeat it if it has stopped.", self.path)
+        rows = self._reader().option("ignoreCorruptFiles", self.skip_unreadable).parquet(self.path)
         return (rows if where is None else rows.where(where)).select(self.columns)
 
     def require(self, where: Column | None = None) -> DataFrame:
@@ -69,12 +77,9 @@ class Table:
             raise NoDataError(f"There is no data in {self.path}. Run the job that writes it first.")
         return rows
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace the whole table. Without partitions, the rows keep their order."""
-        rows = self._with_derived(rows)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self._writer(rows, "overwrite").parquet(self.path)
+        self._writer(rows, "overwrite", sizes).parquet(self.path)
 
     def load(self, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> None:
         """``upsert`` for rows that are costly to compute. A first load is written in one pass."""
@@ -88,9 +93,9 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> None:
         """Add ``rows`` in place of the stored rows that share ``keys`` with them or with ``retired``.
 
-        The keys must decide a row's partition. Only partitions that hold an outdated row are
-        rewritten; elsewhere the rows are appended. Repeating an upsert, finished or not, leaves the
-        same table. ``rows`` is read several times.
+        Outdated rows are looked for in the partitions in which ``rows`` and ``retired`` belong.
+        Only those that hold one are rewritten; elsewhere the rows are appended. Repeating an
+        upsert, finished or not, leaves the same table. ``rows`` is read several times.
         """
         self.finish_interrupted_update()
         sizes = self.partition_sizes(rows)
@@ -98,27 +103,15 @@ class Table:
         if retired is not None:
             outdated = outdated.unionByName(retired.select(*keys))
             touched.update(self.partition_sizes(retired))
-        outdated = outdated.distinct()
-
-        stored = self.read_partitions(touched)
-        stale = set(self.partition_sizes(stored.join(outdated, list(keys), "left_semi")))
-        if stale:
-            survivors = stored.where(self.lies_in(stale)).join(outdated, list(keys), "left_anti")
-            arrivals = rows.where(self.lies_in(stale)).select(self.columns)
-            self.replace_partitions(stale, survivors.unionByName(arrivals))
-        if fresh := {partition: size for partition, size in sizes.items() if partition not in stale}:
-            additions = self._in_ranges(rows.where(~self.lies_in(stale)), fresh)
-            self._writer(additions, "append").parquet(self.path)
-
-    def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
+        rewritten = self._replace_outdated(touched, outdated, rows) if self.exists() else set()
+        if rest := {part: size for part, size in sizes.items() if part not in rewritten}:
+            self._writer(rows.where(~self._lies_in(rewritten)), "append", rest).parquet(self.path)
+
+    def partition_sizes(self, rows: DataFrame) -> Sizes:
         """How many of ``rows`` belong in each partition."""
         sizes = rows.groupBy(*self._partition_values()).count()
         return {tuple(values): size for *values, size in sizes.collect()}
 
-    def lies_in(self, partitions: Iterable[Partition]) -> Column:
-        """Whether a row belongs in one of ``partitions``."""
-        return F.concat_ws("/", *self._partition_values()).isin(["/".join(p) for p in partitions])
-
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions, without listing the others.
 
@@ -160,10 +153,26 @@ class Table:
     def has_applied(self, update_id: str) -> bool:
         return (self._updates / f"applied-{update_id}").exists()
 
+    def _replace_outdated(
+        self, partitions: set[Partition], outdated: DataFrame, rows: DataFrame
+    ) -> set[Partition]:
+        """Rewrite, and return, those of ``partitions`` that hold one of the ``outdated`` keys."""
+        stored = self.read_partitions(partitions)
+        # As a written table, the keys have a known size. Spark broadcasts them if they are few, and
+        # can otherwise split a hot key, which it cannot do in a join with an aggregation.
+        with staged(outdated.distinct()) as keys:
+            stale = set(self.partition_sizes(stored.join(keys, keys.columns, "left_semi")))
+            if stale:
+                is_stale = self._lies_in(stale)
+                survivors = stored.where(is_stale).join(keys, keys.columns, "left_anti")
+                arrivals = rows.where(is_stale).select(self.columns)
+                self.replace_partitions(stale, survivors.unionByName(arrivals))
+        return stale
+
     def _publish(self, update: Mapping) -> None:
         rows = self._reader().parquet(update["rows"])
         sizes = self.partition_sizes(rows)
-        writer = self._writer(self._in_ranges(rows, sizes), "overwrite")
+        writer = self._writer(rows, "overwrite", sizes)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite leaves a partition alone if no row belongs in it any more.
         for partition in set(map(tuple, update["partitions"])) - set(sizes):
@@ -187,15 +196,23 @@ class Table:
         values = [F.expr(self.derived.get(name, name)) for name in self.partition_by]
         return [F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)) for value in values]
 
-    def _with_derived(self, rows: DataFrame) -> DataFrame:
-        derived = [F.expr(sql).alias(name) for name, sql in self.derived.items()]
-        return rows.select(*self.columns, *derived)
+    def _lies_in(self, partitions: Iterable[Partition]) -> Column:
+        return F.concat_ws("/", *self._partition_values()).isin(["/".join(p) for p in partitions])
+
+    def _laid_out(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+        """The rows shared out so that a small partition gets one file and a large one many tasks.
 
-    def _in_ranges(self, rows: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
-        """Equal shares of the rows in table order, so a large partition spans several tasks."""
+        Known ``sizes`` also let a few rows for many partitions be written side by side.
+        """
+        derived = [F.expr(sql).alias(name) for name, sql in self.derived.items()]
+        rows, order = rows.select(*self.columns, *derived), [*self.partition_by, *self.sort_by]
+        if not self.partition_by:
+            return rows
+        if sizes is None:
+            return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(order)
         side_by_side = min(len(sizes), self.spark.sparkContext.defaultParallelism)
         tasks = max(1, side_by_side, math.ceil(sum(sizes.values()) / ROWS_PER_WRITE_TASK))
-        return self._with_derived(rows).repartitionByRange(tasks, *self.partition_by, *self.sort_by)
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(order)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -203,11 +220,10 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.schema)
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        if order := [*self.partition_by, *self.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
+    def _writer(self, rows: DataFrame, mode: str, sizes: Sizes | None) -> DataFrameWriter:
         return (
-            rows.write.mode(mode)
+            self._laid_out(rows, sizes)
+            .write.mode(mode)
             .partitionBy(*self.partition_by)
             .option("partitionOverwriteMode", "static")
             # Under a shared attempt id, a write would also commit the leftovers of a stopped one.

@@ -9,6 +9,7 @@ from citylake.operators.air.levels import air_daily_from_totals, daily_totals
 from citylake.operators.frames import where_present
 from citylake.plans import air
 from citylake.plans.lake import Lake
+from citylake.sources.paths import staged
 from citylake.sources.table import Table
 from citylake.streaming.sinks import fold, start, table_by_day
 
@@ -31,10 +32,10 @@ def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) ->
     totals = Table(lake.spark, f"{lake.root}/live/air_totals", schema, ["month"], by_month, ["date"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        change = fold(totals, daily_totals(clean_air(batch)), _added_totals, batch_id)
-        months = totals.read_partitions(change.partitions)
-        changed = months.join(change.additions, air.CITY_DAY, "left_semi")
-        lake.gold(air.GOLD_TABLE).load(air_daily_from_totals(changed), air.CITY_DAY)
+        with staged(daily_totals(clean_air(batch))) as additions:
+            months = fold(totals, additions, _added_totals, batch_id)
+            changed = totals.read_partitions(months).join(additions, air.CITY_DAY, "left_semi")
+            lake.gold(air.GOLD_TABLE).load(air_daily_from_totals(changed), air.CITY_DAY)
 
     return start(lake, "air_daily", documents, write_batch, continuous)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citylake.plans.lake import Lake
 from citylake.sources import formats
 from citylake.sources.bronze import with_bronze_date
-from citylake.streaming import air, bikes, cyclists
+from citylake.streaming import air, bikes, cyclists, weather
 
 
 def air_documents(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
@@ -32,6 +32,7 @@ def _fed_by(job: Callable[..., StreamingQuery], *sources: Callable) -> Callable[
 
 
 STREAMS = {
+    "weather_silver": weather.stream_silver,
     "bike_silver": bikes.stream_silver,
     "station_status": _fed_by(bikes.stream_station_status, bike_rows),
     "town_windows": _fed_by(bikes.stream_town_windows, bike_rows),

@@ -42,7 +42,7 @@ def stream_cyclist_alerts(
             lambda: fold(particles, _particle_hours(air), _particle_totals, batch_id),
             lambda: fold(stock, _stocked_readings(bikes), _most_bikes, batch_id),
         ]
-        days = {day for change in run_together(lake.spark, folds) for day in change.partitions}
+        days = set.union(*run_together(lake.spark, folds))
         peaks = (
             particles.read_partitions(days)
             .withColumn("avg_pm25", (F.col("total") / F.col("readings")).cast("double"))

@@ -1,26 +1,18 @@
 """Starting a stream, and folding its batches into a table exactly once."""
 
 from collections.abc import Callable, Iterable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from citylake.plans.lake import Lake
-from citylake.runtime import materialize, spread
-from citylake.sources.paths import LakePath
+from citylake.runtime import spread
+from citylake.sources.paths import LakePath, staged
 from citylake.sources.table import Partition, Table
 
 POLL_INTERVAL = "60 seconds"
 
 
-class Change(NamedTuple):
-    """What a batch added to a table, combined, and the partitions that it concerned."""
-
-    additions: DataFrame
-    partitions: set[Partition]
-
-
 def start(
     lake: Lake,
     name: str,
@@ -47,8 +39,8 @@ def fold(
     combine: Callable[[DataFrame], DataFrame],
     batch_id: int,
     also_affects: Callable[[DataFrame], Iterable[Partition]] = lambda additions: (),
-) -> Change:
-    """Combine a batch's ``additions`` with the stored rows.
+) -> set[Partition]:
+    """Combine a batch's ``additions`` with the stored rows, and return the partitions concerned.
 
     ``combine`` must give the same rows however its input is split up and pre-combined. The state
     thus lives in the table, not in memory, and needs no watermark that would drop late rows. Only
@@ -57,17 +49,18 @@ def fold(
     A replayed batch is recognised by its id. Batch 0 starts a new checkpoint, which reads every
     file again, so it also starts the table afresh.
     """
-    additions = materialize(combine(additions))
-    partitions = set(table.partition_sizes(additions))
-    if batch_id == 0:
-        table.overwrite(additions)
-    elif partitions:
-        table.finish_interrupted_update()
-        partitions.update(also_affects(additions))
-        if not table.has_applied(f"batch-{batch_id}"):
-            rows = combine(table.read_partitions(partitions).unionByName(additions))
-            table.replace_partitions(partitions, rows, f"batch-{batch_id}")
-    return Change(additions, partitions)
+    with staged(combine(additions)) as news:
+        sizes = table.partition_sizes(news)
+        partitions = set(sizes)
+        if batch_id == 0:
+            table.overwrite(news, sizes)
+        elif partitions:
+            table.finish_interrupted_update()
+            partitions.update(also_affects(news))
+            if not table.has_applied(f"batch-{batch_id}"):
+                rows = combine(table.read_partitions(partitions).unionByName(news))
+                table.replace_partitions(partitions, rows, f"batch-{batch_id}")
+    return partitions
 
 
 def table_by_day(lake: Lake, name: str, schema: str, time: str, sort_by: list[str]) -> Table:

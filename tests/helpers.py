@@ -105,6 +105,11 @@ def air_document(*sites, day="2025-01-16", name="snapshots_100000.json") -> dict
     return {"source_file": f"date={day}/{name}", "bronze_date": utc(day).date(), "results": list(sites)}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    explainer = rows.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in schemas.LANDED:

@@ -136,6 +136,7 @@ def test_the_commands_take_raw_files_through_bronze_to_a_report(lake, tmp_path):
         ["download-weather", "--catalog", str(catalog), "--archive-url", remote.as_uri(), "--year=2025"],
         ["collect-bikes", *data],
         ["land-air", *data],
+        ["stream", "weather_silver"],
         ["stream", "air_silver"],
         ["refresh", "--catalog", str(catalog)],
         ["report", "cross"],

@@ -1,5 +1,6 @@
 """Every query that SQL can state equals its SQL: on the given tables, on odd ones and on none."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from citylake.queries import air_sql, audit_sql, bikes_sql, cross_sql, streams_sql, weather_sql
 from citylake.queries.catalog import QUERIES
 from citylake.sources.table import NoDataError
-from tests.helpers import assert_same_table, run_sql, write_landed
+from tests.helpers import assert_same_table, physical_plan, run_sql, write_landed
 from tests.odd_tables import odd_tables
 
 SQL = {
@@ -45,7 +46,9 @@ def results(spark, folders, request):
     ]
 
     def run(name, tables):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+        result = QUERIES[name](spark, folders[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in cases}
