@@ -21,7 +21,7 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
 
 
 def earth_centred_km(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
-    """A point's coordinates on the three ``AXES``, which have no seam at a pole or the date line."""
+    """A point on the three ``AXES``, which have no seam at the poles or the date line."""
     from_axis = F.cos(F.radians(latitude)) * EARTH_RADIUS_KM
     return {
         "_x": from_axis * F.cos(F.radians(longitude)),
@@ -31,7 +31,7 @@ def earth_centred_km(latitude: Column | str, longitude: Column | str) -> dict[st
 
 
 def alignment_with(latitude: float, longitude: float) -> Column:
-    """The dot product of a row's ``AXES`` with a fixed place's direction: the larger, the nearer."""
+    """The dot product of a row's ``AXES`` with a place's direction: the larger, the nearer."""
     north, east = math.radians(latitude), math.radians(longitude)
     unit = math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
     return F.expr(" + ".join(f"{axis} * {part!r}D" for axis, part in zip(AXES, unit)))

@@ -84,8 +84,9 @@ def station_profiles(rated: DataFrame, groups: int = 4, restarts: int = 5) -> Da
     centre = F.array(*[F.avg(F.get("profile", hour)) for hour in range(24)]).alias("centre")
     one_row_per_group = assigned.groupBy("cluster").agg(centre)
     gaps = F.zip_with("profile", "centre", lambda own, mean: own - mean)
+    distance = F.aggregate(gaps, F.lit(0.0), F.hypot).alias("distance")
     return assigned.join(F.broadcast(one_row_per_group), "cluster").select(
-        "station_id", "taux_moyen", "cluster", F.aggregate(gaps, F.lit(0.0), F.hypot).alias("distance")
+        "station_id", "taux_moyen", "cluster", distance
     )
 
 

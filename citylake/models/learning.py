@@ -26,7 +26,7 @@ def on_circle(position: Column, period: float) -> list[Column]:
 def split_in_time(
     examples: DataFrame, keep: Sequence[str], features: Sequence[Column], day: Column, start: date
 ) -> tuple[DataFrame, DataFrame]:
-    """The examples before the day ``start`` and those from it on, with ``keep`` and ``features``."""
+    """The examples before ``start`` and those from it on, with ``keep`` and ``features``."""
     values = F.array(*[feature.cast("double") for feature in features]).alias("features")
     prepared = materialize(examples.select(*keep, values, (day < start).alias("is_past")))
     prepared = prepared.withColumn("features", array_to_vector(F.col("features")))

@@ -15,7 +15,7 @@ from citylake.operators.frames import where_present
 STANDARD_PRESSURE_HPA = 1013
 
 _PREDICTORS = ("temperature", "wind", "pressure")
-# Predictors whose correlation matrix has a smaller determinant are dependent but for rounding noise.
+# Below this determinant of their correlations, predictors are dependent but for rounding noise.
 _MIN_DETERMINANT = 1e-11
 
 
@@ -86,7 +86,9 @@ def predict_episodes(
         F.log(clipped(F.coalesce("last_load", F.lit(1)), 0.25, 4)),
         *[F.col("city") == city.name for city in cities],
     ]
-    past, future = split_in_time(examples, ["city", "date", "actual"], features, F.col("date"), start)
+    past, future = split_in_time(
+        examples, ["city", "date", "actual"], features, F.col("date"), start
+    )
     return with_probability(past, future, penalty=0.05)
 
 
@@ -95,4 +97,6 @@ def _dot(left: Sequence[Column], right: Sequence[Column]) -> Column:
 
 
 def _determinant(a: Sequence[Column], b: Sequence[Column], c: Sequence[Column]) -> Column:
-    return _dot(a, [b[1] * c[2] - b[2] * c[1], b[2] * c[0] - b[0] * c[2], b[0] * c[1] - b[1] * c[0]])
+    return _dot(
+        a, [b[1] * c[2] - b[2] * c[1], b[2] * c[0] - b[0] * c[2], b[0] * c[1] - b[1] * c[0]]
+    )

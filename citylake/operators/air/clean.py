@@ -35,29 +35,37 @@ DEFAULT_RULES = AirRules()
 
 
 def locate_sites(documents: DataFrame, rules: AirRules = DEFAULT_RULES) -> DataFrame:
-    """One row per site of each document, with its ``city`` and how that was ``matched_by``.
+    """One row per site of each document, with its position, ``city`` and ``distance_km``.
 
     Sites are located before their sensors are unnested, so each position is handled once.
     """
-    sites = documents.select(
-        "source_file", "bronze_date", F.posexplode("results").alias("site_no", "site")
-    ).select(
+    sites = documents.select("*", F.posexplode("results").alias("site_no", "site")).select(
         "source_file",
         "bronze_date",
         "site_no",
-        "site.sensors",
-        "site.location.locality",
-        F.col("site.location.id").alias("location_id"),
+        "site.*",
         finite("site.location.coordinates.latitude").alias("latitude"),
         finite("site.location.coordinates.longitude").alias("longitude"),
     )
+    return assign_city(sites, "location.locality", rules.cities, rules.exact_names)
+
+
+def site_cities(documents: DataFrame, rules: AirRules = DEFAULT_RULES) -> DataFrame:
+    """Each site's ``city`` and how that was ``matched_by``, without reading the sensors."""
+    locations = F.arrays_zip(F.col("results.location").alias("location"))
     matched_by = (
         F.when(F.isnotnull("distance_km"), "distance")
         .when(F.col("city") != UNKNOWN_CITY, "locality")
         .otherwise("none")
     )
-    located = assign_city(sites, "locality", rules.cities, rules.exact_names)
-    return located.withColumn("matched_by", matched_by)
+    return locate_sites(documents.withColumn("results", locations), rules).select(
+        "source_file",
+        "site_no",
+        F.col("location.id").alias("location_id"),
+        "city",
+        matched_by.alias("matched_by"),
+        "distance_km",
+    )
 
 
 def flatten_sensors(sites: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def air_daily(air: DataFrame, thresholds: Mapping[str, float] = EPISODE_THRESHOL
 
 
 def daily_totals(air: DataFrame) -> DataFrame:
-    """The exact ``total`` of the values and the number of ``readings`` by city, day and pollutant."""
+    """The exact ``total`` and the number of ``readings`` by city, day and pollutant."""
     return air.groupBy("city", utc_date("timestamp").alias("date"), "pollutant").agg(
         decimal_sum(F.col("value")).alias("total"), F.count("*").alias("readings")
     )

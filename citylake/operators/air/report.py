@@ -73,7 +73,9 @@ def aqi_summary(index: DataFrame) -> DataFrame:
 def worst_day_per_city(index: DataFrame) -> DataFrame:
     """Each city's day with the highest score, the earliest on a tie."""
     worst = keep_first(index, ["city"], [F.desc_nulls_last("aqi_score"), "date"])
-    return worst.select("city", "city_label", "date", "aqi_score", *_MEANS, "pollution_episode_flag")
+    return worst.select(
+        "city", "city_label", "date", "aqi_score", *_MEANS, "pollution_episode_flag"
+    )
 
 
 def episode_runs(index: DataFrame) -> DataFrame:
@@ -105,9 +107,7 @@ def map_points(
     index: DataFrame, cities: Sequence[City] = CITIES, thresholds: Thresholds = INDEX_THRESHOLDS
 ) -> DataFrame:
     """Each city-day's charted pollutants at the city's centre, with a marker size ``taille``."""
-    centres = [
-        F.when(F.col("city") == city.name, F.lit([city.latitude, city.longitude])) for city in cities
-    ]
+    centres = [F.when(F.col("city") == name, F.lit(position)) for name, *position in cities]
     centre = F.coalesce(*centres)
     size = F.col("valeur") / F.col("seuil") * MARKER_GROWTH + MARKER_MIN
     clipped = F.when(size < MARKER_MIN, MARKER_MIN).when(size > MARKER_MAX, MARKER_MAX)
@@ -163,7 +163,12 @@ def pollutant_zscores(daily: DataFrame) -> DataFrame:
 def _levels(daily: DataFrame, thresholds: Thresholds) -> DataFrame:
     """One row per city-day and pollutant, also where the mean ``valeur`` is null."""
     pollutants = [
-        {"pollutant": code, "label": label, "valeur": F.col(f"avg_{code}"), "seuil": thresholds[code]}
+        {
+            "pollutant": code,
+            "label": label,
+            "valeur": F.col(f"avg_{code}"),
+            "seuil": thresholds[code],
+        }
         for code, label in POLLUTANT_LABELS.items()
     ]
     percentage = F.col("valeur") / F.col("seuil") * 100

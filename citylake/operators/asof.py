@@ -24,8 +24,8 @@ def join_latest(
     does not match, and an event without a match gets nulls.
 
     The states, sorted one key and day at a time, become the disjoint spans in which each is the
-    latest. Events are never sorted by key: they equi-join on key and time slot, and so meet only the
-    few spans that overlap their slot.
+    latest. Events are never sorted by key: they equi-join on key and time slot, and so meet only
+    the few spans that overlap their slot.
     """
     columns = [name for name in states.columns if name not in on]
     day, slot = DAY * _MICROS, slot_seconds * _MICROS

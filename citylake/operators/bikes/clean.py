@@ -59,6 +59,8 @@ def with_fill_rate(
     """
     thousandths = F.rint(F.col("bikes_available") * float(THOUSANDTHS) / F.col("total_docks"))
     state = (
-        F.when(F.col(RATE) < empty_below, EMPTY).when(F.col(RATE) > full_above, FULL).otherwise(NORMAL)
+        F.when(F.col(RATE) < empty_below, EMPTY)
+        .when(F.col(RATE) > full_above, FULL)
+        .otherwise(NORMAL)
     )
     return bikes.withColumn(RATE, thousandths / THOUSANDTHS).withColumn("state", state)

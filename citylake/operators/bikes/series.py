@@ -93,7 +93,9 @@ def critical_spells(series: DataFrame) -> DataFrame:
     """
     opens_spell = ~F.col("state").eqNullSafe(F.col("previous_state"))
     pieces = (
-        series.withColumn("piece", F.count_if(opens_spell).over(_station_day().orderBy("timestamp")))
+        series.withColumn(
+            "piece", F.count_if(opens_spell).over(_station_day().orderBy("timestamp"))
+        )
         .groupBy("station_id", "date", "piece", "state")
         .agg(
             F.min("timestamp").alias("start_time"),

@@ -29,7 +29,9 @@ def assign_nearest_city(
     winner = F.array_position("_alignments", F.array_max("_alignments")).cast("int")
     name, *centre = (F.try_element_at(F.lit(list(field)), "_winner") for field in zip(*cities))
     aligned = points.withColumns(earth_centred_km(*point)).withColumn("_alignments", alignments)
-    measured = with_computed(aligned.withColumn("_winner", winner), _km=great_circle_km(*point, *centre))
+    measured = with_computed(
+        aligned.withColumn("_winner", winner), _km=great_circle_km(*point, *centre)
+    )
     in_range = F.col("_km") <= max_km
     return measured.select(
         *points.columns,

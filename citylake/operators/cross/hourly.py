@@ -50,7 +50,9 @@ def weather_bands(weather: DataFrame, bikes: DataFrame, moves: DataFrame) -> Dat
         .otherwise("hot")
     )
     wind_band = (
-        F.when(wind < CALM_BELOW_MS, "calm").when(wind < WINDY_FROM_MS, "moderate").otherwise("windy")
+        F.when(wind < CALM_BELOW_MS, "calm")
+        .when(wind < WINDY_FROM_MS, "moderate")
+        .otherwise("windy")
     )
     return (
         moves.join(where_present(weather, "avg_temperature", "avg_wind_speed"), _CITY_HOUR)

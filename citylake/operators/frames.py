@@ -23,7 +23,7 @@ def where_present(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def one_row_each(variants: Sequence[Mapping[str, object]]) -> Column:
-    """A generator for ``select`` that gives one row per variant, with the variants' keys as columns.
+    """A generator for ``select`` that gives one row per variant, with its keys as columns.
 
     Values may be columns or constants, which makes this an unpivot that can carry labels.
     """

@@ -133,9 +133,9 @@ def extreme_days(weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def weather_spells(station_days: DataFrame, min_days: int = 3) -> DataFrame:
     """Each station's runs of at least ``min_days`` consecutive extreme days of one kind."""
     kinds = one_row_each([{"kind": kind, "holds": F.col(kind)} for kind in EXTREME_KINDS])
-    flagged = station_days.select("station_id", "date", "temp_min", "temp_max", kinds).where("holds")
+    days = station_days.select("station_id", "date", "temp_min", "temp_max", kinds)
     spells = consecutive_days(
-        flagged,
+        days.where("holds"),
         ["station_id", "kind"],
         F.min("temp_min").alias("temp_min"),
         F.max("temp_max").alias("temp_max"),

@@ -44,7 +44,7 @@ def weather_city_hourly(weather: DataFrame, station_cities: DataFrame) -> DataFr
 
 
 def weather_city_instants(weather: DataFrame, station_cities: DataFrame) -> DataFrame:
-    """Mean temperature, wind and pressure of a city's complete readings at each ``weather_time``."""
+    """A city's mean temperature, wind and pressure over complete readings, by ``weather_time``."""
     measures = "temperature", "wind_speed", "pressure"
     complete = where_present(weather, *measures)
     return _by_city(complete, station_cities, "weather_time", F.col("timestamp")).select(
@@ -66,7 +66,9 @@ def _by_city(weather: DataFrame, station_cities: DataFrame, name: str, period: C
         F.max("wind_speed").alias("max_wind_speed"),
         F.bool_or(F.col("precipitation") > 0).alias("is_rainy"),
     )
-    means = [F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_weight")).alias(f"avg_{m}") for m in _SCALES]
+    means = [
+        F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_weight")).alias(f"avg_{m}") for m in _SCALES
+    ]
     return (
         by_station.join(in_known_city(station_cities), "station_id")
         .groupBy("city", name)

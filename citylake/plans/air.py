@@ -91,8 +91,9 @@ def merge_late_files(lake: Lake, files: DataFrame) -> DataFrame:
 def build_report(lake: Lake) -> None:
     """Replace the tables of the air-quality report. Raises ``NoDataError`` without Gold data."""
     index = report.air_quality_index(lake.gold(GOLD_TABLE).require())
+    headings = report.SUMMARY_HEADINGS
     tables = {
-        "air/summary": lambda: report.aqi_summary(index).withColumnsRenamed(report.SUMMARY_HEADINGS),
+        "air/summary": lambda: report.aqi_summary(index).withColumnsRenamed(headings),
         "air/gauges": lambda: report.worst_day_per_city(index),
         "air/level_bars": lambda: report.pollutant_levels(index),
         "air/radar": lambda: report.threshold_profile(index),

@@ -28,7 +28,9 @@ def collect_snapshots(
 ) -> DataFrame:
     """Land the stations of a country's networks in Bronze, one file per poll, and return them."""
     stations = flatten_stations(select_networks(networks, country), payloads)
-    files = lake.bronze_bikes.land_json_arrays(format_bike_rows(stations), ["request_id", "station_no"])
+    files = lake.bronze_bikes.land_json_arrays(
+        format_bike_rows(stations), ["request_id", "station_no"]
+    )
     report_files("Bike collection", files)
     return stations
 

@@ -13,7 +13,7 @@ _SPLIT_BY_CITY = ("daily_aggregates", "merged_daily")
 
 
 class Lake:
-    """The Bronze folders and the Silver and Gold tables under ``root``, any URI that Spark can write.
+    """The Bronze folders and the Silver and Gold tables under ``root``, a path or URI.
 
     Silver partitions follow from a row's file and not from its time, so that a redelivered file is
     replaced without searching the table. A year of weather is cut further into ``weather_shards``
@@ -68,7 +68,7 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the cluster's shared folder that lasts as long as the application."""
+        """A new lake in the cluster's shared folder that lasts as long as the application."""
         folder = ScratchFolder(spark)
         folder.remove_on_exit()
         return cls(spark, str(folder))

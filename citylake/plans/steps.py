@@ -18,7 +18,9 @@ Operator = Callable[[DataFrame], DataFrame]
 def report_files(job: str, files: DataFrame, by: Sequence[str] = ()) -> dict[str, int]:
     """Log and return the number of files of each status."""
     counts = {" ".join(key): count for *key, count in sorted(status_counts(files, by).collect())}
-    log.info("%s: %s", job, ", ".join(f"{n} {status}" for status, n in counts.items()) or "no files")
+    log.info(
+        "%s: %s", job, ", ".join(f"{n} {status}" for status, n in counts.items()) or "no files"
+    )
     return counts
 
 

@@ -45,8 +45,9 @@ def download_missing(
     years = range(current_year - earlier_years, current_year + 1)
     manifest = materialize(fetch_manifest(country_stations(catalog, country), years, landed))
     fetched = download(manifest.where(~F.col("is_landed")), archive, lake.bronze_weather)
+    status = F.coalesce("status", F.lit("skipped")).alias("status")
     outcomes = manifest.join(fetched, "source_file", "left").select(
-        "station_file_id", "year", "source_file", F.coalesce("status", F.lit("skipped")).alias("status")
+        "station_file_id", "year", "source_file", status
     )
     report_files("Weather download", outcomes)
     return outcomes

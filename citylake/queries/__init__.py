@@ -1,5 +1,5 @@
 """Ready-made answers: functions of ``(spark, data_dir)`` over a folder of landed tables.
 
-Queries that write tables do so in a scratch lake in the cluster's shared folder. Beside each module,
-a ``*_sql`` module states the same results in DuckDB SQL, and the tests compare the two.
+Queries that write tables do so in a scratch lake in the cluster's shared folder. Beside each
+module, a ``*_sql`` module states the same results in DuckDB SQL, and the tests compare the two.
 """

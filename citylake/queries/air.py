@@ -57,9 +57,7 @@ def air_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_site_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measuring site with its city, by distance or else by the name of its locality."""
-    return clean.locate_sites(read_landed(spark, data_dir, "air_snapshots")).select(
-        "source_file", "site_no", "location_id", "city", "matched_by", "distance_km"
-    )
+    return clean.site_cities(read_landed(spark, data_dir, "air_snapshots"))
 
 
 def air_reading_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """The air-quality queries in DuckDB SQL, over views named after the landed tables."""
 
-from citylake.queries.common_sql import CENTRES, divide_half_even, exact_sum, finite, iso_time, located
+from citylake.queries.common_sql import (
+    CENTRES,
+    divide_half_even,
+    exact_sum,
+    finite,
+    iso_time,
+    located,
+)
 
 _THRESHOLDS = {"pm25": 15, "pm10": 45, "no2": 25, "o3": 100, "co": 4000}
 _MEANS = ", ".join(f"avg_{code}" for code in _THRESHOLDS)
@@ -24,22 +31,27 @@ def _checked(documents: str) -> str:
         SELECT source_file, site_no, sensor_no, bronze_date, sensor.id AS sensor_id,
                [code FOR code IN {list(_THRESHOLDS)}
                 IF contains(replace(lower(sensor.parameter.name), '.', ''), code)][1] AS pollutant,
-               CASE WHEN regexp_full_match(sensor.value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+               CASE WHEN regexp_full_match(sensor.value,
+                                           ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                     THEN {finite("try_cast(sensor.value AS DOUBLE)")} END AS value,
                coalesce(sensor.parameter.units, '') AS unit, latitude, longitude,
-               date_trunc('second', coalesce({iso_time("sensor.datetime")}, bronze_date)) AS timestamp,
+               date_trunc('second', coalesce({iso_time("sensor.datetime")}, bronze_date))
+                   AS timestamp,
                city,
                CASE WHEN pollutant IS NULL THEN 'no_pollutant' WHEN value IS NULL THEN 'no_value'
                     WHEN value < 0 OR value > 1000 THEN 'out_of_range' ELSE 'valid' END AS status
-        FROM (SELECT *, unnest(sensors) AS sensor, (generate_subscripts(sensors, 1) - 1)::INT AS sensor_no
+        FROM (SELECT *, unnest(sensors) AS sensor,
+                     (generate_subscripts(sensors, 1) - 1)::INT AS sensor_no
               FROM ({_sites(documents)}))"""
 
 
 def _cleaned(documents: str) -> str:
     return f"""
-        SELECT * EXCLUDE (status) FROM ({_checked(documents)}) WHERE status = 'valid' AND city <> 'unknown'
+        SELECT * EXCLUDE (status) FROM ({_checked(documents)})
+        WHERE status = 'valid' AND city <> 'unknown'
         QUALIFY row_number() OVER (
-            PARTITION BY source_file, sensor_id, pollutant, timestamp ORDER BY site_no, sensor_no) = 1"""
+            PARTITION BY source_file, sensor_id, pollutant, timestamp
+            ORDER BY site_no, sensor_no) = 1"""
 
 
 def _pollutant_days(readings: str) -> str:
@@ -52,15 +64,16 @@ def _pollutant_days(readings: str) -> str:
 def _daily(readings: str, more_columns: str = "") -> str:
     means = ", ".join(f"max(avg_value) FILTER (pollutant = '{p}') AS avg_{p}" for p in _THRESHOLDS)
     return f"""
-        SELECT date, city, {means}, bool_or(threshold_exceeded) AS pollution_episode_flag {more_columns}
+        SELECT date, city, {means},
+               bool_or(threshold_exceeded) AS pollution_episode_flag {more_columns}
         FROM ({_pollutant_days(readings)}) GROUP BY date, city"""
 
 
 AIR_SNAPSHOT_LANDING = """
     SELECT source_file, bronze_date, coalesce(len(results), 0) AS site_count,
            coalesce(list_sum([len(site.sensors) FOR site IN results]), 0)::BIGINT AS sensor_count,
-           coalesce(list_sum([list_count([s.value FOR s IN site.sensors]) FOR site IN results]), 0)::BIGINT
-               AS value_count
+           coalesce(list_sum([list_count([s.value FOR s IN site.sensors])
+                              FOR site IN results]), 0)::BIGINT AS value_count
     FROM air_snapshots"""
 
 AIR_SITE_CITIES = f"""
@@ -93,7 +106,8 @@ AIR_GOLD_LATE_MERGE = f"""
     WITH earlier AS MATERIALIZED ({AIR_SILVER}), arriving AS MATERIALIZED ({AIR_JSON_TO_SILVER}),
     merged AS (FROM earlier ANTI JOIN arriving USING (source_file, city) UNION ALL FROM arriving),
     changed AS (FROM earlier SEMI JOIN arriving USING (source_file, city) UNION ALL FROM arriving)
-    SELECT *, EXISTS (FROM changed WHERE city = gold.city AND timestamp::DATE = gold.date) AS refreshed
+    SELECT *, EXISTS (FROM changed WHERE city = gold.city AND timestamp::DATE = gold.date)
+               AS refreshed
     FROM ({_daily("FROM merged")}) AS gold"""
 
 AIR_HOURLY_PROFILE = f"""
@@ -113,8 +127,10 @@ AIR_HOTSPOT_SITES = f"""
 
 AIR_ROLLING_DAY_MEANS = f"""
     WITH readings AS MATERIALIZED (
-        SELECT *, date_trunc('hour', timestamp) AS hour FROM ({AIR_SILVER}) WHERE sensor_id IS NOT NULL)
-    SELECT sensor_id, pollutant, hour_start, avg(value) AS rolling_mean, count(*) AS measurement_count,
+        SELECT *, date_trunc('hour', timestamp) AS hour FROM ({AIR_SILVER})
+        WHERE sensor_id IS NOT NULL)
+    SELECT sensor_id, pollutant, hour_start, avg(value) AS rolling_mean,
+           count(*) AS measurement_count,
            count(DISTINCT hour) AS hours_covered,
            coalesce({exact_sum("value")} > count(*) * {_EPISODE_LIMIT}, false) AS threshold_exceeded
     FROM (SELECT DISTINCT sensor_id, pollutant, hour AS hour_start FROM readings)
@@ -124,19 +140,22 @@ AIR_ROLLING_DAY_MEANS = f"""
 
 def _ratio(code: str, threshold: int) -> str:
     tenths = divide_half_even(
-        "replace(total::VARCHAR, '.', '')::HUGEINT", f"measurement_count::HUGEINT * {threshold * 10**9}"
+        "replace(total::VARCHAR, '.', '')::HUGEINT",
+        f"measurement_count::HUGEINT * {threshold * 10**9}",
     )
     return f"max({tenths} / 10) FILTER (pollutant = '{code}') AS avg_{code}_ratio"
 
 
 _INDEX_COLUMNS = f""",
-    upper(city[1]) || city[2:] AS city_label, {", ".join(_ratio(*item) for item in _THRESHOLDS.items())},
+    upper(city[1]) || city[2:] AS city_label,
+    {", ".join(_ratio(*item) for item in _THRESHOLDS.items())},
     greatest({", ".join(f"avg_{code}_ratio" for code in _THRESHOLDS)}) AS aqi_score"""
 
 AIR_QUALITY_INDEX = _daily(AIR_SILVER, _INDEX_COLUMNS)
 
 AIR_REPORT = f"""
-    SELECT row_number() OVER (ORDER BY aqi_score DESC, city_label, date) AS rank_no, city_label AS ville,
+    SELECT row_number() OVER (ORDER BY aqi_score DESC, city_label, date) AS rank_no,
+           city_label AS ville,
            date, {", ".join(f"avg_{code} AS {code}" for code in _THRESHOLDS)}, aqi_score AS aqi_pct,
            if(pollution_episode_flag, 'OUI', 'NON') AS episode
     FROM ({AIR_QUALITY_INDEX})"""
@@ -147,7 +166,8 @@ AQI_RANKING = f"""
     FROM ({AIR_QUALITY_INDEX})"""
 
 WORST_DAY_PER_CITY = f"""
-    SELECT city, city_label, date, aqi_score, {_MEANS}, pollution_episode_flag FROM ({AIR_QUALITY_INDEX})
+    SELECT city, city_label, date, aqi_score, {_MEANS}, pollution_episode_flag
+    FROM ({AIR_QUALITY_INDEX})
     QUALIFY row_number() OVER (PARTITION BY city ORDER BY aqi_score DESC, date) = 1"""
 
 POLLUTION_EPISODE_RUNS = f"""
@@ -164,12 +184,14 @@ _LEVELS = f"""
                  (4, 'o3', 'O3', 100), (5, 'co', 'CO', 4000)) AS p(position, code, label, seuil)"""
 
 POLLUTANT_LEVELS = f"""
-    SELECT row_number() OVER (ORDER BY label, round(valeur, 9) DESC NULLS LAST, city_label, date) AS rank_no,
+    SELECT row_number()
+               OVER (ORDER BY label, round(valeur, 9) DESC NULLS LAST, city_label, date) AS rank_no,
            city_label, date, 'avg_' || code AS polluant, valeur, label, seuil
     FROM ({_LEVELS}) WHERE code <> 'co'"""
 
 POLLUTION_MAP_POINTS = f"""
-    SELECT city, city_label, date, lat::DOUBLE AS lat, lon::DOUBLE AS lon, label AS polluant, valeur, seuil,
+    SELECT city, city_label, date, lat::DOUBLE AS lat, lon::DOUBLE AS lon, label AS polluant,
+           valeur, seuil,
            CASE WHEN valeur IS NOT NULL THEN least(valeur / seuil * 40 + 8, 80) END AS taille
     FROM ({_LEVELS}) JOIN {CENTRES} ON centre.name = city WHERE code <> 'co'"""
 

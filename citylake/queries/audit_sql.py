@@ -11,7 +11,8 @@ def _file_outcomes(feed: str, files: str, readable: str, cleaned: str) -> str:
                     WHEN kept IS NULL THEN 'empty' ELSE 'cleaned' END AS status,
                coalesce(kept, 0) AS rows_kept
         FROM {files}
-        LEFT JOIN (SELECT source_file, count(*) AS kept FROM ({cleaned}) GROUP BY ALL) USING (source_file)"""
+        LEFT JOIN (SELECT source_file, count(*) AS kept FROM ({cleaned}) GROUP BY ALL)
+            USING (source_file)"""
 
 
 BRONZE_FILE_AUDIT = " UNION ALL ".join(
@@ -41,7 +42,8 @@ REJECTED_ROWS_AUDIT = f"""
         UNION ALL
         SELECT 'bikes', source_file, station_id, NULL, timestamp,
                CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'no_position'
-                    WHEN total_docks IS NULL THEN 'no_counts' WHEN total_docks <= 0 THEN 'no_docks' END
+                    WHEN total_docks IS NULL THEN 'no_counts' WHEN total_docks <= 0
+                        THEN 'no_docks' END
         FROM ({bikes_sql.TYPED_READINGS})
         UNION ALL
         SELECT 'air', source_file, sensor_id, pollutant, timestamp,
@@ -49,7 +51,8 @@ REJECTED_ROWS_AUDIT = f"""
         FROM ({air_sql.CHECKED_READINGS}))
     SELECT feed, outcome, count(*) AS row_count,
            count(*) / sum(count(*)) OVER (PARTITION BY feed) AS share
-    FROM (SELECT feed, coalesce(rejection, if(row_number() OVER copies = 1, 'kept', 'repeated')) AS outcome
+    FROM (SELECT feed, coalesce(rejection, if(row_number() OVER copies = 1, 'kept', 'repeated'))
+                     AS outcome
           FROM readings
           WINDOW copies AS (PARTITION BY feed, source_file, id, pollutant, timestamp, rejection))
     GROUP BY feed, outcome"""

@@ -34,11 +34,13 @@ def _cleaned(rows: str) -> str:
 
 
 BIKE_SNAPSHOT_COLLECT = """
-    SELECT request_id, station_no, s.id AS station_id, s.name AS station_name, s.latitude, s.longitude,
+    SELECT request_id, station_no, s.id AS station_id, s.name AS station_name, s.latitude,
+           s.longitude,
            s.free_bikes AS bikes_available, s.empty_slots AS free_slots, n.name AS reseau,
            coalesce(n.location.city, 'inconnue') AS ville, timestamp
     FROM (SELECT request_id, network_id, timestamp, unnest(network.stations) AS s,
-                 (generate_subscripts(network.stations, 1) - 1)::INT AS station_no FROM bike_payloads)
+                 (generate_subscripts(network.stations, 1) - 1)::INT AS station_no
+                 FROM bike_payloads)
     JOIN bike_networks AS n ON n.id = network_id WHERE upper(n.location.country) = 'FR'"""
 
 TYPED_READINGS = _typed("bike_readings")
@@ -60,17 +62,20 @@ BIKE_JSON_TO_SILVER = _cleaned(
 
 BIKE_SILVER_UPSERT = f"""
     SELECT * FROM ({BIKE_SILVER})
-    WHERE source_file NOT IN (SELECT source_file FROM ({READABLE_SNAPSHOTS}) WHERE len(stations) > 0)
+    WHERE source_file NOT IN (SELECT source_file FROM ({READABLE_SNAPSHOTS})
+                              WHERE len(stations) > 0)
     UNION ALL SELECT * FROM ({BIKE_JSON_TO_SILVER})"""
 
 RATED_READINGS = f"""
-    SELECT *, {divide_half_even("bikes_available * 1000", "total_docks")} / 1000 AS taux_utilisation,
+    SELECT *, {divide_half_even("bikes_available * 1000", "total_docks")} / 1000
+               AS taux_utilisation,
            CASE WHEN taux_utilisation < 0.1 THEN 'empty'
                 WHEN taux_utilisation > 0.9 THEN 'full' ELSE 'normal' END AS state
     FROM ({BIKE_SILVER})"""
 
 BIKE_FILL_RATE = f"""
-    SELECT source_file, row_no, station_id, timestamp, taux_utilisation, state FROM ({RATED_READINGS})"""
+    SELECT source_file, row_no, station_id, timestamp, taux_utilisation, state
+    FROM ({RATED_READINGS})"""
 
 
 def _alert_ranking(state: str, count_name: str) -> str:
@@ -79,7 +84,8 @@ def _alert_ranking(state: str, count_name: str) -> str:
                any_value(station_name ORDER BY source_file, row_no) AS station_name,
                any_value(ville ORDER BY source_file, row_no) AS ville,
                count(*) AS {count_name}, avg(taux_utilisation) AS taux_moyen
-        FROM ({RATED_READINGS}) WHERE state = '{state}' AND station_id IS NOT NULL GROUP BY station_id"""
+        FROM ({RATED_READINGS}) WHERE state = '{state}' AND station_id IS NOT NULL
+        GROUP BY station_id"""
 
 
 EMPTY_STATIONS = _alert_ranking("empty", "nb_alertes_vide")
@@ -101,7 +107,8 @@ BIKE_HOURLY_PROFILE = f"""
     FROM ({RATED_READINGS}) WHERE timestamp IS NOT NULL GROUP BY ALL"""
 
 CITY_IMBALANCE = f"""
-    SELECT ville, count(DISTINCT station_id) AS nb_stations, sum(bikes_available)::BIGINT AS bikes_total,
+    SELECT ville, count(DISTINCT station_id) AS nb_stations,
+           sum(bikes_available)::BIGINT AS bikes_total,
            sum(free_slots)::BIGINT AS slots_total, {_rounded_mean(_MILLI)} AS taux_moyen
     FROM ({RATED_READINGS}) WHERE ville IS NOT NULL GROUP BY ville"""
 
@@ -126,7 +133,8 @@ STATION_SERIES = f"""
     SELECT *, timestamp::DATE AS date,
            date_diff('second', lag(timestamp) OVER in_time, timestamp) AS elapsed,
            CASE WHEN elapsed <= 10800 THEN elapsed END AS step_seconds,
-           CASE WHEN elapsed <= 10800 THEN bikes_available - lag(bikes_available) OVER in_time END AS change,
+           CASE WHEN elapsed <= 10800 THEN bikes_available - lag(bikes_available)
+               OVER in_time END AS change,
            coalesce(elapsed <= 10800 AND state = lag(state) OVER in_time, false) AS same_spell
     FROM (SELECT * FROM ({RATED_READINGS}) WHERE station_id IS NOT NULL AND timestamp IS NOT NULL
           QUALIFY source_file = min(source_file) OVER (PARTITION BY station_id, timestamp))
@@ -140,7 +148,8 @@ BIKE_STATION_FLOWS = f"""
     FROM ({STATION_SERIES}) GROUP BY ALL"""
 
 BIKE_DAILY_PEAKS = f"""
-    SELECT ville, date, first(hour ORDER BY moves DESC, hour) AS peak_hour, max(moves) AS peak_moves,
+    SELECT ville, date, first(hour ORDER BY moves DESC, hour) AS peak_hour,
+           max(moves) AS peak_moves,
            sum(moves)::BIGINT AS day_moves, max(moves) / sum(moves) AS peak_share
     FROM (SELECT ville, date, hour(timestamp)::INT AS hour, sum(abs(change))::BIGINT AS moves
           FROM ({STATION_SERIES}) WHERE ville IS NOT NULL AND change IS NOT NULL GROUP BY ALL)
@@ -149,7 +158,8 @@ BIKE_DAILY_PEAKS = f"""
 BIKE_CRITICAL_SPELLS = f"""
     SELECT station_id, state, min(timestamp) AS start_time, max(timestamp) AS end_time,
            date_diff('second', start_time, end_time) AS duration_seconds, count(*) AS readings
-    FROM (SELECT *, sum((NOT same_spell)::INT) OVER (PARTITION BY station_id ORDER BY timestamp) AS spell
+    FROM (SELECT *, sum((NOT same_spell)::INT)
+                     OVER (PARTITION BY station_id ORDER BY timestamp) AS spell
           FROM ({STATION_SERIES}))
     WHERE state <> 'normal' GROUP BY station_id, state, spell"""
 
@@ -177,7 +187,8 @@ BIKE_SHORTAGE_CLUSTERS = f"""
         UNION
         SELECT chains.date, chains.station_id, links.other
         FROM chains JOIN links ON links.date = chains.date AND links.station_id = chains.other)
-    SELECT date, station_id, min(other) AS cluster_id, count(*) AS cluster_size FROM chains GROUP BY ALL"""
+    SELECT date, station_id, min(other) AS cluster_id, count(*) AS cluster_size FROM chains
+    GROUP BY ALL"""
 
 BIKE_REBALANCING_PAIRS = f"""
     WITH hours AS MATERIALIZED (
@@ -192,7 +203,8 @@ BIKE_REBALANCING_PAIRS = f"""
         PARTITION BY a.station_id, a.hour_start ORDER BY distance_km, donor_id) = 1"""
 
 CITY_READINGS = f"""
-    SELECT * FROM ({located(RATED_READINGS, "ville")}) WHERE city <> 'unknown' AND timestamp IS NOT NULL"""
+    SELECT * FROM ({located(RATED_READINGS, "ville")})
+    WHERE city <> 'unknown' AND timestamp IS NOT NULL"""
 
 BIKE_CITY_DAILY = f"""
     SELECT timestamp::DATE AS date, city, avg(taux_utilisation) AS avg_usage_pressure,

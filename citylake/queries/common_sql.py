@@ -14,7 +14,8 @@ def finite(number: str) -> str:
 def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     share = f"""(
         pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))"""
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+          * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))"""
     return f"(2 * 6371 * asin(sqrt(least(abs({share}), 1))))"
 
 
@@ -27,7 +28,8 @@ def iso_time(text: str) -> str:
              THEN try_cast(rtrim({text}, 'Z') AS TIMESTAMP)
              WHEN regexp_full_match({text}, '{clock}{offset}')
              THEN try_cast({text}[:-7] AS TIMESTAMP)
-                  - to_minutes(({text}[-6] || '1')::INT * ({text}[-5:-4]::INT * 60 + {text}[-2:]::INT))
+                  - to_minutes(({text}[-6] || '1')::INT
+                               * ({text}[-5:-4]::INT * 60 + {text}[-2:]::INT))
         END"""
 
 

@@ -2,13 +2,19 @@
 
 from citylake.queries import bikes_sql, weather_sql
 from citylake.queries.air_sql import AIR_GOLD_DAILY, AIR_SILVER
-from citylake.queries.bikes_sql import BIKE_CITY_DAILY, BIKE_STATION_FLOWS, CITY_READINGS, STATION_SERIES
+from citylake.queries.bikes_sql import (
+    BIKE_CITY_DAILY,
+    BIKE_STATION_FLOWS,
+    CITY_READINGS,
+    STATION_SERIES,
+)
 from citylake.queries.common_sql import correlation_matrix, distance_km, exact_sum, located
 from citylake.queries.weather_sql import CITY_WEATHER, WEATHER_CITY_DAILY
 
 CROSS_CITY_DAILY = f"""
     SELECT * EXCLUDE (is_rainy) REPLACE (
-        coalesce(avg_temperature, 15) AS avg_temperature, coalesce(avg_wind_speed, 5) AS avg_wind_speed,
+        coalesce(avg_temperature, 15) AS avg_temperature,
+        coalesce(avg_wind_speed, 5) AS avg_wind_speed,
         coalesce(avg_usage_pressure, 0.5) AS avg_usage_pressure,
         coalesce(critical_stations_count, 0) AS critical_stations_count)
     FROM ({AIR_GOLD_DAILY}) LEFT JOIN ({WEATHER_CITY_DAILY}) USING (date, city)
@@ -30,7 +36,8 @@ CROSS_REPORT = correlation_matrix(
 )
 
 WIND_DISPERSION_POINTS = f"""
-    SELECT city, date, avg_wind_speed, avg_pm25 FROM ({CROSS_CITY_DAILY}) WHERE avg_pm25 IS NOT NULL"""
+    SELECT city, date, avg_wind_speed, avg_pm25 FROM ({CROSS_CITY_DAILY})
+    WHERE avg_pm25 IS NOT NULL"""
 
 USAGE_TEMPERATURE_FIT = f"""
     SELECT city, if(varies, slope, NULL) AS slope, if(varies, intercept, NULL) AS intercept, n
@@ -49,7 +56,8 @@ CONDITION_IMPACT = f"""
         JOIN (SELECT date, city, is_rainy FROM ({WEATHER_CITY_DAILY})) USING (date, city))
     SELECT condition, holds, count(date) AS day_count,
            count(*) FILTER (pollution_episode_flag) AS episode_days,
-           episode_days / nullif(sum(episode_days) OVER (PARTITION BY condition), 0) AS episode_share,
+           episode_days / nullif(sum(episode_days) OVER (PARTITION BY condition), 0)
+               AS episode_share,
            avg(avg_o3) AS mean_o3, avg(avg_usage_pressure) AS mean_usage
     FROM (SELECT unnest(['low_wind', 'hot', 'rain', 'comfort', 'high_pm25']) AS condition, holds
           FROM (VALUES (true), (false)) AS cases(holds))
@@ -65,7 +73,8 @@ STRONG_INTERACTION_PERIODS = f"""
     WITH days AS (
         SELECT city, date,
                least({_deviation("avg_pm25")}, {_deviation("avg_usage_pressure")},
-                     greatest({_deviation("avg_temperature")}, {_deviation("avg_wind_speed")})) AS strength
+                     greatest({_deviation("avg_temperature")}, {_deviation("avg_wind_speed")}))
+                         AS strength
         FROM ({AIR_GOLD_DAILY}) JOIN ({WEATHER_CITY_DAILY}) USING (date, city)
         JOIN ({BIKE_CITY_DAILY}) USING (date, city)
         WHERE avg_pm25 + avg_temperature + avg_wind_speed IS NOT NULL
@@ -85,7 +94,8 @@ CROSS_CITY_HOURLY = f"""
                  avg(value) FILTER (pollutant = 'no2') AS avg_no2,
                  avg(value) FILTER (pollutant = 'o3') AS avg_o3
           FROM ({AIR_SILVER}) GROUP BY ALL)
-    FULL JOIN (SELECT {_CITY_HOUR}, {exact_sum("temperature")} / count(temperature) AS avg_temperature,
+    FULL JOIN (SELECT {_CITY_HOUR},
+                      {exact_sum("temperature")} / count(temperature) AS avg_temperature,
                       {exact_sum("wind_speed")} / count(wind_speed) AS avg_wind_speed,
                       max(precipitation) > 0 AS is_rainy
                FROM ({CITY_WEATHER}) GROUP BY ALL) USING (city, hour_start)
@@ -98,8 +108,10 @@ CROSS_CITY_HOURLY = f"""
 _MOVE_RATE = "3600 * sum(bikes_moved) FILTER ({0}) / sum(observed_seconds) FILTER ({0})"
 
 RAIN_EFFECT_ON_BIKES = f"""
-    SELECT city, count(*) FILTER (is_rainy) AS rainy_hours, count(*) FILTER (NOT is_rainy) AS dry_hours,
-           {_MOVE_RATE.format("is_rainy")} AS rainy_rate, {_MOVE_RATE.format("NOT is_rainy")} AS dry_rate,
+    SELECT city, count(*) FILTER (is_rainy) AS rainy_hours,
+           count(*) FILTER (NOT is_rainy) AS dry_hours,
+           {_MOVE_RATE.format("is_rainy")} AS rainy_rate,
+           {_MOVE_RATE.format("NOT is_rainy")} AS dry_rate,
            100 * (rainy_rate - dry_rate) / nullif(dry_rate, 0) AS change_pct
     FROM ({CROSS_CITY_HOURLY}) WHERE is_rainy IS NOT NULL AND observed_seconds > 0 GROUP BY city"""
 
@@ -127,10 +139,12 @@ AIR_READINGS_WITH_WEATHER = f"""
         SELECT city, timestamp AS weather_time, avg(temperature) AS temperature,
                avg(wind_speed) AS wind_speed, avg(pressure) AS pressure
         FROM ({CITY_WEATHER}) WHERE temperature + wind_speed + pressure IS NOT NULL GROUP BY ALL)
-    SELECT source_file, site_no, sensor_no, air.city, pollutant, value, timestamp, fresh.* EXCLUDE (city)
+    SELECT source_file, site_no, sensor_no, air.city, pollutant, value, timestamp,
+           fresh.* EXCLUDE (city)
     FROM ({AIR_SILVER}) AS air
     ASOF LEFT JOIN instants AS latest ON latest.city = air.city AND latest.weather_time <= timestamp
-    LEFT JOIN instants AS fresh ON fresh.city = air.city AND fresh.weather_time = latest.weather_time
+    LEFT JOIN instants AS fresh ON fresh.city = air.city
+        AND fresh.weather_time = latest.weather_time
      AND fresh.weather_time >= timestamp - INTERVAL 6 HOUR"""
 
 _KM_APART = distance_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
@@ -145,7 +159,8 @@ CYCLIST_EXPOSURE = f"""
     sites AS (
         SELECT timestamp::DATE AS date, latitude, longitude, avg(value) AS avg_pm25,
                {exact_sum("value")} > 15 * count(*) AS exposed
-        FROM ({AIR_SILVER}) WHERE pollutant = 'pm25' AND latitude + longitude IS NOT NULL GROUP BY ALL)
+        FROM ({AIR_SILVER}) WHERE pollutant = 'pm25' AND latitude + longitude IS NOT NULL
+        GROUP BY ALL)
     SELECT station_id, a.date, departures,
            CASE WHEN b.date IS NOT NULL THEN {_KM_APART} END AS distance_km, avg_pm25, exposed
     FROM starts AS a LEFT JOIN sites AS b ON a.date = b.date AND {_KM_APART} <= 30

@@ -21,7 +21,8 @@ STREAM_AIR_DISTINCT_READINGS = f"""
     QUALIFY source_file = min(source_file) OVER reading"""
 
 STREAM_BIKE_STATION_STATUS = f"""
-    SELECT station_id, timestamp AS last_seen, station_name, ville, bikes_available, free_slots, state,
+    SELECT station_id, timestamp AS last_seen, station_name, ville, bikes_available, free_slots,
+           state,
            count(*) OVER station AS nb_snapshots,
            count(*) FILTER (state = 'empty') OVER station AS nb_alertes_vide,
            count(*) FILTER (state = 'full') OVER station AS nb_alertes_sature
@@ -30,7 +31,8 @@ STREAM_BIKE_STATION_STATUS = f"""
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY timestamp DESC, source_file) = 1"""
 
 STREAM_BIKE_CITY_WINDOWS = f"""
-    SELECT ville, time_bucket(INTERVAL 15 MINUTE, timestamp) - to_minutes(15 * quarter) AS window_start,
+    SELECT ville,
+           time_bucket(INTERVAL 15 MINUTE, timestamp) - to_minutes(15 * quarter) AS window_start,
            count(*) AS readings, count(*) FILTER (state = 'empty') AS empty_readings,
            count(*) FILTER (state = 'full') AS full_readings, avg(taux_utilisation) AS taux_moyen
     FROM ({RATED_READINGS}), range(4) AS quarters(quarter)
@@ -42,7 +44,8 @@ STREAM_BIKE_CRITICAL_ALERTS = f"""
                timestamp > lag(timestamp) OVER (PARTITION BY station_id, state ORDER BY timestamp)
                            + INTERVAL 2 HOUR AS after_gap
         FROM ({RATED_READINGS})
-        WHERE state <> 'normal' AND station_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2, 3)
+        WHERE state <> 'normal' AND station_id IS NOT NULL AND timestamp IS NOT NULL
+        GROUP BY 1, 2, 3)
     SELECT station_id, state, min(timestamp) AS start_time, max(timestamp) AS end_time,
            sum(copies)::BIGINT AS readings
     FROM (SELECT *, count(*) FILTER (after_gap)

@@ -20,7 +20,8 @@ def _decoded(lines: str) -> str:
         SELECT source_file, row_no, station AS station_id, {iso_time("date")} AS timestamp,
                nullif({_part("tmp", 0)}, 9999) / 10 AS temperature,
                CASE WHEN {wind_is_whole} THEN nullif({_part("wnd", 0)}, 999) END AS wind_direction,
-               CASE WHEN {wind_is_whole} THEN nullif({_part("wnd", 3)}, 9999) / 10 END AS wind_speed,
+               CASE WHEN {wind_is_whole}
+                   THEN nullif({_part("wnd", 3)}, 9999) / 10 END AS wind_speed,
                nullif({_part("slp", 0)}, 99999) / 10 AS pressure,
                nullif({_part("aa1", 1)}, 9999) / 10 AS precipitation,
                nullif({_part("vis", 0)}, 999999) AS visibility
@@ -78,12 +79,14 @@ _CSV_COLUMNS = ", ".join(
 
 _CSV_ROWS = rf"""(
     WITH lines AS (
-        SELECT source_file, row_no, row_no = min(row_no) OVER (PARTITION BY source_file) AS is_header,
+        SELECT source_file, row_no,
+               row_no = min(row_no) OVER (PARTITION BY source_file) AS is_header,
                [CASE WHEN field[2] = '"' THEN replace(field[3:-2], '""', '"') ELSE field[2:] END
                 FOR field IN regexp_extract_all(',' || line, ',("([^"]|"")*"|[^,]*)')] AS fields
         FROM ({READABLE_CSV_LINES})),
     headers AS (
-        SELECT source_file, [upper(trim(name)) FOR name IN fields] AS header FROM lines WHERE is_header)
+        SELECT source_file, [upper(trim(name)) FOR name IN fields] AS header FROM lines
+        WHERE is_header)
     SELECT source_file, row_no, {_CSV_COLUMNS}
     FROM lines JOIN headers USING (source_file) WHERE NOT is_header)"""
 
@@ -95,7 +98,8 @@ WEATHER_SILVER_UPSERT = f"""
     UNION ALL SELECT * FROM arriving"""
 
 TEMPERATURE_OUTLIER_FLAGS = f"""
-    SELECT *, coalesce(abs(temperature - month_mean) > 2 * month_std + 1e-11, false) AS anomalie_temp
+    SELECT *, coalesce(abs(temperature - month_mean) > 2 * month_std + 1e-11, false)
+               AS anomalie_temp
     FROM (SELECT source_file, station_id, timestamp, temperature, month(timestamp)::INT AS month,
                  avg(temperature) OVER same_month AS month_mean,
                  stddev_samp(temperature) OVER same_month AS month_std
@@ -109,7 +113,9 @@ TEMPERATURE_ANOMALIES = f"""
 
 ANOMALIES_BY_MONTH = f"SELECT month, year, nb_anomalies FROM ({TEMPERATURE_ANOMALIES})"
 
-_MONTH_COLUMNS = ", ".join(f"max(nb_anomalies) FILTER (month = {m}) AS m{m:02d}" for m in range(1, 13))
+_MONTH_COLUMNS = ", ".join(
+    f"max(nb_anomalies) FILTER (month = {m}) AS m{m:02d}" for m in range(1, 13)
+)
 
 ANOMALY_CALENDAR = f"SELECT year, {_MONTH_COLUMNS} FROM ({TEMPERATURE_ANOMALIES}) GROUP BY year"
 
@@ -199,7 +205,8 @@ WEATHER_STATION_CITIES = f"""
     QUALIFY row_number() OVER (
         PARTITION BY station_id
         ORDER BY distance_km NULLS LAST,
-                 list_position(['paris', 'lyon', 'marseille', 'toulouse', 'bordeaux', 'lille'], city)
+                 list_position(['paris', 'lyon', 'marseille', 'toulouse', 'bordeaux', 'lille'],
+                               city)
     ) = 1"""
 
 CITY_WEATHER = f"""
@@ -211,12 +218,14 @@ WEATHER_CITY_DAILY = f"""
            coalesce(avg_temperature > 28, false) AS is_extreme_hot,
            coalesce(avg_temperature < 0, false) AS is_extreme_cold,
            coalesce(avg_wind_speed > 12, false) AS is_extreme_wind,
-           avg_temperature - avg(avg_temperature) OVER (PARTITION BY city, month(date)) AS temp_anomaly,
+           avg_temperature - avg(avg_temperature)
+               OVER (PARTITION BY city, month(date)) AS temp_anomaly,
            is_rainy
     FROM (SELECT timestamp::DATE AS date, city,
                  {exact_sum("temperature")} / count(temperature) AS avg_temperature,
                  max(temperature) AS max_temperature, min(temperature) AS min_temperature,
                  {exact_sum("wind_speed")} / count(wind_speed) AS avg_wind_speed,
                  max(wind_speed) AS max_wind_speed, avg(pressure) AS avg_pressure,
-                 avg(visibility) AS avg_visibility, coalesce(max(precipitation) > 0, false) AS is_rainy
+                 avg(visibility) AS avg_visibility,
+                 coalesce(max(precipitation) > 0, false) AS is_rainy
           FROM ({CITY_WEATHER}) GROUP BY ALL)"""

@@ -45,7 +45,9 @@ def url_archive(base_url: str, connections: int = 10, timeout: float = 60) -> Ar
 
 def table_archive(files: DataFrame) -> Archive:
     """An archive mirrored in a table of ``source_file`` and ``content``, null where it failed."""
-    mirror = files.select("source_file", F.col("content").cast("binary"), F.lit(True).alias("listed"))
+    mirror = files.select(
+        "source_file", F.col("content").cast("binary"), F.lit(True).alias("listed")
+    )
     return Archive(
         prepare=lambda wanted: wanted.join(mirror, "source_file", "left"),
         fetch=_fetch_mirrored,

@@ -127,7 +127,7 @@ def _list_files(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _write_files(
     uri: str, frame: tuple[bytes, bytes, bytes], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write each run of pieces with one name as a file, between the opening and closing of ``frame``."""
+    """Write each run of pieces with one name as a file, joined and enclosed by ``frame``."""
     opening, separator, closing = frame
 
     def chunks(pieces: Iterator[dict]) -> Iterator[bytes]:

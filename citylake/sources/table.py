@@ -90,8 +90,10 @@ class Table:
         with staged(rows) as computed:
             self.upsert(computed, keys, retired)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> None:
-        """Add ``rows`` in place of the stored rows that share ``keys`` with them or with ``retired``.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None
+    ) -> None:
+        """Add ``rows`` in place of stored rows that share ``keys`` with them or with ``retired``.
 
         Outdated rows are looked for in the partitions in which ``rows`` and ``retired`` belong.
         Only those that hold one are rewritten; elsewhere the rows are appended. Repeating an
@@ -118,7 +120,7 @@ class Table:
         An unreadable file is an error here: an update must not mistake it for an empty one.
         """
         root = self._folder
-        paths = [root / self._subfolder(partition) for partition in partitions] if root.exists() else []
+        paths = [root / self._subfolder(partition) for partition in partitions]
         folders = [str(path) for path in paths if path.exists()]
         if not folders:
             return self._no_rows()

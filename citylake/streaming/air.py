@@ -29,7 +29,9 @@ def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) ->
     """
     schema = "city string, date date, pollutant string, total decimal(38, 18), readings bigint"
     by_month = {"month": "substr(string(date), 1, 7)"}
-    totals = Table(lake.spark, f"{lake.root}/live/air_totals", schema, ["month"], by_month, ["date"])
+    totals = Table(
+        lake.spark, f"{lake.root}/live/air_totals", schema, ["month"], by_month, ["date"]
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with staged(daily_totals(clean_air(batch))) as additions:

@@ -26,7 +26,9 @@ def stream_silver(
 ) -> StreamingQuery:
     """Clean each snapshot file that appears in Bronze into Silver, skipping bad ones."""
     files = lake.bronze_bikes.stream(files_per_batch)
-    return start(lake, "bike_silver", files, lambda batch, _: bikes.load_files(lake, batch), continuous)
+    return start(
+        lake, "bike_silver", files, lambda batch, _: bikes.load_files(lake, batch), continuous
+    )
 
 
 def stream_station_status(lake: Lake, rows: DataFrame, continuous: bool = False) -> StreamingQuery:
@@ -35,7 +37,9 @@ def stream_station_status(lake: Lake, rows: DataFrame, continuous: bool = False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = dict(zip(_STATUS_COUNTS, _state_counts()))
-        readings = _rated(batch, "station_id").withColumns({"last_seen": F.col("timestamp"), **counts})
+        readings = _rated(batch, "station_id").withColumns(
+            {"last_seen": F.col("timestamp"), **counts}
+        )
         fold(table, readings, _latest_status, batch_id)
 
     return start(lake, "station_status", rows, write_batch, continuous)
@@ -47,7 +51,7 @@ def station_status(lake: Lake) -> DataFrame:
 
 
 def stream_town_windows(lake: Lake, rows: DataFrame, continuous: bool = False) -> StreamingQuery:
-    """Maintain each town's availability over one-hour windows that start every quarter of an hour."""
+    """Maintain each town's availability over one-hour windows that start every 15 minutes."""
     table = _windows_table(lake)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +61,9 @@ def stream_town_windows(lake: Lake, rows: DataFrame, continuous: bool = False) -
             .groupBy("ville", floor_time("timestamp", 15 * MINUTE).alias("quarter"))
             .agg(*[F.sum(total).alias(name) for name, total in zip(_WINDOW_TOTALS, totals)])
         )
-        windows = quarters.withColumn("window_start", F.window("quarter", "1 hour", "15 minutes").start)
+        windows = quarters.withColumn(
+            "window_start", F.window("quarter", "1 hour", "15 minutes").start
+        )
         fold(table, windows, _window_totals, batch_id)
 
     return start(lake, "town_windows", rows, write_batch, continuous)
@@ -123,9 +129,8 @@ def _status_table(lake: Lake) -> Table:
 
 
 def _latest_status(statuses: DataFrame) -> DataFrame:
-    reading = F.struct(
-        "last_seen", "source_file", "station_name", "ville", "bikes_available", "free_slots", "state"
-    )
+    details = "station_name", "ville", "bikes_available", "free_slots", "state"
+    reading = F.struct("last_seen", "source_file", *details)
     newest_first = F.struct(F.negative(F.unix_micros("last_seen")), "source_file")
     counts = [F.sum(name).alias(name) for name in _STATUS_COUNTS]
     return (

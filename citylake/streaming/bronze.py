@@ -22,7 +22,9 @@ def bike_rows(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     return formats.bike_rows(formats.parse_bike_files(lake.bronze_bikes.stream(files_per_batch)))
 
 
-def _fed_by(job: Callable[..., StreamingQuery], *sources: Callable) -> Callable[..., StreamingQuery]:
+def _fed_by(
+    job: Callable[..., StreamingQuery], *sources: Callable
+) -> Callable[..., StreamingQuery]:
     def start(
         lake: Lake, continuous: bool = False, files_per_batch: int | None = None
     ) -> StreamingQuery:

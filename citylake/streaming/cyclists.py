@@ -32,8 +32,12 @@ def stream_cyclist_alerts(
     A stream-stream join could never withdraw an alert once late readings lower an hour's mean. Each
     feed is therefore folded into an hourly table, and the days that changed are joined anew.
     """
-    particles = _hourly_table(lake, "hourly_pm25", "total decimal(38, 18), readings bigint", _CITY_HOUR)
-    stock = _hourly_table(lake, "hourly_bikes", "station_id string, max_bikes bigint", _STATION_HOUR)
+    particles = _hourly_table(
+        lake, "hourly_pm25", "total decimal(38, 18), readings bigint", _CITY_HOUR
+    )
+    stock = _hourly_table(
+        lake, "hourly_bikes", "station_id string, max_bikes bigint", _STATION_HOUR
+    )
     alerts = _alerts_table(lake)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +88,9 @@ def _particle_hours(documents: DataFrame) -> DataFrame:
 
 
 def _particle_totals(hours: DataFrame) -> DataFrame:
-    return hours.groupBy(_CITY_HOUR).agg(*[F.sum(name).alias(name) for name in ("total", "readings")])
+    return hours.groupBy(_CITY_HOUR).agg(
+        *[F.sum(name).alias(name) for name in ("total", "readings")]
+    )
 
 
 def _stocked_readings(rows: DataFrame) -> DataFrame:

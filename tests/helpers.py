@@ -102,7 +102,11 @@ def site(*sensors, at=PARIS, locality=None) -> dict:
 
 
 def air_document(*sites, day="2025-01-16", name="snapshots_100000.json") -> dict:
-    return {"source_file": f"date={day}/{name}", "bronze_date": utc(day).date(), "results": list(sites)}
+    return {
+        "source_file": f"date={day}/{name}",
+        "bronze_date": utc(day).date(),
+        "results": list(sites),
+    }
 
 
 def physical_plan(rows: DataFrame) -> str:

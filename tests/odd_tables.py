@@ -11,7 +11,14 @@ from tests.helpers import LYON, PARIS, air_document, bike_row, numbered, sensor,
 
 _START = datetime(2025, 9, 28)
 _ODD_NAMES = ["../up.json", "_hidden.json", "a b+c%20*.json", "é:[1]/x.json", "~x.json", ".json"]
-_ODD_PLACES = [(None, 2.0), (math.nan, 2.0), (48.0, math.inf), (0.0, 0.0), (95.0, 200.0), (90.0, 7.0)]
+_ODD_PLACES = [
+    (None, 2.0),
+    (math.nan, 2.0),
+    (48.0, math.inf),
+    (0.0, 0.0),
+    (95.0, 200.0),
+    (90.0, 7.0),
+]
 
 
 class _Dice(random.Random):
@@ -102,7 +109,9 @@ def _bikes(dice: _Dice) -> dict[str, list]:
             }
             row = bike_row(
                 dice.mostly(f"s{number}", None, "", "é"),
-                dice.mostly(poll, None, f"{moment.isoformat()}Z", poll[:-1], "2025-02-30T00-00-00Z"),
+                dice.mostly(
+                    poll, None, f"{moment.isoformat()}Z", poll[:-1], "2025-02-30T00-00-00Z"
+                ),
                 dice.mostly(bikes, None, -1, 2.9, -0.5, math.nan),
                 dice.mostly(20 - bikes, None, 15, -3, 0, math.inf),
                 dice.mostly((latitude, (longitude + 180) % 360 - 180), *_ODD_PLACES),
@@ -135,7 +144,9 @@ def _bikes(dice: _Dice) -> dict[str, list]:
                 number,
                 f"n{number % 5}",
                 dice.choice(["2025-10-26T06-56-40Z", "2025-10-26T06:57:40Z", "../x"]),
-                dice.choice([None, {"stations": None}, *[{"stations": [answer, None, answer]}] * 2]),
+                dice.choice(
+                    [None, {"stations": None}, *[{"stations": [answer, None, answer]}] * 2]
+                ),
             )
             for number in range(30)
         ],
@@ -153,7 +164,9 @@ def _air(dice: _Dice) -> dict[str, list]:
         name = dice.choice(names)
         value = dice.choice(["15", "14.9", "15.1", "45", "25", f"{dice.uniform(0, 40):.2f}"])
         usual = sensor(
-            dice.mostly(value, None, "", " 7 ", "1e1", "1000", "1000.01", "-1", "NaN", "1d", "1e999"),
+            dice.mostly(
+                value, None, "", " 7 ", "1e1", "1000", "1000.01", "-1", "NaN", "1d", "1e999"
+            ),
             dice.mostly(name, None, "co2", "pm1.0", "NO₂", "so2"),
             dice.iso_time(240),
             dice.mostly(f"{number}{names.index(name)}", None),
@@ -164,23 +177,34 @@ def _air(dice: _Dice) -> dict[str, list]:
         number = dice.randrange(1, 4)
         readings = [reading(number) for _ in range(6)]
         at = dice.mostly(dice.near(LYON if number == 3 else PARIS, number), None, *odd_places)
-        usual = site(*readings, readings[0], at=at, locality=dice.choice([None, "LILLE-Paris", "Nice"]))
+        usual = site(
+            *readings, readings[0], at=at, locality=dice.choice([None, "LILLE-Paris", "Nice"])
+        )
         return dice.mostly(usual, None, {**usual, "location": None}, {**usual, "sensors": None})
 
     def document(number: int, odd_places) -> dict:
         day = (_START + timedelta(days=number % 6)).date().isoformat()
-        usual = air_document(*[place(odd_places) for _ in range(4)], day=day, name=f"s_{number}.json")
+        usual = air_document(
+            *[place(odd_places) for _ in range(4)], day=day, name=f"s_{number}.json"
+        )
         return dice.mostly(usual, {**usual, "results": None}, {**usual, "results": []})
 
     def file(number: int) -> dict:
         source = document(number, [(0.0, 0.0), (None, 2.0)])
         text = json.dumps({"meta": {}, "results": source["results"]})
-        return {**source, "content": dice.damaged(text, '{"detail": "busy"}', f"[{text}]", text * 2)}
+        return {
+            **source,
+            "content": dice.damaged(text, '{"detail": "busy"}', f"[{text}]", text * 2),
+        }
 
     def renamed(rows: list[dict], odd_names: list[str]) -> list[dict]:
         return rows + [{**row, "source_file": name} for row, name in zip(rows, odd_names)]
 
     return {
-        "air_snapshots": renamed([document(n, _ODD_PLACES) for n in range(60)], [*_ODD_NAMES, "raw"]),
-        "air_files": renamed([file(n) for n in range(45, 85)], [*_ODD_NAMES, "x.json.tmp", "x.JSON"]),
+        "air_snapshots": renamed(
+            [document(n, _ODD_PLACES) for n in range(60)], [*_ODD_NAMES, "raw"]
+        ),
+        "air_files": renamed(
+            [file(n) for n in range(45, 85)], [*_ODD_NAMES, "x.json.tmp", "x.JSON"]
+        ),
     }

@@ -21,7 +21,9 @@ def index_of(spark, *days):
 
 
 def test_pollutants_are_found_inside_names_unless_exact_names_are_asked_for(spark):
-    raw = documents(spark, *[sensor(name=n) for n in ("PM2.5", "O3 ", "co2", "no3", "pm1.0", "NO₂")])
+    raw = documents(
+        spark, *[sensor(name=n) for n in ("PM2.5", "O3 ", "co2", "no3", "pm1.0", "NO₂")]
+    )
     assert in_order(check_air(raw), "pollutant") == ["pm25", "o3", "co", "o3", "pm10", None]
     exact = check_air(raw, AirRules(exact_names=True))
     assert in_order(exact, "pollutant") == ["pm25", "o3", None, None, None, None]
@@ -42,7 +44,9 @@ def test_times_are_cut_to_seconds_or_fall_back_to_the_folder(spark):
 def test_a_reading_counts_once_per_file_and_only_valid_ones_compete(spark):
     nowhere, invalid = site(sensor("1"), at=(0.0, 0.0)), site(sensor("-1"))
     files = [
-        air_document(nowhere, invalid, None, site(sensor("3"), at=LYON), site(sensor("4")), name="a"),
+        air_document(
+            nowhere, invalid, None, site(sensor("3"), at=LYON), site(sensor("4")), name="a"
+        ),
         air_document(site(sensor("5"), at=(0.0, 0.0), locality="Lille"), name="b"),
     ]
     raw = frame(spark, "air_snapshots", files)
@@ -53,7 +57,11 @@ def test_a_reading_counts_once_per_file_and_only_valid_ones_compete(spark):
 
 @pytest.mark.parametrize(
     ("name", "readings", "is_episode"),
-    [("pm25", ["0.1", "44.7", "0.2"], False), ("pm25", ["10", "20.2"], True), ("o3", ["900"], False)],
+    [
+        ("pm25", ["0.1", "44.7", "0.2"], False),
+        ("pm25", ["10", "20.2"], True),
+        ("o3", ["900"], False),
+    ],
 )
 def test_an_episode_needs_a_mean_strictly_above_a_threshold(spark, name, readings, is_episode):
     raw = documents(spark, *[sensor(value, name, sensor_id=value) for value in readings])
@@ -61,7 +69,11 @@ def test_an_episode_needs_a_mean_strictly_above_a_threshold(spark, name, reading
 
 
 def test_the_rolling_window_is_measured_in_clock_hours(spark):
-    times = {"2025-01-16T00:59:00Z": "30", "2025-01-16T23:00:00Z": "10", "2025-01-17T00:00:00Z": "20"}
+    times = {
+        "2025-01-16T00:59:00Z": "30",
+        "2025-01-16T23:00:00Z": "10",
+        "2025-01-17T00:00:00Z": "20",
+    }
     air = clean_air(documents(spark, *[sensor(value, time=time) for time, value in times.items()]))
     means = levels.rolling_means(air).orderBy("hour_start")
     assert in_order(means, "rolling_mean", "hours_covered", "threshold_exceeded") == [
@@ -84,7 +96,9 @@ def test_markers_are_clipped_and_a_null_level_has_none(spark):
 
 
 def test_zscores_of_varying_constant_and_lone_pollutants(spark):
-    days = [{"avg_pm25": v, "avg_no2": 0.1, "avg_co": 1.0 if v == 10 else None} for v in (10, 20, 30)]
+    days = [
+        {"avg_pm25": v, "avg_no2": 0.1, "avg_co": 1.0 if v == 10 else None} for v in (10, 20, 30)
+    ]
     scores = in_order(report.pollutant_zscores(index_of(spark, *days)), "z_pm25", "z_no2", "z_co")
     assert scores == [(pytest.approx(z), 0, None) for z in (-1, 0, 1)]
 

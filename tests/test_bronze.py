@@ -21,7 +21,17 @@ def texts(spark, *contents):
 
 
 def test_any_name_and_text_reads_back_and_stays_inside_the_folder(spark, lake, tmp_path):
-    names = ["2024/1.csv", "2024/../../../x", "/etc/x", "_a", ".b", "c._COPYING_", "é *%2A+:", "~d", ""]
+    names = [
+        "2024/1.csv",
+        "2024/../../../x",
+        "/etc/x",
+        "_a",
+        ".b",
+        "c._COPYING_",
+        "é *%2A+:",
+        "~d",
+        "",
+    ]
     files = [(name, f"é\r\n{name}") for name in [*names, "2024"]] + [("2024/blank.csv", "")]
     lake.bronze_weather.land(frame(spark, FILES, [*files, ("2024/failed.csv", None)]))
     assert values(lake.bronze_weather.read(), "source_file", "content") == sorted(files)
@@ -56,7 +66,8 @@ def test_each_poll_becomes_one_json_array_in_request_order(spark, lake):
     (file,) = Path(lake.bronze_bikes.path).iterdir()
     stations = json.loads(file.read_bytes())
     assert (file.name, [s["station_id"] for s in stations]) == ("snapshot_T1.json", ["b", "a", "c"])
-    assert (stations[0]["reseau"], stations[0]["ville"], len(stations[0])) == ("Vélo", "inconnue", 9)
+    first = stations[0]
+    assert (first["reseau"], first["ville"], len(first)) == ("Vélo", "inconnue", 9)
 
 
 def test_downloads_retry_failures_but_not_absences_and_resume(spark, lake, tmp_path):
@@ -128,8 +139,23 @@ def test_each_csv_file_is_read_by_its_own_header(spark):
 
 
 def test_a_snapshot_must_be_one_whole_json_array(spark):
-    damaged = ["", "null", "{}", "[{}", "[{},]", "[{}] x", "[{}][]", "[{'a': 1}]", "[{}]}", '[{}], "a": 1']
-    readable = ["[]", ' [{"free_slots": 1, "free_slots": 2.0}]\n', '[5, {"latitude": [], "free_slots": 3}]']
+    damaged = [
+        "",
+        "null",
+        "{}",
+        "[{}",
+        "[{},]",
+        "[{}] x",
+        "[{}][]",
+        "[{'a': 1}]",
+        "[{}]}",
+        '[{}], "a": 1',
+    ]
+    readable = [
+        "[]",
+        ' [{"free_slots": 1, "free_slots": 2.0}]\n',
+        '[5, {"latitude": [], "free_slots": 3}]',
+    ]
     parsed = formats.parse_bike_files(texts(spark, *damaged, *readable))
     assert in_order(parsed, "problem") == ["error"] * len(damaged) + [None] * len(readable)
     assert values(formats.bike_rows(parsed), "row_no", "free_slots") == [(0, None), (0, 2), (1, 3)]
@@ -146,4 +172,7 @@ def test_a_misshapen_part_of_a_document_costs_only_itself(spark):
     parsed = formats.parse_air_files(frame(spark, "air_files", files))
     assert [row["problem"] for row in records(parsed)] == [None, "ignored", None]
     kept = clean_air(formats.air_documents(parsed))
-    assert values(kept, "site_no", "sensor_no", "sensor_id", "value") == [(2, 2, "42", 12.5), (2, 3, "x", 3)]
+    assert values(kept, "site_no", "sensor_no", "sensor_id", "value") == [
+        (2, 2, "42", 12.5),
+        (2, 3, "x", 3),
+    ]

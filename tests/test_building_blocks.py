@@ -62,7 +62,9 @@ def test_nearest_within_equals_brute_force(spark, radius_km, targets_per_cube):
 def test_pairs_within_equals_brute_force_and_keeps_its_bound(spark):
     probes, targets = scattered(3, 200), scattered(4, 200)
     tables = frame(spark, POINTS, probes), frame(spark, POINTS, targets)
-    pairs = spatial.pairs_within(*tables, ["day"], 1).select("id", F.col("target.id").alias("to"), "day")
+    pairs = spatial.pairs_within(*tables, ["day"], 1).select(
+        "id", F.col("target.id").alias("to"), "day"
+    )
     assert values(pairs, "id", "to") == sorted((p, t) for p, _, t in in_range(probes, targets, 1))
     assert spatial.most_pairs_within(*tables, ["day"], 1) >= pairs.where("day = 1").count()
 
@@ -73,13 +75,17 @@ def test_components_follow_long_chains_and_keep_graphs_apart(spark, links_per_ta
     groups = {1: [chain[:120], chain[120:149], chain[149:]], 2: [chain[:5], chain[5:]]}
     nodes = frame(spark, "day int, node int", [(day, node) for day in groups for node in chain])
     pairs = [(day, *pair) for day in groups for g in groups[day] for pair in zip(g, g[1:])]
-    links = frame(spark, "day int, node int, other int", [*pairs, pairs[0], (1, 3, 3), (1, 3, None)])
+    links = frame(
+        spark, "day int, node int, other int", [*pairs, pairs[0], (1, 3, 3), (1, 3, None)]
+    )
     found = (
         connected_components(nodes, links, ["day"], links_per_task)
         .groupBy("day", "component")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     )
-    assert values(found, "day", "nodes") == sorted((d, sorted(g)) for d in groups for g in groups[d])
+    assert values(found, "day", "nodes") == sorted(
+        (d, sorted(g)) for d in groups for g in groups[d]
+    )
 
 
 def test_rows_are_numbered_across_slices(spark):

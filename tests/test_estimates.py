@@ -11,10 +11,21 @@ from citylake import schemas
 from citylake.models import bikes as bike_models
 from citylake.models import pollution
 from citylake.models.fog import predict_fog
-from citylake.queries import air, air_sql, bikes, bikes_sql, cross_sql, inputs, models, weather, weather_sql
+from citylake.queries import (
+    air,
+    air_sql,
+    bikes,
+    bikes_sql,
+    cross_sql,
+    inputs,
+    models,
+    weather,
+    weather_sql,
+)
 from tests.helpers import assert_same_table, frame, in_order, run_sql, utc, values
 
-TIMED_READINGS = f"FROM ({bikes_sql.RATED_READINGS}) WHERE station_id IS NOT NULL AND timestamp IS NOT NULL"
+TIMED_READINGS = f"""
+    FROM ({bikes_sql.RATED_READINGS}) WHERE station_id IS NOT NULL AND timestamp IS NOT NULL"""
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +68,13 @@ def test_active_stations_are_close_to_the_exact_counts(spark, tables):
     sql = f"""
         SELECT ville, period, count(*), count(DISTINCT station_id),
                count(DISTINCT station_id) FILTER (state <> 'normal')
-        FROM (SELECT *, unnest([timestamp::DATE::VARCHAR, strftime(timestamp, '%Y-%m'), 'all']) AS period
+        FROM (SELECT *, unnest([timestamp::DATE::VARCHAR, strftime(timestamp, '%Y-%m'), 'all'])
+                        AS period
               {TIMED_READINGS} AND ville IS NOT NULL) GROUP BY ALL ORDER BY ALL"""
     exact = [tuple(row.values()) for row in run_sql(tables, sql).to_pylist()]
-    for estimate, truth in zip(values(bikes.approx_active_stations(spark, tables)), exact, strict=True):
+    for estimate, truth in zip(
+        values(bikes.approx_active_stations(spark, tables)), exact, strict=True
+    ):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
         assert (estimate[4] == 0) == (truth[4] == 0)
@@ -105,7 +119,8 @@ def test_fog_is_told_from_clear_air_in_a_later_year(spark, tables):
     predicted = models.fog_model(spark, tables)
     sql = f"""SELECT source_file, station_id, timestamp, visibility < 1000 AS actual
               FROM ({weather_sql.WEATHER_SILVER})
-              WHERE temperature + wind_speed + pressure + visibility IS NOT NULL AND year(timestamp) >= 2025"""
+              WHERE temperature + wind_speed + pressure + visibility IS NOT NULL
+                AND year(timestamp) >= 2025"""
     assert_same_table(predicted.drop("probability"), run_sql(tables, sql))
     rows = predicted.toArrow().to_pandas()
     foggy, clear = rows.actual.sum(), (~rows.actual).sum()
@@ -125,7 +140,9 @@ def test_fog_without_two_outcomes_to_learn_from(spark, past, chance):
 def test_episodes_are_predicted_better_than_by_their_share_and_without_that_days_air(spark, tables):
     air_days = spark.createDataFrame(run_sql(tables, air_sql.AIR_GOLD_DAILY))
     weather_days = spark.createDataFrame(run_sql(tables, weather_sql.WEATHER_CITY_DAILY))
-    examples = air_days.join(weather_days.dropna(subset=["avg_temperature", "avg_wind_speed"]), ["city", "date"])
+    examples = air_days.join(
+        weather_days.dropna(subset=["avg_temperature", "avg_wind_speed"]), ["city", "date"]
+    )
     examples = examples.select("city", "date", F.col("pollution_episode_flag").alias("actual"))
     is_past = F.col("date") < models.FORECAST_START
 
@@ -159,7 +176,9 @@ def test_fill_is_predicted_better_than_by_the_previous_hour_and_without_peeking(
     rated = inputs.bikes(spark, tables).withColumn("taux_utilisation", altered)
     weather_days = weather.weather_city_daily(spark, tables)
     again = bike_models.predict_fill(rated, weather_days, models.FORECAST_START)
-    assert_same_table(*[t.where(F.col("hour_start") == hour).drop("actual") for t in (again, predicted)])
+    assert_same_table(
+        *[t.where(F.col("hour_start") == hour).drop("actual") for t in (again, predicted)]
+    )
 
 
 def test_station_groups_explain_most_of_the_difference_between_profiles(spark, tables):

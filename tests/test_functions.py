@@ -51,7 +51,10 @@ def test_days_and_hours_are_utc_also_before_1970(spark):
 
     assert of(times.utc_date) == [date(2024, 7, 1), date(1969, 12, 31)]
     assert of(times.utc_hour) == [0, 23]
-    assert of(lambda t: times.floor_time(t, times.HOUR)) == [utc("2024-07-01"), utc("1969-12-31 23:00")]
+    assert of(lambda t: times.floor_time(t, times.HOUR)) == [
+        utc("2024-07-01"),
+        utc("1969-12-31 23:00"),
+    ]
 
 
 def test_only_finite_decimal_numbers_are_numbers(spark):

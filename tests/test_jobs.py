@@ -1,4 +1,4 @@
-"""Reruns, restarts and missing inputs of the lake's jobs. Damaged files are made up for the tests."""
+"""Reruns, restarts and missing inputs of the jobs. Damaged files are made up for the tests."""
 
 import json
 from datetime import date
@@ -20,7 +20,6 @@ from tests.helpers import (
     bike_row,
     frame,
     numbered,
-    only,
     run_sql,
     sensor,
     site,
@@ -58,7 +57,9 @@ def test_a_reissued_weather_file_replaces_only_itself(spark, lake):
 
 def test_a_redelivered_snapshot_replaces_its_rows_even_by_none(spark, lake):
     names = [f"snapshot_2025-01-16T0{hour}-00-00Z.json" for hour in range(5)]
-    bikes.load_rows(lake, frame(spark, "bike_readings", numbered([bike_row(n, source_file=n) for n in names])))
+    bikes.load_rows(
+        lake, frame(spark, "bike_readings", numbered([bike_row(n, source_file=n) for n in names]))
+    )
     contents = [json.dumps([bike_row("new")]), "[{}]", "[]", "[{"]
     for _ in range(2):
         counts = bikes.load_files(lake, frame(spark, "bike_files", list(zip(names, contents))))
@@ -66,7 +67,9 @@ def test_a_redelivered_snapshot_replaces_its_rows_even_by_none(spark, lake):
         assert values(lake.silver_bikes.read(), "station_id") == ["new", *names[2:]]
 
 
-def test_a_late_merge_stopped_between_its_tables_still_drops_the_emptied_day(spark, lake, monkeypatch):
+def test_a_late_merge_stopped_between_its_tables_still_drops_the_emptied_day(
+    spark, lake, monkeypatch
+):
     first = air_document(site(sensor("10")), site(sensor("20", sensor_id="2"), at=LYON))
     other = air_document(site(sensor("50", time="2025-01-10T23:59:59Z")), day="2025-01-11")
     air.load_documents(lake, frame(spark, "air_snapshots", [first, other]))
@@ -79,7 +82,8 @@ def test_a_late_merge_stopped_between_its_tables_still_drops_the_emptied_day(spa
         patch.setattr(Table, "upsert", lambda *args, **options: next(upserts)(*args, **options))
         air.merge_late_files(lake, files)
     for changed_days in ([10, 16], [10]):
-        assert [day.day for day in values(air.merge_late_files(lake, files), "date")] == changed_days
+        affected = air.merge_late_files(lake, files)
+        assert [day.day for day in values(affected, "date")] == changed_days
         assert values(lake.silver_air.read(), "value") == [20, 30, 50]
         assert values(lake.gold(air.GOLD_TABLE).read(), "date", "city", "avg_pm25") == [
             (date(2025, 1, 10), "paris", 40),
@@ -94,10 +98,15 @@ def test_gold_air_for_one_city_and_the_cross_table_without_the_other_feeds(spark
         air.build_gold(lake, city)
     cross.build_gold(lake)
     merged = lake.gold(cross.GOLD_TABLE).read()
-    assert values(merged, "city", "avg_pm25", "avg_temperature") == [("lyon", 30, 15), ("paris", 10, 15)]
+    assert values(merged, "city", "avg_pm25", "avg_temperature") == [
+        ("lyon", 30, 15),
+        ("paris", 10, 15),
+    ]
 
 
-@pytest.mark.parametrize("job", [bikes.build_gold, air.build_gold, cross.build_gold, cross.build_report])
+@pytest.mark.parametrize(
+    "job", [bikes.build_gold, air.build_gold, cross.build_gold, cross.build_report]
+)
 def test_a_job_without_input_says_so_and_writes_nothing(lake, caplog, job):
     job(lake)
     assert "nothing is built" in caplog.text and not Path(lake.root).exists()
@@ -130,10 +139,19 @@ def test_the_commands_take_raw_files_through_bronze_to_a_report(lake, tmp_path):
     catalog.write_text("USAF,WBAN,CTRY,LAT,LON\n71490,99999,FR,48.8,2.3\n")
     remote = tmp_path / "remote"
     (remote / "2025").mkdir(parents=True)
-    (remote / "2025/07149099999.csv").write_text("STATION,DATE,TMP\n07149099999,2025-01-16T06:00:00,-12")
+    (remote / "2025/07149099999.csv").write_text(
+        "STATION,DATE,TMP\n07149099999,2025-01-16T06:00:00,-12"
+    )
 
     for command in (
-        ["download-weather", "--catalog", str(catalog), "--archive-url", remote.as_uri(), "--year=2025"],
+        [
+            "download-weather",
+            "--catalog",
+            str(catalog),
+            "--archive-url",
+            remote.as_uri(),
+            "--year=2025",
+        ],
         ["collect-bikes", *data],
         ["land-air", *data],
         ["stream", "weather_silver"],
@@ -142,8 +160,8 @@ def test_the_commands_take_raw_files_through_bronze_to_a_report(lake, tmp_path):
         ["report", "cross"],
     ):
         assert main([*command, "--lake", lake.root]) == 0
-    day = only(lake.gold(cross.GOLD_TABLE).read())
-    assert (day["avg_pm25"], day["avg_temperature"], day["critical_stations_count"]) == (20, -1.2, 1)
+    figures = "avg_pm25", "avg_temperature", "critical_stations_count"
+    assert values(lake.gold(cross.GOLD_TABLE).read(), *figures) == [(20, -1.2, 1)]
     assert lake.silver_air.read().count() == lake.read_report("cross/wind_dispersion").count() == 1
 
 

@@ -55,7 +55,9 @@ def test_unused_fields_and_feeds_are_not_read(plan_of):
     assert "bike_readings" not in plan_of("wind_dispersion_points")
 
 
-@pytest.mark.parametrize("name", ["cross_city_hourly", "air_readings_with_weather", "condition_impact"])
+@pytest.mark.parametrize(
+    "name", ["cross_city_hourly", "air_readings_with_weather", "condition_impact"]
+)
 def test_nothing_that_grows_is_forced_into_a_broadcast(plan_of, name):
     assert "Broadcast" not in plan_of(name)
 

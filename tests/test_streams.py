@@ -39,10 +39,18 @@ STREAMS = {
     "bike_silver": (bikes.stream_silver, [], lambda lake: lake.silver_bikes.read()),
     "air_silver": (air.stream_silver, ["air_snapshots"], lambda lake: lake.silver_air.read()),
     "air_daily": (air.stream_daily, ["air_snapshots"], lambda lake: lake.gold(GOLD_TABLE).read()),
-    "air_distinct_readings": (air.stream_distinct_readings, ["air_snapshots"], air.distinct_readings),
+    "air_distinct_readings": (
+        air.stream_distinct_readings,
+        ["air_snapshots"],
+        air.distinct_readings,
+    ),
     "bike_station_status": (bikes.stream_station_status, ["bike_readings"], bikes.station_status),
     "bike_city_windows": (bikes.stream_town_windows, ["bike_readings"], bikes.town_windows),
-    "bike_critical_alerts": (bikes.stream_critical_alerts, ["bike_readings"], bikes.critical_alerts),
+    "bike_critical_alerts": (
+        bikes.stream_critical_alerts,
+        ["bike_readings"],
+        bikes.critical_alerts,
+    ),
     "cyclist_alerts": (
         cyclists.stream_cyclist_alerts,
         ["air_snapshots", "bike_readings"],
@@ -65,7 +73,8 @@ def failing_once_per_batch(register):
     def foreach_batch(writer, write_batch):
         def write_then_fail(batch, batch_id):
             write_batch(batch, batch_id)
-            key = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id
+            context = batch.sparkSession.sparkContext
+            key = context.getLocalProperty("sql.streaming.queryId"), batch_id
             if key not in completed:
                 completed.add(key)
                 raise InterruptedError
@@ -82,7 +91,9 @@ def outcomes(spark, tmp_path_factory):
 
     def share(table: str, delivery: int) -> list:
         rows = arrow_table(schemas.LANDED[table], tables[table]).to_pylist()
-        return [r for r in rows if random.Random(r["source_file"]).randrange(DELIVERIES) == delivery]
+        return [
+            r for r in rows if random.Random(r["source_file"]).randrange(DELIVERIES) == delivery
+        ]
 
     def run(inbox, job, feeds, result):
         lake = Lake(spark, str(inbox / "lake"))
@@ -98,7 +109,9 @@ def outcomes(spark, tmp_path_factory):
         return result(lake).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
-        patch.setattr(DataStreamWriter, "foreachBatch", failing_once_per_batch(DataStreamWriter.foreachBatch))
+        patch.setattr(
+            DataStreamWriter, "foreachBatch", failing_once_per_batch(DataStreamWriter.foreachBatch)
+        )
         results = {n: pool.submit(run, tmp_path_factory.mktemp(n), *STREAMS[n]) for n in STREAMS}
     return write_landed(tmp_path_factory.mktemp("whole"), tables), results
 
@@ -106,12 +119,18 @@ def outcomes(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_restarts_and_replays_do_not_change_the_result(outcomes, name):
     tables, results = outcomes
-    assert_same_table(results[name].result(), run_sql(tables, getattr(streams_sql, f"STREAM_{name.upper()}")))
+    assert_same_table(
+        results[name].result(), run_sql(tables, getattr(streams_sql, f"STREAM_{name.upper()}"))
+    )
 
 
 def test_late_readings_that_span_days_merge_two_alerts(spark, lake, tmp_path):
     def empty_at(*times):
-        deliver(tmp_path, "bike_readings", numbered([bike_row("a", f"2025-01-{t}-00-00Z", 0) for t in times]))
+        deliver(
+            tmp_path,
+            "bike_readings",
+            numbered([bike_row("a", f"2025-01-{t}-00-00Z", 0) for t in times]),
+        )
         rows = stream_landed(spark, str(tmp_path), "bike_readings")
         bikes.stream_critical_alerts(lake, rows).awaitTermination()
         return values(bikes.critical_alerts(lake), "start_time", "end_time", "readings")
@@ -153,7 +172,11 @@ def test_a_watermarked_day_closes_and_then_ignores_late_readings(spark, tmp_path
     query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start()
     try:
         query.processAllAvailable()
-        for time, value in (("2025-01-16 23:59", 30), ("2025-01-17 03:00", 1), ("2025-01-16 12:00", 900)):
+        for time, value in (
+            ("2025-01-16 23:59", 30),
+            ("2025-01-17 03:00", 1),
+            ("2025-01-16 12:00", 900),
+        ):
             deliver(tmp_path, "air", [reading(time, value)])
             query.processAllAvailable()
     finally:

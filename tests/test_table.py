@@ -12,7 +12,9 @@ STORED = [("a", "a1", 1), ("a", "a1", 2), ("a", "a2", 3), ("b:/ %", "b1", 4), (N
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    table = Table(spark, str(tmp_path / "a table"), SCHEMA, ["part"], sort_by=["n"], skip_unreadable=True)
+    table = Table(
+        spark, str(tmp_path / "a table"), SCHEMA, ["part"], sort_by=["n"], skip_unreadable=True
+    )
     table.load(frame(spark, SCHEMA, STORED), ["file"])
     return table
 

@@ -17,7 +17,11 @@ def silver(spark, *readings):
 @pytest.mark.parametrize(
     ("field", "measures", "cases"),
     [
-        ("tmp", ["temperature"], {"+0234,1": 23.4, "-0050,1": -5, "+9999,9": None, "-9999,1": -999.9}),
+        (
+            "tmp",
+            ["temperature"],
+            {"+0234,1": 23.4, "-0050,1": -5, "+9999,9": None, "-9999,1": -999.9},
+        ),
         ("tmp", ["temperature"], {" +12 ,1": 1.2, "12": 1.2, "1.5,1": None, "0000000012,1": None}),
         (
             "wnd",
@@ -49,7 +53,10 @@ def test_cleaning_keeps_the_first_valid_line_even_without_measures(spark):
         weather_line(station=""),
     ]
     cleaned = clean_weather(frame(spark, "weather_obs", numbered(lines)[::-1]))
-    assert values(cleaned, "station_id", "temperature") == [("07149099999", None), ("07149099999", 20)]
+    assert values(cleaned, "station_id", "temperature") == [
+        ("07149099999", None),
+        ("07149099999", 20),
+    ]
 
 
 def test_one_hot_reading_is_an_anomaly_but_a_lone_or_equal_one_is_not(spark):
@@ -57,14 +64,18 @@ def test_one_hot_reading_is_an_anomaly_but_a_lone_or_equal_one_is_not(spark):
     others = [("2024-02-05", {"temperature": 50.0})] + [("2024-03-05", {"temperature": 0.1})] * 3
     weather = silver(spark, *january, *others)
     assert values(climate.temperature_anomalies(weather)) == [(2024, 1, 1, 30, 30, 30)]
-    baselines = climate.flag_temperature_outliers(weather).select("month", "month_mean", "month_std")
+    baselines = climate.flag_temperature_outliers(weather).select(
+        "month", "month_mean", "month_std"
+    )
     expected = [(1, 12, pytest.approx(6.3246, abs=1e-4)), (2, 50, None), (3, 0.1, 0)]
     assert values(baselines.distinct()) == expected
 
 
 def test_december_stays_in_its_year_and_seasons_sort_by_the_calendar(spark):
     days = ["2024-10-01", "2024-07-01", "2024-01-15", "2023-12-15"]
-    seasons = climate.seasonal_temperature(silver(spark, *[(d, {"temperature": 1.0}) for d in days]))
+    seasons = climate.seasonal_temperature(
+        silver(spark, *[(d, {"temperature": 1.0}) for d in days])
+    )
     assert in_order(report.seasonal_trend(seasons), "rank_no", "year", "saison") == [
         (1, 2023, "Hiver"),
         (2, 2024, "Hiver"),
@@ -80,7 +91,9 @@ def test_a_day_exactly_on_every_limit_is_not_extreme(spark):
 
 
 def test_rain_adds_up_over_stations_unless_they_are_judged_alone(spark):
-    weather = silver(spark, *[("2024-01-01", {"precipitation": 11.0, "station_id": s}) for s in "ab"])
+    weather = silver(
+        spark, *[("2024-01-01", {"precipitation": 11.0, "station_id": s}) for s in "ab"]
+    )
     assert values(climate.extreme_days(weather), "precip_total", "fortes_pluies", "gel") == [
         (22, True, False)
     ]
@@ -111,9 +124,18 @@ def test_a_moved_station_belongs_to_the_city_it_came_closest_to(spark):
 
 
 def test_city_days_compare_with_the_same_month_of_all_years(spark):
-    cities = stations.station_cities(frame(spark, "station_catalog", [("1", "2", "A", "FR", *PARIS)]))
-    readings = [("2023-07-01", 20.0), ("2024-07-01", 27.9), ("2024-07-01", 28.1), ("2024-08-01", None)]
-    weather = silver(spark, *[(d, {"temperature": t, "station_id": "00000100002"}) for d, t in readings])
+    cities = stations.station_cities(
+        frame(spark, "station_catalog", [("1", "2", "A", "FR", *PARIS)])
+    )
+    readings = [
+        ("2023-07-01", 20.0),
+        ("2024-07-01", 27.9),
+        ("2024-07-01", 28.1),
+        ("2024-08-01", None),
+    ]
+    weather = silver(
+        spark, *[(d, {"temperature": t, "station_id": "00000100002"}) for d, t in readings]
+    )
     days = rollups.weather_city_daily(weather, cities)
     assert values(days, "date", "temp_anomaly", "is_extreme_hot", "is_rainy") == [
         (date(2023, 7, 1), -4, False, False),
