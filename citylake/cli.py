@@ -81,6 +81,12 @@ def merge_files(args: argparse.Namespace) -> None:
     merge(lake, read_landed(lake.spark, args.data, table))
 
 
+def compact_silver(args: argparse.Namespace) -> None:
+    """Merge the small files that streams leave in Silver. Stop those streams first."""
+    for feed, table in _lake(args).silver.items():
+        log.info("Compacted %d partitions of Silver %s.", table.compact(), feed)
+
+
 def write_report(args: argparse.Namespace) -> None:
     """Write the tables behind a report's figures, from Gold."""
     _REPORTS[args.name](_lake(args))
@@ -152,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("feed", choices=("weather", "bikes", "air"))
     options.add_argument("--data", required=True, help=landed_help)
 
+    command("compact", compact_silver)
+
     command("report", write_report).add_argument("name", choices=_REPORTS)
 
     options = command("stream", run_stream)

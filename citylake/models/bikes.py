@@ -74,12 +74,13 @@ def station_profiles(rated: DataFrame, groups: int = 4, restarts: int = 5) -> Da
     """
     profiles = materialize(_daily_profiles(rated))
     if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        tries = [KMeans(k=groups, seed=seed, predictionCol="cluster") for seed in range(restarts)]
-        models = run_together(rated.sparkSession, [partial(each.fit, points) for each in tries])
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        nothing = {"cluster": F.lit(0), "distance": F.lit(0.0)}
+        return profiles.drop("profile").withColumns(nothing)
+
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    tries = [KMeans(k=groups, seed=seed, predictionCol="cluster") for seed in range(restarts)]
+    models = run_together(rated.sparkSession, [partial(each.fit, points) for each in tries])
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     centre = F.array(*[F.avg(F.get("profile", hour)) for hour in range(24)]).alias("centre")
     one_row_per_group = assigned.groupBy("cluster").agg(centre)

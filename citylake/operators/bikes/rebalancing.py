@@ -16,6 +16,7 @@ from citylake.runtime import materialize
 
 TRIPS_PER_TASK = 1_000_000
 
+_CROWD_SALTS = 32
 _NIGHT = ("date", "reseau")
 _TRIP_ORDER = (*_NIGHT, "distance_m", "from_station_id", "to_station_id")
 
@@ -58,9 +59,10 @@ def nightly_transfers(
 
     plans = []
     while True:
-        trips, has_more = _trips(stock, reach_m), False
-        if most_trips > trips_per_task:
-            trips, has_more = _leading_trips(trips, trips_per_task)
+        if most_trips <= trips_per_task:
+            trips, has_more = _trips(stock, reach_m), False
+        else:
+            trips, has_more = _leading_trips(_trips(stock, reach_m, _CROWD_SALTS), trips_per_task)
         if reach_m == max_distance_m and not has_more:
             return union_tables(*plans, _serve(trips))
         plans.append(materialize(_serve(trips)))
@@ -90,9 +92,9 @@ def _most_trips(stock: DataFrame, reach_m: int) -> int:
     return most_pairs_within(givers, receivers, _NIGHT, (reach_m + 1) / 1000)
 
 
-def _trips(stock: DataFrame, reach_m: int) -> DataFrame:
+def _trips(stock: DataFrame, reach_m: int, salts: int = 1) -> DataFrame:
     givers, receivers = _in_state(stock, FULL), _in_state(stock, EMPTY)
-    trips = pairs_within(givers, receivers, _NIGHT, (reach_m + 1) / 1000).select(
+    trips = pairs_within(givers, receivers, _NIGHT, (reach_m + 1) / 1000, salts).select(
         *_NIGHT,
         F.col("station_id").alias("from_station_id"),
         F.col("target.station_id").alias("to_station_id"),

@@ -57,14 +57,14 @@ def last_readings(rated: DataFrame, name: str, period: Column) -> DataFrame:
 def station_flows(series: DataFrame, closing: Sequence[str] = ()) -> DataFrame:
     """Each station's daily departures and arrivals, as far as changes between snapshots show them.
 
-    The ``closing`` columns are carried over from the day's last reading.
+    The ``closing`` columns are carried over from the day's last reading that has them.
     """
     return series.groupBy("station_id", "date").agg(
         F.count("*").alias("readings"),
         F.sum(F.greatest(F.negative("change"), F.lit(0))).alias("departures"),
         F.sum(F.greatest("change", F.lit(0))).alias("arrivals"),
         F.coalesce(F.sum("step_seconds"), F.lit(0)).alias("observed_seconds"),
-        *[F.max_by(column, "timestamp").alias(column) for column in closing],
+        *[F.max_by(c, F.when(F.isnotnull(c), F.col("timestamp"))).alias(c) for c in closing],
     )
 
 

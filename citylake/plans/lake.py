@@ -73,6 +73,11 @@ class Lake:
         folder.remove_on_exit()
         return cls(spark, str(folder))
 
+    @property
+    def silver(self) -> dict[str, Table]:
+        """The Silver tables by feed."""
+        return {"weather": self.silver_weather, "bikes": self.silver_bikes, "air": self.silver_air}
+
     def gold(self, name: str) -> Table:
         """One of the ``schemas.GOLD`` tables."""
         layout = {"partition_by": ["city"], "sort_by": ["date"]} if name in _SPLIT_BY_CITY else {}

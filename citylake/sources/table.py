@@ -109,6 +109,22 @@ class Table:
         if rest := {part: size for part, size in sizes.items() if part not in rewritten}:
             self._writer(rows.where(~self._lies_in(rewritten)), "append", rest).parquet(self.path)
 
+    def compact(self, spare_files: int = 16) -> int:
+        """Rewrite the partitions that appends have left in many small files; returns how many.
+
+        A partition may have ``spare_files`` more than its number of rows calls for.
+        """
+        self.finish_interrupted_update()
+        if not self.exists():
+            return 0
+        surplus = F.count_distinct("_metadata.file_path") - F.count("*") / ROWS_PER_WRITE_TASK
+        partitions = self._reader().parquet(self.path).groupBy(*self._partition_values())
+        splintered = partitions.agg(surplus.alias("surplus")).where(F.col("surplus") > spare_files)
+        chosen = [tuple(values) for *values, _ in splintered.collect()]
+        if chosen:
+            self.replace_partitions(chosen, self.read_partitions(chosen))
+        return len(chosen)
+
     def partition_sizes(self, rows: DataFrame) -> Sizes:
         """How many of ``rows`` belong in each partition."""
         sizes = rows.groupBy(*self._partition_values()).count()

@@ -59,10 +59,11 @@ def test_nearest_within_equals_brute_force(spark, radius_km, targets_per_cube):
     assert values(found) == sorted(expected.items())
 
 
-def test_pairs_within_equals_brute_force_and_keeps_its_bound(spark):
+@pytest.mark.parametrize("salts", [1, 5])
+def test_pairs_within_equals_brute_force_and_keeps_its_bound(spark, salts):
     probes, targets = scattered(3, 200), scattered(4, 200)
     tables = frame(spark, POINTS, probes), frame(spark, POINTS, targets)
-    pairs = spatial.pairs_within(*tables, ["day"], 1).select(
+    pairs = spatial.pairs_within(*tables, ["day"], 1, salts).select(
         "id", F.col("target.id").alias("to"), "day"
     )
     assert values(pairs, "id", "to") == sorted((p, t) for p, _, t in in_range(probes, targets, 1))

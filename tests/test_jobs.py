@@ -157,6 +157,7 @@ def test_the_commands_take_raw_files_through_bronze_to_a_report(lake, tmp_path):
         ["stream", "weather_silver"],
         ["stream", "air_silver"],
         ["refresh", "--catalog", str(catalog)],
+        ["compact"],
         ["report", "cross"],
     ):
         assert main([*command, "--lake", lake.root]) == 0

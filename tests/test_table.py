@@ -51,6 +51,15 @@ def test_retired_keys_can_empty_a_partition(spark, table):
     assert values(table.read(), "n") == [1, 2]
 
 
+def test_compaction_merges_only_the_splintered_partitions(spark, table):
+    for number in (6, 7):
+        table.upsert(frame(spark, SCHEMA, [("a", f"a{number}", number)]), ["file"])
+    before = data_files(table)
+    assert table.compact(spare_files=2) == 1
+    assert (len(before), len(data_files(table)), len(before & data_files(table))) == (5, 3, 2)
+    assert values(table.read(), "n") == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_an_update_stopped_while_swapping_partitions_loses_nothing(spark, table, monkeypatch):
     def stop_halfway(self, update):
         self.read().limit(0).drop("part").write.parquet(f"{self.path}/part=a", "overwrite")
