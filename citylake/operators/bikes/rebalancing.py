@@ -132,8 +132,9 @@ def _load_trips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fields = (*_NIGHT, "from_station_id", "to_station_id", "spare", "needed")
     current_night, left = None, {}
     for batch in batches:
+        columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in fields]
         loads = []
-        for *night, giver, receiver, spare, needed in zip(*(batch[f].to_pylist() for f in fields)):
+        for *night, giver, receiver, spare, needed in zip(*columns):
             if night != current_night:
                 current_night, left = night, {}
             load = min(left.setdefault(giver, spare), left.setdefault(receiver, needed))

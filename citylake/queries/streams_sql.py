@@ -21,14 +21,13 @@ STREAM_AIR_DISTINCT_READINGS = f"""
     QUALIFY source_file = min(source_file) OVER reading"""
 
 STREAM_BIKE_STATION_STATUS = f"""
-    SELECT station_id, timestamp AS last_seen, station_name, ville, bikes_available, free_slots,
-           state,
-           count(*) OVER station AS nb_snapshots,
-           count(*) FILTER (state = 'empty') OVER station AS nb_alertes_vide,
-           count(*) FILTER (state = 'full') OVER station AS nb_alertes_sature
+    SELECT station_id, max(timestamp) AS last_seen,
+           unnest(arg_min(struct_pack(station_name, ville, bikes_available, free_slots, state),
+                          (-epoch(timestamp), source_file))),
+           count(*) AS nb_snapshots, count(*) FILTER (state = 'empty') AS nb_alertes_vide,
+           count(*) FILTER (state = 'full') AS nb_alertes_sature
     FROM ({RATED_READINGS}) WHERE station_id IS NOT NULL AND timestamp IS NOT NULL
-    WINDOW station AS (PARTITION BY station_id)
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY timestamp DESC, source_file) = 1"""
+    GROUP BY station_id"""
 
 STREAM_BIKE_CITY_WINDOWS = f"""
     SELECT ville,
