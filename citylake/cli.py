@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from citylake.domain import COUNTRY
 from citylake.plans import air, bikes, cross, weather
-from citylake.plans.lake import WEATHER_SHARDS, Lake
+from citylake.plans.lake import Lake
 from citylake.plans.refresh import STAGES, Feeds, refresh, table_sizes
 from citylake.plans.steps import log
 from citylake.queries.catalog import QUERIES
@@ -117,7 +117,7 @@ def _session() -> SparkSession:
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(_session(), args.lake, args.weather_shards)
+    return Lake(_session(), args.lake, args.weather_shards, args.live_hours)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         if on_lake:
             options.add_argument("--lake", required=True, help="root folder of the lake")
-            options.add_argument("--weather-shards", type=int, default=WEATHER_SHARDS)
+            options.add_argument("--weather-shards", type=int, default=Lake.weather_shards)
+            options.add_argument("--live-hours", type=int, default=Lake.live_hours)
         return options
 
     options = command("download-weather", download_weather)

@@ -10,9 +10,8 @@ from citylake.functions.times import DAY, utc_date
 from citylake.operators.air import report
 from citylake.operators.air.clean import clean_air
 from citylake.operators.air.levels import air_daily
-from citylake.operators.audit import file_outcomes
 from citylake.plans.lake import Lake
-from citylake.plans.steps import has_data, report_files, write_reports
+from citylake.plans.steps import has_data, report_cleaning, report_files, write_reports
 from citylake.runtime import materialize
 from citylake.sources.bronze import with_bronze_date
 from citylake.sources.formats import air_documents, format_air_documents, parse_air_files
@@ -37,12 +36,12 @@ def bronze_files(lake: Lake) -> DataFrame:
 
 def load_documents(lake: Lake, documents: DataFrame) -> None:
     """Clean nested documents into Silver, replacing the earlier rows of their files."""
-    lake.silver_air.load(clean_air(documents), SILVER_KEYS)
+    lake.silver_air.load(clean_air(documents, lake.air_rules), SILVER_KEYS)
 
 
 def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
     """Clean JSON files into Silver, skipping bad ones, and return the number of files by status."""
-    with _cleaning(files) as (cleaned, counts):
+    with _cleaning(lake, files) as (cleaned, counts):
         lake.silver_air.upsert(cleaned, SILVER_KEYS)
     return counts
 
@@ -74,7 +73,7 @@ def merge_late_files(lake: Lake, files: DataFrame) -> DataFrame:
     lake.silver_air.finish_interrupted_update()
     stored = lake.silver_air.read()
     with (
-        _cleaning(files) as (arriving, _),
+        _cleaning(lake, files) as (arriving, _),
         staged(arriving.select(SILVER_KEYS).distinct()) as deliveries,
     ):
         namesakes = _named_within(stored, deliveries).join(deliveries, SILVER_KEYS, "left_semi")
@@ -97,7 +96,7 @@ def build_report(lake: Lake) -> None:
         "air/gauges": lambda: report.worst_day_per_city(index),
         "air/level_bars": lambda: report.pollutant_levels(index),
         "air/radar": lambda: report.threshold_profile(index),
-        "air/map": lambda: report.map_points(index),
+        "air/map": lambda: report.map_points(index, lake.cities),
         "air/heat_map": lambda: report.pollutant_zscores(index),
         "air/ranking": lambda: report.aqi_ranking(index),
     }
@@ -105,13 +104,13 @@ def build_report(lake: Lake) -> None:
 
 
 @contextmanager
-def _cleaning(files: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+def _cleaning(lake: Lake, files: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """The files' cleaned rows and the number of files by status, for the length of a block."""
     with (
         staged(parse_air_files(files)) as parsed,
-        staged(clean_air(air_documents(parsed))) as cleaned,
+        staged(clean_air(air_documents(parsed), lake.air_rules)) as cleaned,
     ):
-        yield cleaned, report_files("Air cleaning", file_outcomes(parsed, cleaned))
+        yield cleaned, report_cleaning(lake, "air", parsed, cleaned)
 
 
 def _dated(readings: DataFrame, *columns: str) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.domain import COUNTRY
-from citylake.operators.audit import file_outcomes
 from citylake.operators.bikes import availability
 from citylake.operators.bikes.clean import clean_bikes, with_fill_rate
 from citylake.operators.bikes.collect import flatten_stations, select_networks
 from citylake.operators.bikes.rollups import bikes_city_daily
 from citylake.plans.lake import Lake
-from citylake.plans.steps import has_data, report_files, write_gold
+from citylake.plans.steps import has_data, report_cleaning, report_files, write_gold
 from citylake.sources.formats import bike_rows, format_bike_rows, parse_bike_files
 from citylake.sources.paths import staged
 
@@ -52,7 +51,7 @@ def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
     ):
         delivered = parsed.where(F.size("stations") > 0)
         lake.silver_bikes.upsert(cleaned, ["source_file"], retired=delivered)
-        return report_files("Bike cleaning", file_outcomes(parsed, cleaned))
+        return report_cleaning(lake, "bikes", parsed, cleaned)
 
 
 def load_bronze(lake: Lake) -> dict[str, int]:
@@ -69,4 +68,5 @@ def build_gold(lake: Lake, even_if_empty: bool = False) -> None:
 
 def build_daily(lake: Lake) -> None:
     """Replace the bike figures by city and day that the cross table draws on."""
-    lake.daily_bikes.overwrite(bikes_city_daily(with_fill_rate(lake.silver_bikes.read())))
+    rated = with_fill_rate(lake.silver_bikes.read())
+    lake.daily_bikes.overwrite(bikes_city_daily(rated, lake.cities))

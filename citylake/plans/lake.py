@@ -1,87 +1,123 @@
 """Where everything lies under a lake's root folder."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citylake import schemas
+from citylake.domain import City
+from citylake.operators.air.clean import DEFAULT_RULES, AirRules
 from citylake.sources.bronze import BronzeFolder
 from citylake.sources.paths import ScratchFolder
 from citylake.sources.table import Table
 
-WEATHER_SHARDS = 4
-
 _SPLIT_BY_CITY = ("daily_aggregates", "merged_daily")
 
 
+@dataclass(frozen=True)
 class Lake:
     """The Bronze folders and the Silver and Gold tables under ``root``, a path or URI.
 
     Silver partitions follow from a row's file and not from its time, so that a redelivered file is
-    replaced without searching the table. A year of weather is cut further into ``weather_shards``
-    by file name, which bounds what a reissued file rewrites. Choose it for shards of a few
-    gigabytes, and keep it for the life of the lake.
+    replaced without searching the table.
+
+    Two settings bound what an update rewrites: a year of weather is cut by file name into
+    ``weather_shards``, and the streams' tables into periods of ``live_hours``, from 1 to 24. Choose
+    both for partitions of a few gigabytes at most, and keep them for the life of the lake.
     """
 
-    def __init__(self, spark: SparkSession, root: str, weather_shards: int = WEATHER_SHARDS):
-        self.spark = spark
-        self.root = root = root.rstrip("/")
+    spark: SparkSession
+    root: str
+    weather_shards: int = 4
+    live_hours: int = 24
+    air_rules: AirRules = DEFAULT_RULES
 
-        self.bronze_weather = BronzeFolder(
-            spark, f"{root}/bronze/weather", "regexp_extract(source_file, '^[0-9]{4}/', 0)"
-        )
-        self.bronze_bikes = BronzeFolder(spark, f"{root}/bronze/bikes")
-        self.bronze_air = BronzeFolder(
-            spark, f"{root}/bronze/air", "concat('date=', string(bronze_date), '/')"
-        )
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Lake":
+        """A new lake in the cluster's shared folder that lasts as long as the application."""
+        folder = ScratchFolder(spark)
+        folder.remove_on_exit()
+        return cls(spark, str(folder))
+
+    @property
+    def cities(self) -> Sequence[City]:
+        """The cities of the air feed, to which the other feeds are matched."""
+        return self.air_rules.cities
+
+    @property
+    def bronze_weather(self) -> BronzeFolder:
+        year = "regexp_extract(source_file, '^[0-9]{4}/', 0)"
+        return BronzeFolder(self.spark, f"{self.root}/bronze/weather", year)
+
+    @property
+    def bronze_bikes(self) -> BronzeFolder:
+        return BronzeFolder(self.spark, f"{self.root}/bronze/bikes")
+
+    @property
+    def bronze_air(self) -> BronzeFolder:
+        day = "concat('date=', string(bronze_date), '/')"
+        return BronzeFolder(self.spark, f"{self.root}/bronze/air", day)
 
-        self.silver_weather = Table(
-            spark,
-            f"{root}/silver/weather",
+    @property
+    def silver_weather(self) -> Table:
+        return self.table(
+            "silver/weather",
             schemas.SILVER_WEATHER,
             partition_by=["year", "shard"],
             derived={
                 "year": "int(regexp_substr(source_file, '^[0-9]{4}(?=/)'))",
-                "shard": f"pmod(xxhash64(source_file), {weather_shards})",
+                "shard": f"pmod(xxhash64(source_file), {self.weather_shards})",
             },
             sort_by=["station_id", "timestamp", "source_file"],
             skip_unreadable=True,
         )
-        self.silver_bikes = Table(
-            spark,
-            f"{root}/silver/bikes",
+
+    @property
+    def silver_bikes(self) -> Table:
+        return self.table(
+            "silver/bikes",
             schemas.SILVER_BIKES,
             partition_by=["snapshot_date"],
             derived={"snapshot_date": "regexp_substr(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"},
             sort_by=["source_file", "row_no"],
             skip_unreadable=True,
         )
-        self.silver_air = Table(
-            spark,
-            f"{root}/silver/air",
+
+    @property
+    def silver_air(self) -> Table:
+        return self.table(
+            "silver/air",
             schemas.SILVER_AIR,
             partition_by=["city", "bronze_date"],
             sort_by=["source_file", "site_no", "sensor_no"],
             skip_unreadable=True,
         )
 
-        self.daily_weather = Table(spark, f"{root}/daily/weather", schemas.WEATHER_DAILY)
-        self.daily_bikes = Table(spark, f"{root}/daily/bikes", schemas.BIKES_DAILY)
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new lake in the cluster's shared folder that lasts as long as the application."""
-        folder = ScratchFolder(spark)
-        folder.remove_on_exit()
-        return cls(spark, str(folder))
-
     @property
     def silver(self) -> dict[str, Table]:
         """The Silver tables by feed."""
         return {"weather": self.silver_weather, "bikes": self.silver_bikes, "air": self.silver_air}
 
+    @property
+    def daily_weather(self) -> Table:
+        return self.table("daily/weather", schemas.WEATHER_DAILY)
+
+    @property
+    def daily_bikes(self) -> Table:
+        return self.table("daily/bikes", schemas.BIKES_DAILY)
+
     def gold(self, name: str) -> Table:
         """One of the ``schemas.GOLD`` tables."""
         layout = {"partition_by": ["city"], "sort_by": ["date"]} if name in _SPLIT_BY_CITY else {}
-        return Table(self.spark, f"{self.root}/gold/{name}", schemas.GOLD[name], **layout)
+        return self.table(f"gold/{name}", schemas.GOLD[name], **layout)
+
+    def skipped_files(self, feed: str) -> Table:
+        """The log of a feed's files that gave no rows, with an entry for each time one was seen."""
+        return self.table(f"skipped/{feed}", "source_file string, status string, seen_at timestamp")
+
+    def table(self, name: str, schema: str, **layout) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Replace the table behind a report's figure, keeping the order of ``rows``."""

@@ -5,8 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from citylake.operators.audit import status_counts
+from citylake.operators.audit import file_outcomes, status_counts
 from citylake.plans.lake import Lake
 from citylake.runtime import run_together
 
@@ -18,9 +19,18 @@ Operator = Callable[[DataFrame], DataFrame]
 def report_files(job: str, files: DataFrame, by: Sequence[str] = ()) -> dict[str, int]:
     """Log and return the number of files of each status."""
     counts = {" ".join(key): count for *key, count in sorted(status_counts(files, by).collect())}
-    log.info(
-        "%s: %s", job, ", ".join(f"{n} {status}" for status, n in counts.items()) or "no files"
-    )
+    summary = ", ".join(f"{count} {status}" for status, count in counts.items())
+    log.info("%s: %s", job, summary or "no files")
+    return counts
+
+
+def report_cleaning(lake: Lake, feed: str, parsed: DataFrame, cleaned: DataFrame) -> dict[str, int]:
+    """``report_files`` for a delivery, whose files without rows also go to ``skipped_files``."""
+    outcomes = file_outcomes(parsed, cleaned)
+    counts = report_files(f"Cleaning {feed}", outcomes)
+    if counts.keys() - {"cleaned"}:
+        skipped = outcomes.where(F.col("status") != "cleaned").hint("rebalance")
+        lake.skipped_files(feed).append(skipped.withColumn("seen_at", F.current_timestamp()))
     return counts
 
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.domain import COUNTRY
-from citylake.operators.audit import file_outcomes
 from citylake.operators.weather import climate, report
 from citylake.operators.weather.clean import clean_weather
 from citylake.operators.weather.rollups import weather_city_daily
 from citylake.operators.weather.stations import country_stations, fetch_manifest, station_cities
 from citylake.plans.lake import Lake
-from citylake.plans.steps import report_files, write_gold, write_reports
+from citylake.plans.steps import report_cleaning, report_files, write_gold, write_reports
 from citylake.runtime import materialize
 from citylake.sources.archive import Archive, download
 from citylake.sources.formats import parse_weather_files, weather_lines
@@ -65,7 +64,7 @@ def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
         staged(clean_weather(weather_lines(parsed))) as cleaned,
     ):
         lake.silver_weather.upsert(cleaned, ["source_file"])
-        return report_files("Weather cleaning", file_outcomes(parsed, cleaned))
+        return report_cleaning(lake, "weather", parsed, cleaned)
 
 
 def load_bronze(lake: Lake) -> dict[str, int]:
@@ -82,7 +81,7 @@ def build_gold(lake: Lake, even_if_empty: bool = False) -> None:
 def build_daily(lake: Lake, catalog: DataFrame) -> None:
     """Replace the weather by city and day that the cross table draws on."""
     silver = lake.silver_weather.read()
-    lake.daily_weather.overwrite(weather_city_daily(silver, station_cities(catalog)))
+    lake.daily_weather.overwrite(weather_city_daily(silver, station_cities(catalog, lake.cities)))
 
 
 def build_report(lake: Lake) -> None:

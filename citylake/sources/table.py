@@ -80,6 +80,12 @@ class Table:
     def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace the whole table. Without partitions, the rows keep their order."""
         self._writer(rows, "overwrite", sizes).parquet(self.path)
+        self._check_layout()
+
+    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
+        """Add rows without looking at those that are there."""
+        self._check_layout()
+        self._writer(rows, "append", sizes).parquet(self.path)
 
     def load(self, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> None:
         """``upsert`` for rows that are costly to compute. A first load is written in one pass."""
@@ -107,7 +113,7 @@ class Table:
             touched.update(self.partition_sizes(retired))
         rewritten = self._replace_outdated(touched, outdated, rows) if self.exists() else set()
         if rest := {part: size for part, size in sizes.items() if part not in rewritten}:
-            self._writer(rows.where(~self._lies_in(rewritten)), "append", rest).parquet(self.path)
+            self.append(rows.where(~self._lies_in(rewritten)), rest)
 
     def compact(self, spare_files: int = 16) -> int:
         """Rewrite the partitions that appends have left in many small files; returns how many.
@@ -151,6 +157,7 @@ class Table:
         else. The new content is therefore saved aside first, and ``finish_interrupted_update``
         publishes it again. Afterwards ``has_applied(update_id)`` is true.
         """
+        self._check_layout()
         draft = ScratchFolder(self.spark, str(self._updates))
         rows.select(self.columns).write.parquet(f"{draft}/rows")
         update = {
@@ -171,6 +178,19 @@ class Table:
     def has_applied(self, update_id: str) -> bool:
         return (self._updates / f"applied-{update_id}").exists()
 
+    def _check_layout(self) -> None:
+        """Record how partitions are derived, and refuse an update that would derive them otherwise.
+
+        It would look for outdated rows in the wrong partitions, and so double them.
+        """
+        if not self.derived:
+            return
+        record, layout = self._folder / "_layout.json", json.dumps(dict(self.derived))
+        if not record.exists():
+            record.create(layout)
+        elif (recorded := record.read_text()) != layout:
+            raise ValueError(f"{self.path} is partitioned by {recorded}, not by {layout}.")
+
     def _replace_outdated(
         self, partitions: set[Partition], outdated: DataFrame, rows: DataFrame
     ) -> set[Partition]:

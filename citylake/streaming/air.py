@@ -11,14 +11,16 @@ from citylake.plans import air
 from citylake.plans.lake import Lake
 from citylake.sources.paths import staged
 from citylake.sources.table import Table
-from citylake.streaming.sinks import fold, start, table_by_day
+from citylake.streaming.sinks import fold, live_table, start
 
 
 def stream_silver(lake: Lake, documents: DataFrame, continuous: bool = False) -> StreamingQuery:
     """Clean each new document into the Silver air table."""
-    return start(
-        lake, "air_silver", documents, lambda batch, _: air.load_documents(lake, batch), continuous
-    )
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        air.load_documents(lake, batch)
+
+    return start(lake, "air_silver", documents, write_batch, continuous)
 
 
 def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) -> StreamingQuery:
@@ -27,14 +29,10 @@ def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) ->
     Exact running totals are kept by city, day and pollutant, and each batch upserts the city-days
     that it changed. No reading is ever read twice.
     """
-    schema = "city string, date date, pollutant string, total decimal(38, 18), readings bigint"
-    by_month = {"month": "substr(string(date), 1, 7)"}
-    totals = Table(
-        lake.spark, f"{lake.root}/live/air_totals", schema, ["month"], by_month, ["date"]
-    )
+    totals = _totals_table(lake)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(daily_totals(clean_air(batch))) as additions:
+        with staged(daily_totals(clean_air(batch, lake.air_rules))) as additions:
             months = fold(totals, additions, _added_totals, batch_id)
             changed = totals.read_partitions(months).join(additions, air.CITY_DAY, "left_semi")
             lake.gold(air.GOLD_TABLE).load(air_daily_from_totals(changed), air.CITY_DAY)
@@ -49,8 +47,8 @@ def stream_distinct_readings(
     table = _readings_table(lake)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = where_present(clean_air(batch), "sensor_id").withColumn("copies", F.lit(1))
-        fold(table, readings, _first_copies, batch_id)
+        readings = where_present(clean_air(batch, lake.air_rules), "sensor_id")
+        fold(table, readings.withColumn("copies", F.lit(1)), _first_copies, batch_id)
 
     return start(lake, "air_readings", documents, write_batch, continuous)
 
@@ -64,7 +62,13 @@ def _readings_table(lake: Lake) -> Table:
     schema = """
         sensor_id string, pollutant string, timestamp timestamp, value double, unit string,
         city string, source_file string, copies bigint"""
-    return table_by_day(lake, "air_readings", schema, "timestamp", ["sensor_id", "timestamp"])
+    return live_table(lake, "air_readings", schema, "timestamp", ["sensor_id", "timestamp"])
+
+
+def _totals_table(lake: Lake) -> Table:
+    schema = "city string, date date, pollutant string, total decimal(38, 18), readings bigint"
+    month = {"month": "substr(string(date), 1, 7)"}
+    return lake.table("live/air_totals", schema, partition_by=["month"], derived=month)
 
 
 def _added_totals(totals: DataFrame) -> DataFrame:

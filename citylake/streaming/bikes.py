@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citylake.functions.numbers import THOUSANDTHS, scaled
-from citylake.functions.times import HOUR, MINUTE, add_seconds, floor_time, utc_date
+from citylake.functions.times import HOUR, MINUTE, add_seconds, floor_time
 from citylake.operators.bikes.clean import EMPTY, FULL, NORMAL, RATE, clean_bikes, with_fill_rate
 from citylake.operators.frames import where_present
 from citylake.operators.runs import merge_intervals
 from citylake.plans import bikes
 from citylake.plans.lake import Lake
 from citylake.sources.table import Partition, Table
-from citylake.streaming.sinks import days_since, fold, start, table_by_day
+from citylake.streaming.sinks import fold, live_table, periods_since, start
 
 STATUS_BUCKETS = 16
 ALERT_GAP_SECONDS = 2 * HOUR
@@ -25,10 +25,12 @@ def stream_silver(
     lake: Lake, continuous: bool = False, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Clean each snapshot file that appears in Bronze into Silver, skipping bad ones."""
-    files = lake.bronze_bikes.stream(files_per_batch)
-    return start(
-        lake, "bike_silver", files, lambda batch, _: bikes.load_files(lake, batch), continuous
-    )
+
+    def write_batch(files: DataFrame, _: int) -> None:
+        bikes.load_files(lake, files)
+
+    arrivals = lake.bronze_bikes.stream(files_per_batch)
+    return start(lake, "bike_silver", arrivals, write_batch, continuous)
 
 
 def stream_station_status(lake: Lake, rows: DataFrame, continuous: bool = False) -> StreamingQuery:
@@ -78,14 +80,14 @@ def town_windows(lake: Lake) -> DataFrame:
 def stream_critical_alerts(lake: Lake, rows: DataFrame, continuous: bool = False) -> StreamingQuery:
     """Chain a station's empty, or full, readings into alerts while they are at most 2 hours apart.
 
-    A reading can only extend an alert that ends near or after it. As the table is split by the day
-    on which an alert ends, a live batch rewrites two days of it at most.
+    A reading can only extend an alert that ends near or after it. As the table is split by the time
+    at which an alert ends, a batch of current readings rewrites only its last periods.
     """
     table = _alerts_table(lake)
 
     def within_reach(pieces: DataFrame) -> list[Partition]:
-        earliest = add_seconds(F.min("start_time"), -ALERT_GAP_SECONDS)
-        return days_since(table, pieces.agg(utc_date(earliest).cast("string")).first()[0])
+        earliest_end = add_seconds(F.min("start_time"), -ALERT_GAP_SECONDS)
+        return periods_since(table, pieces.agg(earliest_end.alias("end_time")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # All readings within one slot as long as the gap belong together, so no sort sees them.
@@ -124,8 +126,8 @@ def _status_table(lake: Lake) -> Table:
         ville string, bikes_available bigint, free_slots bigint, state string,
         nb_snapshots bigint, nb_alertes_vide bigint, nb_alertes_sature bigint"""
     bucket = {"bucket": f"pmod(xxhash64(station_id), {STATUS_BUCKETS})"}
-    path = f"{lake.root}/live/station_status"
-    return Table(lake.spark, path, schema, ["bucket"], bucket, ["station_id"])
+    layout = {"partition_by": ["bucket"], "derived": bucket, "sort_by": ["station_id"]}
+    return lake.table("live/station_status", schema, **layout)
 
 
 def _latest_status(statuses: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def _windows_table(lake: Lake) -> Table:
     schema = """
         ville string, window_start timestamp, readings bigint, empty_readings bigint,
         full_readings bigint, rate_thousandths bigint"""
-    return table_by_day(lake, "town_windows", schema, "window_start", ["ville", "window_start"])
+    return live_table(lake, "town_windows", schema, "window_start", ["ville", "window_start"])
 
 
 def _window_totals(windows: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def _alerts_table(lake: Lake) -> Table:
     schema = """
         station_id string, state string, start_time timestamp, end_time timestamp,
         readings bigint"""
-    return table_by_day(lake, "critical_alerts", schema, "end_time", ["station_id", "start_time"])
+    return live_table(lake, "critical_alerts", schema, "end_time", ["station_id", "start_time"])
 
 
 def _merged_alerts(pieces: DataFrame) -> DataFrame:

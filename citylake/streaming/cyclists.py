@@ -14,7 +14,7 @@ from citylake.operators.frames import stack_named, where_present
 from citylake.plans.lake import Lake
 from citylake.runtime import run_together
 from citylake.sources.table import Table
-from citylake.streaming.sinks import fold, start, table_by_day
+from citylake.streaming.sinks import fold, live_table, start
 
 _CITY_HOUR = ["city", "hour_start"]
 _STATION_HOUR = [*_CITY_HOUR, "station_id"]
@@ -41,7 +41,8 @@ def stream_cyclist_alerts(
     alerts = _alerts_table(lake)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        air, bikes = (batch.where(F.col("feed") == feed) for feed in ("air", "bikes"))
+        air = clean_air(batch.where(F.col("feed") == "air"), lake.air_rules)
+        bikes = bikes_in_cities(clean_bikes(batch.where(F.col("feed") == "bikes")), lake.cities)
         folds = [
             lambda: fold(particles, _particle_hours(air), _particle_totals, batch_id),
             lambda: fold(stock, _stocked_readings(bikes), _most_bikes, batch_id),
@@ -75,13 +76,12 @@ def _alerts_table(lake: Lake) -> Table:
 
 def _hourly_table(lake: Lake, name: str, columns: str, sort_by: list[str]) -> Table:
     schema = f"city string, hour_start timestamp, {columns}"
-    return table_by_day(lake, name, schema, "hour_start", sort_by)
+    return live_table(lake, name, schema, "hour_start", sort_by)
 
 
-def _particle_hours(documents: DataFrame) -> DataFrame:
+def _particle_hours(air: DataFrame) -> DataFrame:
     return (
-        clean_air(documents)
-        .where(F.col("pollutant") == "pm25")
+        air.where(F.col("pollutant") == "pm25")
         .groupBy("city", floor_time("timestamp", HOUR).alias("hour_start"))
         .agg(decimal_sum(F.col("value")).alias("total"), F.count("*").alias("readings"))
     )
@@ -93,9 +93,9 @@ def _particle_totals(hours: DataFrame) -> DataFrame:
     )
 
 
-def _stocked_readings(rows: DataFrame) -> DataFrame:
-    readings = where_present(clean_bikes(rows), "station_id").where(F.col("bikes_available") > 0)
-    return bikes_in_cities(readings).withColumns(
+def _stocked_readings(bikes: DataFrame) -> DataFrame:
+    readings = where_present(bikes, "station_id").where(F.col("bikes_available") > 0)
+    return readings.withColumns(
         {"hour_start": floor_time("timestamp", HOUR), "max_bikes": F.col("bikes_available")}
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from citylake.functions.times import DAY, HOUR
 from citylake.plans.lake import Lake
 from citylake.runtime import spread
 from citylake.sources.paths import LakePath, staged
@@ -63,13 +64,17 @@ def fold(
     return partitions
 
 
-def table_by_day(lake: Lake, name: str, schema: str, time: str, sort_by: list[str]) -> Table:
-    """A stream's table in the lake, split by the UTC day of its column ``time``."""
-    day = f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
-    return Table(lake.spark, f"{lake.root}/live/{name}", schema, ["day"], {"day": day}, sort_by)
+def live_table(lake: Lake, name: str, schema: str, time: str, sort_by: list[str]) -> Table:
+    """A stream's table, split by its column ``time`` into UTC periods such as ``2025-01-16T06``."""
+    day = f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY})))"
+    hour = f"pmod(unix_seconds({time}), {DAY}) DIV {lake.live_hours * HOUR} * {lake.live_hours}"
+    period = {"period": f"concat({day}, 'T', lpad({hour}, 2, '0'))"}
+    layout = {"partition_by": ["period"], "derived": period, "sort_by": sort_by}
+    return lake.table(f"live/{name}", schema, **layout)
 
 
-def days_since(table: Table, first: str) -> list[Partition]:
-    """The stored partitions of a ``table_by_day`` from the day ``first`` on."""
-    days = [name.removeprefix("day=") for name in LakePath(table.spark, table.path).children()]
-    return [(day,) for day in days if day >= first]
+def periods_since(table: Table, rows: DataFrame) -> list[Partition]:
+    """The stored periods of a ``live_table`` from the first in which one of ``rows`` belongs."""
+    first = min(table.partition_sizes(rows))
+    folders = LakePath(table.spark, table.path).children()
+    return [period for name in folders if (period := (name.removeprefix("period="),)) >= first]

@@ -1,6 +1,7 @@
 """Reruns, restarts and missing inputs of the jobs. Damaged files are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from citylake.cli import main
+from citylake.domain import City
+from citylake.operators.air.clean import AirRules
 from citylake.plans import air, bikes, cross, weather
 from citylake.plans.refresh import Feeds, refresh, table_sizes
 from citylake.queries.catalog import QUERIES
@@ -50,6 +53,10 @@ def test_a_reissued_weather_file_replaces_only_itself(spark, lake):
     counts = weather.load_files(lake, frame(spark, "weather_archive", reissues))
     assert counts == {"cleaned": 1, "empty": 1, "error": 1}
     assert values(lake.silver_weather.read(), "station_id") == sorted("a" + "bcdefg" * 2)
+    skipped = values(lake.skipped_files("weather").read(), "source_file", "status")
+    assert skipped == [("2024/b.csv", "error"), ("2024/c.csv", "empty")]
+    with pytest.raises(ValueError, match="is partitioned by"):
+        weather.load_lines(replace(lake, weather_shards=9), frame(spark, "weather_obs", lines))
     for path in Path(lake.silver_weather.path).rglob("*.parquet"):
         rows = [(r["station_id"], r["timestamp"]) for r in pq.ParquetFile(path).read().to_pylist()]
         assert "year=2024" in path.parts and rows == sorted(rows)
@@ -127,6 +134,20 @@ def test_a_stopped_refresh_resumes_after_its_finished_stages(spark, lake, tmp_pa
         refresh(lake, feeds, stage="platinum")
 
 
+def test_a_lake_matches_all_feeds_to_its_own_cities(spark, lake):
+    centre = (49.4944, 0.1079)
+    lake = replace(lake, air_rules=AirRules(cities=[City("le havre", *centre)]))
+    feeds = Feeds(
+        frame(spark, "station_catalog", [("071490", "99999", "A", "FR", *centre)]),
+        frame(spark, "weather_obs", numbered([weather_line("2025-01-16T06:00:00", tmp="+0050")])),
+        frame(spark, "bike_readings", numbered([bike_row(bikes=1, slots=3, at=centre)])),
+        frame(spark, "air_snapshots", [air_document(site(sensor()), site(sensor("7"), at=centre))]),
+    )
+    refresh(lake, feeds)
+    figures = "city", "avg_pm25", "avg_temperature", "avg_usage_pressure"
+    assert values(lake.gold(cross.GOLD_TABLE).read(), *figures) == [("le havre", 7, 5, 0.25)]
+
+
 def test_the_commands_take_raw_files_through_bronze_to_a_report(lake, tmp_path):
     station = {"id": "a", "latitude": 48.85, "longitude": 2.35, "free_bikes": 0, "empty_slots": 9}
     landed = {

@@ -124,7 +124,10 @@ def test_batches_restarts_and_replays_do_not_change_the_result(outcomes, name):
     )
 
 
-def test_late_readings_that_span_days_merge_two_alerts(spark, lake, tmp_path):
+@pytest.mark.parametrize("live_hours", [24, 1])
+def test_late_readings_that_span_days_merge_two_alerts(spark, tmp_path, live_hours):
+    lake = Lake(spark, str(tmp_path / "lake"), live_hours=live_hours)
+
     def empty_at(*times):
         deliver(
             tmp_path,
