@@ -48,7 +48,17 @@ def decimal_sum(value: Column) -> Column:
 
 def decimal_mean(value: Column) -> Column:
     """Aggregate: the double nearest to the exact decimal mean of ``value``."""
-    return F.try_divide(decimal_sum(value), F.count(value)).cast("double")
+    return mean_of_total(decimal_sum(value), F.count(value))
+
+
+def mean_of_total(total: Column | str, count: Column | str) -> Column:
+    """The double nearest to a ``decimal_sum`` divided by its ``count``; null for no values."""
+    return F.try_divide(total, count).cast("double")
+
+
+def sums(*columns: str) -> list[Column]:
+    """Aggregates: the sum of each column, under its own name."""
+    return [F.sum(name).alias(name) for name in columns]
 
 
 def varies(value: Column | str) -> Column:

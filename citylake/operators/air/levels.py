@@ -1,19 +1,17 @@
 """Pollutant levels by day, hour, place and sensor, from Silver air rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.domain import EPISODE_THRESHOLDS, POLLUTANTS
-from citylake.functions.numbers import decimal_mean, decimal_sum
+from citylake.domain import EPISODE_THRESHOLDS, POLLUTANTS, Thresholds
+from citylake.functions.numbers import decimal_mean, decimal_sum, mean_of_total
 from citylake.functions.times import HOUR, floor_time, utc_date, utc_hour
 from citylake.operators.frames import where_present
 
 
-def pollutant_daily(
-    air: DataFrame, thresholds: Mapping[str, float] = EPISODE_THRESHOLDS
-) -> DataFrame:
+def pollutant_daily(air: DataFrame, thresholds: Thresholds = EPISODE_THRESHOLDS) -> DataFrame:
     """Mean, peak and count by city, UTC day and pollutant, and whether the mean is too high."""
     return (
         air.groupBy("city", utc_date("timestamp").alias("date"), "pollutant")
@@ -22,7 +20,7 @@ def pollutant_daily(
     )
 
 
-def air_daily(air: DataFrame, thresholds: Mapping[str, float] = EPISODE_THRESHOLDS) -> DataFrame:
+def air_daily(air: DataFrame, thresholds: Thresholds = EPISODE_THRESHOLDS) -> DataFrame:
     """One row per city and day: a mean per pollutant, and whether any is above its threshold."""
     return air_daily_from_totals(daily_totals(air), thresholds)
 
@@ -35,16 +33,16 @@ def daily_totals(air: DataFrame) -> DataFrame:
 
 
 def air_daily_from_totals(
-    totals: DataFrame, thresholds: Mapping[str, float] = EPISODE_THRESHOLDS
+    totals: DataFrame, thresholds: Thresholds = EPISODE_THRESHOLDS
 ) -> DataFrame:
     """``air_daily`` from the rows of ``daily_totals``."""
-    mean = (F.col("total") / F.col("readings")).cast("double")
+    mean = mean_of_total("total", "readings")
     means = [F.max(_only(code, mean)).alias(f"avg_{code}") for code in POLLUTANTS]
     return flag_episodes(totals.groupBy("date", "city").agg(*means), thresholds)
 
 
 def windowed_air_daily(
-    air: DataFrame, lateness: str = "2 hours", thresholds: Mapping[str, float] = EPISODE_THRESHOLDS
+    air: DataFrame, lateness: str = "2 hours", thresholds: Thresholds = EPISODE_THRESHOLDS
 ) -> DataFrame:
     """``air_daily`` over a stream of Silver rows, for any sink, with bounded state.
 
@@ -59,9 +57,7 @@ def windowed_air_daily(
     return flag_episodes(dated, thresholds)
 
 
-def flag_episodes(
-    days: DataFrame, thresholds: Mapping[str, float] = EPISODE_THRESHOLDS
-) -> DataFrame:
+def flag_episodes(days: DataFrame, thresholds: Thresholds = EPISODE_THRESHOLDS) -> DataFrame:
     """Add ``pollution_episode_flag``: whether any daily mean is above its threshold."""
     exceeded = [F.col(f"avg_{code}") > limit for code, limit in thresholds.items()]
     return days.withColumn("pollution_episode_flag", F.array_max(F.array(F.lit(False), *exceeded)))
@@ -107,7 +103,7 @@ def site_daily_means(air: DataFrame, pollutant: str) -> DataFrame:
 
 
 def rolling_means(
-    air: DataFrame, hours: int = 24, thresholds: Mapping[str, float] = EPISODE_THRESHOLDS
+    air: DataFrame, hours: int = 24, thresholds: Thresholds = EPISODE_THRESHOLDS
 ) -> DataFrame:
     """Each sensor's mean over the trailing ``hours`` clock hours, for every hour with a reading.
 
@@ -128,7 +124,7 @@ def rolling_means(
     return hourly.select(
         *keys,
         "hour_start",
-        (F.sum("total").over(trailing) / readings).cast("double").alias("rolling_mean"),
+        mean_of_total(F.sum("total").over(trailing), readings).alias("rolling_mean"),
         readings.alias("measurement_count"),
         F.count("*").over(trailing).alias("hours_covered"),
     ).withColumn("threshold_exceeded", _exceeds("rolling_mean", thresholds))
@@ -174,7 +170,7 @@ def _level_figures() -> list[Column]:
     ]
 
 
-def _exceeds(mean: str, thresholds: Mapping[str, float]) -> Column:
+def _exceeds(mean: str, thresholds: Thresholds) -> Column:
     """Whether ``mean`` is above the threshold of the row's pollutant; false if it has none."""
     tests = [_only(code, F.col(mean) > limit) for code, limit in thresholds.items()]
     return F.coalesce(*tests, F.lit(False))

@@ -1,12 +1,12 @@
 """The air-quality index and the tables of the air report, from the Gold air table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylake.domain import CITIES, INDEX_THRESHOLDS, POLLUTANT_LABELS, POLLUTANTS, City
+from citylake.domain import CITIES, INDEX_THRESHOLDS, POLLUTANT_LABELS, POLLUTANTS, City, Thresholds
 from citylake.functions.numbers import decimal_mean
 from citylake.functions.text import capitalized
 from citylake.operators.dedup import keep_first
@@ -14,8 +14,6 @@ from citylake.operators.frames import one_row_each, where_present
 from citylake.operators.ranking import number_rows
 from citylake.operators.runs import consecutive_days
 
-Thresholds = Mapping[str, float]
-
 # Carbon monoxide is left off the bars and the map, where its scale would dwarf the others.
 CHARTED_POLLUTANTS = ("pm25", "pm10", "no2", "o3")
 

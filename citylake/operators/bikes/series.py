@@ -92,10 +92,9 @@ def critical_spells(series: DataFrame) -> DataFrame:
     those are then sorted by station and sewn together.
     """
     opens_spell = ~F.col("state").eqNullSafe(F.col("previous_state"))
+    piece = F.count_if(opens_spell).over(_station_day().orderBy("timestamp"))
     pieces = (
-        series.withColumn(
-            "piece", F.count_if(opens_spell).over(_station_day().orderBy("timestamp"))
-        )
+        series.withColumn("piece", piece)
         .groupBy("station_id", "date", "piece", "state")
         .agg(
             F.min("timestamp").alias("start_time"),

@@ -28,12 +28,13 @@ def assign_nearest_city(
     alignments = F.array(*[alignment_with(city.latitude, city.longitude) for city in cities])
     winner = F.array_position("_alignments", F.array_max("_alignments")).cast("int")
     name, *centre = (F.try_element_at(F.lit(list(field)), "_winner") for field in zip(*cities))
-    aligned = points.withColumns(earth_centred_km(*point)).withColumn("_alignments", alignments)
-    measured = with_computed(
-        aligned.withColumn("_winner", winner), _km=great_circle_km(*point, *centre)
+    matched = (
+        points.withColumns(earth_centred_km(*point))
+        .withColumn("_alignments", alignments)
+        .withColumn("_winner", winner)
     )
     in_range = F.col("_km") <= max_km
-    return measured.select(
+    return with_computed(matched, _km=great_circle_km(*point, *centre)).select(
         *points.columns,
         F.when(in_range, name).otherwise(UNKNOWN_CITY).alias("city"),
         F.when(in_range, F.col("_km")).alias("distance_km"),

@@ -11,6 +11,8 @@ from citylake.operators.cities import assign_nearest_city
 from citylake.operators.dedup import keep_first
 from citylake.operators.frames import where_present
 
+MAX_BROADCAST_STATIONS = 500_000
+
 
 def country_stations(catalog: DataFrame, country: str = COUNTRY) -> DataFrame:
     """The distinct ``station_file_id`` values, such as ``071490-99999``, of a country."""
@@ -46,5 +48,19 @@ def station_cities(catalog: DataFrame, cities: Sequence[City] = CITIES) -> DataF
     return closest.select("station_id", "city", "distance_km")
 
 
+def skip_other_stations(
+    lines: DataFrame, stations: DataFrame, max_stations: int = MAX_BROADCAST_STATIONS
+) -> DataFrame:
+    """Spare the parsing and shuffling of raw lines that a later join with ``stations`` would drop.
+
+    That needs the station ids in every task. If there are more than ``max_stations``, all lines
+    stay and the later join does the work.
+    """
+    ids = stations.select(F.col("station_id").alias("station"))
+    if ids.count() > max_stations:
+        return lines
+    return lines.join(F.broadcast(ids), "station", "left_semi")
+
+
 def _station_code(separator: str) -> Column:
     return F.concat_ws(separator, zero_padded("usaf", 6), zero_padded("wban", 5))

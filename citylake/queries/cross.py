@@ -89,9 +89,7 @@ def cycling_weather_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every air reading with the latest weather observed in its city."""
-    instants = weather_city_instants(
-        inputs.weather(spark, data_dir), inputs.weather_stations(spark, data_dir)
-    )
+    instants = weather_city_instants(*inputs.city_weather(spark, data_dir))
     return exposure.readings_with_weather(inputs.air(spark, data_dir), instants)
 
 
@@ -113,9 +111,7 @@ def _city_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def _weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_city_hourly(
-        inputs.weather(spark, data_dir), inputs.weather_stations(spark, data_dir)
-    )
+    return weather_city_hourly(*inputs.city_weather(spark, data_dir))
 
 
 def _move_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citylake.operators.air.clean import clean_air
 from citylake.operators.bikes.clean import clean_bikes, valid_bikes, with_fill_rate
+from citylake.operators.cities import in_known_city
 from citylake.operators.weather.clean import clean_weather
-from citylake.operators.weather.stations import station_cities
+from citylake.operators.weather.stations import skip_other_stations, station_cities
+from citylake.runtime import materialize
 from citylake.sources.landed import read_landed
 
 
@@ -14,9 +16,12 @@ def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_weather(read_landed(spark, data_dir, "weather_obs"))
 
 
-def weather_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogued weather stations with their cities."""
-    return station_cities(read_landed(spark, data_dir, "station_catalog"))
+def city_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Silver weather rows that include all those from cities, and the stations in cities."""
+    catalog = read_landed(spark, data_dir, "station_catalog")
+    stations = materialize(in_known_city(station_cities(catalog)))
+    lines = skip_other_stations(read_landed(spark, data_dir, "weather_obs"), stations)
+    return clean_weather(lines), stations
 
 
 def bikes(spark: SparkSession, data_dir: str) -> DataFrame:

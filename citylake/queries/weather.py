@@ -159,14 +159,12 @@ def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_station_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued station with the nearest city within 30 km."""
-    return inputs.weather_stations(spark, data_dir)
+    return stations.station_cities(read_landed(spark, data_dir, "station_catalog"))
 
 
 def weather_city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather of each city and day."""
-    return rollups.weather_city_daily(
-        inputs.weather(spark, data_dir), inputs.weather_stations(spark, data_dir)
-    )
+    return rollups.weather_city_daily(*inputs.city_weather(spark, data_dir))
 
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:

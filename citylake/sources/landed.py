@@ -29,11 +29,10 @@ def stream_landed(
 
     Limit ``files_per_batch`` only if no ``source_file`` is split over several Parquet files.
     """
-    reader = spark.readStream.schema(schemas.LANDED[name]).options(
-        **stream_options(files_per_batch)
-    )
+    reader = spark.readStream.schema(schemas.LANDED[name])
     # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return reader.options(**stream_options(files_per_batch)).parquet(pattern)
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str | int]:

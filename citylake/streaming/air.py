@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from citylake.functions.numbers import sums
 from citylake.operators.air.clean import clean_air
 from citylake.operators.air.levels import air_daily_from_totals, daily_totals
 from citylake.operators.frames import where_present
@@ -72,8 +73,7 @@ def _totals_table(lake: Lake) -> Table:
 
 
 def _added_totals(totals: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("total", "readings")]
-    return totals.groupBy("city", "date", "pollutant").agg(*sums)
+    return totals.groupBy("city", "date", "pollutant").agg(*sums("total", "readings"))
 
 
 def _first_copies(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citylake.functions.numbers import THOUSANDTHS, scaled
+from citylake.functions.numbers import THOUSANDTHS, scaled, sums
 from citylake.functions.times import HOUR, MINUTE, add_seconds, floor_time
 from citylake.operators.bikes.clean import EMPTY, FULL, NORMAL, RATE, clean_bikes, with_fill_rate
 from citylake.operators.frames import where_present
@@ -39,10 +39,8 @@ def stream_station_status(lake: Lake, rows: DataFrame, continuous: bool = False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = dict(zip(_STATUS_COUNTS, _state_counts()))
-        readings = _rated(batch, "station_id").withColumns(
-            {"last_seen": F.col("timestamp"), **counts}
-        )
-        fold(table, readings, _latest_status, batch_id)
+        readings = _rated(batch, "station_id").withColumnRenamed("timestamp", "last_seen")
+        fold(table, readings.withColumns(counts), _latest_status, batch_id)
 
     return start(lake, "station_status", rows, write_batch, continuous)
 
@@ -63,10 +61,8 @@ def stream_town_windows(lake: Lake, rows: DataFrame, continuous: bool = False) -
             .groupBy("ville", floor_time("timestamp", 15 * MINUTE).alias("quarter"))
             .agg(*[F.sum(total).alias(name) for name, total in zip(_WINDOW_TOTALS, totals)])
         )
-        windows = quarters.withColumn(
-            "window_start", F.window("quarter", "1 hour", "15 minutes").start
-        )
-        fold(table, windows, _window_totals, batch_id)
+        sliding = F.window("quarter", "1 hour", "15 minutes")
+        fold(table, quarters.withColumn("window_start", sliding.start), _window_totals, batch_id)
 
     return start(lake, "town_windows", rows, write_batch, continuous)
 
@@ -134,10 +130,9 @@ def _latest_status(statuses: DataFrame) -> DataFrame:
     details = "station_name", "ville", "bikes_available", "free_slots", "state"
     reading = F.struct("last_seen", "source_file", *details)
     newest_first = F.struct(F.negative(F.unix_micros("last_seen")), "source_file")
-    counts = [F.sum(name).alias(name) for name in _STATUS_COUNTS]
     return (
         statuses.groupBy("station_id")
-        .agg(F.min_by(reading, newest_first).alias("latest"), *counts)
+        .agg(F.min_by(reading, newest_first).alias("latest"), *sums(*_STATUS_COUNTS))
         .select("station_id", "latest.*", *_STATUS_COUNTS)
     )
 
@@ -150,8 +145,7 @@ def _windows_table(lake: Lake) -> Table:
 
 
 def _window_totals(windows: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in _WINDOW_TOTALS]
-    return windows.groupBy("ville", "window_start").agg(*totals)
+    return windows.groupBy("ville", "window_start").agg(*sums(*_WINDOW_TOTALS))
 
 
 def _alerts_table(lake: Lake) -> Table:
@@ -162,5 +156,4 @@ def _alerts_table(lake: Lake) -> Table:
 
 
 def _merged_alerts(pieces: DataFrame) -> DataFrame:
-    readings = F.sum("readings").alias("readings")
-    return merge_intervals(pieces, ["station_id", "state"], ALERT_GAP_SECONDS, readings)
+    return merge_intervals(pieces, ["station_id", "state"], ALERT_GAP_SECONDS, *sums("readings"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citylake.domain import EPISODE_THRESHOLDS
-from citylake.functions.numbers import decimal_sum
+from citylake.functions.numbers import decimal_sum, mean_of_total, sums
 from citylake.functions.times import HOUR, floor_time
 from citylake.operators.air.clean import clean_air
 from citylake.operators.bikes.clean import clean_bikes
@@ -17,7 +17,6 @@ from citylake.sources.table import Table
 from citylake.streaming.sinks import fold, live_table, start
 
 _CITY_HOUR = ["city", "hour_start"]
-_STATION_HOUR = [*_CITY_HOUR, "station_id"]
 
 
 def stream_cyclist_alerts(
@@ -30,14 +29,10 @@ def stream_cyclist_alerts(
     """Keep the alerts up to date as either feed advances, however far the other lags.
 
     A stream-stream join could never withdraw an alert once late readings lower an hour's mean. Each
-    feed is therefore folded into an hourly table, and the days that changed are joined anew.
+    feed is therefore folded into an hourly table, and the periods that changed are joined anew.
     """
-    particles = _hourly_table(
-        lake, "hourly_pm25", "total decimal(38, 18), readings bigint", _CITY_HOUR
-    )
-    stock = _hourly_table(
-        lake, "hourly_bikes", "station_id string, max_bikes bigint", _STATION_HOUR
-    )
+    particles = _hourly_table(lake, "hourly_pm25", "total decimal(38, 18), readings bigint")
+    stock = _hourly_table(lake, "hourly_bikes", "station_id string, max_bikes bigint")
     alerts = _alerts_table(lake)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -47,18 +42,18 @@ def stream_cyclist_alerts(
             lambda: fold(particles, _particle_hours(air), _particle_totals, batch_id),
             lambda: fold(stock, _stocked_readings(bikes), _most_bikes, batch_id),
         ]
-        days = set.union(*run_together(lake.spark, folds))
+        periods = set.union(*run_together(lake.spark, folds))
         peaks = (
-            particles.read_partitions(days)
-            .withColumn("avg_pm25", (F.col("total") / F.col("readings")).cast("double"))
+            particles.read_partitions(periods)
+            .withColumn("avg_pm25", mean_of_total("total", "readings"))
             .where(F.col("avg_pm25") > threshold)
         )
-        current = stock.read_partitions(days).join(peaks, _CITY_HOUR)
+        current = stock.read_partitions(periods).join(peaks, _CITY_HOUR)
         if batch_id == 0:
             alerts.overwrite(current)
-        elif days:
+        elif periods:
             alerts.finish_interrupted_update()
-            alerts.replace_partitions(days, current)
+            alerts.replace_partitions(periods, current)
 
     feeds = stack_named("feed", {"air": documents, "bikes": bike_rows})
     return start(lake, "cyclist_alerts", feeds, write_batch, continuous)
@@ -71,12 +66,12 @@ def cyclist_alerts(lake: Lake) -> DataFrame:
 
 def _alerts_table(lake: Lake) -> Table:
     columns = "station_id string, avg_pm25 double, max_bikes bigint"
-    return _hourly_table(lake, "cyclist_alerts", columns, _STATION_HOUR)
+    return _hourly_table(lake, "cyclist_alerts", columns)
 
 
-def _hourly_table(lake: Lake, name: str, columns: str, sort_by: list[str]) -> Table:
+def _hourly_table(lake: Lake, name: str, columns: str) -> Table:
     schema = f"city string, hour_start timestamp, {columns}"
-    return live_table(lake, name, schema, "hour_start", sort_by)
+    return live_table(lake, name, schema, "hour_start", _CITY_HOUR)
 
 
 def _particle_hours(air: DataFrame) -> DataFrame:
@@ -88,9 +83,7 @@ def _particle_hours(air: DataFrame) -> DataFrame:
 
 
 def _particle_totals(hours: DataFrame) -> DataFrame:
-    return hours.groupBy(_CITY_HOUR).agg(
-        *[F.sum(name).alias(name) for name in ("total", "readings")]
-    )
+    return hours.groupBy(_CITY_HOUR).agg(*sums("total", "readings"))
 
 
 def _stocked_readings(bikes: DataFrame) -> DataFrame:
@@ -101,4 +94,4 @@ def _stocked_readings(bikes: DataFrame) -> DataFrame:
 
 
 def _most_bikes(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(_STATION_HOUR).agg(F.max("max_bikes").alias("max_bikes"))
+    return readings.groupBy(*_CITY_HOUR, "station_id").agg(F.max("max_bikes").alias("max_bikes"))

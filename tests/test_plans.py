@@ -1,6 +1,7 @@
 """The shape of the physical plans, which decides whether a job survives a large cluster."""
 
 import re
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from citylake import runtime
+from citylake.operators.weather.stations import skip_other_stations
 from citylake.plans import air
+from citylake.queries import inputs
 from citylake.queries.catalog import QUERIES
 from citylake.sources import landed
 from tests.helpers import air_document, frame, physical_plan, sensor, site
@@ -18,6 +21,7 @@ from tests.helpers import air_document, frame, physical_plan, sensor, site
 def plan_of(spark, data_root, monkeypatch):
     """A query's plan as it is for tables that are too large to deal out or to broadcast."""
     monkeypatch.setattr(landed, "spread", lambda scan, *keys: scan)
+    monkeypatch.setattr(inputs, "skip_other_stations", partial(skip_other_stations, max_stations=0))
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return lambda name: physical_plan(QUERIES[name](session, str(data_root / "sf0.001")))

@@ -123,6 +123,13 @@ def test_a_moved_station_belongs_to_the_city_it_came_closest_to(spark):
     assert values(located) == [("00000100002", "lyon", 0)]
 
 
+def test_other_stations_are_skipped_early_only_while_the_wanted_ones_are_few(spark):
+    lines = frame(spark, "weather_obs", [weather_line(station=name) for name in "abc"])
+    wanted = frame(spark, "station_id string", [("a",), ("b",)])
+    assert values(stations.skip_other_stations(lines, wanted), "station") == ["a", "b"]
+    assert stations.skip_other_stations(lines, wanted, max_stations=1) is lines
+
+
 def test_city_days_compare_with_the_same_month_of_all_years(spark):
     cities = stations.station_cities(
         frame(spark, "station_catalog", [("1", "2", "A", "FR", *PARIS)])
