@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep the matcher from recursing, however long a field is.
-_CSV_FIELD = r'((?:"[^"]*+"|[^,"]++)*+),'
+# A plainly quoted field, which is the quick case, or any mix of quoted and bare parts. Possessive
+# quantifiers keep the matcher from recursing, however long a field is.
+_CSV_FIELD = r'("[^"]*+"|(?:[^,"]++|"[^"]*+")*+),'
 
 
 def zero_padded(code: str, width: int) -> Column:
@@ -25,7 +26,9 @@ def packed_integer(field: str, part: int) -> Column:
 
 def text_lines(content: Column) -> Column:
     """The non-empty lines of a text, without their line ends or a byte order mark."""
-    return F.array_remove(F.split(F.ltrim(content, F.lit("\ufeff")), r"\r?\n|\r\z"), "")
+    closed = F.concat(F.ltrim(content, F.lit("﻿")), F.lit("\n"))
+    # Splitting at a single character bypasses the regex engine.
+    return F.array_remove(F.split(F.replace(closed, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def has_open_quote(line: Column) -> Column:

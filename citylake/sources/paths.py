@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citylake.runtime import shared_folder
 
+# A staged row can be a whole file. Small row groups, whose size is checked from the first row on,
+# keep Parquet's writer and Spark's batched reader from holding hundreds of such rows at once.
+_FOR_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 class LakePath:
     """A path in the session's Hadoop file systems. ``str()`` gives its qualified URI."""
@@ -90,7 +94,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     folder = ScratchFolder(rows.sparkSession)
     try:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.options(**_FOR_LARGE_ROWS).parquet(f"{folder}/rows")
         yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     finally:
         folder.remove()
