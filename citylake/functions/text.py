@@ -26,7 +26,8 @@ def packed_integer(field: str, part: int) -> Column:
 
 def text_lines(content: Column) -> Column:
     """The non-empty lines of a text, without their line ends or a byte order mark."""
-    closed = F.concat(F.ltrim(content, F.lit("﻿")), F.lit("\n"))
+    text = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    closed = F.concat(text, F.lit("\n"))
     # Splitting at a single character bypasses the regex engine.
     return F.array_remove(F.split(F.replace(closed, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
