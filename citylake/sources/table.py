@@ -105,6 +105,7 @@ class Table:
         Only those that hold one are rewritten; elsewhere the rows are appended. Repeating an
         upsert, finished or not, leaves the same table. ``rows`` is read several times.
         """
+        self._check_layout()
         self.finish_interrupted_update()
         sizes = self.partition_sizes(rows)
         outdated, touched = rows.select(*keys), set(sizes)
@@ -173,6 +174,7 @@ class Table:
         """Complete a ``replace_partitions`` that stopped after its rows were saved, if any."""
         pending = self._updates / "pending"
         if pending.exists():
+            self._check_layout()
             self._publish(json.loads(pending.read_text()))
 
     def has_applied(self, update_id: str) -> bool:
@@ -200,23 +202,30 @@ class Table:
         # can otherwise split a hot key, which it cannot do in a join with an aggregation.
         with staged(outdated.distinct()) as keys:
             stale = set(self.partition_sizes(stored.join(keys, keys.columns, "left_semi")))
-            if stale:
-                is_stale = self._lies_in(stale)
-                survivors = stored.where(is_stale).join(keys, keys.columns, "left_anti")
-                arrivals = rows.where(is_stale).select(self.columns)
+            if not stale:
+                return stale
+            is_stale = self._lies_in(stale)
+            survivors = stored.where(is_stale).join(keys, keys.columns, "left_anti")
+            arrivals = rows.where(is_stale).select(self.columns)
+            if survivors.isEmpty():
+                # A stop could only lose rows that the repeated upsert brings again.
+                self._swap(stale, arrivals)
+            else:
                 self.replace_partitions(stale, survivors.unionByName(arrivals))
         return stale
 
     def _publish(self, update: Mapping) -> None:
-        rows = self._reader().parquet(update["rows"])
+        self._swap(set(map(tuple, update["partitions"])), self._reader().parquet(update["rows"]))
+        (self._updates / "pending").rename(self._updates / f"applied-{update['id']}")
+
+    def _swap(self, partitions: set[Partition], rows: DataFrame) -> None:
         sizes = self.partition_sizes(rows)
         writer = self._writer(rows, "overwrite", sizes)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite leaves a partition alone if no row belongs in it any more.
-        for partition in set(map(tuple, update["partitions"])) - set(sizes):
+        for partition in partitions - set(sizes):
             if (folder := self._folder / self._subfolder(partition)).exists():
                 self._no_rows().drop(*self.partition_by).write.parquet(str(folder), "overwrite")
-        (self._updates / "pending").rename(self._updates / f"applied-{update['id']}")
 
     @property
     def _folder(self) -> LakePath:

@@ -74,6 +74,19 @@ def test_an_update_stopped_while_swapping_partitions_loses_nothing(spark, table,
     assert values(table.read(), "n") == [3, 4, 5, 7, 10]
 
 
+def test_a_reload_stopped_while_swapping_is_completed_by_repeating_it(spark, table, monkeypatch):
+    def stop_halfway(self, partitions, rows):
+        rows.limit(0).drop("part").write.parquet(f"{self.path}/part=a", "overwrite")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_swap", stop_halfway)
+        table.load(frame(spark, SCHEMA, STORED), ["file"])
+    table.load(frame(spark, SCHEMA, STORED), ["file"])
+    assert values(table.read(), "n") == [1, 2, 3, 4, 5]
+    assert not Path(table.path, "_updates").exists()
+
+
 def test_an_append_does_not_commit_the_leftovers_of_a_stopped_write(spark, table):
     finished_task = f"{table.path}/_temporary/0/task_202501010000_0001_m_000000/part=a"
     frame(spark, "file string, n int", [("a3", 6)]).write.parquet(finished_task)
