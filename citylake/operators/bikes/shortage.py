@@ -9,7 +9,7 @@ from citylake.functions.numbers import THOUSANDTHS, scaled_mean
 from citylake.functions.times import utc_date
 from citylake.operators.bikes.clean import EMPTY, RATE
 from citylake.operators.bikes.series import distinct_readings
-from citylake.operators.components import LINKS_PER_TASK, connected_components
+from citylake.operators.components import connected_components
 from citylake.operators.ranking import number_rows
 from citylake.operators.spatial import cube_of, nearest_within
 from citylake.runtime import materialize
@@ -35,9 +35,7 @@ def shortage_zones(rated: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     return number_rows(cells, [F.desc("empty_share"), "cell_lat", "cell_lon"])
 
 
-def shortage_clusters(
-    rated: DataFrame, link_km: float = 0.5, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def shortage_clusters(rated: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Group each day's empty stations that a chain of hops of at most ``link_km`` connects.
 
     A station stands where it was last seen empty that day, and a cluster is named after its lowest
@@ -56,8 +54,8 @@ def shortage_clusters(
     neighbours = nearest_within(
         places.distinct(), places.withColumnRenamed("node", "other"), ["date"], link_km, ["other"]
     )
-    members = connected_components(
-        stations.select("date", "station_id", "node"), neighbours, ["date"], links_per_task
+    members = materialize(
+        connected_components(stations.select("date", "station_id", "node"), neighbours, ["date"])
     )
     clusters = members.groupBy("date", "component").agg(
         F.min("station_id").alias("cluster_id"), F.count("*").alias("cluster_size")

@@ -1,43 +1,42 @@
-"""Connected components of many graphs at once, such as one graph per day."""
+"""Connected components of one graph, or of many at once, such as one graph per day."""
 
 from collections.abc import Sequence
-from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.operators.frames import one_row_each
-from citylake.runtime import materialize
-
-LINKS_PER_TASK = 500_000
+from citylake.sources.paths import stored
 
 
 def connected_components(
-    nodes: DataFrame, links: DataFrame, graph: Sequence[str], links_per_task: int = LINKS_PER_TASK
+    nodes: DataFrame, links: DataFrame, graph: Sequence[str] = ()
 ) -> DataFrame:
     """Add to ``nodes`` a ``component`` label that is equal exactly where a chain of links exists.
 
     ``nodes`` has the ``graph`` columns and ``node``; ``links`` has those and ``other``. The label
     is one of the component's nodes.
 
-    While any graph has more than ``links_per_task`` links, every node merges into the neighbour
-    with the lowest hash, which shrinks even a long chain by a constant factor per pass. What is
-    then left of each graph is finished in a task.
+    In each pass every node merges into the neighbour with the lowest hash, which shrinks even a
+    long chain by a constant factor. A finished component has no link left and costs nothing in the
+    later passes. No task ever holds a whole component.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
-    links = materialize(_distinct_links(links, graph))
-    for salt in count():
-        if links.groupBy(*graph).count().where(F.col("count") > links_per_task).isEmpty():
-            break
-        leaders = materialize(_lowest_neighbours(links, graph, salt))
+    merges = []
+    links = stored(_distinct_links(links, graph))
+    while not links.isEmpty():
+        # A star collapses in two passes under one hash; changing it then breaks up sorted chains.
+        leaders = stored(_lowest_neighbours(links, graph, salt=len(merges) // 2))
         merged = _follow(_follow(links, "node", leaders, graph), "other", leaders, graph)
-        links = materialize(_distinct_links(merged, graph))
-        labelled = materialize(_follow(labelled, "component", leaders, graph))
+        links = stored(_distinct_links(merged, graph))
+        merges.append(leaders)
 
-    schema = links.withColumnRenamed("other", "leader").schema
-    roots = links.groupBy(*graph).applyInPandas(_union_find, schema)
-    return _follow(labelled, "component", roots, graph)
+    labelled = nodes.withColumn("component", F.col("node"))
+    if not merges:
+        return labelled
+    roots = merges[0].withColumnRenamed("leader", "root")
+    for leaders in merges[1:]:
+        roots = _follow(roots, "root", leaders, graph)
+    return _follow(labelled, "component", roots.withColumnRenamed("root", "leader"), graph)
 
 
 def _distinct_links(links: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -60,19 +59,3 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame, graph: Sequence[st
         .withColumn(column, F.coalesce("leader", column))
         .select(*rows.columns)
     )
-
-
-def _union_find(links: pd.DataFrame) -> pd.DataFrame:
-    """Every node of one small graph with the root of its component as ``leader``."""
-    parents = {node: node for node in (*links["node"], *links["other"])}
-
-    def root(node):
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for node, other in zip(links["node"], links["other"]):
-        parents[root(other)] = root(node)
-    graph = links.drop(columns=["node", "other"]).iloc[0].to_dict()
-    return pd.DataFrame({**graph, "node": list(parents), "leader": [root(n) for n in parents]})

@@ -13,6 +13,8 @@ from citylake.runtime import shared_folder
 # keep Parquet's writer and Spark's batched reader from holding hundreds of such rows at once.
 _FOR_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class LakePath:
     """A path in the session's Hadoop file systems. ``str()`` gives its qualified URI."""
@@ -98,3 +100,21 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     finally:
         folder.remove()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and kept as Parquet in the shared folder until the application ends.
+
+    This cuts their lineage, and tells the planner their true size. Nothing can need the shuffles
+    behind them again, so Spark is asked to free those as soon as the table is written.
+    """
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark)
+    folder.remove_on_exit()
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.options(**_FOR_LARGE_ROWS).parquet(f"{folder}/rows", compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -70,8 +70,7 @@ def test_pairs_within_equals_brute_force_and_keeps_its_bound(spark, salts):
     assert spatial.most_pairs_within(*tables, ["day"], 1) >= pairs.where("day = 1").count()
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 20])
-def test_components_follow_long_chains_and_keep_graphs_apart(spark, links_per_task):
+def test_components_follow_long_chains_and_keep_graphs_apart(spark):
     chain = random.Random(5).sample(range(150), 150)
     groups = {1: [chain[:120], chain[120:149], chain[149:]], 2: [chain[:5], chain[5:]]}
     nodes = frame(spark, "day int, node int", [(day, node) for day in groups for node in chain])
@@ -80,7 +79,7 @@ def test_components_follow_long_chains_and_keep_graphs_apart(spark, links_per_ta
         spark, "day int, node int, other int", [*pairs, pairs[0], (1, 3, 3), (1, 3, None)]
     )
     found = (
-        connected_components(nodes, links, ["day"], links_per_task)
+        connected_components(nodes, links, ["day"])
         .groupBy("day", "component")
         .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     )
