@@ -7,8 +7,10 @@ even those before the damage.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from citylake import schemas
+from citylake.functions.arrays import let
 from citylake.functions.text import csv_fields, csv_value, has_open_quote, text_lines
 from citylake.operators.frames import with_computed
 
@@ -26,6 +28,7 @@ CATALOG_HEADINGS = {
 }
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_station_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -123,15 +126,15 @@ def _with_json(files: DataFrame, opening: str, data_type: str) -> DataFrame:
 
     Spark's parsers ignore whatever follows the first value, so the content is put in an envelope:
     nothing but a single whole value fits both into an object and into an array. Where a part has
-    an unexpected type, ``from_json`` may drop its neighbours too; such files are parsed again as a
-    variant, which nulls only that part.
+    an unexpected type, ``from_json`` may drop its neighbours too; such files are parsed again
+    level by level, which nulls only that part.
     """
     envelope = F.concat(F.lit('{"value": '), "content", F.lit(', "whole": true}'))
     fields = f"value {data_type}, whole boolean"
-    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
+    strict = {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
     parsed = with_computed(files, quick=F.from_json(envelope, f"{fields}, misfit string", strict))
 
-    careful = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{fields}>")
+    careful = _level_by_level(envelope, StructType.fromDDL(fields))
     repaired = F.when(F.isnotnull("quick.misfit"), careful)
     parsed = with_computed(parsed, read=F.coalesce(repaired, F.col("quick").dropFields("misfit")))
     is_whole = (
@@ -142,5 +145,21 @@ def _with_json(files: DataFrame, opening: str, data_type: str) -> DataFrame:
     return parsed.withColumn("document", F.when(is_whole, F.col("read.value")))
 
 
+def _level_by_level(text: Column, data_type: DataType) -> Column:
+    """Parse JSON by reading the parts of each level as text, which fits a part of any type."""
+    if isinstance(data_type, ArrayType):
+        elements = F.from_json(text, "array<string>", _STRICT_JSON)
+        return F.transform(elements, lambda part: _level_by_level(part, data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return text.try_cast(data_type)
+
+    def typed(parts: Column) -> Column:
+        fields = [_level_by_level(parts[f.name], f.dataType).alias(f.name) for f in data_type]
+        return F.when(parts.isNotNull(), F.struct(*fields))
+
+    as_text = ", ".join(f"{name} string" for name in data_type.names)
+    return let(F.from_json(text, as_text, _STRICT_JSON), typed)
+
+
 def _json_problem() -> Column:
     return F.when(F.isnull("document"), "error")
