@@ -41,6 +41,12 @@ def rounded_mean(column: str, scale: int) -> Column:
     return F.rint(F.try_divide(F.sum(scaled(column, scale)), F.count(column))) / scale
 
 
+def rounded_count_mean(column: str, scale: int) -> Column:
+    """Aggregate: ``rounded_mean`` for whole numbers of any size."""
+    total = F.sum(F.col(column).cast("decimal(19, 0)")) * scale
+    return F.rint(F.try_divide(total.cast("double"), F.count(column))) / scale
+
+
 def decimal_sum(value: Column) -> Column:
     """Aggregate: the exact sum of doubles below 1e10, each taken as the decimal that it prints."""
     return F.sum(value.cast("decimal(28, 18)"))

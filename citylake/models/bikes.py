@@ -73,7 +73,7 @@ def station_profiles(rated: DataFrame, groups: int = 4, restarts: int = 5) -> Da
     profile lies from its group's mean profile. The best of several seeded ``restarts`` is kept.
     """
     profiles = materialize(_daily_profiles(rated))
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         nothing = {"cluster": F.lit(0), "distance": F.lit(0.0)}
         return profiles.drop("profile").withColumns(nothing)
 
