@@ -8,7 +8,8 @@ expression.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylake.llm.columns import SPACE, let, whole_text, with_facts
+from citylake.functions.arrays import let
+from citylake.llm.columns import SPACE, whole_text, with_facts
 from citylake.sources.paths import stored
 
 MAX_RATIO = 0.1

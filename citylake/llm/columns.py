@@ -20,11 +20,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, even if a lambda mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of the struct ``record``, computed once whatever filters follow."""
     name = _spare_name()

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylake.llm.columns import SPACE, WORD, let, whole_text, with_fields
+from citylake.functions.arrays import let
+from citylake.llm.columns import SPACE, WORD, whole_text, with_fields
 from citylake.operators.frames import one_row_each
 
 

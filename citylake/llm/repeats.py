@@ -7,13 +7,14 @@ windows pick the same place, so the suffixes at anchors are enough to find every
 The consecutive windows that pick one anchor form a *piece*, and pieces with the same first bytes at
 their anchors form a *bucket*. Spark sorts the suffixes of each bucket; a stack scan of their common
 prefixes then walks the interval tree, and extends each interval to the left until its members
-differ. Hashes only decide what is compared: every repeat is established on the bytes.
+differ. The repeats found so are *tiles*: they end where their pieces do, and together they cover
+every repeated byte. Hashes only decide what is compared; the bytes establish each repeat.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citylake.functions.arrays import let
 from citylake.llm import arrays
-from citylake.llm.columns import document_key, let, whole_text, with_facts
+from citylake.llm.columns import document_key, whole_text, with_facts
 from citylake.operators.frames import union_tables
 from citylake.sources.paths import stored
 
@@ -34,10 +36,8 @@ BUCKET_PIECES = 2000
 _CHUNK_WINDOWS = 1 << 14
 _PIECE = ("bucket", "piece_id")
 _ANCHORS = "start int, anchor int, end int, bucket long, lane int, seen_twice boolean"
-_SCANNED = (
-    "bucket long, piece_id long,"
-    " tiles array<struct<tile: int, n_occurrences: long, start: int, end: int>>"
-)
+_SCANNED = "bucket long, piece_id long, tiles array<struct<tile: int, start: int, end: int>>"
+_INTERVALS = "bucket long, length int, first long, last long"
 
 
 def remove_repeats(
@@ -63,7 +63,7 @@ def remove_repeats(
         (F.col("at") + F.col("last")).alias("end"),
     )
     spans = (
-        _with_runs(ranges.distinct(), "key")
+        _with_runs(ranges.distinct())
         .groupBy("key", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key")
@@ -75,51 +75,81 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: int = BUCKET_PIECES
 ) -> DataFrame:
-    """Every occurrence (``doc_id``, byte ``start``) of every repeat of at least ``min_bytes``.
+    """Every occurrence (``doc_id``, byte ``start``) of each maximal repeat from ``min_bytes`` on.
 
-    The ``n_occurrences`` rows of a ``group_id`` are all the places of one string of ``length``
-    bytes. The scan yields a long repeat as overlapping tiles, which are joined here where they have
-    the same occurrences. If a long stretch inside a repeat occurs in further places, that stretch
-    is a group, and the repeat around it can come as separate groups before and after it.
+    The rows of a ``group_id`` are all the places of one string of ``length`` bytes that would lose
+    an occurrence if it grew by a byte on either side. The tiles show where such a string can begin.
+    The suffixes from there are sorted at full length and streamed through the same stack scan.
     """
-    pieces, scanned = _index(docs, min_bytes, bucket_pieces)
-    tile = ["bucket", "tile"]
+    texts = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("bytes"))
+    suffix = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start"))
     places = stored(
-        pieces.join(stored(scanned), list(_PIECE))
-        .select("key", "bucket", "at", F.inline("tiles"))
-        .withColumns({"at": F.col("at") + F.col("start"), "length": F.col("end") - F.col("start")})
+        _openings(*_index(docs, min_bytes, bucket_pieces))
+        .join(texts.hint("merge"), "key")
+        .select("key.doc_id", "start", "before", suffix.alias("suffix"))
+        .withColumn("bucket", F.xxhash64(F.substring("suffix", 1, min_bytes)))
+        .withColumn("entry", F.xxhash64("before", "suffix"))
     )
-    origins = places.groupBy(*tile).agg(F.min("at").alias("origin"))
-    places = stored(places.join(stored(origins), tile))
-    # Tiles of one repeat have the same places, but for a shift that is common to all of them.
-    shape = F.sum(F.xxhash64("key", F.col("at") - F.col("origin")).cast("decimal(20,0)"))
-    tiles = places.groupBy(*tile).agg(
-        shape.alias("shape"),
-        F.min("origin").alias("start"),
-        F.min(F.col("origin") + F.col("length")).alias("end"),
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("suffix", "before")) - 1
+    distinct = places.groupBy("bucket", "suffix", "before", "entry").count()
+    entries = stored(distinct.withColumn("rank", rank))
+    intervals = (
+        entries.repartition("bucket")
+        .sortWithinPartitions("bucket", "rank")
+        .select("bucket", "suffix", "before", "count")
+        .mapInArrow(*_bucket_scan(_left_diverse_intervals, min_bytes, _INTERVALS))
     )
-    groups = (
-        _with_runs(tiles, "shape")
-        .groupBy("shape", "run")
-        .agg(F.min(F.struct("start", *tile)).alias("first"), F.max("end").alias("end"))
+    return (
+        intervals.withColumn("rank", F.explode(F.sequence("first", F.col("last") - 1)))
+        .join(entries, ["bucket", "rank"])
+        .join(places, ["bucket", "entry"])
+        .select(F.xxhash64(*intervals.columns).alias("group_id"), "length", "doc_id", "start")
+    )
+
+
+def _openings(pieces: DataFrame, scanned: DataFrame) -> DataFrame:
+    """The ``start`` of each tile whose occurrences differ to the left, and its span's ``end``."""
+    tiles = stored(
+        pieces.join(stored(scanned), list(_PIECE))
+        .select("*", F.inline("tiles"))
         .select(
-            "first.bucket",
-            "first.tile",
-            F.xxhash64("shape", "first.start").alias("group_id"),
-            (F.col("end") - F.col("first.start")).alias("length"),
+            *("key", "bucket", "tile"),
+            _byte_before(F.col("start")).alias("before"),
+            *[(F.col("at") + F.col(edge)).alias(edge) for edge in ("start", "end")],
         )
     )
+    differ = (F.min("before") != F.max("before")) | (F.min("before") == F.lit(b""))
+    diverse = stored(tiles.groupBy("bucket", "tile").agg(differ.alias("differ")).where("differ"))
     return (
-        places.drop("length")
-        .join(groups, tile)
-        .select("group_id", "length", "n_occurrences", "key.doc_id", F.col("at").alias("start"))
+        _with_runs(tiles.distinct())
+        .withColumn("end", F.max("end").over(Window.partitionBy("key", "run")))
+        .join(diverse, ["bucket", "tile"], "left_semi")
+        .select("key", "start", "end", "before")
+        .distinct()
     )
 
 
+def _left_diverse_intervals(entries: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
+    """The intervals whose suffixes are not all preceded by the same byte, in bounded memory."""
+    # For the two latest entries, the last rank at which an interval that ends there may start.
+    latest_starts = [-1, -1]
+
+    def suffixes() -> Iterator[tuple[bytes, int]]:
+        latest, previous = -1, None
+        for rank, (suffix, before, count) in enumerate(entries):
+            if not before or before != previous:
+                latest = rank - 1 if before else rank
+            latest_starts[rank % 2], previous = latest, before
+            yield suffix, count
+
+    for length, first, last in lcp_intervals(suffixes()):
+        if length >= min_bytes and first <= latest_starts[(last - 1) % 2]:
+            yield length, first, last
+
+
 def _index(docs: DataFrame, min_bytes: int, bucket_pieces: int) -> tuple[DataFrame, DataFrame]:
     """Where the pieces occur, and the repeated ``tiles`` of each distinct piece that has any."""
     pieces = _in_small_buckets(stored(_shared_pieces(docs, min_bytes)), min_bytes, bucket_pieces)
-    schema = to_arrow_schema(StructType.fromDDL(_SCANNED))
     scanned = (
         pieces.groupBy(*_PIECE, "anchor", "bytes")
         .count()
@@ -131,9 +161,9 @@ def _index(docs: DataFrame, min_bytes: int, bucket_pieces: int) -> tuple[DataFra
             F.substr("bytes", F.col("anchor") + 1).alias("suffix"),
         )
         .sortWithinPartitions("bucket", "suffix")
-        .mapInArrow(partial(_scan_buckets, min_bytes=min_bytes, schema=schema), _SCANNED)
+        .mapInArrow(*_bucket_scan(_tiled_pieces, min_bytes, _SCANNED))
     )
-    return pieces.select("key", "at", *_PIECE), scanned
+    return pieces, scanned
 
 
 def _seed_bytes(min_bytes: int) -> int:
@@ -144,13 +174,15 @@ def _seed_bytes(min_bytes: int) -> int:
 def _shared_pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The pieces that are not alone in their bucket. Only those have their ``bytes`` fetched.
 
-    A piece starts ``at`` a byte of the document ``key``, and its ``anchor`` counts from there.
+    A piece starts ``at`` a byte of the document ``key``, and its ``anchor`` counts from there. The
+    byte ``before`` it is empty at the start of a text.
     """
     size = F.octet_length("bytes")
     chunks = (
         docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("bytes"))
         .where(size >= min_bytes)
         .withColumn("at", F.explode(F.sequence(F.lit(0), size - min_bytes, F.lit(_CHUNK_WINDOWS))))
+        .withColumn("before", F.substring("bytes", F.col("at"), F.least("at", F.lit(1))))
         .withColumn("bytes", F.substring("bytes", F.col("at") + 1, _CHUNK_WINDOWS + min_bytes - 1))
     )
     schema = StructType([*chunks.select("key", "at").schema, *StructType.fromDDL(_ANCHORS)])
@@ -172,10 +204,15 @@ def _cut_piece(rows: DataFrame, start: Column, end: Column, bucket: Column) -> D
         (F.col("at") + start).alias("at"),
         (F.col("anchor") - start).alias("anchor"),
         F.substring("bytes", start + 1, end - start).alias("bytes"),
+        _byte_before(start).alias("before"),
         bucket.alias("bucket"),
     ).withColumn("piece_id", F.xxhash64("bytes"))
 
 
+def _byte_before(start: Column) -> Column:
+    return F.when(start > 0, F.substring("bytes", start, 1)).otherwise(F.col("before"))
+
+
 def _sample_anchors(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The pieces of each chunk of text, as ranges.
 
@@ -260,26 +297,32 @@ def _split(pieces: DataFrame, min_bytes: int, windows: int) -> DataFrame:
     )
 
 
-def _scan_buckets(
-    batches: Iterable[pa.RecordBatch], min_bytes: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Scan a stream of distinct pieces, sorted by bucket and suffix, one bucket at a time."""
+def _bucket_scan(scan: Callable, min_bytes: int, columns: str) -> tuple[Callable, str]:
+    """Arguments for ``mapInArrow`` that run ``scan`` on the sorted rows of one bucket at a time."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(columns)))
 
-    def tiled_pieces() -> Iterator[tuple]:
+    def scan_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for bucket, members in groupby(rows, itemgetter(0)):
-            _, piece_ids, counts, befores, suffixes = zip(*members)
-            tiles = [[] for _ in piece_ids]
-            found = maximal_repeats(befores, suffixes, counts, min_bytes)
-            for number, (left, right, group) in enumerate(found):
-                occurrences = sum(counts[member] for member in group)
-                for member in group:
-                    anchor = len(befores[member])
-                    tiles[member].append((number, occurrences, anchor - left, anchor + right))
-            yield from ((bucket, piece, own) for piece, own in zip(piece_ids, tiles) if own)
+        found = (
+            (bucket, *result)
+            for bucket, members in groupby(rows, itemgetter(0))
+            for result in scan((member[1:] for member in members), min_bytes)
+        )
+        for block in arrays.blocks(found, arrays.BLOCK_BYTES):
+            yield pa.RecordBatch.from_struct_array(pa.array(block, row_type))
+
+    return scan_all, columns
+
 
-    for block in arrays.blocks(tiled_pieces(), arrays.BLOCK_BYTES, lambda row: 24 * len(row[2])):
-        yield pa.RecordBatch.from_struct_array(pa.array(block, pa.struct(schema)))
+def _tiled_pieces(pieces: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
+    piece_ids, counts, befores, suffixes = zip(*pieces)
+    tiles = [[] for _ in piece_ids]
+    found = maximal_repeats(befores, suffixes, counts, min_bytes)
+    for number, (left, right, group) in enumerate(found):
+        for member in group:
+            anchor = len(befores[member])
+            tiles[member].append((number, anchor - left, anchor + right))
+    return ((piece, own) for piece, own in zip(piece_ids, tiles) if own)
 
 
 def maximal_repeats(
@@ -293,11 +336,10 @@ def maximal_repeats(
     smaller group with a longer repeat.
     """
     lefts = [before[::-1] for before in befores]
-    for right, first, last in lcp_intervals(suffixes, counts):
+    for right, first, last in lcp_intervals(zip(suffixes, counts)):
         members = [at for at in range(first, last) if len(lefts[at]) + right >= min_bytes]
         members.sort(key=lefts.__getitem__)
-        extensions = lcp_intervals([lefts[at] for at in members], [counts[at] for at in members])
-        for left, low, high in extensions:
+        for left, low, high in lcp_intervals([(lefts[at], counts[at]) for at in members]):
             if left + right >= min_bytes:
                 group = members[low:high]
                 # A group that agrees further to the right is reported by a deeper interval.
@@ -305,18 +347,16 @@ def maximal_repeats(
                     yield left, right, group
 
 
-def lcp_intervals(
-    ordered: Sequence[bytes], counts: Sequence[int]
-) -> Iterator[tuple[int, int, int]]:
+def lcp_intervals(counted: Iterable[tuple[bytes, int]]) -> Iterator[tuple[int, int, int]]:
     """Bottom-up, the length and index range of each longest prefix that sorted strings share.
 
     A string with a count above one shares its whole length with itself.
     """
     stack = []
-    for at, string in enumerate(ordered):
-        if counts[at] > 1 and (not stack or stack[-1][0] < len(string)):
+    for at, ((string, count), following) in enumerate(pairwise(chain(counted, [None]))):
+        if count > 1 and (not stack or stack[-1][0] < len(string)):
             stack.append((len(string), at))
-        shared = _common_prefix(string, ordered[at + 1]) if at + 1 < len(ordered) else -1
+        shared = _common_prefix(string, following[0]) if following else -1
         first = at
         while stack and stack[-1][0] > shared:
             length, first = stack.pop()
@@ -333,9 +373,9 @@ def _common_prefix(one: bytes, other: bytes) -> int:
     return size - (different.bit_length() + 7) // 8
 
 
-def _with_runs(ranges: DataFrame, owner: str) -> DataFrame:
-    """Number each ``owner``'s ranges so that those that touch or overlap share a ``run``."""
-    in_order = Window.partitionBy(owner).orderBy("start", "end")
+def _with_runs(ranges: DataFrame) -> DataFrame:
+    """Number each document's ranges so that those that touch or overlap share a ``run``."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = ranges.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     return marked.withColumn("run", F.count_if("opens").over(in_order))

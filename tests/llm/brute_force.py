@@ -79,6 +79,25 @@ def without_repeats(texts, size: int) -> list[tuple]:
     return results
 
 
+def maximal_repeats(texts, size: int) -> list[tuple]:
+    """The length and places of each repeated string that no one character extends everywhere."""
+    places = defaultdict(list)
+    for number, text in enumerate(texts):
+        for start, end in combinations(range(len(text) + 1), 2):
+            places[text[start:end]].append((number, start))
+    extensible = {
+        part
+        for string, found in places.items()
+        for part in (string[1:], string[:-1])
+        if part and len(places[part]) == len(found)
+    }
+    return sorted(
+        (len(string), found)
+        for string, found in places.items()
+        if len(string) >= size and len(found) > 1 and string not in extensible
+    )
+
+
 def url_verdict(url, rules) -> tuple:
     rest = (url or "").partition("://")[2]
     host, slash, path = re.split("[?#]", rest)[0].partition("/")

@@ -18,7 +18,7 @@ def check_removal(spark, texts, min_bytes, **options):
 
 def test_the_stack_scan_walks_the_interval_tree_bottom_up():
     strings = [b"ab", b"abc", b"abd", b"ax", b"b"]
-    found = list(lcp_intervals(strings, [2, 1, 3, 1, 1]))
+    found = list(lcp_intervals(zip(strings, [2, 1, 3, 1, 1])))
     assert found == [(3, 2, 3), (2, 0, 3), (1, 0, 4), (0, 0, 5)]
 
 
@@ -51,14 +51,24 @@ def test_repeated_rows_are_copies_and_a_shared_id_mixes_nothing_up(spark):
     assert values(cut, "doc_id", "kept_text") == [rows[3], (1, ""), (1, ""), rows[2]]
 
 
+def groups_of(spark, texts, *options) -> list[tuple]:
+    groups = defaultdict(list)
+    for row in records(repeat_groups(documents(spark, texts), *options)):
+        groups[row["group_id"], row["length"]].append((row["doc_id"], row["start"]))
+    return sorted((length, sorted(places)) for (_, length), places in groups.items())
+
+
 def test_groups_are_maximal_and_hold_all_occurrences(spark):
     passage, lead = prose(5, 400), prose(6, 10)
     texts = [f"A{passage}B", f"CC{passage}D{passage}E", f"F{lead}{passage}G", f"{lead}{passage}"]
-    groups = defaultdict(list)
-    for row in records(repeat_groups(documents(spark, texts))):
-        group = row["group_id"], row["length"], row["n_occurrences"]
-        groups[group].append((row["doc_id"], row["start"]))
-    assert sorted((*group[1:], sorted(places)) for group, places in groups.items()) == [
-        (len(passage), 5, [(0, 1), (1, 2), (1, len(passage) + 3), (2, len(lead) + 1), (3, len(lead))]),
-        (len(lead + passage), 2, [(2, 1), (3, 0)]),
+    assert groups_of(spark, texts) == [
+        (len(passage), [(0, 1), (1, 2), (1, len(passage) + 3), (2, len(lead) + 1), (3, len(lead))]),
+        (len(lead + passage), [(2, 1), (3, 0)]),
     ]
+
+
+def test_groups_of_dense_repeats_equal_brute_force(spark):
+    generator = random.Random(9)
+    texts = ["".join(generator.choices("aab", k=generator.randint(0, 70))) for _ in range(25)]
+    texts += [texts[0], "ab" * 20]
+    assert groups_of(spark, texts, 9, 8) == brute_force.maximal_repeats(texts, 9)
