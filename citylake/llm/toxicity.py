@@ -4,7 +4,8 @@ Groups are named in abusive texts more often than elsewhere, so a plain classifi
 names are toxic. Here every labelled sentence that names a group is also scored with the other
 groups of its kind in that place, and the squared change of the logit is added to the loss.
 
-The model is a logistic regression on which words, and which beginnings of words, a text holds.
+The model is a logistic regression on how often a text holds certain words and beginnings of words.
+Counts are divided by the root of the text's length, so that a stray hit in a book weighs little.
 """
 
 import re
@@ -40,6 +41,9 @@ _SIEVE_BITS = 20
 _SENTENCE_END = re.compile(rb"[.!?\n]")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _STEPS = 400
+_LASSO, _RIDGE = 0.5, 0.1
+# A word counts 1 in a text of the usual length. The allowance keeps it from soaring in a tiny one.
+_USUAL_WORDS, _ALLOWANCE = 200, 30
 
 
 @dataclass(frozen=True)
@@ -51,8 +55,9 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: list[bytes]) -> pa.Array:
-        text, feature = _present(texts, self.features)
-        return pa.array(sigmoid(self.bias + np.bincount(text, self.weights[feature], len(texts))))
+        text, feature, value = _values(texts, self.features)
+        evidence = np.bincount(text, self.weights[feature] * value, len(texts))
+        return pa.array(sigmoid(self.bias + evidence))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -71,26 +76,31 @@ def fit_toxicity(
     """Learn from at most ``max_rows`` of the documents that ``labels`` marks 1 (toxic) or 0.
 
     Spark counts all words of that sample and picks the ``max_features`` that point to toxicity most
-    clearly. Only which of those each text holds is collected. A ``swap_penalty`` of 0 gives the
+    clearly. Only the counts of those in each text are collected. A ``swap_penalty`` of 0 gives the
     plain classifier. Without any label, every text scores 0.1.
     """
     sample = stored(labelled_sample(docs, labels, max_rows))
     features = _select_features(sample, max_features)
 
     def held(texts: list[bytes]) -> pa.Array:
-        text, feature = _present(texts, features)
-        return arrays.list_array(pa.array(feature, pa.int32()), np.bincount(text, None, len(texts)))
+        text, feature, value = _values(texts, features)
+        entries = pa.StructArray.from_arrays([feature.astype("i4"), value], ["feature", "value"])
+        return arrays.list_array(entries, np.bincount(text, None, len(texts)))
 
-    columns = "doc_id", "label", arrays.map_texts(F.col("text"), held, "array<int>").alias("held")
+    vector = arrays.map_texts(F.col("text"), held, "array<struct<feature: int, value: double>>")
+    columns = "doc_id", "label", vector.alias("held")
     rows = sample.select(*columns).toArrow().sort_by("doc_id")
     swaps = _swap_matrix(sample, features, identity_terms)
     weights, bias = _minimize(rows, swap_penalty * swaps)
     return ToxicityModel(features, weights, bias)
 
 
-def _hashed_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: list[bytes]) -> arrays.Words:
+    return arrays.Words([text.lower() for text in texts], arrays.ALPHANUMERIC)
+
+
+def _hashed_features(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every word and of its beginnings."""
-    words = arrays.Words([text.lower() for text in texts], arrays.ALPHANUMERIC)
     owner, heads = words.owners(), arrays.eight_bytes(words.data)[words.starts]
     owners, hashes = [owner], [words.hashes()]
     for size in _STEM_BYTES:
@@ -100,23 +110,27 @@ def _hashed_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
-def _present(texts: list[bytes], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text number and the number of one of ``features`` that it holds."""
-    owners, hashes = _hashed_features(texts)
+def _values(texts: list[bytes], features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse matrix of ``texts`` by ``features``, as its rows, columns and scaled counts."""
+    words = _words(texts)
+    owners, hashes = _hashed_features(words)
     mask = (1 << _SIEVE_BITS) - 1
     sieve = np.zeros(mask + 1, bool)
     sieve[features & mask] = True
     likely = np.flatnonzero(sieve[hashes & mask])
     numbers = np.searchsorted(features, hashes[likely]).clip(max=len(features) - 1)
     pairs = (owners[likely] << 32 | numbers)[features[numbers] == hashes[likely]]
-    return np.divmod(arrays.sorted_distinct(pairs), 1 << 32)
+    pairs, counts = np.unique(pairs, return_counts=True)
+    text, feature = np.divmod(pairs, 1 << 32)
+    scales = np.sqrt((_USUAL_WORDS + _ALLOWANCE) / (words.counts + _ALLOWANCE))
+    return text, feature, counts * scales[text]
 
 
 def _select_features(sample: DataFrame, max_features: int) -> np.ndarray:
     """The features that toxic texts hold clearly more often, by how many more of them do."""
 
     def distinct(texts: list[bytes]) -> pa.Array:
-        owners, hashes = _hashed_features(texts)
+        owners, hashes = _hashed_features(_words(texts))
         ends = np.cumsum(np.bincount(owners, None, len(texts)))
         by_text = np.split(hashes[np.argsort(owners, kind="stable")], ends[:-1])
         sets = [arrays.sorted_distinct(each) for each in by_text]
@@ -145,10 +159,10 @@ def _swap_matrix(
     """The matrix ``Q`` for which ``w @ Q @ w`` sums the squared logit changes of all swaps.
 
     A swap is summed up as the features that it loses and gains, so the number of distinct ones is
-    bounded by the list of terms. Each mention weighs 1, shared among its swaps.
+    bounded by the list of terms. The swaps of one mention are averaged.
     """
     kinds = [[term.lower().encode() for term in kind] for kind in identity_terms]
-    stand_ins = {term: [other for other in kind if other != term] for kind in kinds for term in kind}
+    stand_ins = {term: sorted({*kind} - {term}) for kind in kinds for term in kind}
     swap_type = "array<struct<lost: array<int>, gained: array<int>, weight: double>>"
     swaps = arrays.map_texts(F.col("text"), partial(_swaps, features, stand_ins), swap_type)
     totals = sample.select(F.inline(swaps)).groupBy("lost", "gained").sum("weight").collect()
@@ -166,11 +180,14 @@ def _swaps(features: np.ndarray, stand_ins: dict, texts: list[bytes]) -> pa.Arra
                 b" ".join(other if word == term else word for word in words)
                 for other in (term, *stand_ins[term])
             ]
-            version, feature = _present(versions, features)
-            original, *swapped = [set(feature[version == n].tolist()) for n in range(len(versions))]
-            for changed in swapped:
-                if changed != original:
-                    yield sorted(original - changed), sorted(changed - original), 1 / len(swapped)
+            version, feature, value = _values(versions, features)
+            vectors = np.zeros((len(versions), len(features)))
+            vectors[version, feature] = value
+            for change in vectors[1:] - vectors[0]:
+                if change.any():
+                    weight = np.square(change).max() / len(stand_ins[term])
+                    lost, gained = np.flatnonzero(change < 0), np.flatnonzero(change > 0)
+                    yield lost.tolist(), gained.tolist(), weight
 
     def of_text(text: bytes) -> list[tuple]:
         sentences = map(_WORD.findall, _SENTENCE_END.split(text.lower()))
@@ -184,20 +201,22 @@ def _swaps(features: np.ndarray, stand_ins: dict, texts: list[bytes]) -> pa.Arra
 def _minimize(rows: pa.Table, swaps: np.ndarray) -> tuple[np.ndarray, float]:
     """Adam on the log loss, the swap penalty and an elastic net.
 
-    Weights stay non-negative, so that padding an insult with friendly words cannot hide it.
+    Weights stay non-negative, so that no word can cancel an insult.
     """
     labels, held = rows["label"].to_numpy(), rows["held"].combine_chunks()
-    row, feature = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
+    row = pc.list_parent_indices(held).to_numpy()
+    feature, value = (field.to_numpy() for field in held.flatten().flatten())
     start = base_logit(labels, prior=0.1)
-    values = np.append(np.zeros(len(swaps)), start)
-    momentum, scale = np.zeros_like(values), np.zeros_like(values)
+    fitted = np.append(np.zeros(len(swaps)), start)
+    momentum, scale = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, _STEPS + 1):
-        weights, bias = values[:-1], values[-1]
-        errors = sigmoid(bias + np.bincount(row, weights[feature], len(labels))) - labels
-        slopes = np.bincount(feature, errors[row], len(weights)) + 2 * swaps @ weights
-        gradient = np.append(slopes + 1.0 + 0.1 * weights, errors.sum() + 0.1 * (bias - start))
+        weights, bias = fitted[:-1], fitted[-1]
+        errors = sigmoid(bias + np.bincount(row, weights[feature] * value, len(labels))) - labels
+        slopes = np.bincount(feature, errors[row] * value, len(weights)) + 2 * swaps @ weights
+        slopes += _LASSO + _RIDGE * weights
+        gradient = np.append(slopes, errors.sum() + _RIDGE * (bias - start))
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
-        values -= 0.3 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
+        fitted -= 0.3 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         np.maximum(weights, 0, out=weights)
-    return values[:-1], float(values[-1])
+    return fitted[:-1], float(fitted[-1])
