@@ -183,7 +183,8 @@ def _tree(residuals: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarra
     for axis in range(residuals.ndim if depth else 0):
         sums = np.stack([np.moveaxis(each, axis, 0) for each in (residuals, curvature)])
         sums = sums.reshape(2, residuals.shape[axis], -1)
-        sums = (sums if depth > 1 else sums.sum(axis=2, keepdims=True)).cumsum(axis=1).cumsum(axis=2)
+        across = sums if depth > 1 else sums.sum(axis=2, keepdims=True)
+        sums = across.cumsum(axis=1).cumsum(axis=2)
         sides = sums[:, :-1], sums[:, -1:] - sums[:, :-1]
         gains = sum((_gain(*side) + _gain(*(side[..., -1:] - side))).max(axis=1) for side in sides)
         if len(gains) and gains.max() > best_gain:

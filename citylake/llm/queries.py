@@ -44,7 +44,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the matches."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -48,7 +48,8 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     ledger = spark.read.parquet(str(tmp_path / "ledger"))
 
     assert values(rules.apply_policy(ledger).where("kept"), "doc_id") == [0]
-    assert values(rules.apply_policy(ledger, rules.BASE_POLICY).where("kept"), "doc_id") == [0, 1, 3]
+    lenient = rules.apply_policy(ledger, rules.BASE_POLICY)
+    assert values(lenient.where("kept"), "doc_id") == [0, 1, 3]
     assert values(rules.ablations(ledger).where("n_failed > 0")) == [
         ("many_symbols", 1, 1, 89, 2),
         ("shouting", 2, 1, 80, 2),

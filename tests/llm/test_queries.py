@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citylake.llm import queries
+from citylake.llm.boilerplate import markup_lines
 from citylake.llm.training import in_fold
 from tests.helpers import records, values
 from tests.llm import brute_force
@@ -92,12 +93,14 @@ def test_source_mix(spark, tables, texts):
     assert all(abs(taken - target) <= largest / 2 + 1 for _, target, taken, largest in sources)
 
 
-def test_pages_lose_their_footers_and_keep_their_articles(spark, tables):
-    pages = records(queries.pages_without_boilerplate(spark, tables))
-    per_host = Counter(page["host"] for page in pages)
-    assert len(pages) == len(rows_of(tables, "pages", "page_id"))
-    for page in pages:
-        assert page["text"] and not (per_host[page["host"]] > 9 and "&copy;" in page["text"])
+def test_pages_without_boilerplate(spark, tables):
+    pages = queries.read_table(spark, tables, "pages").withColumn("text", markup_lines("html"))
+    ids, urls, visible = zip(*values(pages, "page_id", "url", "text"))
+    hosts = [brute_force.url_verdict(url, [])[0] for url in urls]
+    expected = brute_force.without_boilerplate(visible, hosts, max_ratio=0.1, min_pages=5)
+    found = queries.pages_without_boilerplate(spark, tables)
+    assert values(found, "page_id", "host", "text") == list(zip(ids, hosts, expected))
+    assert all(expected) and expected != list(visible)
 
 
 @pytest.mark.parametrize(
