@@ -8,17 +8,18 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from citylake import schemas
 from citylake.domain import COUNTRY
 from citylake.plans import air, bikes, cross, weather
 from citylake.plans.lake import Lake
-from citylake.plans.refresh import STAGES, Feeds, refresh, table_sizes
+from citylake.plans.refresh import STAGES, Feeds, land_history, refresh, table_sizes
 from citylake.plans.steps import log
 from citylake.queries.catalog import QUERIES
 from citylake.session import build_session
 from citylake.sources.archive import url_archive
 from citylake.sources.formats import read_station_catalog
 from citylake.sources.landed import read_landed
-from citylake.sources.table import NoDataError
+from citylake.sources.table import COMPACT_FILE_BYTES, NoDataError
 from citylake.streaming.bronze import STREAMS
 
 _REPORTS = {"weather": weather.build_report, "air": air.build_report, "cross": cross.build_report}
@@ -59,6 +60,12 @@ def land_air(args: argparse.Namespace) -> None:
     air.land_documents(lake, read_landed(lake.spark, args.data, "air_snapshots"))
 
 
+def land_tables(args: argparse.Namespace) -> None:
+    """Keep the raw rows of landed tables in Bronze, as the history that files then add to."""
+    lake = _lake(args)
+    land_history(lake, Feeds.landed(lake.spark, args.data))
+
+
 def refresh_lake(args: argparse.Namespace) -> None:
     """Build Silver, Gold and the cross table, from Bronze or from landed tables."""
     lake = _lake(args)
@@ -66,25 +73,27 @@ def refresh_lake(args: argparse.Namespace) -> None:
         feeds = Feeds.landed(lake.spark, args.data)
     else:
         feeds = Feeds(read_station_catalog(lake.spark, args.catalog))
-    refresh(lake, feeds, args.stage, args.run_id)
+    refresh(lake, feeds, args.stage, args.run_id, args.reload)
     table_sizes(lake).show(truncate=False)
 
 
 def merge_files(args: argparse.Namespace) -> None:
-    """Merge a feed's late and redelivered files into Silver, and for air into Gold too."""
-    table, merge = {
-        "weather": ("weather_archive", weather.load_files),
-        "bikes": ("bike_files", bikes.load_files),
-        "air": ("air_files", air.merge_late_files),
-    }[args.feed]
+    """Land a feed's late and redelivered files and merge them into Silver, for air also Gold."""
+    merge = {"weather": weather.load_files, "bikes": bikes.load_files, "air": air.merge_late_files}
     lake = _lake(args)
-    merge(lake, read_landed(lake.spark, args.data, table))
+    merge[args.feed](lake, read_landed(lake.spark, args.data, schemas.FILE_TABLES[args.feed]))
 
 
 def compact_silver(args: argparse.Namespace) -> None:
     """Merge the small files that streams leave in Silver. Stop those streams first."""
-    for feed, table in _lake(args).silver.items():
-        log.info("Compacted %d partitions of Silver %s.", table.compact(), feed)
+    lake = _lake(args)
+    for table in (*lake.silver.values(), lake.air_whereabouts):
+        log.info("Compacted %d partitions of %s.", table.compact(args.file_mib << 20), table.path)
+
+
+def write_history(args: argparse.Namespace) -> None:
+    """Write the history of each bike station's name, network, town and position, from Silver."""
+    bikes.build_history(_lake(args))
 
 
 def write_report(args: argparse.Namespace) -> None:
@@ -148,18 +157,24 @@ def _parser() -> argparse.ArgumentParser:
 
     command("land-air", land_air).add_argument("--data", required=True, help=landed_help)
 
+    command("land-history", land_tables).add_argument("--data", required=True, help=landed_help)
+
     options = command("refresh", refresh_lake)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=landed_help)
     source.add_argument("--catalog", help="the station catalog as CSV; the feeds come from Bronze")
     options.add_argument("--stage", choices=STAGES, help="run only this stage")
     options.add_argument("--run-id", help="skip the stages that finished under this id")
+    options.add_argument("--reload", action="store_true", help="take in all of Bronze again")
 
     options = command("merge", merge_files)
-    options.add_argument("feed", choices=("weather", "bikes", "air"))
+    options.add_argument("feed", choices=schemas.FILE_TABLES)
     options.add_argument("--data", required=True, help=landed_help)
 
-    command("compact", compact_silver)
+    options = command("compact", compact_silver)
+    options.add_argument("--file-mib", type=int, default=COMPACT_FILE_BYTES >> 20)
+
+    command("station-history", write_history)
 
     command("report", write_report).add_argument("name", choices=_REPORTS)
 

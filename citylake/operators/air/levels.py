@@ -25,9 +25,9 @@ def air_daily(air: DataFrame, thresholds: Thresholds = EPISODE_THRESHOLDS) -> Da
     return air_daily_from_totals(daily_totals(air), thresholds)
 
 
-def daily_totals(air: DataFrame) -> DataFrame:
-    """The exact ``total`` and the number of ``readings`` by city, day and pollutant."""
-    return air.groupBy("city", utc_date("timestamp").alias("date"), "pollutant").agg(
+def daily_totals(air: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact ``total`` and the number of ``readings`` by ``by``, city, day and pollutant."""
+    return air.groupBy(*by, "city", utc_date("timestamp").alias("date"), "pollutant").agg(
         decimal_sum(F.col("value")).alias("total"), F.count("*").alias("readings")
     )
 

@@ -28,6 +28,21 @@ def status_counts(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return files.groupBy(*by, "status").agg(F.count("*").alias("file_count"))
 
 
+def with_origin(files: DataFrame, history: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add whether each file is ``landed`` history, a ``new`` delivery, or both: ``redelivered``."""
+    names = [
+        table.select("source_file", F.lit(True).alias(flag)).distinct()
+        for flag, table in {"_is_old": history, "_is_delivered": deliveries}.items()
+    ]
+    origin = (
+        F.when(F.isnull("_is_delivered"), "landed")
+        .when(F.isnull("_is_old"), "new")
+        .otherwise("redelivered")
+    )
+    marked = files.join(names[0], "source_file", "left").join(names[1], "source_file", "left")
+    return marked.select("source_file", origin.alias("origin"), *files.drop("source_file").columns)
+
+
 def document_sizes(documents: DataFrame) -> DataFrame:
     """The number of sites, sensors and values in each air document."""
     sites = F.coalesce("results", F.array())

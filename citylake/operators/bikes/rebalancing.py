@@ -1,24 +1,34 @@
 """Matching of nearly empty stations with nearly full ones of the same network."""
 
-from collections.abc import Iterator
+import heapq
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from citylake.functions.times import HOUR, floor_time, utc_date
 from citylake.operators.bikes.clean import EMPTY, FULL, NORMAL
 from citylake.operators.bikes.series import last_readings
 from citylake.operators.frames import union_tables, where_present
-from citylake.operators.ranking import number_rows
-from citylake.operators.spatial import most_pairs_within, nearest_within, pairs_within
+from citylake.operators.spatial import nearest_within, pair_bounds, pairs_within
 from citylake.runtime import materialize
 
 TRIPS_PER_TASK = 1_000_000
 
-_CROWD_SALTS = 32
-_NIGHT = ("date", "reseau")
-_TRIP_ORDER = (*_NIGHT, "distance_m", "from_station_id", "to_station_id")
+_NIGHT = ["date", "reseau"]
+_TRANSFERS = pa.schema(
+    {
+        "date": pa.date32(),
+        **dict.fromkeys(["reseau", "from_station_id", "to_station_id"], pa.string()),
+        "bikes": pa.int64(),
+        "distance_m": pa.int32(),
+    }
+)
 
 
 def nearest_donors(rated: DataFrame, max_km: float = 1.0) -> DataFrame:
@@ -47,29 +57,25 @@ def nightly_transfers(
     Possible trips are served from the shortest on, each moving as many bikes as its giver still
     has to spare and its receiver still lacks.
 
-    A served trip exhausts one of its ends, so serving any leading part of that order and starting
-    afresh with the remaining stations gives the same plan. Dense networks are therefore served
-    within a short reach first, which settles most stations before longer trips are listed, and no
-    task gets more than ``trips_per_task`` trips of one network at a time.
+    Stations on one spot have the same distances, so they are used up in the order of their ids.
+    Trips are therefore listed between spots, each of which is a queue of stations.
+
+    A served trip exhausts one of its ends, so serving the shorter trips and starting afresh with
+    the remaining stations gives the same plan. A network with more than ``trips_per_task`` trips in
+    a night is thus served within a shorter reach first, which settles most of its stations before
+    longer trips are listed. Other networks and nights take no part in those rounds.
     """
-    stock = materialize(_closing_stock(rated))
-    reach_m = max_distance_m
-    while (most_trips := _most_trips(stock, reach_m)) > trips_per_task and reach_m > 0:
-        reach_m //= 4
-
-    plans = []
-    while True:
-        if most_trips <= trips_per_task:
-            trips, has_more = _trips(stock, reach_m), False
-        else:
-            trips, has_more = _leading_trips(_trips(stock, reach_m, _CROWD_SALTS), trips_per_task)
-        if reach_m == max_distance_m and not has_more:
-            return union_tables(*plans, _serve(trips))
-        plans.append(materialize(_serve(trips)))
-        stock = materialize(_remaining_stock(stock, plans[-1]))
-        if not has_more:
-            reach_m = min(4 * reach_m + 3, max_distance_m)
-        most_trips = _most_trips(stock, reach_m)
+    return _transfers(materialize(_closing_stock(rated)), max_distance_m, trips_per_task)
+
+
+def _transfers(stock: DataFrame, reach_m: int, trips_per_task: int) -> DataFrame:
+    bounds = pair_bounds(_spots(stock, FULL), _spots(stock, EMPTY), _NIGHT, (reach_m + 1) / 1000)
+    dense = materialize(bounds.where(F.col("pairs") > trips_per_task))
+    if reach_m == 0 or dense.isEmpty():
+        return _serve(stock, reach_m)
+    crowded = materialize(stock.join(dense, _NIGHT, "left_semi"))
+    shorter = materialize(_transfers(crowded, reach_m // 4, trips_per_task))
+    return shorter.union(_serve(materialize(_remaining_stock(stock, shorter)), reach_m))
 
 
 def _in_state(stations: DataFrame, state: str) -> DataFrame:
@@ -84,64 +90,69 @@ def _closing_stock(rated: DataFrame) -> DataFrame:
         where_present(last_readings(rated, "date", utc_date("timestamp")), "reseau")
         .select(*_NIGHT, "station_id", "latitude", "longitude", "state", bikes.alias("bikes"))
         .where(F.col("bikes") > 0)
+        .withColumn("spot", F.concat_ws(",", "state", "latitude", "longitude"))
     )
 
 
-def _most_trips(stock: DataFrame, reach_m: int) -> int:
-    givers, receivers = _in_state(stock, FULL), _in_state(stock, EMPTY)
-    return most_pairs_within(givers, receivers, _NIGHT, (reach_m + 1) / 1000)
+def _spots(stock: DataFrame, state: str) -> DataFrame:
+    return _in_state(stock, state).select(*_NIGHT, "spot", "latitude", "longitude").distinct()
 
 
-def _trips(stock: DataFrame, reach_m: int, salts: int = 1) -> DataFrame:
-    givers, receivers = _in_state(stock, FULL), _in_state(stock, EMPTY)
-    trips = pairs_within(givers, receivers, _NIGHT, (reach_m + 1) / 1000, salts).select(
+def _trips(stock: DataFrame, reach_m: int) -> DataFrame:
+    givers, receivers = _spots(stock, FULL), _spots(stock, EMPTY)
+    trips = pairs_within(givers, receivers, _NIGHT, (reach_m + 1) / 1000).select(
         *_NIGHT,
-        F.col("station_id").alias("from_station_id"),
-        F.col("target.station_id").alias("to_station_id"),
         F.round(F.col("distance_km") * 1000).cast("int").alias("distance_m"),
-        F.col("bikes").alias("spare"),
-        F.col("target.bikes").alias("needed"),
+        "spot",
+        F.col("target.spot").alias("to_spot"),
     )
     return trips.where(F.col("distance_m") <= reach_m)
 
 
-def _leading_trips(trips: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """The first ``limit`` trips of each night and network, and whether any has more."""
-    ranked = number_rows(trips, _TRIP_ORDER)
-    nights = materialize(
-        ranked.groupBy(*_NIGHT).agg(F.min("rank_no").alias("first"), F.count("*").alias("size"))
-    )
-    leading = ranked.join(nights, list(_NIGHT)).where(F.col("rank_no") < F.col("first") + limit)
-    return leading.select(trips.columns), not nights.where(F.col("size") > limit).isEmpty()
-
-
-def _serve(trips: DataFrame) -> DataFrame:
-    """The trips that move bikes when each night's trips are taken in order."""
-    schema = trips.withColumn("bikes", F.col("spare")).schema
+def _serve(stock: DataFrame, reach_m: int) -> DataFrame:
+    """Stream each night's stations, and then its trips from the shortest on, through one pass."""
+    stations = stock.select(*_NIGHT, "spot", "station_id", "bikes")
     return (
-        trips.repartition(*_NIGHT)
-        .sortWithinPartitions(*_TRIP_ORDER)
-        .mapInArrow(_load_trips, schema)
-        .where(F.col("bikes") > 0)
-        .select(*_NIGHT, "from_station_id", "to_station_id", "bikes", "distance_m")
+        union_tables(_trips(stock, reach_m), stations)
+        .repartition(*_NIGHT)
+        .sortWithinPartitions(*_NIGHT, "distance_m", "station_id")
+        .mapInArrow(_serve_nights, from_arrow_schema(_TRANSFERS))
     )
 
 
-def _load_trips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to sorted trips the ``bikes`` that each moves, given the trips before it."""
-    fields = (*_NIGHT, "from_station_id", "to_station_id", "spare", "needed")
-    current_night, left = None, {}
-    for batch in batches:
-        columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in fields]
-        loads = []
-        for *night, giver, receiver, spare, needed in zip(*columns):
-            if night != current_night:
-                current_night, left = night, {}
-            load = min(left.setdefault(giver, spare), left.setdefault(receiver, needed))
-            left[giver] -= load
-            left[receiver] -= load
-            loads.append(load)
-        yield batch.append_column("bikes", pa.array(loads, pa.int64()))
+def _serve_nights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for night, own_rows in groupby(rows, itemgetter(0, 1)):
+        queues, transfers = defaultdict(deque), []
+        for distance_m, alike in groupby(own_rows, itemgetter(2)):
+            if distance_m is None:
+                for *_, spot, _, station_id, bikes in alike:
+                    queues[spot].append([station_id, bikes])
+            else:
+                served = _serve_equal_trips(queues, map(itemgetter(3, 4), alike))
+                transfers += [(*night, *transfer, distance_m) for transfer in served]
+        yield pa.RecordBatch.from_struct_array(pa.array(transfers, pa.struct(_TRANSFERS)))
+
+
+def _serve_equal_trips(queues: dict, trips: Iterable[tuple[str, str]]) -> Iterator[tuple]:
+    """Serve trips of one length by giver id and then receiver id, using up the spots' queues."""
+    reachable = defaultdict(list)
+    for spot, to_spot in trips:
+        if queues[spot] and queues[to_spot]:
+            reachable[spot].append(queues[to_spot])
+    turns = sorted((queues[spot][0][0], spot) for spot in reachable)
+    while turns:
+        giver_id, spot = heapq.heappop(turns)
+        givers = queues[spot]
+        if receivers := min(filter(None, reachable[spot]), key=itemgetter(0), default=None):
+            load = min(givers[0][1], receivers[0][1])
+            yield giver_id, receivers[0][0], load
+            for queue in givers, receivers:
+                queue[0][1] -= load
+                if queue[0][1] == 0:
+                    queue.popleft()
+            if givers:
+                heapq.heappush(turns, (givers[0][0], spot))
 
 
 def _remaining_stock(stock: DataFrame, transfers: DataFrame) -> DataFrame:

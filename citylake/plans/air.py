@@ -1,21 +1,22 @@
 """The air-quality feed, from its documents to its report."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.functions.times import DAY, utc_date
+from citylake.functions.numbers import sums
+from citylake.functions.times import utc_date
 from citylake.operators.air import report
 from citylake.operators.air.clean import clean_air
-from citylake.operators.air.levels import air_daily
+from citylake.operators.air.levels import air_daily, air_daily_from_totals, daily_totals
+from citylake.operators.frames import union_tables
+from citylake.plans.deliveries import FileFeed, cleaning, unloaded_files
 from citylake.plans.lake import Lake
-from citylake.plans.steps import has_data, report_cleaning, report_files, write_reports
-from citylake.runtime import materialize
+from citylake.plans.steps import has_data, report_files, skipping_damaged, write_reports
+from citylake.runtime import run_together
 from citylake.sources.bronze import with_bronze_date
 from citylake.sources.formats import air_documents, format_air_documents, parse_air_files
-from citylake.sources.paths import staged
+from citylake.sources.paths import staged, stored
+from citylake.sources.table import Table
 
 GOLD_TABLE = "daily_aggregates"
 
@@ -36,57 +37,89 @@ def bronze_files(lake: Lake) -> DataFrame:
 
 def load_documents(lake: Lake, documents: DataFrame) -> None:
     """Clean nested documents into Silver, replacing the earlier rows of their files."""
-    lake.silver_air.load(clean_air(documents, lake.air_rules), SILVER_KEYS)
+    with staged(clean_air(documents, lake.air_rules)) as cleaned:
+        _store(lake, cleaned)
 
 
 def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
-    """Clean JSON files into Silver, skipping bad ones, and return the number of files by status."""
-    with _cleaning(lake, files) as (cleaned, counts):
-        lake.silver_air.upsert(cleaned, SILVER_KEYS)
-    return counts
+    """Land JSON files in Bronze, clean them into Silver and return their number by status."""
+    return load_bronze(lake, lake.bronze_air.land(files))
+
 
+def load_bronze(lake: Lake, wanted: DataFrame | None = None) -> dict[str, int]:
+    """Clean the ``wanted`` Bronze files, by default all new ones, skipping those that are bad."""
+    wanted = unloaded_files(lake, "air") if wanted is None else wanted
+    with cleaning(lake, _file_feed(lake), wanted) as delivery:
+        _store(lake, delivery.rows)
+    return delivery.counts
 
-def load_bronze(lake: Lake) -> dict[str, int]:
-    """``load_files`` for everything in Bronze."""
-    return load_files(lake, bronze_files(lake))
 
+def build_gold(lake: Lake, city: str | None = None, even_if_empty: bool = False) -> dict[str, str]:
+    """Replace the Gold air table, or one city of it; warn and write nothing without Silver data.
 
-def build_gold(lake: Lake, city: str | None = None, even_if_empty: bool = False) -> None:
-    """Replace the Gold air table, or one city of it; warn and write nothing without Silver data."""
-    silver = lake.silver_air.read(F.col("city") == city if city else None)
-    if not (even_if_empty or has_data(silver, "Silver air")):
-        return
+    Returns the damaged Silver files that were skipped, with their errors.
+    """
     gold = lake.gold(GOLD_TABLE)
-    if city:
-        gold.finish_interrupted_update()
-        gold.replace_partitions([(city,)], air_daily(silver))
-    else:
-        gold.overwrite(air_daily(silver))
+
+    def build(table: Table) -> None:
+        silver = table.read(F.col("city") == city if city else None)
+        if not (even_if_empty or has_data(silver, "Silver air")):
+            return
+        if city:
+            gold.finish_interrupted_update()
+            gold.replace_partitions([(city,)], air_daily(silver))
+        else:
+            gold.overwrite(air_daily(silver))
+
+    return skipping_damaged(lake, "gold_air", lake.silver_air, build)
 
 
 def merge_late_files(lake: Lake, files: DataFrame) -> DataFrame:
-    """Merge JSON files into Silver, refresh the Gold city-days they affect, and return those.
+    """Land JSON files, merge them into Silver and Gold, and return the city-days they affect.
 
-    Gold is updated first, from Silver as it is about to be. In the other order, a stop between the
-    two would forget which days the replaced rows belonged to, and leave those days stale for good.
+    Only the Silver partitions that hold those files or days are read, and a damaged file there
+    stops the merge before it changes either table. Gold is updated first, from Silver as it is
+    about to be. In the other order, a stop between the two would forget which days the replaced
+    rows belonged to, and leave those days stale for good.
     """
     lake.silver_air.finish_interrupted_update()
-    stored = lake.silver_air.read()
     with (
-        _cleaning(lake, files) as (arriving, _),
-        staged(arriving.select(SILVER_KEYS).distinct()) as deliveries,
+        cleaning(lake, _file_feed(lake), lake.bronze_air.land(files)) as delivery,
+        staged(delivery.rows.select(SILVER_KEYS).distinct()) as claimed,
     ):
-        namesakes = _named_within(stored, deliveries).join(deliveries, SILVER_KEYS, "left_semi")
-        replaced = materialize(_dated(namesakes, *SILVER_KEYS, "bronze_date"))
-        affected = materialize(replaced.select(CITY_DAY).union(_dated(arriving, "city")).distinct())
-
-        survivors = _during(stored, affected).join(deliveries, SILVER_KEYS, "left_anti")
-        refreshed = air_daily(survivors.unionByName(arriving)).join(affected, CITY_DAY, "left_semi")
-        lake.gold(GOLD_TABLE).load(refreshed, CITY_DAY, retired=affected)
-        lake.silver_air.upsert(arriving, SILVER_KEYS, retired=replaced)
+        replaced = silver_around(lake, claimed).join(claimed, SILVER_KEYS, "left_semi")
+        affected = stored(_dated(replaced.unionByName(delivery.rows), "city"))
+        survivors = silver_around(lake, affected).join(claimed, SILVER_KEYS, "left_anti")
+        update_gold(lake, affected, survivors.unionByName(delivery.rows))
+        _store(lake, delivery.rows)
     return affected
 
 
+def silver_around(lake: Lake, keys: DataFrame) -> DataFrame:
+    """The rows of the Silver partitions that hold any of ``keys``: city-days, or files by city."""
+    silver = lake.silver_air
+    if not silver.exists():
+        return silver.no_rows()
+    places = _whereabouts(lake).read().join(keys, keys.columns, "left_semi")
+    return silver.read_partitions(silver.partition_sizes(places))
+
+
+def update_gold(lake: Lake, days: DataFrame, readings: DataFrame) -> None:
+    """Recompute the city-days ``days`` of Gold, given all their Silver ``readings``.
+
+    The files that only the daily stream has seen count too.
+    """
+    streamed = lake.streamed_air_totals
+    totals = daily_totals(readings)
+    if streamed.exists():
+        in_months = streamed.read_partitions(streamed.partition_sizes(days))
+        unstored = in_months.join(readings.select(SILVER_KEYS).distinct(), SILVER_KEYS, "left_anti")
+        both = union_tables(totals, unstored).groupBy(*CITY_DAY, "pollutant")
+        totals = both.agg(*sums("total", "readings"))
+    refreshed = air_daily_from_totals(totals.join(days, CITY_DAY, "left_semi"))
+    lake.gold(GOLD_TABLE).load(refreshed, CITY_DAY, retired=days)
+
+
 def build_report(lake: Lake) -> None:
     """Replace the tables of the air-quality report. Raises ``NoDataError`` without Gold data."""
     index = report.air_quality_index(lake.gold(GOLD_TABLE).require())
@@ -103,30 +136,34 @@ def build_report(lake: Lake) -> None:
     write_reports(lake, tables)
 
 
-@contextmanager
-def _cleaning(lake: Lake, files: DataFrame) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """The files' cleaned rows and the number of files by status, for the length of a block."""
-    with (
-        staged(parse_air_files(files)) as parsed,
-        staged(clean_air(air_documents(parsed), lake.air_rules)) as cleaned,
-    ):
-        yield cleaned, report_cleaning(lake, "air", parsed, cleaned)
+def _file_feed(lake: Lake) -> FileFeed:
+    return FileFeed(
+        "air",
+        parse=lambda files: parse_air_files(with_bronze_date(files)),
+        clean=lambda parsed: clean_air(air_documents(parsed), lake.air_rules),
+        keys=SILVER_KEYS,
+    )
 
 
-def _dated(readings: DataFrame, *columns: str) -> DataFrame:
-    return readings.select(*columns, utc_date("timestamp").alias("date")).distinct()
+def _store(lake: Lake, readings: DataFrame) -> None:
+    """Put ``readings`` into Silver, wherever the earlier rows of their files lie."""
+    silver, whereabouts = lake.silver_air, _whereabouts(lake)
+    files = readings.select(SILVER_KEYS).distinct()
+    earlier = whereabouts.read().join(files, SILVER_KEYS, "left_semi") if silver.exists() else None
+    writes = [
+        lambda: whereabouts.append(_dated(readings, *SILVER_KEYS, "bronze_date")),
+        lambda: silver.upsert(readings, SILVER_KEYS, retired=earlier),
+    ]
+    run_together(lake.spark, writes)
 
 
-def _named_within(readings: DataFrame, files: DataFrame) -> DataFrame:
-    """The readings from the first to the last of ``files``, as a filter that Parquet can apply."""
-    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
-    return readings.where(F.col("source_file").between(first, last))
+def _whereabouts(lake: Lake) -> Table:
+    """The lake's ``air_whereabouts``, rebuilt first if Silver was written without them."""
+    table, silver = lake.air_whereabouts, lake.silver_air
+    if silver.exists() and not table.exists():
+        table.overwrite(_dated(silver.read(), *SILVER_KEYS, "bronze_date"))
+    return table
 
 
-def _during(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings from the first to the last of ``days``, as a filter that Parquet can apply."""
-    first, last = days.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
-    if first is None:
-        return readings.limit(0)
-    start, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (first, last + 1))
-    return readings.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+def _dated(readings: DataFrame, *columns: str) -> DataFrame:
+    return readings.select(*columns, utc_date("timestamp").alias("date")).distinct()

@@ -7,11 +7,13 @@ from citylake.domain import COUNTRY
 from citylake.operators.bikes import availability
 from citylake.operators.bikes.clean import clean_bikes, with_fill_rate
 from citylake.operators.bikes.collect import flatten_stations, select_networks
+from citylake.operators.bikes.history import station_history
 from citylake.operators.bikes.rollups import bikes_city_daily
+from citylake.plans.deliveries import FileFeed, cleaning, unloaded_files
 from citylake.plans.lake import Lake
-from citylake.plans.steps import has_data, report_cleaning, report_files, write_gold
+from citylake.plans.steps import has_data, report_files, skipping_damaged, write_gold
 from citylake.sources.formats import bike_rows, format_bike_rows, parse_bike_files
-from citylake.sources.paths import staged
+from citylake.sources.table import Table
 
 GOLD_TABLES = {
     "taux_par_station": availability.station_fill_ranking,
@@ -21,6 +23,13 @@ GOLD_TABLES = {
     "desequilibre_ville": availability.town_imbalance,
 }
 
+_FILES = FileFeed(
+    "bikes",
+    parse=parse_bike_files,
+    clean=lambda parsed: clean_bikes(bike_rows(parsed)),
+    claims=lambda parsed, cleaned: parsed.where(F.size("stations") > 0),
+)
+
 
 def collect_snapshots(
     lake: Lake, networks: DataFrame, payloads: DataFrame, country: str = COUNTRY
@@ -40,33 +49,45 @@ def load_rows(lake: Lake, rows: DataFrame) -> None:
 
 
 def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
-    """Clean JSON snapshots into Silver and return the number of files by status.
+    """Land JSON snapshots in Bronze, clean them into Silver and return their number by status."""
+    return load_bronze(lake, lake.bronze_bikes.land(files))
+
+
+def load_bronze(lake: Lake, wanted: DataFrame | None = None) -> dict[str, int]:
+    """Clean the ``wanted`` Bronze files, by default all new ones, into Silver.
 
     A snapshot that lists a station replaces its earlier version, even if no row of it is valid. An
     unreadable or empty one changes nothing.
     """
-    with (
-        staged(parse_bike_files(files)) as parsed,
-        staged(clean_bikes(bike_rows(parsed))) as cleaned,
-    ):
-        delivered = parsed.where(F.size("stations") > 0)
-        lake.silver_bikes.upsert(cleaned, ["source_file"], retired=delivered)
-        return report_cleaning(lake, "bikes", parsed, cleaned)
+    wanted = unloaded_files(lake, "bikes") if wanted is None else wanted
+    with cleaning(lake, _FILES, wanted) as delivery:
+        lake.silver_bikes.upsert(delivery.rows, _FILES.keys, retired=delivery.claimed)
+    return delivery.counts
 
 
-def load_bronze(lake: Lake) -> dict[str, int]:
-    """``load_files`` for everything in Bronze."""
-    return load_files(lake, lake.bronze_bikes.read())
+def build_gold(lake: Lake, even_if_empty: bool = False) -> dict[str, str]:
+    """Replace the five Gold bike tables, or warn and write nothing without Silver data.
+
+    Returns the damaged Silver files that were skipped, with their errors.
+    """
 
+    def build(table: Table) -> None:
+        silver = table.read()
+        if even_if_empty or has_data(silver, "Silver bike"):
+            write_gold(lake, with_fill_rate(silver), GOLD_TABLES)
 
-def build_gold(lake: Lake, even_if_empty: bool = False) -> None:
-    """Replace the five Gold bike tables, or warn and write nothing without Silver data."""
-    silver = lake.silver_bikes.read()
-    if even_if_empty or has_data(silver, "Silver bike"):
-        write_gold(lake, with_fill_rate(silver), GOLD_TABLES)
+    return skipping_damaged(lake, "gold_bikes", lake.silver_bikes, build)
 
 
 def build_daily(lake: Lake) -> None:
     """Replace the bike figures by city and day that the cross table draws on."""
-    rated = with_fill_rate(lake.silver_bikes.read())
-    lake.daily_bikes.overwrite(bikes_city_daily(rated, lake.cities))
+
+    def build(silver: Table) -> None:
+        lake.daily_bikes.overwrite(bikes_city_daily(with_fill_rate(silver.read()), lake.cities))
+
+    skipping_damaged(lake, "daily_bikes", lake.silver_bikes, build)
+
+
+def build_history(lake: Lake) -> None:
+    """Replace the history of each station's name, network, town and position, from Silver."""
+    lake.station_history.overwrite(station_history(lake.silver_bikes.read()))

@@ -13,6 +13,8 @@ from citylake.sources.paths import ScratchFolder
 from citylake.sources.table import Table
 
 _SPLIT_BY_CITY = ("daily_aggregates", "merged_daily")
+_SNAPSHOT_DAY = "regexp_substr(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+_BY_MONTH = {"partition_by": ["month"], "derived": {"month": "substr(string(date), 1, 7)"}}
 
 
 @dataclass(frozen=True)
@@ -30,15 +32,18 @@ class Lake:
     spark: SparkSession
     root: str
     weather_shards: int = 4
-    live_hours: int = 24
+    live_hours: int = 1
     air_rules: AirRules = DEFAULT_RULES
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new lake in the cluster's shared folder that lasts as long as the application."""
+        """A new lake in the cluster's shared folder that lasts as long as the application.
+
+        Its streams take in one backlog and stop, so their tables are split by day.
+        """
         folder = ScratchFolder(spark)
         folder.remove_on_exit()
-        return cls(spark, str(folder))
+        return cls(spark, str(folder), live_hours=24)
 
     @property
     def cities(self) -> Sequence[City]:
@@ -52,13 +57,23 @@ class Lake:
 
     @property
     def bronze_bikes(self) -> BronzeFolder:
-        return BronzeFolder(self.spark, f"{self.root}/bronze/bikes")
+        day = f"coalesce(concat('date=', {_SNAPSHOT_DAY}, '/'), '')"
+        return BronzeFolder(self.spark, f"{self.root}/bronze/bikes", day, names_hold_folder=False)
 
     @property
     def bronze_air(self) -> BronzeFolder:
         day = "concat('date=', string(bronze_date), '/')"
         return BronzeFolder(self.spark, f"{self.root}/bronze/air", day)
 
+    @property
+    def bronze(self) -> dict[str, BronzeFolder]:
+        """The Bronze folders by feed."""
+        return {"weather": self.bronze_weather, "bikes": self.bronze_bikes, "air": self.bronze_air}
+
+    def bronze_history(self, feed: str) -> Table:
+        """A feed's raw rows that came as a table. Any file of the same name is a later delivery."""
+        return self.table(f"bronze/history/{feed}", schemas.LANDED[schemas.FEED_TABLES[feed]])
+
     @property
     def silver_weather(self) -> Table:
         return self.table(
@@ -70,7 +85,6 @@ class Lake:
                 "shard": f"pmod(xxhash64(source_file), {self.weather_shards})",
             },
             sort_by=["station_id", "timestamp", "source_file"],
-            skip_unreadable=True,
         )
 
     @property
@@ -79,9 +93,8 @@ class Lake:
             "silver/bikes",
             schemas.SILVER_BIKES,
             partition_by=["snapshot_date"],
-            derived={"snapshot_date": "regexp_substr(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"},
+            derived={"snapshot_date": _SNAPSHOT_DAY},
             sort_by=["source_file", "row_no"],
-            skip_unreadable=True,
         )
 
     @property
@@ -91,7 +104,6 @@ class Lake:
             schemas.SILVER_AIR,
             partition_by=["city", "bronze_date"],
             sort_by=["source_file", "site_no", "sensor_no"],
-            skip_unreadable=True,
         )
 
     @property
@@ -99,6 +111,24 @@ class Lake:
         """The Silver tables by feed."""
         return {"weather": self.silver_weather, "bikes": self.silver_bikes, "air": self.silver_air}
 
+    @property
+    def air_whereabouts(self) -> Table:
+        """Which Silver air partitions hold, or once held, each file's readings of each day."""
+        schema = "source_file string, city string, bronze_date date, date date"
+        return self.table("index/air", schema, sort_by=["source_file"], **_BY_MONTH)
+
+    @property
+    def streamed_air_totals(self) -> Table:
+        """What each file that the daily air stream has seen adds to each city-day."""
+        schema = """
+            source_file string, city string, date date, pollutant string,
+            total decimal(38, 18), readings bigint"""
+        return self.table("live/air_file_totals", schema, sort_by=["source_file"], **_BY_MONTH)
+
+    @property
+    def station_history(self) -> Table:
+        return self.table("history/bike_stations", schemas.STATION_HISTORY)
+
     @property
     def daily_weather(self) -> Table:
         return self.table("daily/weather", schemas.WEATHER_DAILY)
@@ -116,6 +146,14 @@ class Lake:
         """The log of a feed's files that gave no rows, with an entry for each time one was seen."""
         return self.table(f"skipped/{feed}", "source_file string, status string, seen_at timestamp")
 
+    def loaded_files(self, feed: str) -> Table:
+        """The Bronze files of a feed that Silver has taken in."""
+        return self.table(f"loaded/{feed}", "name string, version int")
+
+    def damaged_files(self, job: str) -> Table:
+        """The log of the unreadable Silver files that a job, such as ``gold_air``, went without."""
+        return self.table(f"damaged/{job}", "file string, error string, seen_at timestamp")
+
     def table(self, name: str, schema: str, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 

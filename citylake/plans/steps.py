@@ -4,12 +4,15 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.operators.audit import file_outcomes, status_counts
+from citylake.operators.audit import status_counts
 from citylake.plans.lake import Lake
 from citylake.runtime import run_together
+from citylake.sources.table import Table
 
 log = logging.getLogger("citylake")
 
@@ -24,14 +27,26 @@ def report_files(job: str, files: DataFrame, by: Sequence[str] = ()) -> dict[str
     return counts
 
 
-def report_cleaning(lake: Lake, feed: str, parsed: DataFrame, cleaned: DataFrame) -> dict[str, int]:
-    """``report_files`` for a delivery, whose files without rows also go to ``skipped_files``."""
-    outcomes = file_outcomes(parsed, cleaned)
-    counts = report_files(f"Cleaning {feed}", outcomes)
-    if counts.keys() - {"cleaned"}:
-        skipped = outcomes.where(F.col("status") != "cleaned").hint("rebalance")
-        lake.skipped_files(feed).append(skipped.withColumn("seen_at", F.current_timestamp()))
-    return counts
+def skipping_damaged(
+    lake: Lake, job: str, silver: Table, build: Callable[[Table], object]
+) -> dict[str, str]:
+    """Run ``build`` on a Silver table, and if it cannot read a file, again without all such files.
+
+    Returns those files with their errors, and logs them in ``lake.damaged_files(job)``. A sound
+    table is not searched for damage, and a damaged one is not changed.
+    """
+    try:
+        build(silver)
+        return {}
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error) or not (damaged := silver.damaged_files()):
+            raise
+    for file, problem in damaged.items():
+        log.warning("Job %s skips the damaged file %s: %s", job, file, problem)
+    entries = lake.spark.createDataFrame(list(damaged.items()), "file string, error string")
+    lake.damaged_files(job).append(entries.coalesce(1).withColumn("seen_at", F.current_timestamp()))
+    build(silver.without(damaged))
+    return damaged
 
 
 def has_data(rows: DataFrame, what: str) -> bool:

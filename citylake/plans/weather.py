@@ -8,12 +8,13 @@ from citylake.operators.weather import climate, report
 from citylake.operators.weather.clean import clean_weather
 from citylake.operators.weather.rollups import weather_city_daily
 from citylake.operators.weather.stations import country_stations, fetch_manifest, station_cities
+from citylake.plans.deliveries import FileFeed, cleaning, unloaded_files
 from citylake.plans.lake import Lake
-from citylake.plans.steps import report_cleaning, report_files, write_gold, write_reports
+from citylake.plans.steps import report_files, skipping_damaged, write_gold, write_reports
 from citylake.runtime import materialize
 from citylake.sources.archive import Archive, download
 from citylake.sources.formats import parse_weather_files, weather_lines
-from citylake.sources.paths import staged
+from citylake.sources.table import Table
 
 EARLIER_YEARS = 5
 
@@ -24,6 +25,8 @@ GOLD_TABLES = {
     "jours_extremes": climate.extreme_days,
 }
 
+_FILES = FileFeed("weather", parse_weather_files, lambda files: clean_weather(weather_lines(files)))
+
 
 def download_missing(
     lake: Lake,
@@ -58,30 +61,41 @@ def load_lines(lake: Lake, lines: DataFrame) -> None:
 
 
 def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
-    """Clean CSV files into Silver, skipping bad ones, and return the number of files by status."""
-    with (
-        staged(parse_weather_files(files)) as parsed,
-        staged(clean_weather(weather_lines(parsed))) as cleaned,
-    ):
-        lake.silver_weather.upsert(cleaned, ["source_file"])
-        return report_cleaning(lake, "weather", parsed, cleaned)
+    """Land CSV files in Bronze, clean them into Silver and return their number by status.
+
+    A file without content cannot be landed, and counts as an error.
+    """
+    return load_bronze(lake, lake.bronze_weather.land(files))
 
 
-def load_bronze(lake: Lake) -> dict[str, int]:
-    """``load_files`` for everything in Bronze."""
-    return load_files(lake, lake.bronze_weather.read())
+def load_bronze(lake: Lake, wanted: DataFrame | None = None) -> dict[str, int]:
+    """Clean the ``wanted`` Bronze files, by default all new ones, skipping those that are bad."""
+    wanted = unloaded_files(lake, "weather") if wanted is None else wanted
+    with cleaning(lake, _FILES, wanted) as delivery:
+        lake.silver_weather.upsert(delivery.rows, _FILES.keys)
+    return delivery.counts
 
 
-def build_gold(lake: Lake, even_if_empty: bool = False) -> None:
-    """Replace the four Gold weather tables. Raises ``NoDataError`` without Silver data."""
-    silver = lake.silver_weather.read() if even_if_empty else lake.silver_weather.require()
-    write_gold(lake, silver, GOLD_TABLES)
+def build_gold(lake: Lake, even_if_empty: bool = False) -> dict[str, str]:
+    """Replace the four Gold weather tables. Raises ``NoDataError`` without Silver data.
+
+    Returns the damaged Silver files that were skipped, with their errors.
+    """
+
+    def build(silver: Table) -> None:
+        write_gold(lake, silver.read() if even_if_empty else silver.require(), GOLD_TABLES)
+
+    return skipping_damaged(lake, "gold_weather", lake.silver_weather, build)
 
 
 def build_daily(lake: Lake, catalog: DataFrame) -> None:
     """Replace the weather by city and day that the cross table draws on."""
-    silver = lake.silver_weather.read()
-    lake.daily_weather.overwrite(weather_city_daily(silver, station_cities(catalog, lake.cities)))
+
+    def build(silver: Table) -> None:
+        stations = station_cities(catalog, lake.cities)
+        lake.daily_weather.overwrite(weather_city_daily(silver.read(), stations))
+
+    skipping_damaged(lake, "daily_weather", lake.silver_weather, build)
 
 
 def build_report(lake: Lake) -> None:

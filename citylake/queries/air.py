@@ -22,8 +22,7 @@ def air_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_json_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered JSON files in Bronze, clean the readable ones, and return Silver."""
     lake = Lake.scratch(spark)
-    lake.bronze_air.land(read_landed(spark, data_dir, "air_files"))
-    jobs.load_bronze(lake)
+    jobs.load_files(lake, read_landed(spark, data_dir, "air_files"))
     return lake.silver_air.read()
 
 

@@ -102,6 +102,12 @@ POLLUTANT_DAILY = f"SELECT * EXCLUDE (total) FROM ({_pollutant_days(AIR_SILVER)}
 
 AIR_GOLD_DAILY = _daily(AIR_SILVER)
 
+STREET_READINGS = f"FROM ({AIR_SILVER}) UNION ALL FROM ({_cleaned('street_air')})"
+
+MERGED_AIR_SILVER = f"""
+    WITH arriving AS MATERIALIZED ({AIR_JSON_TO_SILVER})
+    FROM ({AIR_SILVER}) ANTI JOIN arriving USING (source_file, city) UNION ALL FROM arriving"""
+
 AIR_GOLD_LATE_MERGE = f"""
     WITH earlier AS MATERIALIZED ({AIR_SILVER}), arriving AS MATERIALIZED ({AIR_JSON_TO_SILVER}),
     merged AS (FROM earlier ANTI JOIN arriving USING (source_file, city) UNION ALL FROM arriving),

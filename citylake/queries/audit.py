@@ -1,12 +1,14 @@
 """Queries that account for the files and rows of all feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylake.operators import audit
 from citylake.operators.air import clean as air
 from citylake.operators.air.levels import air_daily_from_totals, daily_totals
 from citylake.operators.bikes import clean as bikes
 from citylake.operators.frames import stack_named
+from citylake.operators.outages import outages
 from citylake.operators.weather import clean as weather
 from citylake.plans.steps import report_files
 from citylake.queries import inputs
@@ -15,6 +17,7 @@ from citylake.queries.weather import weather_city_daily
 from citylake.runtime import materialize
 from citylake.sources import formats
 from citylake.sources.landed import read_landed
+from citylake.sources.paths import stored
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +58,21 @@ def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.city_coverage(layers)
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station or sensor fell silent for more than a day, and whether it has resumed."""
+    station, sensor = (F.col(name).alias("source_id") for name in ("station_id", "sensor_id"))
+    feeds = {
+        "weather": inputs.weather(spark, data_dir).select(station, "timestamp"),
+        "bikes": inputs.bikes_with_repeats(spark, data_dir).select(station, "timestamp"),
+        "air": inputs.air(spark, data_dir).select(sensor, "timestamp"),
+    }
+    return outages(stack_named("feed", feeds))
+
+
 def _file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    csv_files = formats.parse_weather_files(read_landed(spark, data_dir, "weather_archive"))
-    snapshots = formats.parse_bike_files(read_landed(spark, data_dir, "bike_files"))
-    documents = formats.parse_air_files(read_landed(spark, data_dir, "air_files"))
+    csv_files = stored(formats.parse_weather_files(read_landed(spark, data_dir, "weather_archive")))
+    snapshots = stored(formats.parse_bike_files(read_landed(spark, data_dir, "bike_files")))
+    documents = stored(formats.parse_air_files(read_landed(spark, data_dir, "air_files")))
     feeds = {
         "weather": (csv_files, weather.clean_weather(formats.weather_lines(csv_files))),
         "bikes": (snapshots, bikes.clean_bikes(formats.bike_rows(snapshots))),

@@ -66,3 +66,19 @@ CITY_COVERAGE = f"""
           UNION ALL SELECT 'weather_city_daily', city, date FROM ({weather_sql.WEATHER_CITY_DAILY})
           UNION ALL SELECT 'bike_city_daily', city, date FROM ({bikes_sql.BIKE_CITY_DAILY}))
     GROUP BY layer, city"""
+
+FEED_OUTAGES = f"""
+    WITH times AS (
+        FROM (SELECT 'weather' AS feed, station_id AS source_id, timestamp
+              FROM ({weather_sql.WEATHER_SILVER})
+              UNION SELECT 'bikes', station_id, timestamp FROM ({bikes_sql.BIKE_SILVER})
+              UNION SELECT 'air', sensor_id, timestamp FROM ({air_sql.AIR_SILVER}))
+        WHERE source_id IS NOT NULL AND timestamp IS NOT NULL),
+    gaps AS (
+        SELECT feed, source_id, timestamp AS last_seen,
+               lead(timestamp) OVER (PARTITION BY feed, source_id ORDER BY timestamp) AS resumed_at,
+               epoch_us(coalesce(resumed_at, max(timestamp) OVER (PARTITION BY feed)))
+                   - epoch_us(timestamp) AS micros
+        FROM times)
+    SELECT * EXCLUDE (micros), micros // 1000000 AS silent_seconds
+    FROM gaps WHERE micros > 86400000000"""

@@ -22,8 +22,7 @@ def bike_snapshot_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_json_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered JSON snapshots in Bronze, clean the readable ones, and return Silver."""
     lake = Lake.scratch(spark)
-    lake.bronze_bikes.land(read_landed(spark, data_dir, "bike_files"))
-    jobs.load_bronze(lake)
+    jobs.load_files(lake, read_landed(spark, data_dir, "bike_files"))
     return lake.silver_bikes.read()
 
 
@@ -64,6 +63,13 @@ def bike_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bike_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each station's name, network, town and position, and return them."""
+    lake = _lake_with_silver(spark, data_dir)
+    jobs.build_history(lake)
+    return lake.station_history.read()
+
+
 def bike_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's fill rate, and whether the station was nearly empty, nearly full or normal."""
     return inputs.bikes(spark, data_dir).select(

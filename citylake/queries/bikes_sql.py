@@ -140,6 +140,32 @@ STATION_SERIES = f"""
           QUALIFY source_file = min(source_file) OVER (PARTITION BY station_id, timestamp))
     WINDOW in_time AS (PARTITION BY station_id ORDER BY timestamp)"""
 
+_DESCRIPTION = ("station_name", "reseau", "ville", "latitude", "longitude")
+_FILLED = ", ".join(
+    f"{name} := coalesce(last_value({name} IGNORE NULLS) OVER so_far,"
+    f" first_value({name} IGNORE NULLS) OVER from_now)"
+    for name in _DESCRIPTION
+)
+
+BIKE_STATION_HISTORY = f"""
+    WITH filled AS (
+        SELECT station_id, timestamp, struct_pack({_FILLED}) AS description FROM ({STATION_SERIES})
+        WINDOW so_far AS (PARTITION BY station_id ORDER BY timestamp),
+               from_now AS (so_far ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+    changes AS (
+        SELECT *, description IS DISTINCT FROM
+                  lag(description) OVER (PARTITION BY station_id ORDER BY timestamp) AS opens
+        FROM filled),
+    versions AS (
+        SELECT station_id, version_no, description, min(timestamp) AS valid_from,
+               count(*) AS readings
+        FROM (SELECT *, (sum(opens::INT) OVER (PARTITION BY station_id ORDER BY timestamp))::INT
+                        AS version_no FROM changes)
+        GROUP BY ALL)
+    SELECT station_id, version_no, description.*, valid_from,
+           lead(valid_from) OVER (PARTITION BY station_id ORDER BY version_no) AS valid_to, readings
+    FROM versions"""
+
 BIKE_STATION_FLOWS = f"""
     SELECT station_id, date, count(*) AS readings,
            coalesce(sum(-change) FILTER (change < 0), 0)::BIGINT AS departures,

@@ -1,20 +1,29 @@
 """Queries that relate the three feeds to each other."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citylake import schemas
+from citylake.functions.numbers import TENTHS, decimal_sum, scaled
 from citylake.operators.air.levels import air_city_hourly, air_daily
+from citylake.operators.audit import with_origin
 from citylake.operators.bikes.rollups import bikes_city_hourly, moves_city_hourly
 from citylake.operators.bikes.series import station_series
 from citylake.operators.cross import daily, exposure, hourly, routes
+from citylake.operators.frames import stack_named
 from citylake.operators.weather.rollups import weather_city_hourly, weather_city_instants
 from citylake.plans import air as air_jobs
 from citylake.plans import cross as jobs
 from citylake.plans.lake import Lake
-from citylake.plans.refresh import Feeds, refresh, table_sizes
+from citylake.plans.refresh import Feeds, land_history, refresh, table_sizes
 from citylake.queries import inputs
 from citylake.queries.bikes import bike_city_daily
 from citylake.queries.weather import weather_city_daily
 from citylake.runtime import run_together
+from citylake.sources.landed import read_landed
+from citylake.sources.paths import stored
 
 
 def lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +33,35 @@ def lake_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_sizes(lake)
 
 
+def lake_redelivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake, take in new and redelivered files, reload it all, and sum up each file.
+
+    The figures are those of Silver after the last step, a full refresh from Bronze alone.
+    """
+    lake, history = Lake.scratch(spark), Feeds.landed(spark, data_dir)
+    from_bronze = Feeds(history.catalog)
+    land_history(lake, history)
+    refresh(lake, from_bronze)
+
+    files = {feed: read_landed(spark, data_dir, name) for feed, name in schemas.FILE_TABLES.items()}
+    run_together(spark, [partial(lake.bronze[feed].land, files[feed]) for feed in files])
+    refresh(lake, from_bronze)
+    refresh(lake, from_bronze, reload=True)
+
+    totals = {
+        "weather": F.sum(scaled("temperature", TENTHS)) / TENTHS,
+        "bikes": F.sum(F.col("bikes_available").cast("decimal(19, 0)")),
+        "air": decimal_sum(F.col("value")),
+    }
+
+    def summary(feed: str) -> DataFrame:
+        figures = F.count("*").alias("row_count"), totals[feed].cast("double").alias("value_sum")
+        per_file = lake.silver[feed].read().groupBy("source_file").agg(*figures)
+        return with_origin(per_file, history.by_name[feed], files[feed])
+
+    return stack_named("feed", {feed: summary(feed) for feed in files})
+
+
 def cross_city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the written daily air, weather and bike tables into the cross table, and return it."""
     return _lake_with_cross(spark, data_dir).gold(jobs.GOLD_TABLE).read()
@@ -62,8 +100,7 @@ def cross_city_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.merge_city_hourly(
         air_city_hourly(inputs.air(spark, data_dir)),
         _weather_hours(spark, data_dir),
-        bikes_city_hourly(inputs.bikes(spark, data_dir)),
-        _move_hours(spark, data_dir),
+        *_bike_hours(spark, data_dir),
     )
 
 
@@ -80,11 +117,7 @@ def pollution_effect_on_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycling_weather_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bike activity under each combination of a temperature band and a wind band."""
-    return hourly.weather_bands(
-        _weather_hours(spark, data_dir),
-        bikes_city_hourly(inputs.bikes(spark, data_dir)),
-        _move_hours(spark, data_dir),
-    )
+    return hourly.weather_bands(_weather_hours(spark, data_dir), *_bike_hours(spark, data_dir))
 
 
 def air_readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +132,23 @@ def cyclist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.cyclist_exposure(series, inputs.air(spark, data_dir))
 
 
+def street_pollution_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's fine-particle level on every street segment, from the nearest measuring site."""
+    segments = routes.street_segments(*_street_map(spark, data_dir))
+    placed = stored(segments.select("edge_id", "length_m", "latitude", "longitude"))
+    return routes.segment_pollution(placed, inputs.street_air(spark, data_dir)).select(
+        "edge_id", "date", "site_latitude", "site_longitude", "avg_pm25", "exposure"
+    )
+
+
 def low_exposure_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes to a city's busiest stations that avoid its most polluted areas during a peak."""
-    series = station_series(inputs.bikes_with_repeats(spark, data_dir))
-    return routes.low_exposure_routes(series, inputs.air(spark, data_dir))
+    """For every requested trip, the streets that meet the least fine particles on its day."""
+    trips, air = read_landed(spark, data_dir, "route_requests"), inputs.street_air(spark, data_dir)
+    return routes.low_exposure_routes(trips, *_street_map(spark, data_dir), air)
+
+
+def _street_map(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_landed(spark, data_dir, name) for name in ("street_nodes", "street_edges")]
 
 
 def _city_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -114,6 +160,13 @@ def _weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_city_hourly(*inputs.city_weather(spark, data_dir))
 
 
+def _bike_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The hourly fill rates and moves, from readings that are cleaned once for both."""
+    unused = "station_name", "reseau", "free_slots", "total_docks"
+    rated = stored(inputs.bikes(spark, data_dir).drop(*unused))
+    return bikes_city_hourly(rated), moves_city_hourly(rated)
+
+
 def _move_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves_city_hourly(inputs.bikes_with_repeats(spark, data_dir))
 

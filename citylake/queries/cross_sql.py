@@ -1,7 +1,7 @@
 """The cross-feed queries in DuckDB SQL, over views named after the landed tables."""
 
 from citylake.queries import bikes_sql, weather_sql
-from citylake.queries.air_sql import AIR_GOLD_DAILY, AIR_SILVER
+from citylake.queries.air_sql import AIR_GOLD_DAILY, AIR_SILVER, MERGED_AIR_SILVER, STREET_READINGS
 from citylake.queries.bikes_sql import (
     BIKE_CITY_DAILY,
     BIKE_STATION_FLOWS,
@@ -9,7 +9,7 @@ from citylake.queries.bikes_sql import (
     STATION_SERIES,
 )
 from citylake.queries.common_sql import correlation_matrix, distance_km, exact_sum, located
-from citylake.queries.weather_sql import CITY_WEATHER, WEATHER_CITY_DAILY
+from citylake.queries.weather_sql import CITY_WEATHER, WEATHER_CITY_DAILY, WEATHER_SILVER_UPSERT
 
 CROSS_CITY_DAILY = f"""
     SELECT * EXCLUDE (is_rainy) REPLACE (
@@ -186,3 +186,36 @@ LAKE_FULL_REFRESH = " UNION ALL ".join(
         ("gold", "merged_daily", CROSS_CITY_DAILY),
     ]
 )
+
+LAKE_REDELIVERY_REFRESH = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, source_file,
+           CASE WHEN source_file NOT IN (SELECT source_file FROM {files}) THEN 'landed'
+                WHEN source_file NOT IN (SELECT source_file FROM {history}) THEN 'new'
+                ELSE 'redelivered' END AS origin,
+           count(*) AS row_count, {exact_sum(measure)}::DOUBLE AS value_sum
+    FROM ({silver}) GROUP BY source_file"""
+    for feed, history, files, measure, silver in [
+        ("weather", "weather_obs", "weather_archive", "temperature", WEATHER_SILVER_UPSERT),
+        ("bikes", "bike_readings", "bike_files", "bikes_available", bikes_sql.BIKE_SILVER_UPSERT),
+        ("air", "air_snapshots", "air_files", "value", MERGED_AIR_SILVER),
+    ]
+)
+
+STREET_POLLUTION_DAILY = f"""
+    WITH placed AS (FROM street_nodes WHERE isfinite(latitude) AND isfinite(longitude)),
+    segments AS (
+        SELECT edge_id, length_m, (a.latitude + b.latitude) / 2 AS lat,
+               (a.longitude + b.longitude) / 2 AS lon
+        FROM street_edges
+        JOIN placed a ON a.node_id = from_node JOIN placed b ON b.node_id = to_node
+        WHERE length_m > 0),
+    sites AS (
+        SELECT timestamp::DATE AS date, latitude, longitude, avg(value) AS level
+        FROM ({STREET_READINGS})
+        WHERE pollutant = 'pm25' AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL)
+    SELECT edge_id, date, latitude AS site_latitude, longitude AS site_longitude,
+           level AS avg_pm25, level * length_m / 1000 AS exposure
+    FROM (SELECT *, {distance_km("lat", "lon", "latitude", "longitude")} AS km FROM segments, sites)
+    WHERE km <= 30
+    QUALIFY row_number() OVER (PARTITION BY edge_id, date ORDER BY km, latitude, longitude) = 1"""

@@ -34,6 +34,11 @@ def bikes_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fill_rate(valid_bikes(read_landed(spark, data_dir, "bike_readings")))
 
 
+def street_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``air``, and those of the kerbside sites, cleaned by the same rules."""
+    return air(spark, data_dir).union(clean_air(read_landed(spark, data_dir, "street_air")))
+
+
 def air(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the Silver air table."""
     return clean_air(read_landed(spark, data_dir, "air_snapshots"))

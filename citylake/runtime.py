@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_SMALL_SCAN_SPLITS = 4
-_MOST_SPREAD_TASKS = 32
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, as named by ``spark.checkpoint.dir``.
@@ -38,15 +35,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small scan out to all cores by ``keys``.
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
 
-    Spark cuts a scan into one split per core, but none under a few megabytes, which would leave the
-    parsing of a small input to one or two cores. Any larger input is never shuffled here.
+    Naming it keeps Spark from merging partitions whose few rows each stand for much work.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= min(cores // 2, _SMALL_SCAN_SPLITS)
-    return scan.repartition(min(cores, _MOST_SPREAD_TASKS), *keys) if is_small else scan
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -39,8 +39,18 @@ LANDED = {
     "bike_files": "source_file string, content string",
     "air_snapshots": f"source_file string, bronze_date date, {AIR_DOCUMENT}",
     "air_files": "source_file string, bronze_date date, content string",
+    "street_nodes": "node_id bigint, latitude double, longitude double, station_id string",
+    "street_edges": """
+        edge_id bigint, from_node bigint, to_node bigint, length_m int, one_way boolean""",
+    "street_air": f"source_file string, bronze_date date, {AIR_DOCUMENT}",
+    "route_requests": """
+        trip_id bigint, date date, city string, from_station_id string, to_station_id string""",
 }
 
+# For each feed, the landed table of its raw rows, and that of its late and redelivered files.
+FEED_TABLES = {"weather": "weather_obs", "bikes": "bike_readings", "air": "air_snapshots"}
+FILE_TABLES = {"weather": "weather_archive", "bikes": "bike_files", "air": "air_files"}
+
 SILVER_WEATHER = """
     source_file string, station_id string, timestamp timestamp, temperature double,
     wind_direction int, wind_speed double, pressure double, precipitation double, visibility int"""
@@ -70,6 +80,10 @@ WEATHER_DAILY = f"date date, city string, {_WEATHER_FIGURES}, is_rainy boolean"
 
 BIKES_DAILY = f"date date, city string, {_BIKE_FIGURES}"
 
+STATION_HISTORY = """
+    station_id string, version_no int, station_name string, reseau string, ville string,
+    latitude double, longitude double, valid_from timestamp, valid_to timestamp, readings bigint"""
+
 GOLD = {
     "anomalies_temperature": """
         year int, month int, nb_anomalies bigint,

@@ -1,4 +1,4 @@
-"""Bronze: each feed's raw files, kept exactly as they were delivered."""
+"""Bronze: each feed's raw files, kept exactly as they were delivered, in every version."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -7,54 +7,69 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.runtime import materialize
-from citylake.sources.files import FileStore, uri_path
+from citylake.runtime import materialize, shuffle_tasks
+from citylake.sources.files import VERSION_MARK, FileStore, uri_path
 from citylake.sources.landed import stream_options
-from citylake.sources.paths import LakePath
+from citylake.sources.paths import URI_ORIGIN, LakePath
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]*\.[A-Za-z]+\z"
+_VERSION = rf"{VERSION_MARK}([2-9]|[1-9][0-9]{{1,8}})\z"
 _ENCODED_MARK = "~"
 # URL encoding leaves these alone, but they make a pattern or a hidden file of a name.
 _SPECIAL_TO_HADOOP = "*_"
 
+_CONTENTS = pa.schema(
+    {"name": pa.string(), "version": pa.int32(), "landed_ns": pa.int64(), "content": pa.binary()}
+)
+_RECEIPTS = pa.schema({"name": pa.string(), "version": pa.int32(), "status": pa.string()})
+
 
 @dataclass(frozen=True)
 class BronzeFolder:
-    """The files of one feed, each under its ``source_file`` name.
+    """The files of one feed. A file's ``name`` is where its ``source_file`` is kept.
 
-    ``subfolder`` is a SQL expression for the folder, with its final slash, that a name must start
-    with. Names come from outside, so any other name, or one that could leave the folder or be
-    hidden from Spark, is stored URL-encoded behind a ``~`` and decoded again on reading.
+    ``subfolder`` is a SQL expression for the folder, with its final slash, in which a file belongs.
+    With ``names_hold_folder``, a ``source_file`` must start with it. Names come from outside, so
+    any other, or one that could leave the folder or be hidden from Spark, is stored URL-encoded
+    behind a ``~`` and decoded again on reading.
     """
 
     spark: SparkSession
     path: str
-    subfolder: str = "''"
+    subfolder: str
+    names_hold_folder: bool = True
 
     @property
     def uri(self) -> str:
         return str(LakePath(self.spark, self.path))
 
+    def exists(self) -> bool:
+        return LakePath(self.spark, self.path).exists()
+
     def stored_name(self) -> Column:
-        """Where under this folder a row's ``source_file`` is kept."""
-        name, folder = F.col("source_file"), F.expr(self.subfolder)
+        """The ``name`` for a row's ``source_file``."""
+        folder, given = F.expr(self.subfolder), F.col("source_file")
+        name = given if self.names_hold_folder else F.concat(folder, given)
         is_plain = name.startswith(folder) & F.substr(name, F.length(folder) + 1).rlike(_PLAIN_NAME)
-        encoded = F.url_encode(name)
+        encoded = F.url_encode(given)
         for character in _SPECIAL_TO_HADOOP:
             encoded = F.replace(encoded, F.lit(character), F.lit(f"%{ord(character):02X}"))
         return F.when(is_plain, name).otherwise(F.concat(folder, F.lit(_ENCODED_MARK), encoded))
 
     def land(self, files: DataFrame) -> DataFrame:
-        """Write each non-null ``content`` as UTF-8, leaving files that exist already untouched.
+        """Write each ``content`` as UTF-8. No file is ever overwritten.
 
-        Returns each ``source_file`` with its ``status``, ``landed`` or ``skipped``.
+        Returns each ``source_file`` with its ``name``, ``version`` and ``status``. A new name is
+        ``landed``, and a known one is ``redelivered`` as its next version. Content that a version
+        of the name holds already is ``skipped``, so that replaying an old delivery cannot undo a
+        correction. Null content has ``failed``, and has no version.
         """
-        texts = files.where(F.isnotnull("content")).withColumn("name", self.stored_name())
-        return self._write(texts, (b"", b"", b""))
+        return self._write(files, (b"", b"", b""))
 
     def land_json_arrays(self, elements: DataFrame, order: Sequence[str]) -> DataFrame:
         """Like ``land``, where the rows of a ``source_file`` are the elements of its JSON array.
@@ -62,44 +77,61 @@ class BronzeFolder:
         The elements are streamed into the file in ``order``; no array is ever held in memory.
         """
         texts = elements.repartition("source_file").sortWithinPartitions("source_file", *order)
-        return self._write(texts.withColumn("name", self.stored_name()), (b"[\n", b",\n", b"\n]\n"))
+        return self._write(texts, (b"[\n", b",\n", b"\n]\n"))
 
     def listing(self) -> DataFrame:
-        """The ``source_file`` and ``size`` of every file, without opening any."""
-        return self._stored_files().select(_source_file().alias("source_file"), "size")
-
-    def read(self) -> DataFrame:
-        """One row per file: its ``source_file``, the ``folder`` it lies in and its ``content``."""
-        # Spark's scans pass over files of zero bytes, but an audit has to know of them.
-        files = self._stored_files().where("size = 0").select("name", F.lit("").alias("content"))
-        if LakePath(self.spark, self.path).exists():
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            files = self._as_text(reader.load(self.path)).unionByName(files)
-        return _named(files)
+        """The ``source_file``, ``name`` and ``version`` of every file, without opening any.
+
+        One task lists the top level; the folders that it finds are shared out among many.
+        """
+        schema = "stored string, is_file boolean"
+        top = self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, self.uri), schema)
+        shared_out = top.repartition(shuffle_tasks(self.spark), "stored")
+        entries = shared_out.mapInArrow(partial(_list_folders, self.uri), schema)
+        files = entries.where(F.col("is_file") & ~F.col("stored").rlike("(^|/)[._]"))
+        return self._named(files.select(*_name_and_version(F.col("stored")))).drop("folder")
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """One row per version: ``source_file``, ``folder``, ``version``, ``content`` and more.
+
+        With ``wanted``, only the files of each ``name`` from its lowest ``version`` there are
+        opened, and nothing is listed. A name without a version comes back with null content.
+        """
+        firsts = (
+            (self.listing() if wanted is None else wanted)
+            .repartition(shuffle_tasks(self.spark), "name")
+            .groupBy("name")
+            .agg(F.min("version"))
+        )
+        schema = "name string, version int, landed_ns bigint, content binary"
+        return self._as_text(firsts.mapInArrow(partial(_read_files, self.uri), schema))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Like ``read``, as a stream of the files that arrive."""
         LakePath(self.spark, self.path).make_folder()
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         options = {"recursiveFileLookup": True, **stream_options(files_per_batch)}
-        return _named(self._as_text(reader.options(**options).load(self.path)))
+        absolute = F.regexp_replace("path", URI_ORIGIN, "")
+        stored = F.substr(absolute, F.lit(len(uri_path(self.uri)) + 2))
+        files = reader.options(**options).load(self.path)
+        return self._as_text(files.select(*_name_and_version(stored), "content"))
 
     def _as_text(self, files: DataFrame) -> DataFrame:
-        absolute = F.regexp_replace("path", "^[a-z0-9]+:(//[^/]*)?", "")
-        return files.select(
-            F.substr(absolute, F.lit(len(uri_path(self.uri)) + 2)).alias("name"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        return self._named(files).withColumn("content", text)
 
-    def _stored_files(self) -> DataFrame:
-        one_task = self.spark.range(1, numPartitions=1)
-        files = one_task.mapInArrow(partial(_list_files, self.uri), "name string, size bigint")
-        return files.where(~F.col("name").rlike("(^|/)[._]"))
+    def _named(self, files: DataFrame) -> DataFrame:
+        base = F.substring_index("name", "/", -1)
+        decoded = F.when(base.startswith(_ENCODED_MARK), F.try_url_decode(F.substr(base, F.lit(2))))
+        source_file = F.coalesce(decoded, F.col("name") if self.names_hold_folder else base)
+        folder = F.regexp_extract("name", "^.*/", 0)
+        return files.select(source_file.alias("source_file"), folder.alias("folder"), "*")
 
     def _write(self, texts: DataFrame, frame: tuple[bytes, bytes, bytes]) -> DataFrame:
-        pieces = texts.select("source_file", "name", F.col("content").cast("binary"))
+        pieces = texts.select(self.stored_name().alias("name"), F.col("content").cast("binary"))
         write = partial(_write_files, self.uri, frame)
-        return materialize(pieces.mapInArrow(write, "source_file string, status string"))
+        receipts = pieces.mapInArrow(write, "name string, version int, status string")
+        return materialize(self._named(receipts).drop("folder"))
 
 
 def with_bronze_date(files: DataFrame) -> DataFrame:
@@ -108,20 +140,37 @@ def with_bronze_date(files: DataFrame) -> DataFrame:
     return files.withColumn("bronze_date", day).where(F.isnotnull("bronze_date"))
 
 
-def _source_file() -> Column:
-    base = F.substring_index("name", "/", -1)
-    decoded = F.when(base.startswith(_ENCODED_MARK), F.try_url_decode(F.substr(base, F.lit(2))))
-    return F.coalesce(decoded, "name")
+def _name_and_version(stored: Column) -> list[Column]:
+    version = F.coalesce(F.regexp_extract(stored, _VERSION, 1).try_cast("int"), F.lit(1))
+    return [F.regexp_replace(stored, _VERSION, "").alias("name"), version.alias("version")]
+
+
+def _entry_batch(entries: dict[str, bool]) -> pa.RecordBatch:
+    columns = [pa.array(entries.keys(), pa.string()), pa.array(entries.values(), pa.bool_())]
+    return pa.record_batch(columns, ["stored", "is_file"])
 
 
-def _named(files: DataFrame) -> DataFrame:
-    folder = F.regexp_extract("name", "^.*/", 0)
-    return files.select(_source_file().alias("source_file"), folder.alias("folder"), "content")
+def _list_top(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _entry_batch(FileStore(uri).entries())
 
 
-def _list_files(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if sizes := FileStore(uri).sizes():
-        yield pa.record_batch({"name": list(sizes), "size": list(sizes.values())})
+def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store = FileStore(uri)
+    for batch in batches:
+        yield batch
+        for folder in batch["stored"].filter(pc.invert(batch["is_file"])).to_pylist():
+            yield _entry_batch(store.entries(folder, recursive=True))
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store = FileStore(uri)
+    for name, first in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+        if first is None:
+            yield pa.record_batch([[name], [0], [0], [None]], _CONTENTS)
+            continue
+        for version, stored, landed_ns in store.versions(name, first):
+            with store.open(stored) as file:
+                yield pa.record_batch([[name], [version], [landed_ns], [file.read()]], _CONTENTS)
 
 
 def _write_files(
@@ -130,17 +179,22 @@ def _write_files(
     """Write each run of pieces with one name as a file, joined and enclosed by ``frame``."""
     opening, separator, closing = frame
 
-    def chunks(pieces: Iterator[dict]) -> Iterator[bytes]:
-        for number, piece in enumerate(pieces):
-            yield (separator if number else opening) + piece["content"]
+    def joined(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes | None]]:
+        names = pc.run_end_encode(batch["name"])
+        runs = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], batch["content"])
+        texts = pc.binary_join(runs, pa.scalar(separator, batch["content"].type))
+        return zip(names.values.to_pylist(), (text.as_py() for text in texts))
+
+    def chunks(first: bytes, others: Iterator[tuple[str, bytes]]) -> Iterator[bytes]:
+        yield opening + first
+        yield from (separator + text for _, text in others)
         yield closing
 
-    store, receipts = FileStore(uri), []
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (source_file, name), pieces in groupby(rows, itemgetter("source_file", "name")):
-        is_new = not store.holds(name)
-        if is_new:
-            store.put(name, chunks(pieces))
-        receipts.append({"source_file": source_file, "status": "landed" if is_new else "skipped"})
-    if receipts:
-        yield pa.RecordBatch.from_pylist(receipts)
+    store = FileStore(uri)
+    for name, parts in groupby((part for b in batches for part in joined(b)), itemgetter(0)):
+        if (first := next(parts)[1]) is None:
+            version, status = None, "failed"
+        else:
+            version, is_new = store.add_version(name, chunks(first, parts))
+            status = "skipped" if not is_new else "landed" if version == 1 else "redelivered"
+        yield pa.record_batch([[name], [version], [status]], _RECEIPTS)

@@ -1,12 +1,18 @@
 """Reading and writing of single named files from executors, which Spark's writers cannot do."""
 
+import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import count
 
+import pyarrow as pa
 from pyarrow import fs
 
+# A later delivery of "a.csv" is kept beside it as "a.csv@2", "a.csv@3" and so on.
+VERSION_MARK = "@"
+
 _URI = re.compile(r"(?P<scheme>[a-z0-9]+):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 
 
@@ -22,24 +28,61 @@ class FileStore:
     def holds(self, name: str) -> bool:
         return self._files.get_file_info(f"{self._root}/{name}").is_file
 
-    def sizes(self) -> dict[str, int]:
-        """The size of every file, by its path under the root."""
-        everything = fs.FileSelector(self._root, allow_not_found=True, recursive=True)
-        entries = self._files.get_file_info(everything)
-        return {e.path[len(self._root) + 1 :]: e.size for e in entries if e.is_file}
+    def entries(self, folder: str = "", recursive: bool = False) -> dict[str, bool]:
+        """For everything in ``folder``, by its path under the root, whether it is a file."""
+        inside = fs.FileSelector(f"{self._root}/{folder}".rstrip("/"), True, recursive)
+        return {e.path[len(self._root) + 1 :]: e.is_file for e in self._files.get_file_info(inside)}
+
+    def open(self, name: str) -> pa.NativeFile:
+        return self._files.open_input_file(f"{self._root}/{name}")
+
+    def versions(self, name: str, first: int = 1) -> Iterator[tuple[int, str, int]]:
+        """The number, stored name and modification time of each version from ``first`` on."""
+        for version in count(first):
+            found = self._files.get_file_info(f"{self._root}/{_versioned(name, version)}")
+            if not found.is_file:
+                return
+            yield version, _versioned(name, version), found.mtime_ns or 0
 
     def put(self, name: str, chunks: Iterable[bytes]) -> None:
         """Write a file under a hidden name and then rename it, so it is never seen half written."""
-        target = f"{self._root}/{name}"
-        folder = posixpath.dirname(target)
-        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        self._files.create_dir(folder)
-        with self._files.open_output_stream(draft, compression=None) as stream:
+        self._files.move(f"{self._root}/{self._draft(name, chunks)}", f"{self._root}/{name}")
+
+    def add_version(self, name: str, chunks: Iterable[bytes]) -> tuple[int, bool]:
+        """Keep a content as the next version of ``name``, unless a version has it already.
+
+        Returns the version that holds it, and whether that is new.
+        """
+        draft, earlier = self._draft(name, chunks), list(self.versions(name))
+        digest = self._digest(draft) if earlier else None
+        for version, stored, _ in reversed(earlier):
+            if self._digest(stored) == digest:
+                self._files.delete_file(f"{self._root}/{draft}")
+                return version, False
+        version = len(earlier) + 1
+        self._files.move(f"{self._root}/{draft}", f"{self._root}/{_versioned(name, version)}")
+        return version, True
+
+    def _draft(self, beside: str, chunks: Iterable[bytes]) -> str:
+        draft = posixpath.join(posixpath.dirname(beside), f".{uuid.uuid4().hex}.tmp")
+        self._files.create_dir(posixpath.dirname(f"{self._root}/{draft}"))
+        with self._files.open_output_stream(f"{self._root}/{draft}", compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
-        self._files.move(draft, target)
+        return draft
+
+    def _digest(self, name: str) -> bytes:
+        digest = hashlib.sha256()
+        with self.open(name) as stream:
+            while block := stream.read(1 << 20):
+                digest.update(block)
+        return digest.digest()
 
 
 def uri_path(uri: str) -> str:
     """A qualified URI without its scheme and host."""
     return _URI.fullmatch(uri)["path"]
+
+
+def _versioned(name: str, version: int) -> str:
+    return name if version == 1 else f"{name}{VERSION_MARK}{version}"

@@ -3,23 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citylake import schemas
-from citylake.runtime import spread
-
-# The tables that are costly to parse, with keys that keep a reading's repeats in one task.
-_SPREAD_KEYS = {
-    "weather_obs": ("source_file", "station"),
-    "weather_archive": ("source_file",),
-    "bike_readings": ("source_file", "station_id"),
-    "bike_files": ("source_file",),
-    "air_snapshots": ("source_file",),
-    "air_files": ("source_file",),
-}
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the ``schemas.LANDED`` tables."""
-    rows = spark.read.schema(schemas.LANDED[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread(rows, *_SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
+    return spark.read.schema(schemas.LANDED[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_landed(

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citylake.runtime import shared_folder
 
+# The scheme and host at the start of a qualified URI.
+URI_ORIGIN = "^[a-z0-9]+:(//[^/]*)?"
+
 # A staged row can be a whole file. Small row groups, whose size is checked from the first row on,
 # keep Parquet's writer and Spark's batched reader from holding hundreds of such rows at once.
 _FOR_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -20,7 +23,8 @@ class LakePath:
     """A path in the session's Hadoop file systems. ``str()`` gives its qualified URI."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._new_path = self._hadoop("Path")
         path = self._new_path(uri)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
@@ -31,6 +35,9 @@ class LakePath:
     def __truediv__(self, child: str) -> "LakePath":
         return self._at(f"{self}/{child}")
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _at(self, uri: str) -> "LakePath":
         """Another path on the same file system."""
         other = copy(self)
@@ -40,11 +47,11 @@ class LakePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def children(self) -> list[str]:
+    def children(self) -> Iterator[str]:
         """The names in this folder, without the hidden ones that Spark does not read."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return (name for name in names if not name.startswith((".", "_")))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -70,6 +77,15 @@ class LakePath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
 
+    def replace(self, target: "LakePath") -> None:
+        """Like ``rename``, also if ``target`` exists."""
+        option = self._hadoop("Options$Rename")
+        options = self._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context_for = self._hadoop("FileContext").getFileContext
+        files = context_for(self._path.toUri(), self._files.getConf())
+        files.rename(self._path, target._path, options)
+
 
 class ScratchFolder:
     """A new folder with a unique name: the only kind of path that the library ever removes."""

@@ -9,18 +9,25 @@ import math
 import re
 import secrets
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from citylake import schemas
-from citylake.sources.paths import LakePath, ScratchFolder, staged
+from citylake.runtime import shuffle_tasks
+from citylake.sources.files import FileStore, uri_path
+from citylake.sources.paths import URI_ORIGIN, LakePath, ScratchFolder, staged
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_WRITE_TASK = 4_000_000
+ROWS_PER_FILE = 4_000_000
+COMPACT_FILE_BYTES = 128 << 20
 
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str, ...]
@@ -39,8 +46,8 @@ class Table:
     """A Parquet table with a declared schema.
 
     ``partition_by`` names columns of the schema or of ``derived``, which maps the names of columns
-    that exist only as folders to the SQL expressions that give them. With ``skip_unreadable``,
-    ``read`` passes over damaged files.
+    that exist only as folders to the SQL expressions that give them. A damaged file is an error,
+    unless it is among the ``skipped`` files that ``read`` passes over.
     """
 
     spark: SparkSession
@@ -49,14 +56,14 @@ class Table:
     partition_by: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
-    skip_unreadable: bool = False
+    skipped: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
         return schemas.column_names(self.schema)
 
     def exists(self) -> bool:
-        return bool(self._folder.children())
+        return any(self._folder.children())
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows of all files, matched by column name; none if the table is missing.
@@ -64,10 +71,13 @@ class Table:
         ``where`` may use the derived columns to skip partitions.
         """
         if not self.exists():
-            return self._no_rows()
+            return self.no_rows()
         if (self._updates / "pending").exists():
             log.warning("An update of %s is unfinished; repeat it if it has stopped.", self.path)
-        rows = self._reader().option("ignoreCorruptFiles", self.skip_unreadable).parquet(self.path)
+        rows = self._reader().parquet(self.path)
+        if self.skipped:
+            path = F.regexp_replace("_metadata.file_path", URI_ORIGIN, "")
+            rows = rows.where(~path.isin([uri_path(file) for file in self.skipped]))
         return (rows if where is None else rows.where(where)).select(self.columns)
 
     def require(self, where: Column | None = None) -> DataFrame:
@@ -77,15 +87,30 @@ class Table:
             raise NoDataError(f"There is no data in {self.path}. Run the job that writes it first.")
         return rows
 
+    def no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def damaged_files(self) -> dict[str, str]:
+        """Read every file through on the executors, and return the error of each that fails."""
+        files = pa.table({"file": pa.array(self.read().inputFiles(), pa.string())})
+        tasks = shuffle_tasks(self.spark)
+        shared_out = self.spark.createDataFrame(files).repartition(tasks, "file")
+        check = partial(_check_files, str(self._folder))
+        return dict(sorted(shared_out.mapInArrow(check, "file string, error string").collect()))
+
+    def without(self, files: Iterable[str]) -> "Table":
+        """This table with ``files``, as named by ``damaged_files``, left out of ``read``."""
+        return replace(self, skipped=tuple(files))
+
     def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace the whole table. Without partitions, the rows keep their order."""
-        self._writer(rows, "overwrite", sizes).parquet(self.path)
+        self._writer(rows, "overwrite", sizes and _files_for(sizes)).parquet(self.path)
         self._check_layout()
 
     def append(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add rows without looking at those that are there."""
         self._check_layout()
-        self._writer(rows, "append", sizes).parquet(self.path)
+        self._writer(rows, "append", sizes and _files_for(sizes)).parquet(self.path)
 
     def load(self, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> None:
         """``upsert`` for rows that are costly to compute. A first load is written in one pass."""
@@ -116,21 +141,33 @@ class Table:
         if rest := {part: size for part, size in sizes.items() if part not in rewritten}:
             self.append(rows.where(~self._lies_in(rewritten)), rest)
 
-    def compact(self, spare_files: int = 16) -> int:
-        """Rewrite the partitions that appends have left in many small files; returns how many.
+    def compact(self, file_bytes: int = COMPACT_FILE_BYTES) -> int:
+        """Merge small files into as few of ``file_bytes`` as fit; returns in how many partitions.
 
-        A partition may have ``spare_files`` more than its number of rows calls for.
+        A partition that has no more files than that is left alone. No row changes, even if the
+        compaction is stopped and repeated.
         """
         self.finish_interrupted_update()
+        wanted = {
+            partition: fewest
+            for partition, (files, size) in self.file_counts().items()
+            if files > (fewest := math.ceil(size / file_bytes))
+        }
+        if wanted:
+            self.replace_partitions(wanted, self.read_partitions(wanted), files=wanted)
+        return len(wanted)
+
+    def file_counts(self) -> dict[Partition, tuple[int, int]]:
+        """For each partition, the number of files that hold rows, and their bytes."""
         if not self.exists():
-            return 0
-        surplus = F.count_distinct("_metadata.file_path") - F.count("*") / ROWS_PER_WRITE_TASK
-        partitions = self._reader().parquet(self.path).groupBy(*self._partition_values())
-        splintered = partitions.agg(surplus.alias("surplus")).where(F.col("surplus") > spare_files)
-        chosen = [tuple(values) for *values, _ in splintered.collect()]
-        if chosen:
-            self.replace_partitions(chosen, self.read_partitions(chosen))
-        return len(chosen)
+            return {}
+        files = self._reader().parquet(self.path).select(
+            F.struct(*self._partition_values()).alias("partition"),
+            "_metadata.file_path",
+            "_metadata.file_size",
+        )
+        totals = files.distinct().groupBy("partition").agg(F.count("*"), F.sum("file_size"))
+        return {tuple(partition): (count, size) for partition, count, size in totals.collect()}
 
     def partition_sizes(self, rows: DataFrame) -> Sizes:
         """How many of ``rows`` belong in each partition."""
@@ -146,17 +183,22 @@ class Table:
         paths = [root / self._subfolder(partition) for partition in partitions]
         folders = [str(path) for path in paths if path.exists()]
         if not folders:
-            return self._no_rows()
+            return self.no_rows()
         return self._reader().option("basePath", self.path).parquet(*folders).select(self.columns)
 
     def replace_partitions(
-        self, partitions: Iterable[Partition], rows: DataFrame, update_id: str | None = None
+        self,
+        partitions: Iterable[Partition],
+        rows: DataFrame,
+        update_id: str | None = None,
+        files: Sizes | None = None,
     ) -> None:
         """Make ``rows``, which may derive from this table, the content of ``partitions``.
 
         Spark swaps partitions one by one, and a stop in between would lose rows that exist nowhere
         else. The new content is therefore saved aside first, and ``finish_interrupted_update``
-        publishes it again. Afterwards ``has_applied(update_id)`` is true.
+        publishes it again. Until the next update, ``has_applied(update_id)`` is then true.
+        ``files`` limits the number of files in the partitions that it names.
         """
         self._check_layout()
         draft = ScratchFolder(self.spark, str(self._updates))
@@ -165,6 +207,7 @@ class Table:
             "id": update_id or uuid.uuid4().hex,
             "rows": f"{draft}/rows",
             "partitions": sorted(partitions),
+            "files": sorted((files or {}).items()),
         }
         (self._updates / "pending").create(json.dumps(update))
         self._publish(update)
@@ -178,7 +221,8 @@ class Table:
             self._publish(json.loads(pending.read_text()))
 
     def has_applied(self, update_id: str) -> bool:
-        return (self._updates / f"applied-{update_id}").exists()
+        record = self._updates / "applied"
+        return record.exists() and json.loads(record.read_text())["id"] == update_id
 
     def _check_layout(self) -> None:
         """Record how partitions are derived, and refuse an update that would derive them otherwise.
@@ -215,17 +259,21 @@ class Table:
         return stale
 
     def _publish(self, update: Mapping) -> None:
-        self._swap(set(map(tuple, update["partitions"])), self._reader().parquet(update["rows"]))
-        (self._updates / "pending").rename(self._updates / f"applied-{update['id']}")
+        rows = self._reader().parquet(update["rows"])
+        files = {tuple(partition): count for partition, count in update["files"]}
+        self._swap(set(map(tuple, update["partitions"])), rows, files)
+        (self._updates / "pending").replace(self._updates / "applied")
 
-    def _swap(self, partitions: set[Partition], rows: DataFrame) -> None:
-        sizes = self.partition_sizes(rows)
-        writer = self._writer(rows, "overwrite", sizes)
+    def _swap(
+        self, partitions: set[Partition], rows: DataFrame, files: Sizes | None = None
+    ) -> None:
+        files = files or _files_for(self.partition_sizes(rows))
+        writer = self._writer(rows, "overwrite", files)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite leaves a partition alone if no row belongs in it any more.
-        for partition in partitions - set(sizes):
+        for partition in partitions - set(files):
             if (folder := self._folder / self._subfolder(partition)).exists():
-                self._no_rows().drop(*self.partition_by).write.parquet(str(folder), "overwrite")
+                self.no_rows().drop(*self.partition_by).write.parquet(str(folder), "overwrite")
 
     @property
     def _folder(self) -> LakePath:
@@ -246,33 +294,50 @@ class Table:
     def _lies_in(self, partitions: Iterable[Partition]) -> Column:
         return F.concat_ws("/", *self._partition_values()).isin(["/".join(p) for p in partitions])
 
-    def _laid_out(self, rows: DataFrame, sizes: Sizes | None) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, files: Sizes | None) -> DataFrame:
         """The rows shared out so that a small partition gets one file and a large one many tasks.
 
-        Known ``sizes`` also let a few rows for many partitions be written side by side.
+        Known numbers of ``files`` also let a few rows for many partitions be written side by side.
         """
         derived = [F.expr(sql).alias(name) for name, sql in self.derived.items()]
         rows, order = rows.select(*self.columns, *derived), [*self.partition_by, *self.sort_by]
         if not self.partition_by:
             return rows
-        if sizes is None:
+        if not files:
             return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(order)
-        side_by_side = min(len(sizes), self.spark.sparkContext.defaultParallelism)
-        tasks = max(1, side_by_side, math.ceil(sum(sizes.values()) / ROWS_PER_WRITE_TASK))
-        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(order)
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        keys = list(self.partition_by)
+        if split := {"/".join(partition): count for partition, count in files.items() if count > 1}:
+            counts = F.map_from_arrays(F.lit(list(split)), F.lit(list(split.values())))
+            count = F.try_element_at(counts, F.concat_ws("/", *self._partition_values()))
+            keys.append(F.pmod(F.xxhash64(*(self.sort_by or self.columns)), count))
+        tasks = min(len(files), shuffle_tasks(self.spark)) + sum(split.values())
+        return rows.repartition(tasks, *keys).sortWithinPartitions(order)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.schema)
 
-    def _writer(self, rows: DataFrame, mode: str, sizes: Sizes | None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, mode: str, files: Sizes | None) -> DataFrameWriter:
         return (
-            self._laid_out(rows, sizes)
+            self._laid_out(rows, files)
             .write.mode(mode)
             .partitionBy(*self.partition_by)
             .option("partitionOverwriteMode", "static")
             # Under a shared attempt id, a write would also commit the leftovers of a stopped one.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         )
+
+
+def _files_for(sizes: Sizes) -> Sizes:
+    return {partition: math.ceil(rows / ROWS_PER_FILE) for partition, rows in sizes.items()}
+
+
+def _check_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file that cannot even be opened is not damaged but out of reach, and fails the task."""
+    store = FileStore(uri)
+    for file in (file for batch in batches for file in batch["file"].to_pylist()):
+        with store.open(unquote(uri_path(file))[len(uri_path(uri)) + 1 :]) as stream:
+            try:
+                for _ in pq.ParquetFile(stream, page_checksum_verification=True).iter_batches():
+                    pass
+            except (OSError, pa.ArrowException) as error:
+                yield pa.record_batch({"file": [file], "error": [str(error)]})

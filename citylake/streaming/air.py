@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citylake.functions.numbers import sums
 from citylake.operators.air.clean import clean_air
-from citylake.operators.air.levels import air_daily_from_totals, daily_totals
+from citylake.operators.air.levels import daily_totals
 from citylake.operators.frames import where_present
 from citylake.plans import air
 from citylake.plans.lake import Lake
 from citylake.sources.paths import staged
-from citylake.sources.table import Table
-from citylake.streaming.sinks import fold, live_table, start
+from citylake.sources.table import NoDataError, Table
+from citylake.streaming.sinks import fold, live_table, start, start_loading
+
+_BATCHES_PER_COMPACTION = 60
 
 
 def stream_silver(lake: Lake, documents: DataFrame, continuous: bool = False) -> StreamingQuery:
@@ -24,19 +25,32 @@ def stream_silver(lake: Lake, documents: DataFrame, continuous: bool = False) ->
     return start(lake, "air_silver", documents, write_batch, continuous)
 
 
+def stream_files(
+    lake: Lake, continuous: bool = False, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Clean each file that appears in Bronze into Silver, skipping bad ones."""
+    arrivals = lake.bronze_air.stream(files_per_batch)
+    return start_loading(lake, "air_files", arrivals, air.load_bronze, continuous)
+
+
 def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) -> StreamingQuery:
     """Keep the Gold air table up to date, the open day included and however late a reading comes.
 
-    Exact running totals are kept by city, day and pollutant, and each batch upserts the city-days
-    that it changed. No reading is ever read twice.
+    Exact totals are kept for each streamed file. A batch recomputes the city-days that it changed
+    from those and from Silver, so the readings that came another way stay in the means. For the
+    same reason the stream refuses to start on a Gold table that neither can account for.
     """
-    totals = _totals_table(lake)
+    totals = lake.streamed_air_totals
+    if lake.gold(air.GOLD_TABLE).exists() and not (lake.silver_air.exists() or totals.exists()):
+        raise NoDataError("Gold air holds days whose readings are not in Silver. Load those first.")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(daily_totals(clean_air(batch, lake.air_rules))) as additions:
-            months = fold(totals, additions, _added_totals, batch_id)
-            changed = totals.read_partitions(months).join(additions, air.CITY_DAY, "left_semi")
-            lake.gold(air.GOLD_TABLE).load(air_daily_from_totals(changed), air.CITY_DAY)
+        with staged(daily_totals(clean_air(batch, lake.air_rules), ["source_file"])) as additions:
+            totals.upsert(additions, air.SILVER_KEYS)
+            days = additions.select(air.CITY_DAY).distinct()
+            air.update_gold(lake, days, air.silver_around(lake, days))
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            totals.compact()
 
     return start(lake, "air_daily", documents, write_batch, continuous)
 
@@ -66,16 +80,6 @@ def _readings_table(lake: Lake) -> Table:
     return live_table(lake, "air_readings", schema, "timestamp", ["sensor_id", "timestamp"])
 
 
-def _totals_table(lake: Lake) -> Table:
-    schema = "city string, date date, pollutant string, total decimal(38, 18), readings bigint"
-    month = {"month": "substr(string(date), 1, 7)"}
-    return lake.table("live/air_totals", schema, partition_by=["month"], derived=month)
-
-
-def _added_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("city", "date", "pollutant").agg(*sums("total", "readings"))
-
-
 def _first_copies(readings: DataFrame) -> DataFrame:
     keys = "sensor_id", "pollutant", "timestamp"
     first = F.min_by(F.struct("value", "unit", "city", "source_file"), "source_file")

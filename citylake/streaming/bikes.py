@@ -12,7 +12,7 @@ from citylake.operators.runs import merge_intervals
 from citylake.plans import bikes
 from citylake.plans.lake import Lake
 from citylake.sources.table import Partition, Table
-from citylake.streaming.sinks import fold, live_table, periods_since, start
+from citylake.streaming.sinks import fold, live_table, periods_since, start, start_loading
 
 STATUS_BUCKETS = 16
 ALERT_GAP_SECONDS = 2 * HOUR
@@ -25,12 +25,8 @@ def stream_silver(
     lake: Lake, continuous: bool = False, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Clean each snapshot file that appears in Bronze into Silver, skipping bad ones."""
-
-    def write_batch(files: DataFrame, _: int) -> None:
-        bikes.load_files(lake, files)
-
     arrivals = lake.bronze_bikes.stream(files_per_batch)
-    return start(lake, "bike_silver", arrivals, write_batch, continuous)
+    return start_loading(lake, "bike_silver", arrivals, bikes.load_bronze, continuous)
 
 
 def stream_station_status(lake: Lake, rows: DataFrame, continuous: bool = False) -> StreamingQuery:
@@ -77,13 +73,21 @@ def stream_critical_alerts(lake: Lake, rows: DataFrame, continuous: bool = False
     """Chain a station's empty, or full, readings into alerts while they are at most 2 hours apart.
 
     A reading can only extend an alert that ends near or after it. As the table is split by the time
-    at which an alert ends, a batch of current readings rewrites only its last periods.
+    at which an alert ends, a batch of current readings reads only its last periods. However late a
+    reading is, only the periods that hold an alert within its reach are rewritten.
     """
     table = _alerts_table(lake)
 
     def within_reach(pieces: DataFrame) -> list[Partition]:
         earliest_end = add_seconds(F.min("start_time"), -ALERT_GAP_SECONDS)
-        return periods_since(table, pieces.agg(earliest_end.alias("end_time")))
+        recent = periods_since(table, pieces.agg(earliest_end.alias("end_time")))
+        alerts, reach = table.read_partitions(recent), ALERT_GAP_SECONDS
+        touches = [
+            *[alerts[key] == pieces[key] for key in ("station_id", "state")],
+            alerts["start_time"] <= add_seconds(pieces["end_time"], reach),
+            pieces["start_time"] <= add_seconds(alerts["end_time"], reach),
+        ]
+        return list(table.partition_sizes(alerts.join(pieces, touches, "left_semi")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # All readings within one slot as long as the gap belong together, so no sort sees them.

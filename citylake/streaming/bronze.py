@@ -1,4 +1,7 @@
-"""The streams fed from a lake's own Bronze folders."""
+"""The streams fed from a lake's own Bronze folders.
+
+The Silver streams take in redeliveries too. The others count each file as it was first delivered.
+"""
 
 from collections.abc import Callable
 
@@ -13,13 +16,14 @@ from citylake.streaming import air, bikes, cyclists, weather
 
 def air_documents(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """The readable air documents, as they arrive in Bronze."""
-    files = with_bronze_date(lake.bronze_air.stream(files_per_batch))
+    files = with_bronze_date(lake.bronze_air.stream(files_per_batch)).where("version = 1")
     return formats.air_documents(formats.parse_air_files(files))
 
 
 def bike_rows(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """The station rows of the readable bike snapshots, as those arrive in Bronze."""
-    return formats.bike_rows(formats.parse_bike_files(lake.bronze_bikes.stream(files_per_batch)))
+    files = lake.bronze_bikes.stream(files_per_batch).where("version = 1")
+    return formats.bike_rows(formats.parse_bike_files(files))
 
 
 def _fed_by(
@@ -39,7 +43,7 @@ STREAMS = {
     "station_status": _fed_by(bikes.stream_station_status, bike_rows),
     "town_windows": _fed_by(bikes.stream_town_windows, bike_rows),
     "critical_alerts": _fed_by(bikes.stream_critical_alerts, bike_rows),
-    "air_silver": _fed_by(air.stream_silver, air_documents),
+    "air_silver": air.stream_files,
     "air_daily": _fed_by(air.stream_daily, air_documents),
     "air_readings": _fed_by(air.stream_distinct_readings, air_documents),
     "cyclist_alerts": _fed_by(cyclists.stream_cyclist_alerts, air_documents, bike_rows),

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylake.functions.times import DAY, HOUR
 from citylake.plans.lake import Lake
-from citylake.runtime import spread
 from citylake.sources.paths import LakePath, staged
 from citylake.sources.table import Partition, Table
 
@@ -28,12 +27,20 @@ def start(
     trigger = {"processingTime": POLL_INTERVAL} if continuous else {"availableNow": True}
     return (
         stream.writeStream.trigger(**trigger)
-        .foreachBatch(lambda batch, batch_id: write_batch(spread(batch, "source_file"), batch_id))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
         .start()
     )
 
 
+def start_loading(
+    lake: Lake, name: str, arrivals: DataFrame, load_bronze: Callable, continuous: bool
+) -> StreamingQuery:
+    """``start`` a stream that hands the names of a Bronze folder's arrivals to ``load_bronze``."""
+    names = arrivals.select("name", "version")
+    return start(lake, name, names, lambda batch, _: load_bronze(lake, batch), continuous)
+
+
 def fold(
     table: Table,
     additions: DataFrame,

@@ -1,20 +1,15 @@
 """Incremental cleaning of the weather files."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from citylake.plans import weather
 from citylake.plans.lake import Lake
-from citylake.streaming.sinks import start
+from citylake.streaming.sinks import start_loading
 
 
 def stream_silver(
     lake: Lake, continuous: bool = False, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Clean each station-year file that appears in Bronze into Silver, skipping bad ones."""
-
-    def write_batch(files: DataFrame, _: int) -> None:
-        weather.load_files(lake, files)
-
     arrivals = lake.bronze_weather.stream(files_per_batch)
-    return start(lake, "weather_silver", arrivals, write_batch, continuous)
+    return start_loading(lake, "weather_silver", arrivals, weather.load_bronze, continuous)

@@ -44,7 +44,7 @@ class _Dice(random.Random):
 
 def odd_tables(seed: int = 1) -> dict[str, list]:
     dice = _Dice(seed)
-    return {**_weather(dice), **_bikes(dice), **_air(dice)}
+    return {**_weather(dice), **_bikes(dice), **_air(dice), **_streets(dice)}
 
 
 def _weather(dice: _Dice) -> dict[str, list]:
@@ -208,3 +208,29 @@ def _air(dice: _Dice) -> dict[str, list]:
             [file(n) for n in range(45, 85)], [*_ODD_NAMES, "x.json.tmp", "x.JSON"]
         ),
     }
+
+
+def _streets(dice: _Dice) -> dict[str, list]:
+    def node():
+        return dice.mostly(dice.randrange(30), None, 99)
+
+    def station():
+        return dice.mostly(f"s{dice.randrange(12)}", None, "")
+
+    def length():
+        return dice.mostly(dice.choice([100, 200]), None, 0, -5)
+
+    def trip(number: int) -> tuple:
+        day = dice.mostly(dice.moment(1440).date(), None, _START.date().replace(year=2020))
+        return number, day, dice.mostly("paris", "LYON ", None), station(), station()
+
+    return {
+        "street_nodes": [
+            (n, *dice.mostly(dice.near(PARIS, 100 + n), *_ODD_PLACES), station()) for n in range(30)
+        ],
+        "street_edges": [
+            (n, node(), node(), length(), dice.choice([True, False, None])) for n in range(90)
+        ],
+        "street_air": _air(dice)["air_snapshots"][:20],
+        "route_requests": [trip(number) for number in range(60)],
+    }

@@ -42,9 +42,18 @@ def test_any_name_and_text_reads_back_and_stays_inside_the_folder(spark, lake, t
 
 def test_a_landed_file_is_never_overwritten(spark, lake):
     lake.bronze_bikes.land(texts(spark, "first"))
-    receipts = lake.bronze_bikes.land(texts(spark, "second", "new"))
-    assert values(receipts) == [("0.json", "skipped"), ("1.json", "landed")]
-    assert values(lake.bronze_bikes.read(), "content") == ["first", "new"]
+    receipts = lake.bronze_bikes.land(texts(spark, "second", "new", None))
+    assert values(receipts, "source_file", "version", "status") == [
+        ("0.json", 2, "redelivered"),
+        ("1.json", 1, "landed"),
+        ("2.json", None, "failed"),
+    ]
+    assert values(lake.bronze_bikes.land(texts(spark, "first")), "status") == ["skipped"]
+    assert values(lake.bronze_bikes.read(), "source_file", "version", "content") == [
+        ("0.json", 1, "first"),
+        ("0.json", 2, "second"),
+        ("1.json", 1, "new"),
+    ]
 
 
 def test_air_documents_survive_landing_unchanged(spark, lake):
@@ -161,13 +170,14 @@ def test_a_snapshot_must_be_one_whole_json_array(spark):
     assert values(formats.bike_rows(parsed), "row_no", "free_slots") == [(0, None), (0, 2), (1, 3)]
 
 
-def test_a_misshapen_part_of_a_document_costs_only_itself(spark):
+@pytest.mark.parametrize("other_keys", ["", '"m": 1, "m": 2, '])
+def test_a_misshapen_part_of_a_document_costs_only_itself(spark, other_keys):
     sites = [
         "junk",
         {"location": 5, "sensors": [sensor()]},
         site(7, sensor({"a": 1}), sensor(12.5, sensor_id=42), sensor("3", sensor_id="x")),
     ]
-    file = {**air_document(), "content": json.dumps({"results": sites})}
+    file = {**air_document(), "content": f'{{{other_keys}"results": {json.dumps(sites)}}}'}
     files = [file, {**file, "source_file": "a.json.tmp"}, {**file, "content": '{"results": 3}'}]
     parsed = formats.parse_air_files(frame(spark, "air_files", files))
     assert [row["problem"] for row in records(parsed)] == [None, "ignored", None]

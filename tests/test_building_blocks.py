@@ -59,15 +59,28 @@ def test_nearest_within_equals_brute_force(spark, radius_km, targets_per_cube):
     assert values(found) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("salts", [1, 5])
-def test_pairs_within_equals_brute_force_and_keeps_its_bound(spark, salts):
+def test_only_the_probes_of_a_crowded_day_descend(spark, monkeypatch):
+    descended, promising = set(), spatial._promising
+
+    def recording(children, *args):
+        descended.update(values(children, "day"))
+        return promising(children, *args)
+
+    monkeypatch.setattr(spatial, "_promising", recording)
+    points = [(min(n, 1), str(n), PARIS[0] + n / 1e4, PARIS[1]) for n in range(200)]
+    found = spatial.nearest_within(*[frame(spark, POINTS, points)] * 2, ["day"], 30)
+    assert descended == {1} and found.where("id = nearest.id").count() == len(points)
+
+
+def test_pairs_within_equals_brute_force_and_keeps_its_bound(spark):
     probes, targets = scattered(3, 200), scattered(4, 200)
     tables = frame(spark, POINTS, probes), frame(spark, POINTS, targets)
-    pairs = spatial.pairs_within(*tables, ["day"], 1, salts).select(
+    pairs = spatial.pairs_within(*tables, ["day"], 1).select(
         "id", F.col("target.id").alias("to"), "day"
     )
     assert values(pairs, "id", "to") == sorted((p, t) for p, _, t in in_range(probes, targets, 1))
-    assert spatial.most_pairs_within(*tables, ["day"], 1) >= pairs.where("day = 1").count()
+    bounds = dict(values(spatial.pair_bounds(*tables, ["day"], 1)))
+    assert all(count <= bounds[day] for day, count in values(pairs.groupBy("day").count()))
 
 
 def test_components_follow_long_chains_and_keep_graphs_apart(spark):

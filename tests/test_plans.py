@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from citylake import runtime
@@ -13,14 +14,12 @@ from citylake.operators.weather.stations import skip_other_stations
 from citylake.plans import air
 from citylake.queries import inputs
 from citylake.queries.catalog import QUERIES
-from citylake.sources import landed
-from tests.helpers import air_document, frame, physical_plan, sensor, site
+from tests.helpers import air_document, assert_same_table, frame, physical_plan, sensor, site
 
 
 @pytest.fixture
 def plan_of(spark, data_root, monkeypatch):
-    """A query's plan as it is for tables that are too large to deal out or to broadcast."""
-    monkeypatch.setattr(landed, "spread", lambda scan, *keys: scan)
+    """A query's plan as it is for tables that are too large to broadcast."""
     monkeypatch.setattr(inputs, "skip_other_stations", partial(skip_other_stations, max_stations=0))
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -66,6 +65,33 @@ def test_nothing_that_grows_is_forced_into_a_broadcast(plan_of, name):
     assert "Broadcast" not in plan_of(name)
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("cross_city_hourly", ["air_snapshots", "bike_readings", "weather_obs"]),
+        ("cycling_weather_bands", ["bike_readings", "weather_obs"]),
+        ("delivery_status_counts", ["air_files", "bike_files", "weather_archive"]),
+    ],
+)
+def test_each_large_table_is_scanned_once(plan_of, monkeypatch, name, tables):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan_of(name))
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", "".join(plans))) == tables
+
+
+def test_city_weather_is_the_same_without_the_early_broadcast(spark, data_root, monkeypatch):
+    run = partial(QUERIES["weather_city_daily"], spark, str(data_root / "sf0.01"))
+    early = run().toArrow()
+    monkeypatch.setattr(inputs, "skip_other_stations", partial(skip_other_stations, max_stations=0))
+    assert_same_table(run(), early)
+
+
 def test_one_city_of_silver_is_read_from_its_own_folders(spark, lake):
     air.load_documents(lake, frame(spark, "air_snapshots", [air_document(site(sensor()))]))
     plan = physical_plan(lake.silver_air.read(F.col("city") == "lyon"))

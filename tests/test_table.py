@@ -12,9 +12,7 @@ STORED = [("a", "a1", 1), ("a", "a1", 2), ("a", "a2", 3), ("b:/ %", "b1", 4), (N
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    table = Table(
-        spark, str(tmp_path / "a table"), SCHEMA, ["part"], sort_by=["n"], skip_unreadable=True
-    )
+    table = Table(spark, str(tmp_path / "a table"), SCHEMA, ["part"], sort_by=["n"])
     table.load(frame(spark, SCHEMA, STORED), ["file"])
     return table
 
@@ -55,11 +53,27 @@ def test_compaction_merges_only_the_splintered_partitions(spark, table):
     for number in (6, 7):
         table.upsert(frame(spark, SCHEMA, [("a", f"a{number}", number)]), ["file"])
     before = data_files(table)
-    assert table.compact(spare_files=2) == 1
+    assert table.compact() == 1 and table.compact() == 0
     assert (len(before), len(data_files(table)), len(before & data_files(table))) == (5, 3, 2)
     assert values(table.read(), "n") == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_a_stopped_compaction_is_completed_within_its_number_of_files(spark, table, monkeypatch):
+    def stop_halfway(self, update):
+        self.no_rows().drop("part").write.parquet(f"{self.path}/part=a", "overwrite")
+        raise InterruptedError
+
+    for start in range(6, 66, 20):
+        table.append(frame(spark, SCHEMA, [("a", "a3", n) for n in range(start, start + 20)]))
+    files, size = table.file_counts()["a",]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_publish", stop_halfway)
+        table.compact(size - 1)
+    table.finish_interrupted_update()
+    assert (files, table.file_counts()["a",][0]) == (4, 2)
+    assert values(table.read(), "n") == list(range(1, 66))
+
+
 def test_an_update_stopped_while_swapping_partitions_loses_nothing(spark, table, monkeypatch):
     def stop_halfway(self, update):
         self.read().limit(0).drop("part").write.parquet(f"{self.path}/part=a", "overwrite")
@@ -94,11 +108,14 @@ def test_an_append_does_not_commit_the_leftovers_of_a_stopped_write(spark, table
     assert values(table.read(), "n") == [1, 2, 3, 4, 5, 6]
 
 
-def test_reading_skips_a_broken_file_but_an_update_refuses_to_drop_it(spark, table):
+def test_a_broken_file_is_skipped_only_by_name_and_an_update_refuses_to_drop_it(spark, table):
     # The damaged file is made up for the test.
     broken = Path(table.path, "part=a", "broken.parquet")
     broken.write_text("not Parquet at all")
-    assert values(table.read(F.col("part") == "a"), "n") == [1, 2, 3]
+    (named,) = table.damaged_files()
+    assert values(table.without([named]).read(F.col("part") == "a"), "n") == [1, 2, 3]
+    with pytest.raises(Exception, match="broken.parquet"):
+        table.read().collect()
     with pytest.raises(Exception, match="broken.parquet"):
         table.upsert(frame(spark, SCHEMA, [("a", "a1", 10)]), ["file"])
     assert broken.exists()
