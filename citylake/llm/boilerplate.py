@@ -33,7 +33,11 @@ def markup_lines(html: Column | str) -> Column:
 
 
 def remove_boilerplate(
-    pages: DataFrame, site: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: str,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Drop from ``text`` the lines found in more than ``max_ratio`` of the pages of their ``site``.
 
@@ -41,15 +45,19 @@ def remove_boilerplate(
     compared without their outer white space, and count once per page; every row is a page. Blank
     lines and pages with a null or empty site are left alone, and a null text stays null. Adds
     ``n_lines`` before the removal, and ``n_removed_lines``.
+
+    With ``copies_count_once``, a site's equal texts are one page. An article that is merely copied
+    very often then stays whole, for deduplication to keep one copy.
     """
     page = F.struct(F.col(site).alias("site"), F.xxhash64(whole_text()).alias("text_hash"))
     hashes = F.transform(F.split(whole_text(), "\n"), _line_hash)
     hashed = stored(pages.select(page.alias("key"), hashes.alias("lines")))
     hashed = hashed.withColumn("site", F.col("key.site")).where(F.col("site").cast("string") != "")
+    counted = hashed.dropDuplicates(["key"]) if copies_count_once else hashed
 
     removals = (
         hashed.select("key", "site", F.posexplode("lines").alias("place", "line"))
-        .join(stored(_boilerplate(hashed, max_ratio, min_pages)), ["site", "line"], "left_semi")
+        .join(stored(_boilerplate(counted, max_ratio, min_pages)), ["site", "line"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set("place").alias("places"))
     )

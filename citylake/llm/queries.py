@@ -120,6 +120,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(quality_model.with_quality(docs, model), held_out, threshold=0.5)
 
 
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that its source, the site it came from, repeats."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return boilerplate.remove_boilerplate(docs, "source")
+
+
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page, without the lines that its host repeats."""
     pages = read_table(spark, data_dir, "pages").select(

@@ -6,7 +6,8 @@ from tests.llm.corpora import edited, prose
 def test_each_stage_removes_its_own_case_and_clean_documents_stay(spark, tmp_path):
     item = prose("item", 30)
     clean = [prose(seed, 200) for seed in range(12)]
-    unwanted = ["too short", clean[0], edited(clean[1], 1, 2), f"{prose('host', 99)} {item}", None]
+    unwanted = ["too short", edited(clean[1], 1, 2), f"{prose('host', 99)} {item}", None]
+    unwanted += [clean[0]] * 10
     texts = [f"{text}\nAll rights reserved." for text in clean] + unwanted
     rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]
     tables = {

@@ -93,7 +93,15 @@ def test_source_mix(spark, tables, texts):
     assert all(abs(taken - target) <= largest / 2 + 1 for _, target, taken, largest in sources)
 
 
-def test_pages_without_boilerplate(spark, tables):
+def test_documents_without_boilerplate(spark, tables):
+    ids, sources, whole = zip(*rows_of(tables, "documents", "doc_id", "source", "text"))
+    expected = brute_force.without_boilerplate(whole, sources, max_ratio=0.1, min_pages=5)
+    found = queries.documents_without_boilerplate(spark, tables)
+    assert values(found, "doc_id", "text") == list(zip(ids, expected)) and expected != list(whole)
+
+
+def test_pages_without_boilerplate(spark, data_root):
+    tables = str(data_root / "sf0.1")
     pages = queries.read_table(spark, tables, "pages").withColumn("text", markup_lines("html"))
     ids, urls, visible = zip(*values(pages, "page_id", "url", "text"))
     hosts = [brute_force.url_verdict(url, [])[0] for url in urls]
