@@ -6,6 +6,8 @@ but the last return the columns that they were given. Nulls, empty texts and rep
 treated as each operator describes, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from citylake.llm.mixing import mix_sources
 from citylake.llm.near_duplicates import drop_near_duplicates
 from citylake.llm.quality_rules import keep_accepted
 from citylake.llm.queries import read_table
+from citylake.session import build_session
 from citylake.sources.paths import stored
 
 
@@ -25,7 +28,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that a source repeats, and bring ``n_chars`` up to date. All rows stay."""
-    cut = remove_boilerplate(docs.select(F.struct("*").alias("row"), "source", "text"), "source")
+    packed = docs.select(F.struct("*").alias("row"), "source", "text")
+    cut = remove_boilerplate(packed, "source", copies_count_once=True)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
@@ -62,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the mix as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
