@@ -73,8 +73,8 @@ def refresh_lake(args: argparse.Namespace) -> None:
         feeds = Feeds.landed(lake.spark, args.data)
     else:
         feeds = Feeds(read_station_catalog(lake.spark, args.catalog))
-    refresh(lake, feeds, args.stage, args.run_id, args.reload)
-    table_sizes(lake).show(truncate=False)
+    damaged = refresh(lake, feeds, args.stage, args.run_id, args.reload)
+    table_sizes(lake, damaged).show(truncate=False)
 
 
 def merge_files(args: argparse.Namespace) -> None:

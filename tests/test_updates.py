@@ -8,7 +8,7 @@ import pytest
 
 from citylake import schemas
 from citylake.plans import air, bikes, weather
-from citylake.plans.refresh import Feeds, refresh
+from citylake.plans.refresh import Feeds, refresh, table_sizes
 from citylake.sources.landed import stream_landed
 from citylake.sources.table import NoDataError, Table
 from citylake.streaming import air as air_streams
@@ -90,7 +90,9 @@ def test_a_merge_over_damaged_silver_fails_and_a_build_names_the_file(spark, lak
         air.merge_late_files(lake, frame(spark, "air_files", [reading(6, "b")]))
     assert gold_means(lake) == [51]
 
-    assert list(air.build_gold(lake)) == [f"file://{file}"] and gold_means(lake) == [2]
+    damaged = refresh(lake, Feeds(frame(spark, "station_catalog", [])), "gold_air")
+    assert list(damaged) == [f"file://{file}"] and gold_means(lake) == [2]
+    assert values(table_sizes(lake, damaged).where("row_count > 0"), "row_count") == [1, 1]
     ((logged, error),) = values(lake.damaged_files("gold_air").read(), "file", "error")
     assert logged.endswith(file.name) and "Parquet" in error and file.stat().st_size == 100
 
