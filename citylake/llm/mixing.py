@@ -31,7 +31,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: each document once for every ``epoch``, from 1, in which it is taken.
 
-    See ``plan_mix`` for the arguments.
+    All columns stay, but for one named ``epoch``. See ``plan_mix`` for the arguments and odd rows.
     """
     quotas = _quotas(_ranked_sizes(docs, seed), weights, share, max_epochs)
 
@@ -58,7 +58,8 @@ def plan_mix(
     ``weights`` is a table of ``source`` and ``weight``, in which an absent source weighs 0, or a
     cycle of weights that is dealt to the sources in sorted order. Null is a source like any other,
     and comes last. A document without words is never taken, and rows with the same id and text are
-    taken together. The result depends on ``seed``, but not on partitioning or reruns.
+    taken together. The result depends on ``seed``, but not on partitioning or reruns. Of the
+    input's columns, it keeps ``doc_id`` and ``source``.
     """
     sized = _ranked_sizes(docs, seed)
 

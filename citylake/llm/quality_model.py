@@ -71,7 +71,10 @@ class AdditiveModel:
 
 
 def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1 for each whole text. A null or empty one measures 0 in all."""
+    """Add, or replace, a ``score`` from 0 to 1 for each row's whole text.
+
+    A null or empty text measures 0 in everything. No other column is looked at.
+    """
     return docs.withColumn("score", arrays.map_texts(F.col("text"), model.scores, "double"))
 
 

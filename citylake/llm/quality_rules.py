@@ -71,7 +71,8 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, those of ``#*$%&|<>``;
     ``n_capitals``; ``n_lines`` that hold a word; ``n_dup_lines`` of those that equal an earlier
     one; and ``n_repeat_words``, the words in any three-word phrase that the text holds twice or
-    more. All are 0 for a null or empty text.
+    more. All are 0 for a null or empty text. Repeated rows and null ids each keep their row, and no
+    other input column is carried over.
     """
     measured = with_fields(docs.select("doc_id", "text"), _measurements()).drop("text")
     return measured.withColumn("failure_bits", _failure_bits(rules))
@@ -117,7 +118,7 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
 
 
 def keep_accepted(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """The rows of ``docs`` that ``policy`` keeps, unchanged and without a shuffle."""
+    """The rows of ``docs`` that ``policy`` keeps, with all their columns and without a shuffle."""
     measured = with_fields(docs.select(F.struct("*").alias("row"), "text"), _measurements())
     ledger = measured.withColumn("failure_bits", _failure_bits(policy.rules))
     return ledger.where(policy.accepts()).select("row.*")

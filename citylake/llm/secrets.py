@@ -81,7 +81,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     A secret has one of the ``KINDS``, and a ``start`` and exclusive ``end`` in code points. The
     credential itself begins at ``secret_start``, which for an assignment lies after its name. The
     matches of one pattern do not overlap, and always count. A token that no match covers counts if
-    it passes the tests at ``false_discovery_rate``. A null or empty text has no secrets.
+    it passes the tests at ``false_discovery_rate``. A null or empty text has no secrets. Repeated
+    rows and null ids each keep their row, and no other input column is carried over.
     """
     scanned = stored(docs.select("doc_id", _scan().alias("scan")))
     limits = _grade_limits(scanned, false_discovery_rate)

@@ -61,7 +61,10 @@ class ToxicityModel:
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1 for each whole text. A null or empty one scores the bias."""
+    """Add, or replace, a ``score`` from 0 to 1 for each row's whole text.
+
+    A null or empty text scores the bias alone. No other column is looked at.
+    """
     return docs.withColumn("score", arrays.map_texts(F.col("text"), model.scores, "double"))
 
 
