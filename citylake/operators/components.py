@@ -1,5 +1,6 @@
 """Connected components of one graph, or of many at once, such as one graph per day."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from citylake.operators.frames import one_row_each
 from citylake.sources.paths import stored
 
+_LINKS_PER_FILE = 250_000
+
 
 def connected_components(
     nodes: DataFrame, links: DataFrame, graph: Sequence[str] = ()
@@ -19,15 +22,15 @@ def connected_components(
 
     In each pass every node merges into the neighbour with the lowest hash, which shrinks even a
     long chain by a constant factor. A finished component has no link left and costs nothing in the
-    later passes. No task ever holds a whole component.
+    later passes, whose tables shrink with the graph. All steps are joins and aggregations.
     """
     merges = []
     links = stored(_distinct_links(links, graph))
-    while not links.isEmpty():
+    while files := math.ceil(links.count() / _LINKS_PER_FILE):
         # A star collapses in two passes under one hash; changing it then breaks up sorted chains.
-        leaders = stored(_lowest_neighbours(links, graph, salt=len(merges) // 2))
+        leaders = stored(_lowest_neighbours(links, graph, salt=len(merges) // 2).coalesce(files))
         merged = _follow(_follow(links, "node", leaders, graph), "other", leaders, graph)
-        links = stored(_distinct_links(merged, graph))
+        links = stored(_distinct_links(merged, graph).coalesce(files))
         merges.append(leaders)
 
     labelled = nodes.withColumn("component", F.col("node"))
