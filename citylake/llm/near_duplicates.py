@@ -12,13 +12,16 @@ default forest happens to 3 in a million at a similarity of 0.8, and to 7 in a b
 """
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from citylake.functions.arrays import let
 from citylake.llm import arrays
 from citylake.llm.columns import document_key, one_row_per_key, with_fields
 from citylake.operators.components import connected_components
@@ -26,6 +29,9 @@ from citylake.sources.paths import stored
 
 # Below its region, a node's path in a tree is one byte from each of so many signature values.
 _LEVELS = 7
+# In a block, a node counts as at least so many shingles, which bounds the number of nodes too.
+_LEAST_WEIGHT = 250
+_SHINGLES_AT_ONCE = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,7 @@ class Forest:
     Two documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard
     similarity of at least ``min_percent``. A region of one of the ``trees`` agrees in ``min_depth``
     signature values. It is crowded if it has more than ``leaf_size`` nodes, and it is sorted in
-    slices of about ``slice_size``.
+    slices of about ``slice_size``. Crowds are settled in blocks of about ``block_shingles``.
     """
 
     shingle_words: int = 5
@@ -44,6 +50,7 @@ class Forest:
     min_depth: int = 5
     leaf_size: int = 8
     slice_size: int = 500
+    block_shingles: int = 250_000
     seed: int = 0
 
     def shingles(self, texts: list[bytes]) -> pa.Array:
@@ -96,11 +103,50 @@ class Forest:
             signatures[filled, number] = np.minimum.reduceat(permuted, starts)
         return signatures
 
+    def bridges(self, asking: pa.Table, asked: pa.Table) -> pa.Table:
+        """The fewest pairs of components that connect what the links between two blocks do.
+
+        The exact overlaps of all their sets are one product of incidence matrices.
+        """
+        sets = [block["shingles"].combine_chunks() for block in (asking, asked)]
+        common = pc.unique(sets[0].flatten().filter(pc.is_in(sets[0].flatten(), sets[1].flatten())))
+        overlaps = np.zeros((len(asking), len(asked)), np.int64)
+        for own, other in zip(*[_incidence(each, common) for each in sets]):
+            overlaps += (own @ other.T).astype(np.int64)
+        unions = np.add.outer(*[each.value_lengths().to_numpy() for each in sets]) - overlaps
+        rows, columns = np.nonzero(100 * overlaps >= self.min_percent * unions)
+
+        parents = {}
+
+        def root(component: int) -> int:
+            while component in parents:
+                parents[component] = parents.get(parents[component], parents[component])
+                component = parents[component]
+            return component
+
+        ends = asking["component"].take(rows), asked["component"].take(columns)
+        for own, other in zip(*[end.to_pylist() for end in ends]):
+            if root(own) != root(other):
+                parents[root(own)] = root(other)
+        schema = pa.schema({"node": pa.int64(), "other": pa.int64()})
+        return pa.table([list(parents), list(map(root, parents))], schema=schema)
+
     def is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are linked if they have ``overlap`` shingles in common."""
         return 100 * overlap.cast("long") >= self.min_percent * (size + other_size - overlap)
 
 
+def _incidence(sets: pa.ListArray, shingles: pa.Array) -> Iterator[np.ndarray]:
+    """Which of ``sets`` holds which of ``shingles``, a bounded number of columns at a time."""
+    rows = pc.list_parent_indices(sets).to_numpy()
+    columns = pc.index_in(sets.flatten(), shingles).fill_null(-1).to_numpy()
+    for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
+        here = columns // _SHINGLES_AT_ONCE == first // _SHINGLES_AT_ONCE
+        matrix = np.zeros((len(sets), min(len(shingles) - first, _SHINGLES_AT_ONCE)), np.float32)
+        matrix[rows[here], columns[here] - first] = 1
+        yield matrix
+
+
 def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -164,10 +210,10 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame
         .select("node", shingles.alias("shingles"))
     )
 
-    links = _confirmed(_candidates(placed, forest), sets, forest)
+    crowds = stored(_crowd_members(placed))
+    links = _confirmed(_candidates(placed, crowds), sets, forest)
     labels = stored(connected_components(sets.select("node"), links))
-    crowds = placed.where("is_crowded").select("region", "node", "size")
-    return _settle_crowds(crowds, labels, sets, forest)
+    return labels if crowds.isEmpty() else _settle_crowds(crowds, labels, sets, forest)
 
 
 def _grow_forest(nodes: DataFrame, forest: Forest) -> DataFrame:
@@ -178,9 +224,10 @@ def _grow_forest(nodes: DataFrame, forest: Forest) -> DataFrame:
     """
     entries = nodes.select("node", "size", F.inline(F.arrays_zip("region", "path")))
     regions = nodes.select(F.explode("region").alias("region")).groupBy("region").count()
+    slices = F.ceil(F.col("count") / forest.slice_size)
     members = entries.join(stored(regions.where(F.col("count") > 1)), "region").withColumns(
         {
-            "slice": F.pmod(F.xxhash64("node", "region"), F.ceil(F.col("count") / forest.slice_size)),
+            "slice": F.pmod(F.xxhash64("node", "region"), slices),
             "is_crowded": F.col("count") > forest.leaf_size,
         }
     )
@@ -207,7 +254,7 @@ def _grow_forest(nodes: DataFrame, forest: Forest) -> DataFrame:
             }
         )
         .withColumn("neighbours", F.transform(F.filter("neighbours", is_candidate), ranked))
-        .select("region", "slice", "is_crowded", "node", "size", "depth", "neighbours")
+        .select("region", "is_crowded", "node", "size", "depth", "neighbours")
     )
 
 
@@ -219,40 +266,48 @@ def _common_levels(path: Column, other: Column) -> Column:
     return levels
 
 
-def _candidates(placed: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that the forest proposes.
+def _crowd_members(placed: DataFrame) -> DataFrame:
+    """Each node in crowded ``regions``, with its ``nearest`` neighbour there and its ``hub``.
 
-    In a small region, those are all neighbours. A node in crowds gets just two from all trees: the
-    neighbour with the longest common prefix, and a hub. The hub is the node that lies deepest in
-    its crowds, which in a family of edited copies is the one closest to the original.
+    The nearest has the longest common prefix in any tree. The hub is the node that lies deepest in
+    those crowds, which in a family of edited copies is the one closest to the original.
     """
-    sparse = placed.where(~F.col("is_crowded")).select("node", F.explode("neighbours.node"))
-    hub = F.max(F.struct("total_depth", "node")).over(Window.partitionBy("region", "slice"))
-    crowded = (
-        placed.where("is_crowded")
-        .withColumn("total_depth", F.sum("depth").over(Window.partitionBy("node")))
-        .select("node", hub.alias("hub"), F.array_max("neighbours").alias("nearest"))
-        .groupBy("node")
-        .agg(F.array(F.max("hub")["node"], F.max("nearest")["node"]).alias("others"))
-        .select("node", F.explode("others"))
+    crowded = placed.where("is_crowded")
+    hubs = stored(
+        crowded.withColumn("depth", F.sum("depth").over(Window.partitionBy("node")))
+        .groupBy("region")
+        .agg(F.max(F.struct("depth", "node")).alias("hub"))
+    )
+    return (
+        crowded.join(hubs, "region")
+        .groupBy("node", "size")
+        .agg(
+            F.max("hub")["node"].alias("hub"),
+            F.max(F.array_max("neighbours"))["node"].alias("nearest"),
+            F.collect_list("region").alias("regions"),
+        )
     )
-    return sparse.union(crowded).toDF("node", "other")
+
+
+def _candidates(placed: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The pairs that the forest proposes: all neighbours in small regions, and two from crowds."""
+    sparse = placed.where(~F.col("is_crowded")).select("node", F.explode("neighbours.node"))
+    crowded = crowds.select("node", F.explode(F.array("hub", "nearest")))
+    pairs = sparse.union(crowded).toDF("node", "other").where(F.col("node") != F.col("other"))
+    return pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF(*pairs.columns)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     """The distinct ``pairs`` whose full sets are similar enough."""
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     overlap = F.size(F.array_intersect("shingles", "others"))
     sizes = F.size("shingles").cast("long"), F.size("others")
-    compared = (
-        pairs.where(F.col("node") != F.col("other"))
-        .select(*ends)
-        .distinct()
+    return (
+        pairs.distinct()
         .join(sets.hint("merge"), "node")
         .join(sets.toDF("other", "others").hint("merge"), "other")
+        .where(let(overlap, lambda common: forest.is_enough(common, *sizes)))
+        .select(pairs.columns)
     )
-    is_link = F.exists(F.array(overlap), lambda common: forest.is_enough(common, *sizes))
-    return compared.where(is_link).select("node", "other")
 
 
 def _settle_crowds(
@@ -260,70 +315,70 @@ def _settle_crowds(
 ) -> DataFrame:
     """Merge the components that any link inside a crowded region joins.
 
-    Only nodes outside a region's largest component need to ask. They first ask its most promising
-    member, which settles a family of copies in linear time, and then whoever is still possible.
+    Only the nodes outside a region's largest component need to ask. The contenders of a hub are cut
+    into blocks, and the askers of a block meet each block that they share a region with, once for
+    all trees. No pair of nodes becomes a row.
     """
-    for only_the_pivot in (True, False):
-        contenders = _contenders(crowds, labels, sets, forest)
-        askers = contenders.where(F.col("component") != F.col("main"))
-        if askers.isEmpty():
-            break
-        asked = contenders.where("is_pivot") if only_the_pivot else contenders
-        partner = F.struct("node", "component", "size", "shared").alias("partner")
-        most_overlap = F.least("shared", "partner.shared")
-        pairs = (
-            askers.join(asked.select("region", partner), "region")
-            .where(F.col("component") != F.col("partner.component"))
-            .where(forest.is_enough(most_overlap, F.col("size"), F.col("partner.size")))
-            .select("node", F.col("partner.node").alias("other"))
-        )
-        labels = _merged(labels, _confirmed(pairs, sets, forest))
-    return labels
+    contenders = stored(_contenders(crowds, labels, sets, forest))
+    asks = F.size("asks_in") > 0
+    if contenders.where(asks).isEmpty():
+        return labels
+
+    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
+    parts = contenders.groupBy("hub").agg(F.ceil(weight / forest.block_shingles).alias("parts"))
+    blocked = contenders.join(stored(parts), "hub").withColumn(
+        "block", F.xxhash64("hub", F.pmod(F.xxhash64("node"), "parts"))
+    )
+    asking, asked = (
+        blocked.select(F.explode(regions).alias("region"), F.col("block").alias(role)).distinct()
+        for regions, role in [("asks_in", "asking"), ("regions", "asked")]
+    )
+    meetings = asking.join(asked, "region").drop("region").distinct()
+
+    def side(rows: DataFrame, role: str) -> GroupedData:
+        met = rows.withColumnRenamed("block", role).join(meetings, role)
+        # Both sides derive from the same tables; new column identities keep them apart.
+        fresh = [F.col(name).alias(name) for name in (*meetings.columns, "component", "shingles")]
+        return met.join(sets.hint("merge"), "node").select(fresh).groupBy(meetings.columns)
+
+    sides = side(blocked.where(asks), "asking").cogroup(side(blocked, "asked"))
+    bridges = sides.applyInArrow(lambda a, b: forest.bridges(a, b), "node long, other long")
+    merged = connected_components(labels.toDF("member", "node"), bridges)
+    return stored(merged.select(F.col("member").alias("node"), "component"))
 
 
 def _contenders(crowds: DataFrame, labels: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """The members of crowds that could still be linked with another component.
+    """The nodes that could still be linked with another component in some of their ``regions``.
 
     Such a link can only rest on the ``shared`` shingles that some other component holds too. That
-    rules out, without forming a pair, the many documents that merely have a passage in common.
+    rules out, without comparing any two, the many documents that merely have a passage in common.
     """
-    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
     members = crowds.join(labels, "node")
-    mixed = stored(members.groupBy("region").agg(is_mixed).where("is_mixed").select("region"))
-    members = stored(members.join(mixed, "region", "left_semi"))
-
-    owners = sets.hint("merge").join(members.select("node", "component").distinct(), "node")
-    held = stored(owners).select("node", "component", F.explode("shingles").alias("shingle"))
+    held = members.join(sets.hint("merge"), "node").select(
+        "node", "component", F.explode("shingles").alias("shingle")
+    )
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
     common = stored(held.groupBy("shingle").agg(is_mixed).where("is_mixed").select("shingle"))
     shared = held.join(common, "shingle", "left_semi").groupBy("node").count()
     able = stored(
-        members.join(shared.toDF("node", "shared"), "node").where(
-            forest.is_enough(F.col("shared"), F.col("size"), F.col("shared"))
-        )
+        members.join(shared.toDF("node", "shared"), "node")
+        .where(forest.is_enough(F.col("shared"), F.col("size"), F.col("shared")))
+        .withColumn("region", F.explode("regions"))
+        .drop("regions")
     )
 
-    promise = F.struct((F.col("shared") / F.col("size")).alias("share"), "node")
+    largest = F.max(F.struct("nodes", "component"))["component"]
     regions = stored(
         able.groupBy("region", "component")
-        .agg(F.count("*").alias("n"), F.max(promise).alias("best"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
         .groupBy("region")
-        .agg(F.max(F.struct("n", "best", "component")).alias("top"), F.min("size").alias("least"))
+        .agg(is_mixed, largest.alias("largest"), F.min("size").alias("least_size"))
+        .where("is_mixed")
     )
+    outside = F.when(F.col("component") != F.col("largest"), F.col("region"))
     return (
         able.join(regions, "region")
-        .where(forest.is_enough(F.col("shared"), F.col("size"), F.col("least")))
-        .withColumns(
-            {"main": F.col("top.component"), "is_pivot": F.col("node") == F.col("top.best.node")}
-        )
-    )
-
-
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` after joining the components at the two ends of each link."""
-    bridges = (
-        links.join(labels, "node")
-        .join(labels.toDF("other", "other_component"), "other")
-        .select(F.col("component").alias("node"), F.col("other_component").alias("other"))
+        .where(forest.is_enough(F.col("shared"), F.col("size"), F.col("least_size")))
+        .groupBy("node", "component", "hub", "size")
+        .agg(F.collect_list("region").alias("regions"), F.collect_list(outside).alias("asks_in"))
     )
-    merged = connected_components(labels.toDF("member", "node"), bridges)
-    return stored(merged.select(F.col("member").alias("node"), "component"))

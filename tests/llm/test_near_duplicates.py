@@ -15,7 +15,7 @@ def test_thresholds_chains_and_odd_texts_equal_brute_force(spark):
     words, other = prose(1, 400).split(), prose(2, 104).split()
     chain = [" ".join(words[at : at + 100]) for at in range(0, 300, 10)]
     at_threshold = [" ".join(other), " ".join(other[:84]), " ".join(other[21:])]
-    texts = [*at_threshold, *chain, *ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "É", "é", "echo " * 5]
+    texts = [*at_threshold, *chain, *ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", *"Éé", "echo " * 5]
     assert check_groups(spark, texts, Forest())[:33] == [0, 0, 2, *[3] * 30]
 
 
@@ -27,7 +27,7 @@ def test_no_link_is_lost_in_crowds(spark):
         *[edited(orphaned, seed, 3) for seed in range(80)],
         *[f"{passage} {prose(seed, 8 + seed % 30)}" for seed in range(100, 250)],
     ]
-    assert len(set(check_groups(spark, texts, Forest(slice_size=40)))) > 100
+    assert len(set(check_groups(spark, texts, Forest(slice_size=40, block_shingles=9_000)))) > 100
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
