@@ -52,6 +52,7 @@ ENCODINGS = {
 }
 
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+_PLAIN_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DECOYS = 40
 _LENGTH_CLASSES = 64
 # Four squared standard scores of a random string exceed 23.5 once in ten thousand times.
@@ -185,7 +186,10 @@ def _scan_block(texts: list[bytes]) -> pa.Array:
 
 
 def _test_tokens(text: str, matches: list[tuple], alphabets: list) -> tuple[list, list]:
-    """Grade the tokens that no match covers, and decoys for the first of them in each stratum."""
+    """Grade the tokens that no match covers, and decoys for the first of them in each stratum.
+
+    Letters of one case are a word in any language, not an encoding.
+    """
     is_matched = np.zeros(len(text), bool)
     for _, start, end, *_ in matches:
         is_matched[start:end] = True
@@ -197,7 +201,7 @@ def _test_tokens(text: str, matches: list[tuple], alphabets: list) -> tuple[list
     for token in tokens:
         (start, end), symbols = token.span(), token[0].encode()
         number = next((n for n, each in enumerate(alphabets) if each.holds(symbols)), None)
-        if number is None or is_matched[start:end].all():
+        if number is None or _PLAIN_WORD.fullmatch(token[0]) or is_matched[start:end].all():
             continue
         alphabet, length = alphabets[number], end - start
         stratum = number * _LENGTH_CLASSES + int(2 * math.log2(length))
