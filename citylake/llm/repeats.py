@@ -187,14 +187,17 @@ def _shared_pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
     )
     schema = StructType([*chunks.select("key", "at").schema, *StructType.fromDDL(_ANCHORS)])
     company = F.count("*").over(Window.partitionBy("bucket", "lane"))
-    shared = (
-        chunks.mapInArrow(partial(_sample_anchors, min_bytes=min_bytes), schema)
+    shared = stored(
+        # A fixed order gives a task that runs again the same batches, and so the same lanes.
+        chunks.sortWithinPartitions("key", "at")
+        .mapInArrow(partial(_sample_anchors, min_bytes=min_bytes), schema)
         .withColumn("is_shared", F.col("seen_twice") | (company > 1))
         .where("is_shared")
-        .select("key", "at", "start", "anchor", "end", "bucket")
-        .distinct()
+        .groupBy("key", "at")
+        .agg(F.collect_set(F.struct("start", "anchor", "end", "bucket")).alias("ranges"))
     )
-    located = shared.join(chunks.hint("merge"), ["key", "at"])
+    fetched = shared.join(chunks.hint("merge"), ["key", "at"])
+    located = fetched.select("*", F.inline(F.sort_array("ranges")))
     return _cut_piece(located, F.col("start"), F.col("end"), F.col("bucket"))
 
 
