@@ -166,7 +166,7 @@ def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Exactly one row of each group of ``find_near_duplicates``, even if rows are repeated."""
     leaders = _components(docs, forest).where(F.col("key") == F.col("leader")).select("key")
-    return one_row_per_key(docs, document_key(), stored(leaders))
+    return one_row_per_key(docs, document_key(), stored(leaders).hint("merge"))
 
 
 def _components(docs: DataFrame, forest: Forest) -> DataFrame:

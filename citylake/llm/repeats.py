@@ -69,7 +69,7 @@ def remove_repeats(
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    return with_facts(docs, document_key(), stored(spans), _cut_out)
+    return with_facts(docs, document_key(), stored(spans).hint("merge"), _cut_out)
 
 
 def repeat_groups(
