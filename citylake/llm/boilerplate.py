@@ -5,6 +5,8 @@ ten million, and a line that is merely common on the web stays. Everything here
 expression.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,19 +51,17 @@ def remove_boilerplate(
     With ``copies_count_once``, a site's equal texts are one page. An article that is merely copied
     very often then stays whole, for deduplication to keep one copy.
     """
-    page = F.struct(F.col(site).alias("site"), F.xxhash64(whole_text()).alias("text_hash"))
-    hashes = F.transform(F.split(whole_text(), "\n"), _line_hash)
-    hashed = stored(pages.select(page.alias("key"), hashes.alias("lines")))
-    hashed = hashed.withColumn("site", F.col("key.site")).where(F.col("site").cast("string") != "")
-    counted = hashed.dropDuplicates(["key"]) if copies_count_once else hashed
-
-    removals = (
-        hashed.select("key", "site", F.posexplode("lines").alias("place", "line"))
-        .join(stored(_boilerplate(counted, max_ratio, min_pages)), ["site", "line"], "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set("place").alias("places"))
+    hashes = F.array_distinct(F.array_compact(F.transform(F.split(whole_text(), "\n"), _line_hash)))
+    hashed = pages.where(F.col(site).cast("string") != "").select(
+        F.col(site).alias("site"), F.xxhash64(whole_text()).alias("text"), hashes.alias("lines")
+    )
+    counted = stored(hashed.dropDuplicates(["site", "text"]) if copies_count_once else hashed)
+    by_site = stored(_boilerplate(counted, max_ratio, min_pages))
+
+    removed = F.greatest(F.col("n_lines") - F.array_size("text"), F.lit(0))
+    return with_facts(pages, F.col(site), by_site, _remaining_lines).withColumns(
+        {"text": F.array_join("text", "\n"), "n_removed_lines": removed}
     )
-    return with_facts(pages, page, stored(removals), _without_lines)
 
 
 def _line_hash(line: Column) -> Column:
@@ -69,29 +69,40 @@ def _line_hash(line: Column) -> Column:
 
 
 def _boilerplate(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The ``site`` and hash of every ``line`` that is too frequent there."""
+    """For each site, as ``key``, the sorted hashes of the ``lines`` that are too frequent there.
+
+    However many pages a site has, those are at most the lines of its average page over the ratio.
+    """
     totals = stored(hashed.groupBy("site").agg(F.count("*").alias("site_pages")))
     return (
-        hashed.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+        hashed.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
         .join(totals, "site")
         .where(F.col("pages") / F.col("site_pages") > max_ratio)
-        .select("site", "line")
+        .transform(stored)
+        .groupBy(F.col("site").alias("key"))
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
     )
 
 
-def _without_lines(removal: Column) -> dict[str, Column]:
-    places = removal["places"]
-
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
-        return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
-
-    all_lines = F.split("text", "\n")
+def _remaining_lines(boilerplate: Column) -> dict[str, Column]:
+    """A page's number of lines, and as its ``text`` the array of those that stay."""
+    unwanted, lines = boilerplate["lines"], F.split("text", "\n")
+    kept = F.filter(lines, lambda line: ~let(_line_hash(line), partial(_holds, unwanted)))
     return {
-        "text": F.when(places.isNull(), F.col("text")).otherwise(let(all_lines, remaining)),
-        "n_lines": F.when(F.col("text") != "", F.size(all_lines)).otherwise(0).cast("long"),
-        "n_removed_lines": F.coalesce(F.array_size(places), F.lit(0)).cast("long"),
+        "text": F.when(unwanted.isNull(), lines).otherwise(kept),
+        "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long"),
     }
+
+
+def _holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array that is not empty holds ``value``, by binary search."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.pow(2, bit).cast("int")
+        return F.when(F.get(ordered, further) <= value, further).otherwise(at)
+
+    bits = F.sequence(F.floor(F.log2(F.size(ordered))), F.lit(0))
+    return F.get(ordered, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
