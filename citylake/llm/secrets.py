@@ -3,8 +3,9 @@
 A token is tested in the smallest encoding that holds it. Chi-squared tests of its symbols and of
 its kinds of symbols, a runs test and a serial correlation add up to its *grade*, which is low for a
 random string. Short tokens give such tests little power, so no fixed grade would do. Instead,
-*decoys* of the same length and alphabet are cut from the ordinary words around the tokens, and for
-each encoding and length the corpus sets the grade that bounds the share of false discoveries.
+*decoys* of the same length and alphabet are made of the ordinary words around the tokens, joined as
+in the names and paths that harmless tokens are. For each encoding and length, the corpus then sets
+the grade that bounds the share of false discoveries.
 """
 
 import math
@@ -51,9 +52,11 @@ ENCODINGS = {
     "base64url": (_DIGITS + "-_", _UPPER, _LOWER),
 }
 
-_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+_LEAST_LENGTH = 20
+_TOKEN = rf"[A-Za-z0-9+/_-]{{{_LEAST_LENGTH},}}"
+_SEGMENT = re.compile(rf"[A-Za-z0-9_-]{{{_LEAST_LENGTH},}}")
 _PLAIN_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_DECOYS = 40
+_DECOYS, _LONGEST_DECOY = 40, 256
 _LENGTH_CLASSES = 64
 # Four squared standard scores of a random string exceed 23.5 once in ten thousand times.
 _WORST_GRADE = 47
@@ -82,7 +85,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     A secret has one of the ``KINDS``, and a ``start`` and exclusive ``end`` in code points. The
     credential itself begins at ``secret_start``, which for an assignment lies after its name. The
     matches of one pattern do not overlap, and always count. A token that no match covers counts if
-    it passes the tests at ``false_discovery_rate``. A null or empty text has no secrets. Repeated
+    it passes the tests at ``false_discovery_rate``, which takes a dozen ordinary words beside it or
+    beside some token of like encoding and length. A null or empty text has no secrets. Repeated
     rows and null ids each keep their row, and no other input column is carried over.
     """
     scanned = stored(docs.select("doc_id", _scan().alias("scan")))
@@ -186,10 +190,7 @@ def _scan_block(texts: list[bytes]) -> pa.Array:
 
 
 def _test_tokens(text: str, matches: list[tuple], alphabets: list) -> tuple[list, list]:
-    """Grade the tokens that no match covers, and decoys for the first of them in each stratum.
-
-    Letters of one case are a word in any language, not an encoding.
-    """
+    """Grade the tokens that no match covers, and decoys for the first of them in each stratum."""
     is_matched = np.zeros(len(text), bool)
     for _, start, end, *_ in matches:
         is_matched[start:end] = True
@@ -198,22 +199,37 @@ def _test_tokens(text: str, matches: list[tuple], alphabets: list) -> tuple[list
     prose = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])).encode()
 
     findings, decoys = [], {}
-    for token in tokens:
-        (start, end), symbols = token.span(), token[0].encode()
-        number = next((n for n, each in enumerate(alphabets) if each.holds(symbols)), None)
-        if number is None or _PLAIN_WORD.fullmatch(token[0]) or is_matched[start:end].all():
+    for start, end, number, grade in (each for t in tokens for each in _graded(t, alphabets)):
+        if is_matched[start:end].all():
             continue
-        alphabet, length = alphabets[number], end - start
-        stratum = number * _LENGTH_CLASSES + int(2 * math.log2(length))
-        rows = alphabet.rows(symbols, length)
+        stratum = number * _LENGTH_CLASSES + int(2 * math.log2(end - start))
         if stratum not in decoys:
-            rows = np.vstack([rows, alphabet.rows(prose, length)[:_DECOYS]])
-        grade, *others = alphabet.grades(rows).tolist()
-        decoys.setdefault(stratum, others)
+            decoys[stratum] = alphabets[number].decoy_grades(prose, end - start)
         findings.append((RANDOM, start, end, start, stratum, grade))
     return findings, [(at, each, own.count(each)) for at, own in decoys.items() for each in {*own}]
 
 
+def _graded(token: re.Match, alphabets: list) -> list[tuple[int, int, int, int]]:
+    """The start, end, encoding and grade of a token, or else of its long parts between slashes.
+
+    A path that is not random as a whole may still hold a key. Letters of one case are a word in any
+    language, not an encoding.
+    """
+
+    def tested(part: re.Match) -> list[tuple[int, int, int, int]]:
+        symbols = part[0].encode()
+        number = next((n for n, each in enumerate(alphabets) if each.holds(symbols)), None)
+        if number is None or _PLAIN_WORD.fullmatch(part[0]):
+            return []
+        return [(*part.span(), number, alphabets[number].grade(symbols))]
+
+    whole = tested(token)
+    if "/" not in token[0] or any(grade <= _WORST_GRADE for *_, grade in whole):
+        return whole
+    segments = _SEGMENT.finditer(token.string, *token.span())
+    return [each for segment in segments for each in tested(segment)] or whole
+
+
 class _Alphabet:
     """One encoding, with the test battery for strings that are uniformly random in it."""
 
@@ -229,12 +245,28 @@ class _Alphabet:
     def holds(self, token: bytes) -> bool:
         return not token.translate(None, self.symbols)
 
-    def rows(self, text: bytes, length: int) -> np.ndarray:
-        """The symbols of ``text`` that are in the alphabet, numbered, in whole rows."""
-        numbers = np.frombuffer(text.translate(self.numbering, self.foreign), np.uint8)
-        return numbers[: len(numbers) // length * length].reshape(-1, length)
+    def grade(self, token: bytes) -> int:
+        return int(self._grades(self._numbered(token)[None])[0])
+
+    def decoy_grades(self, prose: bytes, length: int) -> list[int]:
+        """The grades of evenly spaced stretches of ``prose``, written ``Like_This`` or ``LikeThis``.
+
+        They are shorter than ``length`` if that is very long or the prose is not. Shorter decoys
+        pass for random more easily, so this errs on the side of fewer discoveries.
+        """
+        joint = b"/_".translate(None, self.foreign)
+        numbers = self._numbered(prose.title().replace(b" ", joint))
+        length = min(length, len(numbers) // 2, _LONGEST_DECOY)
+        if length < _LEAST_LENGTH:
+            return []
+        starts = np.unique(np.linspace(0, len(numbers) - length, _DECOYS).astype(int))
+        return self._grades(numbers[starts[:, None] + np.arange(length)]).tolist()
+
+    def _numbered(self, text: bytes) -> np.ndarray:
+        """The symbols of ``text`` that are in the alphabet, as their places in it."""
+        return np.frombuffer(text.translate(self.numbering, self.foreign), np.uint8)
 
-    def grades(self, rows: np.ndarray) -> np.ndarray:
+    def _grades(self, rows: np.ndarray) -> np.ndarray:
         """Twice the sum of each row's squared standard scores in the four tests, rounded down."""
         (count, length), size = rows.shape, len(self.symbols)
         cells = rows + size * np.arange(count)[:, None]
