@@ -249,7 +249,7 @@ class _Alphabet:
         return int(self._grades(self._numbered(token)[None])[0])
 
     def decoy_grades(self, prose: bytes, length: int) -> list[int]:
-        """The grades of evenly spaced stretches of ``prose``, written ``Like_This`` or ``LikeThis``.
+        """The grades of evenly spaced parts of ``prose``, written ``Like_This`` or ``LikeThis``.
 
         They are shorter than ``length`` if that is very long or the prose is not. Shorter decoys
         pass for random more easily, so this errs on the side of fewer discoveries.

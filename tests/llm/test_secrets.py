@@ -47,6 +47,24 @@ def test_random_tokens_are_found_and_long_words_are_not(spark):
     assert not any(found[-3:])
 
 
+def made_up_keys(length: int, count: int) -> list[str]:
+    generator, symbols = random.Random(length), string.ascii_letters + string.digits
+    return ["".join(generator.choices(symbols, k=length)) for _ in range(count)]
+
+
+def test_a_key_is_found_inside_a_path_of_ordinary_words(spark):
+    keys = made_up_keys(40, 30)
+    folders = [prose(seed, 12).replace(" ", "/") + "/" for seed in range(len(keys))]
+    texts = [f"{folder}{key} {prose(key, 200)}" for folder, key in zip(folders, keys)]
+    expected = [[(RANDOM, len(folder), len(folder) + 40)] for folder in folders]
+    assert spans_of(spark, [*texts, *folders]) == expected + [[]] * len(folders)
+
+
+def test_a_key_is_found_even_if_it_is_longer_than_the_words_around_it(spark):
+    texts = [f"{key} {prose(key, 40)}" for key in made_up_keys(2_000, 10)]
+    assert spans_of(spark, texts) == [[(RANDOM, 0, 2_000)]] * len(texts)
+
+
 def test_redaction_masks_the_credential_but_not_its_name(spark):
     texts = [f'é token = "{HEX}" and {ACCESS}', "nothing here", None, "", HEX]
     redacted = values(redact_secrets(documents(spark, texts)), "doc_id", "text")
