@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylake.functions.arrays import let
-from citylake.llm.columns import SPACE, whole_text, with_facts
+from citylake.llm.columns import SPACE, whole_text, with_group_facts
 from citylake.sources.paths import stored
 
 MAX_RATIO = 0.1
@@ -59,7 +59,7 @@ def remove_boilerplate(
     by_site = stored(_boilerplate(counted, max_ratio, min_pages))
 
     removed = F.greatest(F.col("n_lines") - F.array_size("text"), F.lit(0))
-    return with_facts(pages, F.col(site), by_site, _remaining_lines).withColumns(
+    return with_group_facts(pages, F.col(site), by_site, _remaining_lines).withColumns(
         {"text": F.array_join("text", "\n"), "n_removed_lines": removed}
     )
 

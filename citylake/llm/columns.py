@@ -6,6 +6,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylake.runtime import shuffle_tasks
+
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -46,6 +48,36 @@ def with_facts(
     return joined.withColumns(dict(derive(F.col(fact)))).drop(on, fact)
 
 
+def with_group_facts(
+    rows: DataFrame,
+    key: Column,
+    facts: DataFrame,
+    derive: Callable[[Column], Mapping[str, Column]],
+) -> DataFrame:
+    """Like ``with_facts``, where one key, such as a site, may hold a large share of all rows.
+
+    Such a key is split into one part for each task's share that it holds, and its facts are
+    repeated for each part. A row's part follows from its input partition, which separates even
+    identical rows and stays the same when a lost task runs again.
+    """
+    hot = _hot_keys(rows, key)
+    known = F.map_from_arrays(*[F.lit([*each]).cast("array<long>") for each in (hot, hot.values())])
+
+    def parts(of: Column) -> Column:
+        return F.coalesce(F.try_element_at(known, F.xxhash64(of)), F.lit(1))
+
+    def salted(of: Column, part: Column) -> Column:
+        return F.struct(of.alias("key"), part.alias("part"))
+
+    part, fact_key = _spare_name(), F.col("key")
+    repeated = (
+        facts.withColumn(part, F.explode(F.sequence(F.lit(0), parts(fact_key) - 1)))
+        .withColumn("key", salted(fact_key, F.col(part)))
+        .drop(part)
+    )
+    return with_facts(rows, salted(key, F.spark_partition_id() % parts(key)), repeated, derive)
+
+
 def one_row_per_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One of ``rows`` for each ``key`` that the single column of ``wanted`` holds."""
     on = _spare_name()
@@ -53,5 +85,15 @@ def one_row_per_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFram
     return found.drop(on)
 
 
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """By hash, the keys with more than one task's share of the rows, and their number of shares.
+
+    There are fewer of them than shuffle partitions, whatever the size of the table.
+    """
+    share = max(rows.count() / shuffle_tasks(rows.sparkSession), 1)
+    sizes = rows.groupBy(F.xxhash64(key)).agg(F.ceil(F.count("*") / share).alias("shares"))
+    return dict(sizes.where(F.col("shares") > 1).collect())
+
+
 def _spare_name() -> str:
     return f"_{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.llm.columns import WORD, whole_text, with_facts
+from citylake.llm.columns import WORD, whole_text, with_group_facts
 from citylake.operators.ranking import number_rows
 from citylake.sources.paths import stored
 
@@ -39,7 +39,7 @@ def mix_sources(
         copies = F.when(whole_text().rlike(WORD), _copies(quota, _rank(seed)))
         return {"epoch": F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))}
 
-    return with_facts(docs, F.struct("source"), quotas, epochs)
+    return with_group_facts(docs, F.struct("source"), quotas, epochs)
 
 
 def plan_mix(
@@ -73,7 +73,7 @@ def plan_mix(
         }
 
     quotas = _quotas(sized, weights, share, max_epochs)
-    return with_facts(sized, F.struct("source"), quotas, decision).drop("rank")
+    return with_group_facts(sized, F.struct("source"), quotas, decision).drop("rank")
 
 
 def _rank(seed: int) -> Column:

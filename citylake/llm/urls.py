@@ -8,7 +8,7 @@ Spark expression.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylake.llm.columns import with_facts
+from citylake.llm.columns import with_group_facts
 from citylake.sources.paths import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     located = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
     probes = _expand(located.select(scope.alias("key")).distinct(), label_counts, path_lengths)
     winners = stored(_winning_rules(probes, listed))
-    return with_facts(
+    return with_group_facts(
         located,
         scope,
         winners,
