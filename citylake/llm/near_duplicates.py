@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from citylake.functions.arrays import let
 from citylake.llm import arrays
-from citylake.llm.columns import document_key, one_row_per_key, with_fields
+from citylake.llm.columns import document_key, one_row_per_key, with_fields, with_group_facts
 from citylake.operators.components import connected_components
 from citylake.sources.paths import stored
 
@@ -192,10 +192,13 @@ def _components(docs: DataFrame, forest: Forest) -> DataFrame:
     members = nodes.select("node", "senior").join(labels, "node")
     seniors = stored(members.groupBy("component").agg(F.min("senior").alias("first")))
     leaders = nodes.join(labels.join(seniors, "component"), "node", "left").select(
-        "digest", F.coalesce("first", "senior")["key"].alias("leader")
+        F.col("digest").alias("key"), F.coalesce("first", "senior")["key"].alias("leader")
     )
-    return sketches.join(leaders, "digest", "left").select(
-        "key", "n_shingles", F.coalesce("leader", "key").alias("leader")
+    return with_group_facts(
+        sketches.select("key", "n_shingles", "digest"),
+        F.col("digest"),
+        leaders.hint("merge"),
+        lambda found: {"leader": F.coalesce(found["leader"], "key")},
     )
 
 
