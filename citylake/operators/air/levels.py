@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.domain import EPISODE_THRESHOLDS, POLLUTANTS, Thresholds
-from citylake.functions.numbers import decimal_mean, decimal_sum, mean_of_total
+from citylake.functions.numbers import decimal_mean, decimal_sum, mean_of_total, sums
 from citylake.functions.times import HOUR, floor_time, utc_date, utc_hour
-from citylake.operators.frames import where_present
+from citylake.operators.frames import union_tables, where_present
 
 
 def pollutant_daily(air: DataFrame, thresholds: Thresholds = EPISODE_THRESHOLDS) -> DataFrame:
@@ -41,6 +41,18 @@ def air_daily_from_totals(
     return flag_episodes(totals.groupBy("date", "city").agg(*means), thresholds)
 
 
+def air_daily_with_streamed(air: DataFrame, streamed: DataFrame, held: DataFrame) -> DataFrame:
+    """``air_daily`` of the readings ``air`` together with files known by their totals alone.
+
+    ``streamed`` has ``daily_totals`` by ``source_file``. Those of a file and city that are ``held``
+    as readings do not count, as the readings are the same again or a correction.
+    """
+    keys = ["source_file", "city"]
+    others = streamed.join(held.select(keys).distinct(), keys, "left_anti")
+    totals = union_tables(daily_totals(air), others).groupBy("city", "date", "pollutant")
+    return air_daily_from_totals(totals.agg(*sums("total", "readings")))
+
+
 def windowed_air_daily(
     air: DataFrame, lateness: str = "2 hours", thresholds: Thresholds = EPISODE_THRESHOLDS
 ) -> DataFrame:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.functions.numbers import sums
 from citylake.functions.times import utc_date
 from citylake.operators.air import report
 from citylake.operators.air.clean import clean_air
-from citylake.operators.air.levels import air_daily, air_daily_from_totals, daily_totals
+from citylake.operators.air.levels import air_daily_with_streamed, daily_totals
 from citylake.operators.frames import union_tables
+from citylake.plans import air_index
+from citylake.plans.air_index import CITY_DAY, SILVER_KEYS, under_their_days
 from citylake.plans.deliveries import FileFeed, cleaning, unloaded_files
 from citylake.plans.lake import Lake
 from citylake.plans.steps import has_data, report_files, skipping_damaged, write_reports
-from citylake.runtime import run_together
 from citylake.sources.bronze import with_bronze_date
 from citylake.sources.formats import air_documents, format_air_documents, parse_air_files
 from citylake.sources.paths import staged, stored
@@ -20,9 +20,15 @@ from citylake.sources.table import Table
 
 GOLD_TABLE = "daily_aggregates"
 
-# A delivery replaces a file's rows city by city, so those of a city that it lacks stay.
-SILVER_KEYS = ["source_file", "city"]
-CITY_DAY = ["city", "date"]
+
+def file_feed(lake: Lake) -> FileFeed:
+    return FileFeed(
+        "air",
+        parse=lambda files: parse_air_files(with_bronze_date(files)),
+        unpack=air_documents,
+        clean=lambda documents: clean_air(documents, lake.air_rules),
+        keys=SILVER_KEYS,
+    )
 
 
 def land_documents(lake: Lake, documents: DataFrame) -> dict[str, int]:
@@ -37,8 +43,10 @@ def bronze_files(lake: Lake) -> DataFrame:
 
 def load_documents(lake: Lake, documents: DataFrame) -> None:
     """Clean nested documents into Silver, replacing the earlier rows of their files."""
-    with staged(clean_air(documents, lake.air_rules)) as cleaned:
-        _store(lake, cleaned)
+    readings = clean_air(documents, lake.air_rules)
+    if not _first_load(lake, readings):
+        with staged(readings) as cleaned:
+            _store(lake, cleaned)
 
 
 def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
@@ -49,27 +57,41 @@ def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
 def load_bronze(lake: Lake, wanted: DataFrame | None = None) -> dict[str, int]:
     """Clean the ``wanted`` Bronze files, by default all new ones, skipping those that are bad."""
     wanted = unloaded_files(lake, "air") if wanted is None else wanted
-    with cleaning(lake, _file_feed(lake), wanted) as delivery:
+    with cleaning(lake, file_feed(lake), wanted) as delivery:
         _store(lake, delivery.rows)
     return delivery.counts
 
 
+def replace_files(lake: Lake, files: DataFrame, readings: DataFrame) -> None:
+    """Make ``readings`` all that is left of each ``source_file`` in ``files``, in any city."""
+    cities = F.explode(F.lit([city.name for city in lake.cities])).alias("city")
+    retired = files.select("source_file", cities)
+    if (totals := lake.streamed_air_totals).exists():
+        totals.finish_interrupted_update()
+        streamed = air_index.streamed_totals_of_files(lake, retired)
+        totals.upsert(totals.no_rows(), SILVER_KEYS, retired=under_their_days(streamed))
+    _store(lake, readings, retired)
+
+
 def build_gold(lake: Lake, city: str | None = None, even_if_empty: bool = False) -> dict[str, str]:
-    """Replace the Gold air table, or one city of it; warn and write nothing without Silver data.
+    """Replace the Gold air table, or one city of it; warn and write nothing without data.
 
-    Returns the damaged Silver files that were skipped, with their errors.
+    Like every update of that table, this counts Silver and the files that only the daily stream
+    has seen. Returns the damaged Silver files that were skipped, with their errors.
     """
-    gold = lake.gold(GOLD_TABLE)
+    gold, wanted = lake.gold(GOLD_TABLE), F.col("city") == city if city else F.lit(True)
+    lake.streamed_air_totals.finish_interrupted_update()
 
     def build(table: Table) -> None:
-        silver = table.read(F.col("city") == city if city else None)
-        if not (even_if_empty or has_data(silver, "Silver air")):
+        silver, streamed = table.read(wanted), air_index.streamed_totals(lake).where(wanted)
+        if not (even_if_empty or has_data(union_tables(silver, streamed), "Silver air")):
             return
+        days = air_daily_with_streamed(silver, streamed, held=silver)
         if city:
             gold.finish_interrupted_update()
-            gold.replace_partitions([(city,)], air_daily(silver))
+            gold.replace_partitions([(city,)], days)
         else:
-            gold.overwrite(air_daily(silver))
+            gold.overwrite(days)
 
     return skipping_damaged(lake, "gold_air", lake.silver_air, build)
 
@@ -77,47 +99,45 @@ def build_gold(lake: Lake, city: str | None = None, even_if_empty: bool = False)
 def merge_late_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Land JSON files, merge them into Silver and Gold, and return the city-days they affect.
 
-    Only the Silver partitions that hold those files or days are read, and a damaged file there
-    stops the merge before it changes either table. Gold is updated first, from Silver as it is
-    about to be. In the other order, a stop between the two would forget which days the replaced
+    Only the Silver partitions that hold those files or days are read, and a damaged or empty file
+    there stops the merge before it changes either table. Gold is updated first, from Silver as it
+    is about to be. In the other order, a stop between the two would forget which days the replaced
     rows belonged to, and leave those days stale for good.
     """
-    lake.silver_air.finish_interrupted_update()
+    _finish_interrupted_updates(lake)
     with (
-        cleaning(lake, _file_feed(lake), lake.bronze_air.land(files)) as delivery,
+        cleaning(lake, file_feed(lake), lake.bronze_air.land(files)) as delivery,
         staged(delivery.rows.select(SILVER_KEYS).distinct()) as claimed,
     ):
-        replaced = silver_around(lake, claimed).join(claimed, SILVER_KEYS, "left_semi")
-        affected = stored(_dated(replaced.unionByName(delivery.rows), "city"))
-        survivors = silver_around(lake, affected).join(claimed, SILVER_KEYS, "left_anti")
-        update_gold(lake, affected, survivors.unionByName(delivery.rows))
+        changed = air_index.silver_of_files(lake, claimed).unionByName(delivery.rows)
+        dated = changed.withColumn("date", utc_date("timestamp"))
+        affected = stored(_city_days(dated, air_index.streamed_totals_of_files(lake, claimed)))
+        survivors = air_index.silver_of_days(lake, affected).join(claimed, SILVER_KEYS, "left_anti")
+        streamed = air_index.streamed_totals(lake, affected)
+        _update_gold(lake, affected, survivors.unionByName(delivery.rows), streamed)
         _store(lake, delivery.rows)
     return affected
 
 
-def silver_around(lake: Lake, keys: DataFrame) -> DataFrame:
-    """The rows of the Silver partitions that hold any of ``keys``: city-days, or files by city."""
-    silver = lake.silver_air
-    if not silver.exists():
-        return silver.no_rows()
-    places = _whereabouts(lake).read().join(keys, keys.columns, "left_semi")
-    return silver.read_partitions(silver.partition_sizes(places))
-
-
-def update_gold(lake: Lake, days: DataFrame, readings: DataFrame) -> None:
-    """Recompute the city-days ``days`` of Gold, given all their Silver ``readings``.
+def count_streamed(lake: Lake, documents: DataFrame, compact: bool = False) -> None:
+    """Bring Gold up to date with ``documents`` without storing their readings in Silver.
 
-    The files that only the daily stream has seen count too.
+    Only each file's totals are kept, in place of any earlier ones. As in a merge, Gold comes first,
+    and only the days concerned are read. With ``compact``, their small files are merged.
     """
-    streamed = lake.streamed_air_totals
-    totals = daily_totals(readings)
-    if streamed.exists():
-        in_months = streamed.read_partitions(streamed.partition_sizes(days))
-        unstored = in_months.join(readings.select(SILVER_KEYS).distinct(), SILVER_KEYS, "left_anti")
-        both = union_tables(totals, unstored).groupBy(*CITY_DAY, "pollutant")
-        totals = both.agg(*sums("total", "readings"))
-    refreshed = air_daily_from_totals(totals.join(days, CITY_DAY, "left_semi"))
-    lake.gold(GOLD_TABLE).load(refreshed, CITY_DAY, retired=days)
+    _finish_interrupted_updates(lake)
+    totals = lake.streamed_air_totals
+    with staged(daily_totals(clean_air(documents, lake.air_rules), ["source_file"])) as additions:
+        files = additions.select(SILVER_KEYS)
+        earlier = air_index.streamed_totals_of_files(lake, files)
+        days = _city_days(additions, earlier)
+        others = air_index.streamed_totals(lake, days).join(files, SILVER_KEYS, "left_anti")
+        _update_gold(lake, days, air_index.silver_of_days(lake, days), others.unionByName(additions))
+
+        kept = under_their_days(additions)
+        totals.upsert(kept, SILVER_KEYS, retired=under_their_days(earlier))
+        if compact:
+            totals.compact(only=totals.partition_sizes(kept))
 
 
 def build_report(lake: Lake) -> None:
@@ -136,34 +156,38 @@ def build_report(lake: Lake) -> None:
     write_reports(lake, tables)
 
 
-def _file_feed(lake: Lake) -> FileFeed:
-    return FileFeed(
-        "air",
-        parse=lambda files: parse_air_files(with_bronze_date(files)),
-        clean=lambda parsed: clean_air(air_documents(parsed), lake.air_rules),
-        keys=SILVER_KEYS,
-    )
+def _update_gold(lake: Lake, days: DataFrame, readings: DataFrame, streamed: DataFrame) -> None:
+    """Recompute the city-days ``days``, given all their Silver ``readings`` and streamed totals."""
+    # A correction in Silver outranks a streamed file even if it moves all readings to other days.
+    held = readings.unionByName(air_index.silver_of_files(lake, streamed.select(SILVER_KEYS)))
+    refreshed = air_daily_with_streamed(readings, streamed, held).join(days, CITY_DAY, "left_semi")
+    lake.gold(GOLD_TABLE).load(refreshed, CITY_DAY, retired=days)
+
+
+def _first_load(lake: Lake, readings: DataFrame) -> bool:
+    """If there is no Silver table yet, write ``readings`` as that in one pass, and say so."""
+    lake.silver_air.finish_interrupted_update()
+    if lake.silver_air.exists():
+        return False
+    lake.silver_air.overwrite(readings)
+    air_index.rebuild(lake)
+    return True
 
 
-def _store(lake: Lake, readings: DataFrame) -> None:
-    """Put ``readings`` into Silver, wherever the earlier rows of their files lie."""
-    silver, whereabouts = lake.silver_air, _whereabouts(lake)
-    files = readings.select(SILVER_KEYS).distinct()
-    earlier = whereabouts.read().join(files, SILVER_KEYS, "left_semi") if silver.exists() else None
-    writes = [
-        lambda: whereabouts.append(_dated(readings, *SILVER_KEYS, "bronze_date")),
-        lambda: silver.upsert(readings, SILVER_KEYS, retired=earlier),
-    ]
-    run_together(lake.spark, writes)
+def _store(lake: Lake, readings: DataFrame, retired: DataFrame | None = None) -> None:
+    """Put ``readings`` into Silver, in place of the rows of their own or the ``retired`` files."""
+    if _first_load(lake, readings):
+        return
+    files = (readings if retired is None else retired).select(SILVER_KEYS).distinct()
+    earlier = air_index.places_of_files(lake, files)
+    air_index.add(lake, readings)
+    lake.silver_air.upsert(readings, SILVER_KEYS, retired=earlier)
 
 
-def _whereabouts(lake: Lake) -> Table:
-    """The lake's ``air_whereabouts``, rebuilt first if Silver was written without them."""
-    table, silver = lake.air_whereabouts, lake.silver_air
-    if silver.exists() and not table.exists():
-        table.overwrite(_dated(silver.read(), *SILVER_KEYS, "bronze_date"))
-    return table
+def _finish_interrupted_updates(lake: Lake) -> None:
+    for table in (lake.silver_air, lake.streamed_air_totals):
+        table.finish_interrupted_update()
 
 
-def _dated(readings: DataFrame, *columns: str) -> DataFrame:
-    return readings.select(*columns, utc_date("timestamp").alias("date")).distinct()
+def _city_days(*tables: DataFrame) -> DataFrame:
+    return union_tables(*[table.select(CITY_DAY) for table in tables]).distinct()

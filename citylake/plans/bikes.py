@@ -23,10 +23,11 @@ GOLD_TABLES = {
     "desequilibre_ville": availability.town_imbalance,
 }
 
-_FILES = FileFeed(
+FILES = FileFeed(
     "bikes",
     parse=parse_bike_files,
-    clean=lambda parsed: clean_bikes(bike_rows(parsed)),
+    unpack=bike_rows,
+    clean=clean_bikes,
     claims=lambda parsed, cleaned: parsed.where(F.size("stations") > 0),
 )
 
@@ -60,8 +61,8 @@ def load_bronze(lake: Lake, wanted: DataFrame | None = None) -> dict[str, int]:
     unreadable or empty one changes nothing.
     """
     wanted = unloaded_files(lake, "bikes") if wanted is None else wanted
-    with cleaning(lake, _FILES, wanted) as delivery:
-        lake.silver_bikes.upsert(delivery.rows, _FILES.keys, retired=delivery.claimed)
+    with cleaning(lake, FILES, wanted) as delivery:
+        lake.silver_bikes.upsert(delivery.rows, FILES.keys, retired=delivery.claimed)
     return delivery.counts
 
 
@@ -79,13 +80,13 @@ def build_gold(lake: Lake, even_if_empty: bool = False) -> dict[str, str]:
     return skipping_damaged(lake, "gold_bikes", lake.silver_bikes, build)
 
 
-def build_daily(lake: Lake) -> None:
-    """Replace the bike figures by city and day that the cross table draws on."""
+def build_daily(lake: Lake) -> dict[str, str]:
+    """Replace the cross table's bike figures by city and day; returns the damaged files skipped."""
 
     def build(silver: Table) -> None:
         lake.daily_bikes.overwrite(bikes_city_daily(with_fill_rate(silver.read()), lake.cities))
 
-    skipping_damaged(lake, "daily_bikes", lake.silver_bikes, build)
+    return skipping_damaged(lake, "daily_bikes", lake.silver_bikes, build)
 
 
 def build_history(lake: Lake) -> None:

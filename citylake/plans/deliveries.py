@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.operators.audit import file_outcomes
+from citylake.operators.frames import union_tables
 from citylake.plans.lake import Lake
 from citylake.plans.steps import report_files
 from citylake.runtime import materialize
+from citylake.sources.bronze import folder_date
 from citylake.sources.paths import staged
 
 # While a file is cleaned, its name starts with a number of this many digits that orders versions.
@@ -21,12 +23,14 @@ _VERSION_DIGITS, _TIME_DIGITS = 9, 19
 class FileFeed:
     """How a feed's files become Silver rows.
 
-    ``parse`` reads the files and ``clean`` makes rows of them. A version replaces the earlier rows
-    that share ``keys`` with its ``claims``, which are picked from its parsed file or cleaned rows.
+    ``parse`` reads the files, ``unpack`` gives their raw rows, which are like those of the feed's
+    history, and ``clean`` makes Silver rows of those. A version replaces the earlier rows that
+    share ``keys`` with its ``claims``, which are picked from its parsed file or cleaned rows.
     """
 
     name: str
     parse: Callable[[DataFrame], DataFrame]
+    unpack: Callable[[DataFrame], DataFrame]
     clean: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = ("source_file",)
     claims: Callable[[DataFrame, DataFrame], DataFrame] = lambda parsed, cleaned: cleaned
@@ -41,9 +45,27 @@ class Delivery:
     counts: dict[str, int]
 
 
+def inventory(lake: Lake, feed: str) -> DataFrame:
+    """Every ``delivery`` of each ``source_file`` that Bronze holds, numbered from 1.
+
+    The rows of the history come first, and have a ``row_count``. A file has a ``name``, a
+    ``version`` and ``bytes``, and may be ``withdrawn``. No raw data is read.
+    """
+    withdrawn = lake.withdrawn_files(feed).read().select("name", "version").distinct()
+    files = lake.bronze[feed].listing().drop("folder")
+    files = files.join(withdrawn.withColumn("withdrawn", F.lit(True)), withdrawn.columns, "left")
+    history = lake.bronze_history(feed).files().groupBy("source_file")
+    in_order = Window.partitionBy("source_file").orderBy("version", "landed_ns", "name")
+    return (
+        union_tables(history.agg(F.sum("row_count").alias("row_count")), files)
+        .withColumn("delivery", F.row_number().over(in_order))
+        .withColumn("withdrawn", F.isnotnull("withdrawn"))
+    )
+
+
 def unloaded_files(lake: Lake, feed: str) -> DataFrame:
     """The ``name`` and ``version`` of each file in Bronze that Silver has not taken in yet."""
-    files = lake.bronze[feed].listing()
+    files = lake.bronze[feed].listing().select("name", "version")
     if lake.silver[feed].exists():
         files = files.join(lake.loaded_files(feed).read(), ["name", "version"], "left_anti")
     return materialize(files)
@@ -59,23 +81,64 @@ def forget_loaded_files(lake: Lake, feed: str) -> None:
 def cleaning(lake: Lake, feed: FileFeed, wanted: DataFrame) -> Iterator[Delivery]:
     """Clean the ``wanted`` Bronze files, and any later versions of them, for a block to store.
 
-    The files that give no rows are logged in ``skipped_files``. Only when the block has ended well
-    are the files recorded as loaded, so a load that is stopped is taken up again.
+    The files that give no rows are logged in ``skipped_files``: the bad ones, and those that a
+    later version has ``superseded`` or a rollback has ``withdrawn``. Only when the block has ended
+    well are the files recorded as loaded, so a load that is stopped is taken up again.
+    """
+    with _latest_versions(lake, feed, wanted) as (rows, claimed, outcomes):
+        withdrawn = lake.withdrawn_files(feed.name).read()
+        refused = withdrawn.join(wanted, ["name", "version"], "left_semi").select(
+            "source_file", F.lit("withdrawn").alias("status")
+        )
+        counts = _report(lake, feed.name, outcomes.unionByName(refused))
+        yield Delivery(rows, claimed, counts)
+    if counts:
+        lake.loaded_files(feed.name).append(wanted.hint("rebalance"))
+
+
+@contextmanager
+def rows_from_bronze(
+    lake: Lake, feed: FileFeed, choose: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """For a block, the Silver rows that Bronze alone gives: its history, corrected by its files.
+
+    ``choose`` picks the files to clean from a table of ``source_file`` and any ``bronze_date``.
     """
+    history, folder = lake.bronze_history(feed.name), lake.bronze[feed.name]
+    earliest = feed.clean(history.read(choose(history.files().drop("row_count"))))
+    if not folder.exists():
+        yield earliest
+        return
+    wanted = choose(folder.listing().withColumn("bronze_date", folder_date()))
+    with (
+        _latest_versions(lake, feed, wanted) as (rows, claimed, _),
+        staged(claimed.select(*feed.keys).distinct()) as corrected,
+    ):
+        yield rows.unionByName(earliest.join(corrected, corrected.columns, "left_anti"))
+
+
+@contextmanager
+def _latest_versions(
+    lake: Lake, feed: FileFeed, wanted: DataFrame
+) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """The rows that no later version replaces, all claimed keys, and each version's ``status``."""
     order = F.lpad("version", _VERSION_DIGITS, "0"), F.lpad("landed_ns", _TIME_DIGITS, "0")
-    files = lake.bronze[feed.name].read(wanted)
+    files = lake.bronze[feed.name].read(wanted, but=lake.withdrawn_files(feed.name).read())
     numbered = files.withColumn("source_file", F.concat(*order, "source_file"))
     with (
         staged(feed.parse(numbered)) as parsed,
-        staged(feed.clean(parsed)) as cleaned,
+        staged(feed.clean(feed.unpack(parsed))) as cleaned,
         staged(_superseded(feed.claims(parsed, cleaned), feed.keys)) as superseded,
     ):
-        latest = _unnumbered(cleaned).join(superseded, superseded.columns, "left_anti")
-        claimed = _unnumbered(feed.claims(parsed, cleaned))
-        counts = _report(lake, feed.name, _unnumbered(file_outcomes(parsed, cleaned)))
-        yield Delivery(latest.select(cleaned.columns), claimed, counts)
-    if counts:
-        lake.loaded_files(feed.name).append(wanted.hint("rebalance"))
+        latest = _unnumbered(cleaned).join(superseded, ["number", *feed.keys], "left_anti")
+        beaten = superseded.where("is_wholly").select("number", "source_file", "is_wholly")
+        status = F.when(F.col("is_wholly"), "superseded").otherwise(F.col("status"))
+        outcomes = (
+            _unnumbered(file_outcomes(parsed, cleaned))
+            .join(beaten.distinct(), ["number", "source_file"], "left")
+            .select("source_file", status.alias("status"))
+        )
+        yield latest.select(cleaned.columns), _unnumbered(feed.claims(parsed, cleaned)), outcomes
 
 
 def _unnumbered(rows: DataFrame) -> DataFrame:
@@ -85,10 +148,17 @@ def _unnumbered(rows: DataFrame) -> DataFrame:
 
 
 def _superseded(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The claims that a later version makes as well."""
-    latest = F.max("number").over(Window.partitionBy(*keys))
-    distinct = _unnumbered(claims.select(*keys).distinct()).withColumn("latest", latest)
-    return distinct.where(F.col("number") < F.col("latest")).drop("latest")
+    """The claims that a later version makes as well, and whether their file ``is_wholly`` so."""
+    is_outdated = F.col("number") < F.max("number").over(Window.partitionBy(*keys))
+    whole_file = Window.partitionBy("source_file", "number")
+    return (
+        _unnumbered(claims.select(*keys).distinct())
+        .repartition("source_file")
+        .withColumn("is_outdated", is_outdated)
+        .withColumn("is_wholly", F.every("is_outdated").over(whole_file))
+        .where("is_outdated")
+        .drop("is_outdated")
+    )
 
 
 def _report(lake: Lake, feed: str, outcomes: DataFrame) -> dict[str, int]:

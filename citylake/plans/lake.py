@@ -9,12 +9,14 @@ from citylake import schemas
 from citylake.domain import City
 from citylake.operators.air.clean import DEFAULT_RULES, AirRules
 from citylake.sources.bronze import BronzeFolder
+from citylake.sources.history import History
 from citylake.sources.paths import ScratchFolder
 from citylake.sources.table import Table
 
+# The day in a file's name, as text.
+SNAPSHOT_DAY = "regexp_substr(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+
 _SPLIT_BY_CITY = ("daily_aggregates", "merged_daily")
-_SNAPSHOT_DAY = "regexp_substr(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
-_BY_MONTH = {"partition_by": ["month"], "derived": {"month": "substr(string(date), 1, 7)"}}
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Lake:
 
     @property
     def bronze_bikes(self) -> BronzeFolder:
-        day = f"coalesce(concat('date=', {_SNAPSHOT_DAY}, '/'), '')"
+        day = f"coalesce(concat('date=', {SNAPSHOT_DAY}, '/'), '')"
         return BronzeFolder(self.spark, f"{self.root}/bronze/bikes", day, names_hold_folder=False)
 
     @property
@@ -70,9 +72,19 @@ class Lake:
         """The Bronze folders by feed."""
         return {"weather": self.bronze_weather, "bikes": self.bronze_bikes, "air": self.bronze_air}
 
-    def bronze_history(self, feed: str) -> Table:
+    def bronze_history(self, feed: str) -> History:
         """A feed's raw rows that came as a table. Any file of the same name is a later delivery."""
-        return self.table(f"bronze/history/{feed}", schemas.LANDED[schemas.FEED_TABLES[feed]])
+        schema = schemas.LANDED[schemas.FEED_TABLES[feed]]
+        return History(self.spark, f"{self.root}/bronze/history/{feed}", schema)
+
+    def withdrawn_files(self, feed: str) -> Table:
+        """The versions in Bronze that a rollback has set aside. They stay, but no load reads them."""
+        return self.table(
+            f"bronze/withdrawn/{feed}",
+            "source_file string, name string, version int",
+            partition_by=["shard"],
+            derived={"shard": "pmod(xxhash64(source_file), 4)"},
+        )
 
     @property
     def silver_weather(self) -> Table:
@@ -93,7 +105,7 @@ class Lake:
             "silver/bikes",
             schemas.SILVER_BIKES,
             partition_by=["snapshot_date"],
-            derived={"snapshot_date": _SNAPSHOT_DAY},
+            derived={"snapshot_date": SNAPSHOT_DAY},
             sort_by=["source_file", "row_no"],
         )
 
@@ -112,18 +124,29 @@ class Lake:
         return {"weather": self.silver_weather, "bikes": self.silver_bikes, "air": self.silver_air}
 
     @property
-    def air_whereabouts(self) -> Table:
-        """Which Silver air partitions hold, or once held, each file's readings of each day."""
-        schema = "source_file string, city string, bronze_date date, date date"
-        return self.table("index/air", schema, sort_by=["source_file"], **_BY_MONTH)
+    def air_other_days(self) -> Table:
+        """By ``date``, the Silver air partitions of other days that hold or held readings of it."""
+        schema = "city string, bronze_date date, date date"
+        return self.table("index/air/other_days", schema, partition_by=["date"])
+
+    @property
+    def air_misfiled(self) -> Table:
+        """By the day in their names, the files in Silver air that lie under another day."""
+        schema = "source_file string, city string, bronze_date date, named_day date"
+        return self.table("index/air/misfiled", schema, partition_by=["named_day"])
 
     @property
     def streamed_air_totals(self) -> Table:
-        """What each file that the daily air stream has seen adds to each city-day."""
+        """What each file that the daily air stream has seen adds to each city-day.
+
+        A row lies under the ``day`` of its date, and again under that in its file's name if that is
+        another, so it can be found from either.
+        """
         schema = """
             source_file string, city string, date date, pollutant string,
-            total decimal(38, 18), readings bigint"""
-        return self.table("live/air_file_totals", schema, sort_by=["source_file"], **_BY_MONTH)
+            total decimal(38, 18), readings bigint, day date"""
+        layout = {"partition_by": ["day"], "sort_by": ["source_file"]}
+        return self.table("live/air_file_totals", schema, **layout)
 
     @property
     def station_history(self) -> Table:
@@ -151,9 +174,17 @@ class Lake:
         return self.table(f"loaded/{feed}", "name string, version int")
 
     def damaged_files(self, job: str) -> Table:
-        """The log of the unreadable Silver files that a job, such as ``gold_air``, went without."""
+        """The log of the unreadable Silver files that a job, such as ``gold_air``, has met."""
         return self.table(f"damaged/{job}", "file string, error string, seen_at timestamp")
 
+    @property
+    def rollbacks(self) -> Table:
+        """The log of the files that rollbacks were asked for, and of what became of each."""
+        schema = """
+            feed string, source_file string, delivery int, status string, reason string,
+            seen_at timestamp"""
+        return self.table("rollbacks", schema)
+
     def table(self, name: str, schema: str, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 

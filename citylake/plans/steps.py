@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citylake.operators.audit import status_counts
 from citylake.plans.lake import Lake
 from citylake.runtime import run_together
-from citylake.sources.table import Table
+from citylake.sources.table import EmptyFileError, Table
 
 log = logging.getLogger("citylake")
 
@@ -32,21 +32,28 @@ def skipping_damaged(
 ) -> dict[str, str]:
     """Run ``build`` on a Silver table, and if it cannot read a file, again without all such files.
 
-    Returns those files with their errors, and logs them in ``lake.damaged_files(job)``. A sound
-    table is not searched for damage, and a damaged one is not changed.
+    Returns those files, empty ones included, with their errors, and logs them in
+    ``lake.damaged_files(job)``. A sound table is not searched for damage, and a damaged one is not
+    changed.
     """
     try:
         build(silver)
         return {}
-    except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error) or not (damaged := silver.damaged_files()):
+    except (EmptyFileError, Py4JJavaError, PySparkException) as error:
+        is_unreadable = isinstance(error, EmptyFileError) or "FAILED_READ_FILE" in str(error)
+        if not (is_unreadable and (damaged := silver.damaged_files())):
             raise
+    log_damage(lake, job, damaged)
+    build(silver.without(damaged))
+    return damaged
+
+
+def log_damage(lake: Lake, job: str, damaged: Mapping[str, str]) -> None:
+    """Name each file with its error in the log and in ``lake.damaged_files(job)``."""
     for file, problem in damaged.items():
-        log.warning("Job %s skips the damaged file %s: %s", job, file, problem)
+        log.warning("Job %s cannot read the file %s: %s", job, file, problem)
     entries = lake.spark.createDataFrame(list(damaged.items()), "file string, error string")
     lake.damaged_files(job).append(entries.coalesce(1).withColumn("seen_at", F.current_timestamp()))
-    build(silver.without(damaged))
-    return damaged
 
 
 def has_data(rows: DataFrame, what: str) -> bool:

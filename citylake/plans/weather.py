@@ -25,7 +25,7 @@ GOLD_TABLES = {
     "jours_extremes": climate.extreme_days,
 }
 
-_FILES = FileFeed("weather", parse_weather_files, lambda files: clean_weather(weather_lines(files)))
+FILES = FileFeed("weather", parse_weather_files, weather_lines, clean_weather)
 
 
 def download_missing(
@@ -71,8 +71,8 @@ def load_files(lake: Lake, files: DataFrame) -> dict[str, int]:
 def load_bronze(lake: Lake, wanted: DataFrame | None = None) -> dict[str, int]:
     """Clean the ``wanted`` Bronze files, by default all new ones, skipping those that are bad."""
     wanted = unloaded_files(lake, "weather") if wanted is None else wanted
-    with cleaning(lake, _FILES, wanted) as delivery:
-        lake.silver_weather.upsert(delivery.rows, _FILES.keys)
+    with cleaning(lake, FILES, wanted) as delivery:
+        lake.silver_weather.upsert(delivery.rows, FILES.keys)
     return delivery.counts
 
 
@@ -88,14 +88,14 @@ def build_gold(lake: Lake, even_if_empty: bool = False) -> dict[str, str]:
     return skipping_damaged(lake, "gold_weather", lake.silver_weather, build)
 
 
-def build_daily(lake: Lake, catalog: DataFrame) -> None:
-    """Replace the weather by city and day that the cross table draws on."""
+def build_daily(lake: Lake, catalog: DataFrame) -> dict[str, str]:
+    """Replace the cross table's weather by city and day; returns the damaged files skipped."""
 
     def build(silver: Table) -> None:
         stations = station_cities(catalog, lake.cities)
         lake.daily_weather.overwrite(weather_city_daily(silver.read(), stations))
 
-    skipping_damaged(lake, "daily_weather", lake.silver_weather, build)
+    return skipping_damaged(lake, "daily_weather", lake.silver_weather, build)
 
 
 def build_report(lake: Lake) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citylake.runtime import materialize, shuffle_tasks
 from citylake.sources.files import VERSION_MARK, FileStore, uri_path
 from citylake.sources.landed import stream_options
+from citylake.sources.listing import list_files
 from citylake.sources.paths import URI_ORIGIN, LakePath
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -80,22 +81,16 @@ class BronzeFolder:
         return self._write(texts, (b"[\n", b",\n", b"\n]\n"))
 
     def listing(self) -> DataFrame:
-        """The ``source_file``, ``name`` and ``version`` of every file, without opening any.
+        """Like ``read``, with each file's size in ``bytes`` instead of its content."""
+        files = list_files(self.spark, self.uri)
+        return self._named(files.select(*_name_and_version(F.col("path")), "bytes", "landed_ns"))
 
-        One task lists the top level; the folders that it finds are shared out among many.
-        """
-        schema = "stored string, is_file boolean"
-        top = self.spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, self.uri), schema)
-        shared_out = top.repartition(shuffle_tasks(self.spark), "stored")
-        entries = shared_out.mapInArrow(partial(_list_folders, self.uri), schema)
-        files = entries.where(F.col("is_file") & ~F.col("stored").rlike("(^|/)[._]"))
-        return self._named(files.select(*_name_and_version(F.col("stored")))).drop("folder")
-
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+    def read(self, wanted: DataFrame | None = None, but: DataFrame | None = None) -> DataFrame:
         """One row per version: ``source_file``, ``folder``, ``version``, ``content`` and more.
 
         With ``wanted``, only the files of each ``name`` from its lowest ``version`` there are
-        opened, and nothing is listed. A name without a version comes back with null content.
+        opened, and nothing is listed. A name without a version comes back with null content. The
+        names and versions in ``but`` are left out.
         """
         firsts = (
             (self.listing() if wanted is None else wanted)
@@ -103,8 +98,12 @@ class BronzeFolder:
             .groupBy("name")
             .agg(F.min("version"))
         )
+        if but is None:
+            requests = firsts.withColumn("left_out", F.lit(None).cast("array<int>"))
+        else:
+            requests = firsts.join(but.groupBy("name").agg(F.collect_set("version")), "name", "left")
         schema = "name string, version int, landed_ns bigint, content binary"
-        return self._as_text(firsts.mapInArrow(partial(_read_files, self.uri), schema))
+        return self._as_text(requests.mapInArrow(partial(_read_files, self.uri), schema))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Like ``read``, as a stream of the files that arrive."""
@@ -136,8 +135,12 @@ class BronzeFolder:
 
 def with_bronze_date(files: DataFrame) -> DataFrame:
     """The files that lie in a ``date=YYYY-MM-DD`` folder, with that ``bronze_date``."""
-    day = F.regexp_extract("folder", "(?:^|/)date=([^/]+)/", 1).try_cast("date")
-    return files.withColumn("bronze_date", day).where(F.isnotnull("bronze_date"))
+    return files.withColumn("bronze_date", folder_date()).where(F.isnotnull("bronze_date"))
+
+
+def folder_date() -> Column:
+    """The day in a file's ``folder``, if that names one."""
+    return F.regexp_extract("folder", "(?:^|/)date=([^/]+)/", 1).try_cast("date")
 
 
 def _name_and_version(stored: Column) -> list[Column]:
@@ -145,30 +148,16 @@ def _name_and_version(stored: Column) -> list[Column]:
     return [F.regexp_replace(stored, _VERSION, "").alias("name"), version.alias("version")]
 
 
-def _entry_batch(entries: dict[str, bool]) -> pa.RecordBatch:
-    columns = [pa.array(entries.keys(), pa.string()), pa.array(entries.values(), pa.bool_())]
-    return pa.record_batch(columns, ["stored", "is_file"])
-
-
-def _list_top(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _entry_batch(FileStore(uri).entries())
-
-
-def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store = FileStore(uri)
-    for batch in batches:
-        yield batch
-        for folder in batch["stored"].filter(pc.invert(batch["is_file"])).to_pylist():
-            yield _entry_batch(store.entries(folder, recursive=True))
-
-
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store = FileStore(uri)
-    for name, first in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+    requests = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for name, first, left_out in requests:
         if first is None:
             yield pa.record_batch([[name], [0], [0], [None]], _CONTENTS)
             continue
         for version, stored, landed_ns in store.versions(name, first):
+            if version in (left_out or ()):
+                continue
             with store.open(stored) as file:
                 yield pa.record_batch([[name], [version], [landed_ns], [file.read()]], _CONTENTS)
 

@@ -28,10 +28,10 @@ class FileStore:
     def holds(self, name: str) -> bool:
         return self._files.get_file_info(f"{self._root}/{name}").is_file
 
-    def entries(self, folder: str = "", recursive: bool = False) -> dict[str, bool]:
-        """For everything in ``folder``, by its path under the root, whether it is a file."""
+    def entries(self, folder: str, recursive: bool) -> dict[str, fs.FileInfo]:
+        """Everything in ``folder``, by its path under the root."""
         inside = fs.FileSelector(f"{self._root}/{folder}".rstrip("/"), True, recursive)
-        return {e.path[len(self._root) + 1 :]: e.is_file for e in self._files.get_file_info(inside)}
+        return {e.path[len(self._root) + 1 :]: e for e in self._files.get_file_info(inside)}
 
     def open(self, name: str) -> pa.NativeFile:
         return self._files.open_input_file(f"{self._root}/{name}")

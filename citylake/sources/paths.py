@@ -1,9 +1,13 @@
 """Listings, marker files and scratch folders, on any file system that Spark can reach."""
 
+import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from copy import copy
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +22,12 @@ _FOR_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, the tables being stored right now, and its own choice of the setting above.
+_writers, _own_settings, _settings_lock = Counter(), {}, threading.Lock()
+
+_stored_folders: "WeakKeyDictionary[DataFrame, ScratchFolder]" = WeakKeyDictionary()
+_intermediates: "ContextVar[list[ScratchFolder]]" = ContextVar("intermediates")
+
 
 class LakePath:
     """A path in the session's Hadoop file systems. ``str()`` gives its qualified URI."""
@@ -65,13 +75,20 @@ class LakePath:
 
     def create(self, text: str = "") -> None:
         """Make this new file appear whole, or not at all."""
-        draft = self._at(f"{self}.{uuid.uuid4().hex}.tmp")
+        self._draft(text).rename(self)
+
+    def rewrite(self, text: str) -> None:
+        """Like ``create``, also if the file exists."""
+        self._draft(text).replace(self)
+
+    def _draft(self, text: str) -> "LakePath":
+        draft = self._at(f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}.tmp")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(self)
+        return draft
 
     def rename(self, target: "LakePath") -> None:
         if not self._files.rename(self._path, target._path):
@@ -104,6 +121,23 @@ class ScratchFolder:
         self._own._files.deleteOnExit(self._own._path)
 
 
+def empty_files(scan: DataFrame) -> list[str]:
+    """The files of zero bytes under a plain scan, which Spark would pass over without a word.
+
+    This looks at the listing that the scan will use, so nothing is listed twice, and it goes
+    through the files only if the scan is about to leave some out.
+    """
+    plan = scan._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    listed = plan.relation().location().allFiles()
+    if listed.size() == plan.selectedPartitions().totalNumberOfFiles():
+        return []
+    files, empty = listed.iterator(), []
+    while files.hasNext():
+        if (file := files.next()).getLen() == 0:
+            empty.append(file.getPath().toUri().toString())
+    return sorted(empty)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows``, computed once and kept as Parquet in the shared folder for the length of a block.
@@ -119,18 +153,59 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once and kept as Parquet in the shared folder until the application ends.
+    """``rows``, computed once and kept as Parquet in the shared folder.
 
     This cuts their lineage, and tells the planner their true size. Nothing can need the shuffles
-    behind them again, so Spark is asked to free those as soon as the table is written.
+    behind them again, so Spark is asked to free those as soon as the table is written. The table
+    lasts until ``release``, the end of an enclosing ``stored_result`` or that of the application.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark)
     folder.remove_on_exit()
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    _intermediates.get([]).append(folder)
+    with _freeing_shuffles(spark):
         rows.write.options(**_FOR_LARGE_ROWS).parquet(f"{folder}/rows", compression="zstd")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _stored_folders[table] = folder
+    return table
+
+
+def stored_result(compute: Callable[..., DataFrame], *args) -> DataFrame:
+    """``stored(compute(*args))``, without the tables that this thread stored on the way there."""
+    held = []
+    try:
+        scope = _intermediates.set(held)
+        try:
+            rows = compute(*args)
+        finally:
+            _intermediates.reset(scope)
+        return stored(rows)
+    finally:
+        for folder in held:
+            folder.remove()
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``stored`` that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _stored_folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Blocks in several threads may overlap; the last to end restores the session's setting."""
+    session = spark._jsparkSession.sessionUUID()
+    with _settings_lock:
+        if not _writers[session]:
+            _own_settings[session] = spark.conf.get(_FREE_SHUFFLE_FILES)
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        _writers[session] += 1
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        with _settings_lock:
+            _writers[session] -= 1
+            if not _writers[session]:
+                del _writers[session]
+                spark.conf.set(_FREE_SHUFFLE_FILES, _own_settings.pop(session))

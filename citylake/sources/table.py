@@ -9,10 +9,10 @@ import math
 import re
 import secrets
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from citylake import schemas
 from citylake.runtime import shuffle_tasks
 from citylake.sources.files import FileStore, uri_path
-from citylake.sources.paths import URI_ORIGIN, LakePath, ScratchFolder, staged
+from citylake.sources.listing import list_files
+from citylake.sources.paths import URI_ORIGIN, LakePath, ScratchFolder, empty_files, staged
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 4_000_000
 COMPACT_FILE_BYTES = 128 << 20
+ZERO_BYTES = "The Parquet file has zero bytes."
 
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str, ...]
@@ -41,13 +43,17 @@ class NoDataError(RuntimeError):
     """A job needs a table that holds no readable rows."""
 
 
+class EmptyFileError(RuntimeError):
+    """A table has a file of zero bytes, whose rows are lost: no writer leaves such a file."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with a declared schema.
 
     ``partition_by`` names columns of the schema or of ``derived``, which maps the names of columns
-    that exist only as folders to the SQL expressions that give them. A damaged file is an error,
-    unless it is among the ``skipped`` files that ``read`` passes over.
+    that exist only as folders to the SQL expressions that give them. A damaged or empty file is an
+    error, unless it is among the ``skipped`` files that reads pass over.
     """
 
     spark: SparkSession
@@ -74,10 +80,7 @@ class Table:
             return self.no_rows()
         if (self._updates / "pending").exists():
             log.warning("An update of %s is unfinished; repeat it if it has stopped.", self.path)
-        rows = self._reader().parquet(self.path)
-        if self.skipped:
-            path = F.regexp_replace("_metadata.file_path", URI_ORIGIN, "")
-            rows = rows.where(~path.isin([uri_path(file) for file in self.skipped]))
+        rows = self._scan([self.path])
         return (rows if where is None else rows.where(where)).select(self.columns)
 
     def require(self, where: Column | None = None) -> DataFrame:
@@ -91,15 +94,22 @@ class Table:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def damaged_files(self) -> dict[str, str]:
-        """Read every file through on the executors, and return the error of each that fails."""
-        files = pa.table({"file": pa.array(self.read().inputFiles(), pa.string())})
-        tasks = shuffle_tasks(self.spark)
-        shared_out = self.spark.createDataFrame(files).repartition(tasks, "file")
-        check = partial(_check_files, str(self._folder))
-        return dict(sorted(shared_out.mapInArrow(check, "file string, error string").collect()))
+        """List and read through every file on the executors; return the error of each that fails."""
+        if not self.exists():
+            return {}
+        uri = str(self._folder)
+        files = list_files(self.spark, uri, len(self.partition_by))
+        shared_out = files.repartition(shuffle_tasks(self.spark), "path")
+        damaged = shared_out.mapInArrow(partial(_check_files, uri), "file string, error string")
+        return dict(sorted(damaged.collect()))
+
+    def partition_of(self, file: str) -> Partition:
+        """The partition of a file that ``damaged_files`` has named."""
+        folders = _plain_path(file).split("/")[-len(self.partition_by) - 1 : -1]
+        return tuple(unquote(folder.partition("=")[2]) for folder in folders)
 
     def without(self, files: Iterable[str]) -> "Table":
-        """This table with ``files``, as named by ``damaged_files``, left out of ``read``."""
+        """This table with ``files``, as named by ``damaged_files``, left out of its reads."""
         return replace(self, skipped=tuple(files))
 
     def overwrite(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
@@ -139,29 +149,34 @@ class Table:
             touched.update(self.partition_sizes(retired))
         rewritten = self._replace_outdated(touched, outdated, rows) if self.exists() else set()
         if rest := {part: size for part, size in sizes.items() if part not in rewritten}:
-            self.append(rows.where(~self._lies_in(rewritten)), rest)
+            self.append(rows.where(~self.lies_in(rewritten)), rest)
 
-    def compact(self, file_bytes: int = COMPACT_FILE_BYTES) -> int:
+    def compact(
+        self, file_bytes: int = COMPACT_FILE_BYTES, only: Iterable[Partition] | None = None
+    ) -> int:
         """Merge small files into as few of ``file_bytes`` as fit; returns in how many partitions.
 
-        A partition that has no more files than that is left alone. No row changes, even if the
-        compaction is stopped and repeated.
+        A partition that has no more files than that is left alone, and with ``only``, no other is
+        looked at. No row changes, even if the compaction is stopped and repeated.
         """
         self.finish_interrupted_update()
         wanted = {
             partition: fewest
-            for partition, (files, size) in self.file_counts().items()
+            for partition, (files, size) in self.file_counts(only).items()
             if files > (fewest := math.ceil(size / file_bytes))
         }
         if wanted:
             self.replace_partitions(wanted, self.read_partitions(wanted), files=wanted)
         return len(wanted)
 
-    def file_counts(self) -> dict[Partition, tuple[int, int]]:
-        """For each partition, the number of files that hold rows, and their bytes."""
-        if not self.exists():
+    def file_counts(
+        self, only: Iterable[Partition] | None = None
+    ) -> dict[Partition, tuple[int, int]]:
+        """For all partitions or ``only`` some, the number of files with rows, and their bytes."""
+        folders = [self.path] if only is None else self._existing_folders(only)
+        if not (folders and self.exists()):
             return {}
-        files = self._reader().parquet(self.path).select(
+        files = self._scan(folders).select(
             F.struct(*self._partition_values()).alias("partition"),
             "_metadata.file_path",
             "_metadata.file_size",
@@ -179,12 +194,28 @@ class Table:
 
         An unreadable file is an error here: an update must not mistake it for an empty one.
         """
-        root = self._folder
-        paths = [root / self._subfolder(partition) for partition in partitions]
-        folders = [str(path) for path in paths if path.exists()]
-        if not folders:
-            return self.no_rows()
-        return self._reader().option("basePath", self.path).parquet(*folders).select(self.columns)
+        folders = self._existing_folders(partitions)
+        return self._scan(folders).select(self.columns) if folders else self.no_rows()
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The rows of the partitions in which ``rows`` belong."""
+        return self.read_partitions(self.partition_sizes(rows) if self.exists() else ())
+
+    def lies_in(self, partitions: Iterable[Partition]) -> Column:
+        """Whether a row belongs in one of ``partitions``."""
+        return self.may_lie_in(partitions, self.columns)
+
+    def may_lie_in(self, partitions: Iterable[Partition], known: Collection[str]) -> Column:
+        """Like ``lies_in``, as far as the ``known`` columns of a row can tell."""
+        unknown = set(self.columns) - set(known)
+        levels = [
+            level
+            for level, name in enumerate(self.partition_by)
+            if unknown.isdisjoint(re.findall(r"\w+", self.derived.get(name, name)))
+        ]
+        values = self._partition_values()
+        wanted = {"/".join(partition[level] for level in levels) for partition in partitions}
+        return F.concat_ws("/", *[values[level] for level in levels]).isin(sorted(wanted))
 
     def replace_partitions(
         self,
@@ -248,7 +279,7 @@ class Table:
             stale = set(self.partition_sizes(stored.join(keys, keys.columns, "left_semi")))
             if not stale:
                 return stale
-            is_stale = self._lies_in(stale)
+            is_stale = self.lies_in(stale)
             survivors = stored.where(is_stale).join(keys, keys.columns, "left_anti")
             arrivals = rows.where(is_stale).select(self.columns)
             if survivors.isEmpty():
@@ -291,8 +322,21 @@ class Table:
         values = [F.expr(self.derived.get(name, name)) for name in self.partition_by]
         return [F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)) for value in values]
 
-    def _lies_in(self, partitions: Iterable[Partition]) -> Column:
-        return F.concat_ws("/", *self._partition_values()).isin(["/".join(p) for p in partitions])
+    def _existing_folders(self, partitions: Iterable[Partition]) -> list[str]:
+        root = self._folder
+        paths = (root / self._subfolder(partition) for partition in partitions)
+        return [str(path) for path in paths if path.exists()]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._reader().option("basePath", self.path).parquet(*folders)
+        skipped = {_plain_path(file) for file in self.skipped}
+        if empty := [file for file in empty_files(rows) if _plain_path(file) not in skipped]:
+            raise EmptyFileError(f"These files of {self.path} have zero bytes: {', '.join(empty)}")
+        if not skipped:
+            return rows
+        encoded = F.regexp_replace("_metadata.file_path", URI_ORIGIN, "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return rows.where(~path.isin(sorted(skipped)))
 
     def _laid_out(self, rows: DataFrame, files: Sizes | None) -> DataFrame:
         """The rows shared out so that a small partition gets one file and a large one many tasks.
@@ -331,13 +375,24 @@ def _files_for(sizes: Sizes) -> Sizes:
     return {partition: math.ceil(rows / ROWS_PER_FILE) for partition, rows in sizes.items()}
 
 
+def _plain_path(file: str) -> str:
+    return unquote(uri_path(file))
+
+
 def _check_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, (scheme, host, *_) = FileStore(uri), urlsplit(uri)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        if error := _read_error(store, file["path"]) if file["bytes"] else ZERO_BYTES:
+            path = quote(f"{uri_path(uri)}/{file['path']}", safe="/=")
+            yield pa.record_batch({"file": [f"{scheme}://{host}{path}"], "error": [error]})
+
+
+def _read_error(store: FileStore, name: str) -> str | None:
     """A file that cannot even be opened is not damaged but out of reach, and fails the task."""
-    store = FileStore(uri)
-    for file in (file for batch in batches for file in batch["file"].to_pylist()):
-        with store.open(unquote(uri_path(file))[len(uri_path(uri)) + 1 :]) as stream:
-            try:
-                for _ in pq.ParquetFile(stream, page_checksum_verification=True).iter_batches():
-                    pass
-            except (OSError, pa.ArrowException) as error:
-                yield pa.record_batch({"file": [file], "error": [str(error)]})
+    with store.open(name) as stream:
+        try:
+            for _ in pq.ParquetFile(stream, page_checksum_verification=True).iter_batches():
+                pass
+        except (OSError, pa.ArrowException) as error:
+            return str(error)
+    return None

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citylake.operators.air.clean import clean_air
-from citylake.operators.air.levels import daily_totals
 from citylake.operators.frames import where_present
 from citylake.plans import air
 from citylake.plans.lake import Lake
-from citylake.sources.paths import staged
 from citylake.sources.table import NoDataError, Table
 from citylake.streaming.sinks import fold, live_table, start, start_loading
 
@@ -45,12 +43,7 @@ def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) ->
         raise NoDataError("Gold air holds days whose readings are not in Silver. Load those first.")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(daily_totals(clean_air(batch, lake.air_rules), ["source_file"])) as additions:
-            totals.upsert(additions, air.SILVER_KEYS)
-            days = additions.select(air.CITY_DAY).distinct()
-            air.update_gold(lake, days, air.silver_around(lake, days))
-        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
-            totals.compact()
+        air.count_streamed(lake, batch, compact=(batch_id + 1) % _BATCHES_PER_COMPACTION == 0)
 
     return start(lake, "air_daily", documents, write_batch, continuous)
 
