@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+MICROS_PER_SECOND = 1_000_000
 
 _ISO_CLOCK = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d"
 _POLL_TIME = r"^\d{4}-\d\d-\d\dT\d\d([-:])\d\d\1\d\dZ\z"
@@ -42,6 +43,17 @@ def floor_time(time: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)
 
 
+def period_start(micros: Column, length: int) -> Column:
+    """Like ``floor_time``, for a time and a ``length`` in microseconds."""
+    return micros - F.pmod(micros, F.lit(length))
+
+
+def periods_between(first: Column, last: Column, length: int) -> Column:
+    """A generator of the ``period_start`` of each period that a span overlaps."""
+    bounds = period_start(first, length), period_start(last, length)
+    return F.explode(F.sequence(*bounds, F.lit(length)))
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of ``time``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.functions.times import DAY, HOUR
-
-_MICROS = 1_000_000
+from citylake.functions.times import DAY, HOUR, MICROS_PER_SECOND, period_start, periods_between
 
 
 def join_latest(
@@ -28,33 +26,23 @@ def join_latest(
     the few spans that overlap their slot.
     """
     columns = [name for name in states.columns if name not in on]
-    day, slot = DAY * _MICROS, slot_seconds * _MICROS
+    day, slot = DAY * MICROS_PER_SECOND, slot_seconds * MICROS_PER_SECOND
     observed = F.unix_micros(state_time)
-    expires = observed + max_age_seconds * _MICROS
+    expires = observed + max_age_seconds * MICROS_PER_SECOND
     superseded = F.lead(observed).over(Window.partitionBy(*on, "_day").orderBy(state_time))
     first, last = F.col("_first"), F.col("_last")
     spans = (
-        states.withColumn("_day", _periods(observed, expires, day))
+        states.withColumn("_day", periods_between(observed, expires, day))
         .withColumn("_first", F.greatest(observed, "_day"))
         .withColumn("_last", F.least(expires, superseded - 1, F.col("_day") + (day - 1)))
         .where(first <= last)
-        .withColumn("_slot", _periods(first, last, slot))
+        .withColumn("_slot", periods_between(first, last, slot))
         .withColumnsRenamed({name: f"_{name}" for name in on})
     )
     asked = F.unix_micros("timestamp")
     matches = [
         *[F.col(name) == F.col(f"_{name}") for name in on],
-        _period_start(asked, slot) == F.col("_slot"),
+        period_start(asked, slot) == F.col("_slot"),
         asked.between(first, last),
     ]
     return events.join(spans, matches, "left").select(*events.columns, *columns)
-
-
-def _period_start(micros: Column, length: int) -> Column:
-    return micros - F.pmod(micros, F.lit(length))
-
-
-def _periods(first: Column, last: Column, length: int) -> Column:
-    """A generator of the start of each period of ``length`` that a span overlaps."""
-    bounds = _period_start(first, length), _period_start(last, length)
-    return F.explode(F.sequence(*bounds, F.lit(length)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.operators.frames import stack_named
-from citylake.operators.weather import clean, climate, report, rollups, stations
+from citylake.operators.weather import clean, climate, report, rollups, series, stations
 from citylake.plans import weather as jobs
 from citylake.plans.lake import Lake
 from citylake.queries import inputs
@@ -156,6 +156,11 @@ def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.weather_spells(extreme_days_by_station(spark, data_dir))
 
 
+def weather_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's weather at every full hour, with gaps of up to six hours filled in."""
+    return series.hourly_series(inputs.weather(spark, data_dir))
+
+
 def weather_station_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued station with the nearest city within 30 km."""
     return stations.station_cities(read_landed(spark, data_dir, "station_catalog"))

@@ -229,3 +229,32 @@ WEATHER_CITY_DAILY = f"""
                  avg(visibility) AS avg_visibility,
                  coalesce(max(precipitation) > 0, false) AS is_rainy
           FROM ({CITY_WEATHER}) GROUP BY ALL)"""
+
+_SMOOTH = ("temperature", "wind_speed", "pressure", "visibility")
+_BY_MEASURE = ", ".join(f"max(value) FILTER (measure = '{name}') AS {name}" for name in _SMOOTH)
+
+WEATHER_HOURLY_SERIES = f"""
+    WITH readings AS (
+        SELECT station_id, timestamp, measure, round(arg_min(value, source_file) * 10) AS tenths
+        FROM (SELECT *, unnest({list(_SMOOTH)}) AS measure,
+                     unnest([{", ".join(_SMOOTH)}]) AS value
+              FROM ({WEATHER_SILVER}))
+        WHERE value IS NOT NULL GROUP BY ALL),
+    hours AS (
+        SELECT DISTINCT station_id, measure,
+               date_trunc('hour', timestamp) + to_hours(later) AS hour_start
+        FROM readings, range(7) AS steps(later)),
+    points AS (
+        SELECT hours.*, epoch_us(hour_start) - epoch_us(a.timestamp) AS since,
+               epoch_us(b.timestamp) - epoch_us(hour_start) AS until,
+               if(since = 0, a.tenths, (a.tenths * until + b.tenths * since) / (since + until)) / 10
+                   AS value
+        FROM hours
+        ASOF JOIN readings a ON a.station_id = hours.station_id AND a.measure = hours.measure
+                            AND a.timestamp <= hour_start
+        ASOF JOIN readings b ON b.station_id = hours.station_id AND b.measure = hours.measure
+                            AND b.timestamp >= hour_start
+        WHERE b.timestamp - a.timestamp <= INTERVAL 6 HOURS)
+    SELECT station_id, hour_start, {_BY_MEASURE},
+           (count(*) FILTER (since > 0))::INT AS interpolated_count
+    FROM points GROUP BY ALL"""
