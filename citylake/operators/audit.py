@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citylake.functions.numbers import TENTHS, decimal_sum, scaled
 from citylake.operators.frames import one_row_each, stack_named
 
 
@@ -43,6 +44,17 @@ def with_origin(files: DataFrame, history: DataFrame, deliveries: DataFrame) ->
     return marked.select("source_file", origin.alias("origin"), *files.drop("source_file").columns)
 
 
+def control_totals(feed: str, silver: DataFrame, by: Column | str = "source_file") -> DataFrame:
+    """The ``row_count`` and the exact ``value_sum`` of a feed's main measure, for reconciling."""
+    totals = {
+        "weather": F.sum(scaled("temperature", TENTHS)) / TENTHS,
+        "bikes": F.sum(F.col("bikes_available").cast("decimal(19, 0)")),
+        "air": decimal_sum(F.col("value")),
+    }
+    figures = F.count("*").alias("row_count"), totals[feed].cast("double").alias("value_sum")
+    return silver.groupBy(by).agg(*figures)
+
+
 def document_sizes(documents: DataFrame) -> DataFrame:
     """The number of sites, sensors and values in each air document."""
     sites = F.coalesce("results", F.array())

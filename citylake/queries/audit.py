@@ -10,6 +10,9 @@ from citylake.operators.bikes import clean as bikes
 from citylake.operators.frames import stack_named
 from citylake.operators.outages import outages
 from citylake.operators.weather import clean as weather
+from citylake.plans.deliveries import inventory
+from citylake.plans.lake import Lake
+from citylake.plans.refresh import Feeds, land_files, land_history
 from citylake.plans.steps import report_files
 from citylake.queries import inputs
 from citylake.queries.bikes import bike_city_daily
@@ -27,6 +30,15 @@ def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files
 
 
+def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the history and the delivered files, and list every delivery that Bronze then holds."""
+    lake = Lake.scratch(spark)
+    land_history(lake, Feeds.landed(spark, data_dir))
+    land_files(lake, inputs.delivered_files(spark, data_dir))
+    held = stack_named("feed", {feed: inventory(lake, feed) for feed in lake.bronze})
+    return held.select("feed", "source_file", "delivery", "row_count", "bytes")
+
+
 def delivery_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered files of each feed were cleaned, empty, unreadable or ignored."""
     return audit.status_counts(_file_outcomes(spark, data_dir), by=["feed"])

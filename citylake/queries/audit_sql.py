@@ -1,5 +1,6 @@
 """The audit queries in DuckDB SQL, over views named after the landed tables."""
 
+from citylake import schemas
 from citylake.queries import air_sql, bikes_sql, weather_sql
 
 
@@ -30,6 +31,18 @@ BRONZE_FILE_AUDIT = " UNION ALL ".join(
     ]
 )
 
+BRONZE_INVENTORY = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, source_file, 1 AS delivery, count(*) AS row_count,
+           NULL::BIGINT AS bytes
+    FROM {history} GROUP BY source_file
+    UNION ALL
+    SELECT '{feed}', source_file, if(source_file IN (SELECT source_file FROM {history}), 2, 1),
+           NULL, strlen(content)
+    FROM {schemas.FILE_TABLES[feed]} WHERE content IS NOT NULL"""
+    for feed, history in schemas.FEED_TABLES.items()
+)
+
 DELIVERY_STATUS_COUNTS = f"""
     SELECT feed, status, count(*) AS file_count FROM ({BRONZE_FILE_AUDIT}) GROUP BY ALL"""
 

@@ -1,14 +1,9 @@
 """Queries that relate the three feeds to each other."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from citylake import schemas
-from citylake.functions.numbers import TENTHS, decimal_sum, scaled
 from citylake.operators.air.levels import air_city_hourly, air_daily
-from citylake.operators.audit import with_origin
+from citylake.operators.audit import control_totals, with_origin
 from citylake.operators.bikes.rollups import bikes_city_hourly, moves_city_hourly
 from citylake.operators.bikes.series import station_series
 from citylake.operators.cross import daily, exposure, hourly, routes
@@ -17,7 +12,8 @@ from citylake.operators.weather.rollups import weather_city_hourly, weather_city
 from citylake.plans import air as air_jobs
 from citylake.plans import cross as jobs
 from citylake.plans.lake import Lake
-from citylake.plans.refresh import Feeds, land_history, refresh, table_sizes
+from citylake.plans.refresh import Feeds, land_files, land_history, refresh, table_sizes
+from citylake.plans.rollback import roll_back
 from citylake.queries import inputs
 from citylake.queries.bikes import bike_city_daily
 from citylake.queries.weather import weather_city_daily
@@ -38,30 +34,40 @@ def lake_redelivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The figures are those of Silver after the last step, a full refresh from Bronze alone.
     """
-    lake, history = Lake.scratch(spark), Feeds.landed(spark, data_dir)
-    from_bronze = Feeds(history.catalog)
-    land_history(lake, history)
-    refresh(lake, from_bronze)
-
-    files = {feed: read_landed(spark, data_dir, name) for feed, name in schemas.FILE_TABLES.items()}
-    run_together(spark, [partial(lake.bronze[feed].land, files[feed]) for feed in files])
-    refresh(lake, from_bronze)
-    refresh(lake, from_bronze, reload=True)
-
-    totals = {
-        "weather": F.sum(scaled("temperature", TENTHS)) / TENTHS,
-        "bikes": F.sum(F.col("bikes_available").cast("decimal(19, 0)")),
-        "air": decimal_sum(F.col("value")),
-    }
+    history, files = Feeds.landed(spark, data_dir), inputs.delivered_files(spark, data_dir)
+    lake = _updated_lake(spark, history, files)
+    refresh(lake, Feeds(history.catalog), reload=True)
 
     def summary(feed: str) -> DataFrame:
-        figures = F.count("*").alias("row_count"), totals[feed].cast("double").alias("value_sum")
-        per_file = lake.silver[feed].read().groupBy("source_file").agg(*figures)
+        per_file = control_totals(feed, lake.silver[feed].read())
         return with_origin(per_file, history.by_name[feed], files[feed])
 
     return stack_named("feed", {feed: summary(feed) for feed in files})
 
 
+def lake_correction_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the lake, undo every redelivery, and sum up each file before and after.
+
+    The later figures are those of Silver after a full refresh from Bronze alone.
+    """
+    history, files = Feeds.landed(spark, data_dir), inputs.delivered_files(spark, data_dir)
+    lake = _updated_lake(spark, history, files)
+
+    def figures(moment: str) -> DataFrame:
+        totals = {feed: control_totals(feed, table.read()) for feed, table in lake.silver.items()}
+        names = {"row_count": f"rows_{moment}", "value_sum": f"sum_{moment}"}
+        return stack_named("feed", totals).withColumnsRenamed(names)
+
+    def redelivered(feed: str) -> DataFrame:
+        return lake.bronze_history(feed).files().join(files[feed], "source_file", "left_semi")
+
+    before = stored(figures("before"))
+    roll_back(lake, {feed: redelivered(feed) for feed in files}, history.catalog)
+    refresh(lake, Feeds(history.catalog), reload=True)
+    both = before.join(figures("after"), ["feed", "source_file"], "full")
+    return both.fillna({"rows_before": 0, "rows_after": 0})
+
+
 def cross_city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the written daily air, weather and bike tables into the cross table, and return it."""
     return _lake_with_cross(spark, data_dir).gold(jobs.GOLD_TABLE).read()
@@ -142,9 +148,21 @@ def street_pollution_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_exposure_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every requested trip, the streets that meet the least fine particles on its day."""
+    """For every requested trip, its cleanest and its shortest route on that day."""
     trips, air = read_landed(spark, data_dir, "route_requests"), inputs.street_air(spark, data_dir)
-    return routes.low_exposure_routes(trips, *_street_map(spark, data_dir), air)
+    found = routes.low_exposure_routes(trips, *_street_map(spark, data_dir), air)
+    marked = routes.with_peaks(found, air_daily(inputs.air(spark, data_dir)))
+    return marked.select("trip_id", "status", "peak", *routes.ROUTE_COLUMNS)
+
+
+def _updated_lake(spark: SparkSession, history: Feeds, files: dict[str, DataFrame]) -> Lake:
+    """A lake that was built from its Bronze history, and has then taken in the delivered files."""
+    lake = Lake.scratch(spark)
+    land_history(lake, history)
+    refresh(lake, Feeds(history.catalog))
+    land_files(lake, files)
+    refresh(lake, Feeds(history.catalog))
+    return lake
 
 
 def _street_map(spark: SparkSession, data_dir: str) -> list[DataFrame]:

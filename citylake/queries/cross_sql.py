@@ -187,19 +187,48 @@ LAKE_FULL_REFRESH = " UNION ALL ".join(
     ]
 )
 
+_FIRST_SILVER = {
+    "weather": weather_sql.WEATHER_SILVER,
+    "bikes": bikes_sql.BIKE_SILVER,
+    "air": AIR_SILVER,
+}
+_UPDATED_FEEDS = [
+    ("weather", "weather_obs", "weather_archive", "temperature", WEATHER_SILVER_UPSERT),
+    ("bikes", "bike_readings", "bike_files", "bikes_available", bikes_sql.BIKE_SILVER_UPSERT),
+    ("air", "air_snapshots", "air_files", "value", MERGED_AIR_SILVER),
+]
+
+
+def _file_totals(silver: str, measure: str) -> str:
+    return f"""
+        SELECT source_file, count(*) AS row_count, {exact_sum(measure)}::DOUBLE AS value_sum
+        FROM ({silver}) GROUP BY source_file"""
+
+
 LAKE_REDELIVERY_REFRESH = " UNION ALL ".join(
     f"""
     SELECT '{feed}' AS feed, source_file,
            CASE WHEN source_file NOT IN (SELECT source_file FROM {files}) THEN 'landed'
                 WHEN source_file NOT IN (SELECT source_file FROM {history}) THEN 'new'
                 ELSE 'redelivered' END AS origin,
-           count(*) AS row_count, {exact_sum(measure)}::DOUBLE AS value_sum
-    FROM ({silver}) GROUP BY source_file"""
-    for feed, history, files, measure, silver in [
-        ("weather", "weather_obs", "weather_archive", "temperature", WEATHER_SILVER_UPSERT),
-        ("bikes", "bike_readings", "bike_files", "bikes_available", bikes_sql.BIKE_SILVER_UPSERT),
-        ("air", "air_snapshots", "air_files", "value", MERGED_AIR_SILVER),
-    ]
+           row_count, value_sum
+    FROM ({_file_totals(updated, measure)})"""
+    for feed, history, files, measure, updated in _UPDATED_FEEDS
+)
+
+LAKE_CORRECTION_ROLLBACK = " UNION ALL ".join(
+    f"""(
+    WITH updated AS MATERIALIZED ({_file_totals(updated, measure)}),
+    undone AS (SELECT source_file FROM {history} INTERSECT SELECT source_file FROM {files}),
+    restored AS (
+        FROM updated ANTI JOIN undone USING (source_file)
+        UNION ALL FROM ({_file_totals(_FIRST_SILVER[feed], measure)})
+                  SEMI JOIN undone USING (source_file))
+    SELECT '{feed}' AS feed, source_file,
+           coalesce(updated.row_count, 0) AS rows_before, updated.value_sum AS sum_before,
+           coalesce(restored.row_count, 0) AS rows_after, restored.value_sum AS sum_after
+    FROM updated FULL JOIN restored USING (source_file))"""
+    for feed, history, files, measure, updated in _UPDATED_FEEDS
 )
 
 STREET_POLLUTION_DAILY = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citylake import schemas
 from citylake.operators.air.clean import clean_air
 from citylake.operators.bikes.clean import clean_bikes, valid_bikes, with_fill_rate
 from citylake.operators.cities import in_known_city
@@ -42,3 +43,8 @@ def street_air(spark: SparkSession, data_dir: str) -> DataFrame:
 def air(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the Silver air table."""
     return clean_air(read_landed(spark, data_dir, "air_snapshots"))
+
+
+def delivered_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Each feed's new, late and redelivered files, still as text."""
+    return {feed: read_landed(spark, data_dir, name) for feed, name in schemas.FILE_TABLES.items()}

@@ -1,8 +1,9 @@
 """Queries that run a stream over everything landed so far, and return the table it maintains."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citylake.plans.air import GOLD_TABLE
+from citylake.plans.air import GOLD_TABLE, build_gold, merge_late_files
 from citylake.plans.lake import Lake
 from citylake.sources.landed import read_landed, stream_landed
 from citylake.streaming import air, bikes, cyclists
@@ -23,6 +24,17 @@ def stream_air_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver_air.read()
 
 
+def stream_air_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the air documents into Silver, and list the city-days with readings filed elsewhere.
+
+    This is the index from which an update learns which other days' partitions it has to open.
+    """
+    lake = Lake.scratch(spark)
+    air.stream_silver(lake, _documents(spark, data_dir)).awaitTermination()
+    days_late = F.date_diff("bronze_date", "date").alias("days_late")
+    return lake.air_other_days.read().select("city", "date", "bronze_date", days_late)
+
+
 def stream_air_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the Gold air table and its episode flags up to date as documents arrive."""
     lake = Lake.scratch(spark)
@@ -30,6 +42,18 @@ def stream_air_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold(GOLD_TABLE).read()
 
 
+def stream_air_daily_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the air documents into Gold, merge the late and corrected files, and rebuild Gold.
+
+    Only the merged files are in Silver, so the build has to count the streamed ones as well.
+    """
+    lake = Lake.scratch(spark)
+    air.stream_daily(lake, _documents(spark, data_dir)).awaitTermination()
+    merge_late_files(lake, read_landed(spark, data_dir, "air_files"))
+    build_gold(lake)
+    return lake.gold(GOLD_TABLE).read()
+
+
 def stream_air_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one copy of each air reading, although successive snapshots deliver it again."""
     lake = Lake.scratch(spark)

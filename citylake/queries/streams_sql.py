@@ -3,7 +3,7 @@
 The streams that maintain Silver and Gold tables end with the results of the batch queries.
 """
 
-from citylake.queries.air_sql import AIR_GOLD_DAILY, AIR_SILVER
+from citylake.queries.air_sql import AIR_GOLD_DAILY, AIR_GOLD_LATE_MERGE, AIR_SILVER
 from citylake.queries.bikes_sql import BIKE_JSON_TO_SILVER, CITY_READINGS, RATED_READINGS
 from citylake.queries.common_sql import exact_sum
 
@@ -11,8 +11,15 @@ STREAM_BIKE_SILVER = BIKE_JSON_TO_SILVER
 
 STREAM_AIR_SILVER = AIR_SILVER
 
+STREAM_AIR_DAY_INDEX = f"""
+    SELECT DISTINCT city, timestamp::DATE AS date, bronze_date,
+           (bronze_date - date)::INT AS days_late
+    FROM ({AIR_SILVER}) WHERE date <> bronze_date"""
+
 STREAM_AIR_DAILY = AIR_GOLD_DAILY
 
+STREAM_AIR_DAILY_CORRECTED = f"SELECT * EXCLUDE (refreshed) FROM ({AIR_GOLD_LATE_MERGE})"
+
 STREAM_AIR_DISTINCT_READINGS = f"""
     SELECT sensor_id, pollutant, timestamp, value, unit, city, source_file,
            count(*) OVER reading AS copies

@@ -1,33 +1,52 @@
-"""Routes over a made-up street map, against brute force."""
+"""Routes over a made-up street map, against brute force in exact arithmetic."""
 
 import math
 import random
 from datetime import date
-from itertools import pairwise, product
+from fractions import Fraction
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
 
+from citylake import schemas
 from citylake.operators.air.clean import clean_air
-from citylake.operators.cross.routes import low_exposure_routes
-from tests.helpers import PARIS, air_document, frame, km_between, records, sensor, site
+from citylake.operators.cross import routes as routing
+from citylake.queries.cross import street_pollution_daily
+from tests.helpers import (
+    PARIS,
+    air_document,
+    frame,
+    km_between,
+    records,
+    sensor,
+    site,
+    values,
+    write_landed,
+)
 
 DAYS = [date(2025, 1, 16), date(2025, 1, 17)]
 SIDE = 9
 
 
-def routes(spark, trips, nodes, edges, sites, **options) -> list[dict]:
-    """``sites`` are positions with a level for each of the ``DAYS``."""
+def measurements(sites: dict) -> dict:
+    """A document of ``sites``, which are positions with some readings for each of the ``DAYS``."""
     measured = [
-        site(sensor(str(level), time=f"{day}T10:00:00Z", sensor_id=str(at)), at=at)
-        for at, levels in sites.items()
-        for day, level in zip(DAYS, levels)
+        site(sensor(str(level), time=f"{day}T1{hour}:00:00Z", sensor_id=str(at)), at=at)
+        for at, days in sites.items()
+        for day, levels in zip(DAYS, days)
+        for hour, level in enumerate(levels)
     ]
-    found = low_exposure_routes(
+    return air_document(*measured)
+
+
+def routes(spark, trips, nodes, edges, sites, **options) -> list[dict]:
+    found = routing.low_exposure_routes(
         frame(spark, "route_requests", [(number, *trip) for number, trip in enumerate(trips)]),
         frame(spark, "street_nodes", nodes),
         frame(spark, "street_edges", [(number, *edge) for number, edge in enumerate(edges)]),
-        clean_air(frame(spark, "air_snapshots", [air_document(*measured)])),
+        clean_air(frame(spark, "air_snapshots", [measurements(sites)])),
         **options,
     )
     return sorted(records(found), key=lambda route: route["trip_id"])
@@ -40,66 +59,111 @@ def test_routes_between_stations_100_metres_apart_equal_brute_force(spark, optio
     places = [(PARIS[0] + 0.0009 * row, PARIS[1] + 0.00137 * column) for row, column in grid]
     nodes = [(number, *at, f"s{number}") for number, at in enumerate(places)]
     edges = [
-        (*dice.sample([a, b], 2), dice.randint(100, 130), dice.choice([True, False, False, None]))
+        (*dice.sample([a, b], 2), dice.choice([100, 200]), dice.choice([True, False, False, None]))
         for a, b in product(range(len(places)), repeat=2)
         if a < b and km_between(places[a], places[b]) < 0.11
     ]
+    # Means such as 10/3 and 20/3 make exposures tie that rounding would tell apart.
+    levels = [[0], [3, 3, 4], [6, 7, 7], [10], [200]]
     sites = {
-        tuple(axis + dice.uniform(-4e-4, 4e-4) for axis in at): dice.choices([0, 5, 10, 200], k=2)
+        tuple(axis + dice.uniform(-4e-4, 4e-4) for axis in at): dice.choices(levels, k=2)
         for at in dice.sample(places, 20)
     }
 
-    def dose(day: int, a: int, b: int, metres: int) -> float:
-        middle = np.mean([places[a], places[b]], axis=0)
-        return sites[min(sites, key=lambda at: km_between(at, middle))][day] * metres / 1000
-
-    def steps(cost) -> np.ndarray:
-        matrix = np.where(np.eye(len(places)), 0, math.inf)
-        for a, b, metres, one_way in edges:
-            matrix[a, b] = cost(a, b, metres)
-            matrix[b, a] = math.inf if one_way else matrix[a, b]
-        return matrix
-
-    def all_pairs(best: np.ndarray) -> np.ndarray:
-        for stop in range(len(best)):
-            best = np.minimum(best, best[:, [stop]] + best[[stop]])
-        return best
-
-    lengths = steps(lambda a, b, metres: metres)
-    doses = {day: steps(lambda *edge: dose(number, *edge)) for number, day in enumerate(DAYS)}
-    shortest, cleanest = all_pairs(lengths), {day: all_pairs(doses[day]) for day in DAYS}
+    @cache
+    def steps(day: date) -> dict:
+        """By edge and the node where it is entered: where it leads, its exposure and length."""
+        found = {}
+        for number, (a, b, metres, one_way) in enumerate(edges):
+            middle = np.mean([places[a], places[b]], axis=0)
+            read = sites[min(sites, key=lambda at: km_between(at, middle))][DAYS.index(day)]
+            exposure = Fraction(sum(read) * metres, len(read) * 1000)
+            for start, end in [(a, b)] if one_way else [(a, b), (b, a)]:
+                found[number, start] = end, exposure, metres
+        return found
+
+    @cache
+    def best(day: date, origin: int, order: int) -> dict:
+        sums, improved = {origin: (0, 0)}, True
+        while improved:
+            improved = False
+            for (_, start), (end, *step) in steps(day).items():
+                if start in sums:
+                    offer = sums[start][0] + step[0], sums[start][1] + step[1]
+                    if end not in sums or offer[::order] < sums[end][::order]:
+                        sums[end], improved = offer, True
+        return sums
+
     goals = [dice.choice([40, dice.randrange(len(places))]) for _ in range(400)]
     wanted = [(dice.choice(DAYS), dice.randrange(len(places)), goal) for goal in goals]
     trips = [(day, "paris", f"s{a}", f"s{b}") for day, a, b in wanted]
     found = routes(spark, trips, nodes, edges, sites, **options)
 
     for (day, a, b), route in zip(wanted, found, strict=True):
-        assert route["status"] == ("routed" if shortest[a, b] < math.inf else "unreachable")
-        if route["route"]:
-            stops = [int(stop) for stop in route["route"].split(" > ")]
-            assert (stops[0], stops[-1], route["shortest_length_m"]) == (a, b, shortest[a, b])
-            assert route["length_m"] == sum(lengths[step] for step in pairwise(stops))
-            assert route["exposure"] == pytest.approx(sum(doses[day][s] for s in pairwise(stops)))
-            assert route["exposure"] == pytest.approx(cleanest[day][a, b])
-            assert route["exposure"] <= route["shortest_exposure"]
-    assert sum((route["exposure_saved_pct"] or 0) > 30 for route in found) > 50
+        assert route["status"] == ("routed" if b in best(day, a, 1) else "unreachable")
+        for aim, order in [("clean", 1), ("short", -1)] * (route["status"] == "routed"):
+            at, exposure, metres = a, 0, 0
+            for edge in filter(None, route[f"{aim}_edges"].split(",")):
+                at, more, further = steps(day)[int(edge), at]
+                exposure, metres = exposure + more, metres + further
+            assert (at, (exposure, metres)) == (b, best(day, a, order)[b])
+            assert route[f"{aim}_length_m"] == metres
+            assert route[f"{aim}_exposure"] == pytest.approx(exposure, rel=1e-12)
+    assert sum(route["clean_length_m"] != route["short_length_m"] for route in found) > 50
 
 
 def test_every_trip_gets_a_row_that_says_how_it_went(spark):
     north = (PARIS[0] + 0.01, PARIS[1])
     nodes = [(1, *PARIS, "a"), (2, *PARIS, "b"), (3, *north, None), (4, *north, "a")]
-    nodes += [(5, math.nan, 2.0, "lost"), (6, *PARIS, "")]
+    nodes += [(5, math.nan, 2.0, "lost")]
     edges = [(1, 2, 500, True), (1, 2, 900, True), (4, 3, 100, None), (3, 2, 2000, True)]
     edges += [(2, 1, 0, False), (2, 5, 10, False), (2, 2, 10, False), (2, None, 10, False)]
-    sites = {PARIS: [100], (PARIS[0] + 0.006, PARIS[1]): [10]}
+    sites = {PARIS: [[100]], (PARIS[0] + 0.006, PARIS[1]): [[10]]}
     cases = {
-        (DAYS[0], "PARIS ", "a", "b"): ("routed", True, "4 > 3 > 2", 2100, 21, 500, 50),
-        (DAYS[0], "lyon", "b", "b"): ("routed", None, "2", 0, 0, 0, 0),
-        (DAYS[1], "paris", "a", "b"): ("no_air_data", None, "1 > 2", 500, None, 500, None),
-        (None, None, "a", "b"): ("no_air_data", None, "1 > 2", 500, None, 500, None),
+        (DAYS[0], "paris", "a", "b"): ("routed", 21, 2100, "2,3", 50, 500, "0"),
+        (DAYS[0], "lyon", "b", "b"): ("routed", 0, 0, "", 0, 0, ""),
+        (DAYS[0], None, "lost", "lost"): ("routed", 0, 0, "", 0, 0, ""),
         (DAYS[0], "", "b", "a"): ("unreachable", *[None] * 6),
-        **{(DAYS[0], "", "a", end): ("unmapped", *[None] * 6) for end in ("lost", "", "x", None)},
+        (DAYS[0], "", "a", "lost"): ("unreachable", *[None] * 6),
+        (DAYS[1], "paris", "a", "b"): ("no_air", *[None] * 6),
+        (DAYS[1], "paris", "a", "a"): ("no_air", *[None] * 6),
+        (DAYS[1], "paris", "a", ""): ("unmapped", *[None] * 6),
+        (DAYS[0], "paris", "x", "x"): ("unmapped", *[None] * 6),
+        (DAYS[0], "paris", "x", None): ("invalid", *[None] * 6),
+        (None, None, "a", "b"): ("invalid", *[None] * 6),
     }
     found = routes(spark, cases, nodes, edges, sites)
-    assert [tuple(route.values())[5:-1] for route in found] == list(cases.values())
-    assert found[0]["exposure_saved_pct"] == pytest.approx(58)
+    assert [tuple(route.values())[5:] for route in found] == list(cases.values())
+
+
+def test_a_day_that_no_trip_asks_for_makes_no_arcs(spark, monkeypatch):
+    days, search = [], routing.cheapest_paths
+
+    def recording(arcs, *others):
+        days.extend(values(arcs.select("date").distinct(), "date"))
+        return search(arcs, *others)
+
+    monkeypatch.setattr(routing, "cheapest_paths", recording)
+    nodes, edges = [(1, *PARIS, "a"), (2, *PARIS, "b")], [(1, 2, 500, False)]
+    (route,) = routes(spark, [(DAYS[1], "paris", "b", "a")], nodes, edges, {PARIS: [[1], [2]]})
+    assert (days, route["clean_exposure"]) == ([DAYS[1]], 1)
+
+
+def test_a_peak_is_a_city_day_strictly_above_the_threshold(spark):
+    days = [(DAYS[0], "paris", 15.1), (DAYS[1], "paris", 15.0), (DAYS[0], "lyon", None)]
+    trips = [(DAYS[0], " PARIS "), (DAYS[1], "paris"), (DAYS[0], "lyon"), (None, None)]
+    trips = frame(spark, "route_requests", [(number, *trip) for number, trip in enumerate(trips)])
+    marked = routing.with_peaks(trips, frame(spark, schemas.AIR_DAILY, days))
+    assert values(marked, "trip_id", "peak") == [(0, True), (1, False), (2, False), (3, False)]
+
+
+def test_a_segment_takes_the_daily_mean_of_the_site_nearest_to_its_middle(spark, tmp_path):
+    near, far = [(PARIS[0] + degrees, PARIS[1]) for degrees in (0.006, 0.02)]
+    tables = {
+        "street_nodes": [(1, *PARIS), (2, PARIS[0] + 0.01, PARIS[1]), (3, 40.0, 2.0)],
+        "street_edges": [(7, 1, 2, 1500, None), (8, 2, 1, 0, None), (9, 3, 3, 10, None)],
+        "street_air": [measurements({near: [[10, 20]]})],
+        "air_snapshots": [measurements({PARIS: [[99]], far: [[99], [4]]})],
+    }
+    found = street_pollution_daily(spark, write_landed(tmp_path, tables))
+    assert values(found) == [(7, DAYS[0], *near, 15, 22.5), (7, DAYS[1], *far, 4, 6)]
