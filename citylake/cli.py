@@ -6,20 +6,24 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylake import schemas
 from citylake.domain import COUNTRY
 from citylake.plans import air, bikes, cross, weather
+from citylake.plans.deliveries import inventory
 from citylake.plans.lake import Lake
 from citylake.plans.refresh import STAGES, Feeds, land_history, refresh, table_sizes
+from citylake.plans.repair import repair_silver
+from citylake.plans.rollback import roll_back
 from citylake.plans.steps import log
 from citylake.queries.catalog import QUERIES
 from citylake.session import build_session
 from citylake.sources.archive import url_archive
 from citylake.sources.formats import read_station_catalog
 from citylake.sources.landed import read_landed
-from citylake.sources.table import COMPACT_FILE_BYTES, NoDataError
+from citylake.sources.table import COMPACT_FILE_BYTES, EmptyFileError, NoDataError
 from citylake.streaming.bronze import STREAMS
 
 _REPORTS = {"weather": weather.build_report, "air": air.build_report, "cross": cross.build_report}
@@ -32,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(args)
-    except NoDataError as error:
+    except (EmptyFileError, NoDataError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -84,10 +88,33 @@ def merge_files(args: argparse.Namespace) -> None:
     merge[args.feed](lake, read_landed(lake.spark, args.data, schemas.FILE_TABLES[args.feed]))
 
 
+def list_deliveries(args: argparse.Namespace) -> None:
+    """Show every delivery that Bronze holds of some files."""
+    held = inventory(_lake(args), args.feed).where(F.col("source_file").isin(args.files))
+    columns = "source_file", "delivery", "row_count", "bytes", "withdrawn"
+    held.select(*columns).orderBy(*columns).show(args.rows, truncate=False)
+
+
+def roll_back_files(args: argparse.Namespace) -> None:
+    """Undo the corrections of some files in Silver and Gold. Every delivery stays in Bronze."""
+    lake = _lake(args)
+    requests = [(name, args.to_delivery) for name in args.files]
+    files = lake.spark.createDataFrame(requests, "source_file string, delivery int")
+    roll_back(lake, {args.feed: files}, _catalog(args)).show(len(requests), truncate=False)
+
+
+def repair_lake(args: argparse.Namespace) -> None:
+    """Restore the Silver partitions with unreadable files from Bronze, and rebuild Gold."""
+    found = repair_silver(_lake(args), _catalog(args))
+    if lost := [damage for damage in found if not damage.rows_restored]:
+        raise NoDataError(f"{len(lost)} of {len(found)} damaged files could not be restored.")
+    log.info("Found and replaced %d damaged files.", len(found))
+
+
 def compact_silver(args: argparse.Namespace) -> None:
     """Merge the small files that streams leave in Silver. Stop those streams first."""
     lake = _lake(args)
-    for table in (*lake.silver.values(), lake.air_whereabouts):
+    for table in (*lake.silver.values(), lake.air_other_days, lake.air_misfiled):
         log.info("Compacted %d partitions of %s.", table.compact(args.file_mib << 20), table.path)
 
 
@@ -129,10 +156,15 @@ def _lake(args: argparse.Namespace) -> Lake:
     return Lake(_session(), args.lake, args.weather_shards, args.live_hours)
 
 
+def _catalog(args: argparse.Namespace) -> DataFrame | None:
+    return read_station_catalog(_session(), args.catalog) if args.catalog else None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citylake", description="Jobs of the city data lake.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     landed_help = "folder of landed Parquet tables"
+    cross_help = "the station catalog as CSV; without it, the cross table is not rebuilt"
 
     def command(name: str, run: Callable, on_lake: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -171,6 +203,19 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("feed", choices=schemas.FILE_TABLES)
     options.add_argument("--data", required=True, help=landed_help)
 
+    options = command("deliveries", list_deliveries)
+    options.add_argument("feed", choices=schemas.FILE_TABLES)
+    options.add_argument("files", nargs="+", metavar="FILE")
+    options.add_argument("--rows", type=int, default=100, help="how many rows to show")
+
+    options = command("rollback", roll_back_files)
+    options.add_argument("feed", choices=schemas.FILE_TABLES)
+    options.add_argument("files", nargs="+", metavar="FILE")
+    options.add_argument("--to-delivery", type=int, default=1, help="as shown by deliveries")
+    options.add_argument("--catalog", help=cross_help)
+
+    command("repair", repair_lake).add_argument("--catalog", help=cross_help)
+
     options = command("compact", compact_silver)
     options.add_argument("--file-mib", type=int, default=COMPACT_FILE_BYTES >> 20)
 

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from citylake.sources.table import NoDataError, Table
+from citylake.sources.table import ZERO_BYTES, EmptyFileError, NoDataError, Table
 from tests.helpers import frame, values
 
 SCHEMA = "part string, file string, n int"
@@ -121,6 +121,18 @@ def test_a_broken_file_is_skipped_only_by_name_and_an_update_refuses_to_drop_it(
     assert broken.exists()
 
 
+def test_an_empty_file_is_named_whatever_its_folder_and_only_its_partition_is_refused(spark, table):
+    (emptied,) = Path(table.path).glob("part=b*/*.parquet")
+    emptied.write_bytes(b"")
+    ((named, error),) = table.damaged_files().items()
+    assert (error, table.partition_of(named)) == (ZERO_BYTES, ("b:/ %",))
+    for read in (table.read, table.file_counts, lambda: table.read_partitions([("b:/ %",)])):
+        with pytest.raises(EmptyFileError, match=emptied.name):
+            read()
+    table.upsert(frame(spark, SCHEMA, [("a", "a1", 10)]), ["file"])
+    assert values(table.without([named]).read(), "n") == [3, 5, 10]
+
+
 def test_files_are_matched_by_column_name(spark, table):
     frame(spark, "n int, extra int", [(9, 0)]).write.parquet(f"{table.path}/part=z")
     assert values(table.read(F.col("n") == 9)) == [("z", None, 9)]

@@ -35,9 +35,9 @@ def data_files(table: Table, pattern: str = "**/*.parquet") -> set[Path]:
     return set(Path(table.path).glob(pattern))
 
 
-def damage(table: Table, folder: str) -> Path:
+def damage(table: Table, folder: str, keep: int = 100) -> Path:
     (file,) = data_files(table, f"**/*={folder}/*.parquet")
-    file.write_bytes(file.read_bytes()[:100])
+    file.write_bytes(file.read_bytes()[:keep])
     return file
 
 
@@ -81,11 +81,12 @@ def test_a_file_without_content_counts_as_failed(spark, lake):
     assert values(logged, "source_file") == values(files, "source_file")
 
 
-def test_a_merge_over_damaged_silver_fails_and_a_build_names_the_file(spark, lake):
+@pytest.mark.parametrize("size", [100, 0])
+def test_a_merge_over_damaged_silver_fails_and_a_build_names_the_file(spark, lake, size):
     stored = [reading(100, "late", filed="2025-01-17"), reading(2, "a")]
     air.load_documents(lake, frame(spark, "air_snapshots", stored))
     assert air.build_gold(lake) == {}
-    file = damage(lake.silver_air, "2025-01-17")
+    file = damage(lake.silver_air, "2025-01-17", size)
     with pytest.raises(Exception, match=file.name):
         air.merge_late_files(lake, frame(spark, "air_files", [reading(6, "b")]))
     assert gold_means(lake) == [51]
@@ -94,7 +95,7 @@ def test_a_merge_over_damaged_silver_fails_and_a_build_names_the_file(spark, lak
     assert list(damaged) == [f"file://{file}"] and gold_means(lake) == [2]
     assert values(table_sizes(lake, damaged).where("row_count > 0"), "row_count") == [1, 1]
     ((logged, error),) = values(lake.damaged_files("gold_air").read(), "file", "error")
-    assert logged.endswith(file.name) and "Parquet" in error and file.stat().st_size == 100
+    assert logged.endswith(file.name) and "Parquet" in error and file.stat().st_size == size
 
 
 def test_a_year_late_reading_opens_no_partition_of_the_days_between(spark, lake):
