@@ -1,8 +1,11 @@
 """What the operators must return, computed in the plainest way."""
 
+import hashlib
+import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby, pairwise
+from statistics import NormalDist, mean, pstdev
 
 
 def words_of(text) -> list[str]:
@@ -153,3 +156,154 @@ def pattern_secrets(text) -> list[tuple]:
         *(("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
     return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
+
+
+def randomness_statistic(token: str, kinds) -> float:
+    alphabet, length = "".join(kinds), len(token)
+
+    def chi_squared_score(groups) -> float:
+        seen = [sum(map(token.count, group)) for group in groups]
+        expected = [length * len(group) / len(alphabet) for group in groups]
+        freedom = len(groups) - 1
+        ratio = sum((s - e) ** 2 / e for s, e in zip(seen, expected)) / freedom
+        return (ratio ** (1 / 3) - (1 - 2 / (9 * freedom))) / math.sqrt(2 / (9 * freedom))
+
+    middle, spread = mean(range(len(alphabet))), pstdev(range(len(alphabet)))
+    standard = [(alphabet.index(symbol) - middle) / spread for symbol in token]
+    n_runs = len([*groupby(value > 0 for value in standard)])
+    vowel_runs = len([*groupby(symbol in "aeiou" for symbol in token.lower())])
+    share = mean(symbol in "aeiou" for symbol in alphabet.lower())
+    pq = share * (1 - share)
+    vowel_variance = 2 * pq * (2 * length - 3) - 4 * pq**2 * (3 * length - 5)
+    scores = (
+        chi_squared_score(alphabet),
+        max(chi_squared_score(kinds), 0),
+        (n_runs - (length + 1) / 2) / math.sqrt((length - 1) / 4),
+        max((vowel_runs - 1 - 2 * pq * (length - 1)) / math.sqrt(vowel_variance), 0),
+        sum(a * b for a, b in pairwise(standard)) / math.sqrt(length - 1),
+    )
+    return sum(score**2 for score in scores)
+
+
+def random_tokens(tokens, encodings, rate: float) -> set:
+    """The tokens that Benjamini-Hochberg discovers in each stratum, with p-values rounded up."""
+    strata, found = defaultdict(list), set()
+    for token in tokens:
+        encoding = next(each for each in encodings if set(token) <= set("".join(each.kinds)))
+        statistic = randomness_statistic(token, encoding.kinds)
+        harmless = NormalDist(math.sqrt(4 + encoding.departure * len(token)))
+        p_value = harmless.cdf(math.sqrt(statistic)) if statistic <= 30 else 1
+        rounded = 2 ** (math.ceil(4 * math.log2(max(p_value, 1e-15))) / 4)
+        strata[encoding, int(2 * math.log2(len(token)))].append((rounded, token))
+    for tested in map(sorted, strata.values()):
+        passing = [rank for rank, (p, _) in enumerate(tested, 1) if p <= rate * rank / len(tested)]
+        found |= {token for _, token in tested[: max(passing, default=0)]}
+    return found
+
+
+def without_copied_passages(rows, width: int) -> list[tuple]:
+    """For each id and text, its number of words, its removed spans and the words that stay."""
+    earliest = {}
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
+        for run in runs(words_of(text), width):
+            earliest.setdefault(run, doc_id)
+    results = []
+    for doc_id, text in rows:
+        words = words_of(text)
+        removed = bytearray(len(words))
+        for at, run in enumerate(runs(words, width)):
+            if earliest[run] != doc_id:
+                removed[at : at + width] = b"\1" * width
+        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", removed)]
+        kept = " ".join(word for word, gone in zip(words, removed) if not gone)
+        results.append((len(words), spans, kept))
+    return results
+
+
+def spelling_groups(counts: dict, min_ratio: int = 5) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and its form's count."""
+    near, with_a_hole = defaultdict(set), defaultdict(set)
+    for word in counts:
+        for at in range(len(word)):
+            with_a_hole[word[:at], word[at + 1 :]].add(word)
+    for (before, after), words in with_a_hole.items():
+        for word in words:
+            near[word] |= words - {word}
+            if before + after in counts:
+                near[word].add(before + after)
+                near[before + after].add(word)
+
+    def form(word):
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        return best if counts.get(best, 0) >= min_ratio * counts[word] else None
+
+    def root(word):
+        return word if form(word) is None else root(form(word))
+
+    return [
+        (word, form(word), root(word), count, len(near[word]), counts.get(form(word)))
+        for word, count in sorted(counts.items())
+    ]
+
+
+def faulted_turns(rows) -> list[tuple]:
+    """The role, text and first fault of each of a conversation's numbered turns, in order."""
+    turns, seen = [], set()
+    for _, role, text in sorted(rows, key=lambda row: [(v is not None, v) for v in row]):
+        faults = {
+            "blank": not words_of(text),
+            "duplicate": (role, text) in seen,
+            "truncated": not "".join(words_of(text)).endswith((".", "!", "?")),
+        }
+        turns.append((role, text, next((name for name in faults if faults[name]), None)))
+        seen.add((role, text))
+    return turns
+
+
+def cheapest_repair(turns, pattern="(s?(ua)+)?", roles=("user", "assistant")) -> tuple:
+    """The cost, audit and lines of the best repair, by extending whole audits turn by turn.
+
+    Of the repairs whose last two roles agree, only the best so far can become the best of all.
+    """
+    endings = ["", *[role[0] for role in roles], *[a[0] + b[0] for a in roles for b in roles]]
+
+    def extended(repair: tuple, price: int, edit: str, role: str, text: str) -> tuple:
+        cost, audit, initials, lines = repair
+        return cost + price, audit + edit, initials + role[0], [*lines, f"{role}:{text}"]
+
+    def best_of(offers: list) -> list:
+        viable = [o for o in offers if any(re.fullmatch(pattern, o[2] + end) for end in endings)]
+        return list({each[2][-2:]: each for each in sorted(viable, reverse=True)}.values())
+
+    def with_inserts(repairs: list) -> list:
+        for _ in roles:
+            longer = [extended(each, 5, "I", role, "") for each in repairs for role in roles]
+            repairs = best_of(repairs + longer)
+        return repairs
+
+    repairs = [(0, "", "", [])]
+    for role, text, fault in turns:
+        offers, extra = [], 5 * (fault == "truncated")
+        for each in with_inserts(repairs):
+            offers.append((each[0] + 2, each[1] + "D", *each[2:]))
+            if fault in (None, "truncated"):
+                offers += [extended(each, extra + 1, "R", other, text) for other in roles]
+                offers += [extended(each, extra, "K", role, text)] if role else []
+        repairs = best_of(offers)
+    cost, audit, _, lines = min(r for r in with_inserts(repairs) if re.fullmatch(pattern, r[2]))
+    return cost, audit, lines
+
+
+def conversation_report(rows) -> tuple:
+    turns, numbers = faulted_turns(rows), {row[0] for row in rows} - {None}
+    faults = Counter(fault for *_, fault in turns)
+    initials = [(role or "")[:1] for role, *_ in turns]
+    cost, audit, lines = cheapest_repair(turns)
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *(faults[name] for name in ("blank", "duplicate", "truncated")),
+        sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials)),
+        cost,
+        audit,
+        hashlib.sha256("\n".join(lines).encode()).hexdigest(),
+    )
