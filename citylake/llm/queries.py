@@ -11,6 +11,7 @@ from citylake.llm import (
     quality_rules,
     repeats,
     secrets,
+    substrings,
     toxicity,
     urls,
 )
@@ -134,6 +135,18 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return boilerplate.remove_boilerplate(stored(pages), "host")
 
 
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word runs that an earlier one has too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substrings.remove_copied_passages(docs).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 

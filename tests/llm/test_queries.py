@@ -77,6 +77,14 @@ def test_repeated_passages(spark, tables, texts):
     ]
 
 
+def test_copied_passages(spark, tables, texts):
+    expected = brute_force.without_copied_passages(list(texts.items()), 13)
+    assert [row[1:] for row in values(queries.copied_passages(spark, tables))] == [
+        (words, words - len(brute_force.words_of(kept)), digest(kept), len(spans))
+        for words, spans, kept in expected
+    ]
+
+
 def test_url_verdicts(spark, tables):
     assert values(queries.url_verdicts(spark, tables)) == [
         (page_id, *brute_force.url_verdict(url, queries.URL_RULES))
