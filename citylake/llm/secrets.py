@@ -1,17 +1,19 @@
 """Finding credentials in texts: by known patterns, and by testing long tokens for randomness.
 
 A token is tested in the smallest encoding that holds it. Chi-squared tests of its symbols and of
-its kinds of symbols, a runs test and a serial correlation add up to its *grade*, which is low for a
-random string. Short tokens give such tests little power, so no fixed grade would do. Instead,
-*decoys* of the same length and alphabet are made of the ordinary words around the tokens, joined as
-in the names and paths that harmless tokens are. For each encoding and length, the corpus then sets
-the grade that bounds the share of false discoveries.
+its kinds of symbols, runs tests of the alphabet's halves and of vowels, and a serial correlation
+add up to one statistic. That stays small for a random string, and grows with the length for the
+words, names and numbers that harmless tokens are. A token's p-value is the chance that a harmless
+one of its length and encoding looks as random, so it needs nothing of the text around it. For each
+encoding and class of lengths, all tokens of the corpus then set the p-value that bounds the share
+of false discoveries.
 """
 
 import math
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.functions.arrays import let
 from citylake.llm import arrays
 from citylake.llm.columns import whole_text
 from citylake.sources.paths import stored
@@ -39,44 +40,77 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
-# From the smallest alphabet to the largest, each as its kinds of symbols.
-_DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
+# The letters from the commonest to the rarest in Western languages, in three kinds.
+_LOWER = ("etainosr", "lcdhump", "fgbvywkxjqz")
+_UPPER = tuple(kind.upper() for kind in _LOWER)
+_DIGITS, _CAPITALS, _VOWELS = string.digits, string.ascii_uppercase, b"aeiou"
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """An alphabet as its ``kinds`` of symbols, those that harmless tokens favour first.
+
+    With each symbol, the statistic of a harmless token grows by ``departure`` or more on average.
+    """
+
+    kinds: tuple[str, ...]
+    departure: float
+
+    def statistics(self, tokens: Sequence[bytes]) -> np.ndarray:
+        """The sum of each token's squared standard scores in the five tests."""
+        symbols, sizes = "".join(self.kinds).encode(), np.array([*map(len, self.kinds)])
+        size, lengths = len(symbols), np.array([*map(len, tokens)])
+        numbered = b"".join(tokens).translate(bytes.maketrans(symbols, bytes(range(size))))
+        values, owner = np.frombuffer(numbered, np.uint8), np.repeat(range(len(tokens)), lengths)
+        seen = np.bincount(owner * size + values, None, len(tokens) * size).reshape(-1, size)
+        by_kind = np.add.reduceat(seen, arrays.offsets(sizes)[:-1], axis=1)
+
+        def pair_sums(of_pairs: np.ndarray) -> np.ndarray:
+            return np.bincount(owner[1:], of_pairs * (owner[1:] == owner[:-1]))
+
+        def runs_score(is_marked: np.ndarray) -> np.ndarray:
+            chance, marks = 2 * is_marked.var(), is_marked[values]
+            variance = chance * ((lengths - 1) * (1 - chance) + (lengths - 2) * (1 - 2 * chance))
+            return (pair_sums(marks[1:] != marks[:-1]) - chance * (lengths - 1)) / variance**0.5
+
+        centred = (values - (size - 1) / 2) / math.sqrt((size**2 - 1) / 12)
+        scores = (
+            # Counts can also be too even, as in an alphabet that is spelt out.
+            _chi_squared_score(seen, np.outer(lengths, np.full(size, 1 / size))),
+            _chi_squared_score(by_kind, np.outer(lengths, sizes / size)).clip(min=0),
+            runs_score(np.arange(size) < size / 2),
+            runs_score(np.isin([*symbols.lower()], [*_VOWELS])).clip(min=0),
+            pair_sums(centred[1:] * centred[:-1]) / np.sqrt(lengths - 1),
+        )
+        return np.square(scores).sum(axis=0)
+
+
+# From the smallest alphabet to the largest.
 ENCODINGS = {
-    "hex": (_DIGITS, _LOWER[:6]),
-    "upper hex": (_DIGITS, _UPPER[:6]),
-    "base32": (_DIGITS[2:8], _UPPER),
-    "base36": (_DIGITS, _LOWER),
-    "upper base36": (_DIGITS, _UPPER),
-    "base62": (_DIGITS, _UPPER, _LOWER),
-    "base64": (_DIGITS + "+/", _UPPER, _LOWER),
-    "base64url": (_DIGITS + "-_", _UPPER, _LOWER),
+    "hex": Encoding((_DIGITS, "abcdef"), 0.8),
+    "upper hex": Encoding((_DIGITS, "ABCDEF"), 0.8),
+    "letters": Encoding(_LOWER, 0.7),
+    "upper letters": Encoding(_UPPER, 0.7),
+    "base32": Encoding((*_UPPER, _DIGITS[2:8]), 1.0),
+    "base36": Encoding((*_LOWER, _DIGITS), 1.0),
+    "upper base36": Encoding((*_UPPER, _DIGITS), 1.0),
+    "base52": Encoding((*_LOWER, _CAPITALS), 1.4),
+    "base62": Encoding((*_LOWER, _CAPITALS, _DIGITS), 1.4),
+    "base64": Encoding((*_LOWER, _CAPITALS, _DIGITS + "+/"), 1.4),
+    "base64url": Encoding((*_LOWER, _CAPITALS, _DIGITS + "-_"), 1.4),
 }
 
 _LEAST_LENGTH = 20
-_TOKEN = rf"[A-Za-z0-9+/_-]{{{_LEAST_LENGTH},}}"
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_-]{{{_LEAST_LENGTH},}}")
 _SEGMENT = re.compile(rf"[A-Za-z0-9_-]{{{_LEAST_LENGTH},}}")
-_PLAIN_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_DECOYS, _LONGEST_DECOY = 40, 256
 _LENGTH_CLASSES = 64
-# Four squared standard scores of a random string exceed 23.5 once in ten thousand times.
-_WORST_GRADE = 47
-_SCAN = pa.struct(
-    {
-        "findings": pa.list_(
-            pa.struct(
-                {
-                    "kind": pa.string(),
-                    **dict.fromkeys(["start", "end", "secret_start", "stratum", "grade"], "int32"),
-                }
-            )
-        ),
-        "decoys": pa.list_(pa.struct(dict.fromkeys(["stratum", "grade", "count"], "int32"))),
-    }
-)
-_SCAN_TYPE = (
-    "findings array<struct<kind: string, start: int, end: int, secret_start: int, stratum: int,"
-    " grade: int>>, decoys array<struct<stratum: int, grade: int, count: int>>"
-)
+# The statistic of a random string is 4 on average, and above 30 once in some thousand times.
+_MEAN_IF_RANDOM, _MOST_IF_RANDOM = 4, 30
+# A token's grade is the number of times that 2 ** -0.25 goes into its p-value, up to this many.
+_BEST_GRADE = 255
+_NUMBERS = ("start", "end", "secret_start", "stratum", "grade")
+_FINDING = pa.struct({"kind": "string", **dict.fromkeys(_NUMBERS, "int32")})
+_FINDINGS = f"array<struct<kind string, {', '.join(f'{name} int' for name in _NUMBERS)}>>"
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
@@ -85,9 +119,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     A secret has one of the ``KINDS``, and a ``start`` and exclusive ``end`` in code points. The
     credential itself begins at ``secret_start``, which for an assignment lies after its name. The
     matches of one pattern do not overlap, and always count. A token that no match covers counts if
-    it passes the tests at ``false_discovery_rate``, which takes a dozen ordinary words beside it or
-    beside some token of like encoding and length. A null or empty text has no secrets. Repeated
-    rows and null ids each keep their row, and no other input column is carried over.
+    it passes the tests at ``false_discovery_rate``. A null or empty text has no secrets, and one of
+    any length is scanned whole. Repeated rows and null ids each keep their row, no other input
+    column is carried over, and an empty table stays empty.
     """
     scanned = stored(docs.select("doc_id", _scan().alias("scan")))
     limits = _grade_limits(scanned, false_discovery_rate)
@@ -122,171 +156,110 @@ def _between(text: str, secrets: list[dict]) -> Iterator[str]:
 
 
 def _grade_limits(scanned: DataFrame, false_discovery_rate: float) -> Column:
-    """An array of the worst grade that counts in each stratum of encoding and length.
+    """An array of the lowest grade that counts in each stratum of encoding and length.
 
-    This is the Benjamini-Hochberg procedure, with the share of decoys that grade as well as a token
-    for its p-value. It runs on a histogram, whose size does not depend on the corpus.
+    This is the Benjamini-Hochberg procedure. It runs on a histogram of the grades, whose size does
+    not depend on the corpus.
     """
-
-    def entry(each: Column, tokens: Column, decoys: Column) -> Column:
-        place = [each[name].alias(name) for name in ("stratum", "grade")]
-        return F.struct(*place, tokens.alias("tokens"), decoys.alias("decoys"))
-
-    tested = F.filter("scan.findings", lambda finding: finding["kind"] == RANDOM)
-    entries = F.concat(
-        F.transform(tested, lambda token: entry(token, F.lit(1), F.lit(0))),
-        F.transform("scan.decoys", lambda decoy: entry(decoy, F.lit(0), decoy["count"])),
-    )
     stratum = Window.partitionBy("stratum")
-    as_good = stratum.orderBy("grade")
-    p_value = (F.sum("decoys").over(as_good) + 1) / (F.sum("decoys").over(stratum) + 1)
-    discovered = F.sum("tokens").over(as_good) / F.sum("tokens").over(stratum)
+    as_good = stratum.orderBy(F.desc("grade"))
+    discovered = F.sum("count").over(as_good) / F.sum("count").over(stratum)
     found = dict(
-        scanned.select(F.inline(entries))
+        scanned.select(F.inline("scan"))
+        .where(F.col("kind") == RANDOM)
         .groupBy("stratum", "grade")
-        .agg(F.sum("tokens").alias("tokens"), F.sum("decoys").alias("decoys"))
-        .withColumn("holds", p_value <= false_discovery_rate * discovered)
-        .where(F.col("holds") & (F.col("grade") <= _WORST_GRADE))
+        .count()
+        .withColumn("holds", F.pow(2, -F.col("grade") / 4) <= false_discovery_rate * discovered)
+        .where("holds")
         .groupBy("stratum")
-        .max("grade")
+        .min("grade")
         .collect()
     )
-    limits = [found.get(number, -1) for number in range(len(ENCODINGS) * _LENGTH_CLASSES)]
-    return F.lit(np.array(limits, np.int32))
+    strata = range(len(ENCODINGS) * _LENGTH_CLASSES)
+    return F.lit(np.array([found.get(number, _BEST_GRADE + 1) for number in strata], np.int32))
 
 
 def _discoveries(scan: Column, limits: Column) -> Column:
     def counts(finding: Column) -> Column:
-        return (finding["kind"] != RANDOM) | (finding["grade"] <= F.get(limits, finding["stratum"]))
+        return (finding["kind"] != RANDOM) | (finding["grade"] >= F.get(limits, finding["stratum"]))
 
-    counted = let(scan, lambda once: F.filter(once["findings"], counts))
-    return F.transform(counted, lambda finding: finding.dropFields("stratum", "grade"))
+    return F.transform(F.filter(scan, counts), lambda each: each.dropFields("stratum", "grade"))
 
 
 def _scan() -> Column:
-    return arrays.map_texts(F.make_valid_utf8(whole_text()), _scan_block, _SCAN_TYPE)
+    return arrays.map_texts(F.make_valid_utf8(whole_text()), _scan_block, _FINDINGS)
 
 
 def _scan_block(texts: list[bytes]) -> pa.Array:
     """Arrow's matcher, which is fast but gives no positions, picks the patterns worth running."""
     block = pa.array(texts, pa.large_binary())
-    patterns = [*(pattern for pattern, _, _ in PATTERNS.values()), _TOKEN]
+    patterns = [*(pattern for pattern, _, _ in PATTERNS.values()), _TOKEN.pattern]
     hits = zip(*[pc.match_substring_regex(block, pattern).to_pylist() for pattern in patterns])
-    alphabets = [_Alphabet(kinds) for kinds in ENCODINGS.values()]
-    scans = []
+    findings, tokens = [], []
     for data, present in zip(texts, hits):
         text = data.decode() if any(present) else ""
-        findings = [
+        matches = [
             (kind, match.start(), match.end(), match.start(group), None, None)
             for (kind, (pattern, group, least)), is_present in zip(PATTERNS.items(), present)
             if is_present
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least
         ]
-        tokens, decoys = _test_tokens(text, findings, alphabets) if present[-1] else ([], [])
-        findings = sorted(findings + tokens, key=lambda found: (found[1], KINDS.index(found[0])))
-        scans.append((findings, decoys))
-    return pa.array(scans, _SCAN)
-
-
-def _test_tokens(text: str, matches: list[tuple], alphabets: list) -> tuple[list, list]:
-    """Grade the tokens that no match covers, and decoys for the first of them in each stratum."""
-    is_matched = np.zeros(len(text), bool)
-    for _, start, end, *_ in matches:
-        is_matched[start:end] = True
-    tokens = list(re.finditer(_TOKEN, text))
-    edges = [0, *(edge for token in tokens for edge in token.span()), len(text)]
-    prose = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])).encode()
-
-    findings, decoys = [], {}
-    for start, end, number, grade in (each for t in tokens for each in _graded(t, alphabets)):
-        if is_matched[start:end].all():
-            continue
-        stratum = number * _LENGTH_CLASSES + int(2 * math.log2(end - start))
-        if stratum not in decoys:
-            decoys[stratum] = alphabets[number].decoy_grades(prose, end - start)
-        findings.append((RANDOM, start, end, start, stratum, grade))
-    return findings, [(at, each, own.count(each)) for at, own in decoys.items() for each in {*own}]
+        if present[-1]:
+            is_matched = bytearray(len(text))
+            for _, start, end, *_ in matches:
+                is_matched[start:end] = b"\1" * (end - start)
+            tokens += [(token, matches, is_matched) for token in _TOKEN.finditer(text)]
+        findings.append(matches)
 
+    for (token, own, is_matched), stratum, grade in _graded_parts(tokens):
+        if 0 in is_matched[token.start() : token.end()]:
+            own.append((RANDOM, *token.span(), token.start(), stratum, grade))
+    in_order = [sorted(own, key=lambda each: (each[1], KINDS.index(each[0]))) for own in findings]
+    return pa.array(in_order, pa.list_(_FINDING))
 
-def _graded(token: re.Match, alphabets: list) -> list[tuple[int, int, int, int]]:
-    """The start, end, encoding and grade of a token, or else of its long parts between slashes.
 
-    A path that is not random as a whole may still hold a key. Letters of one case are a word in any
-    language, not an encoding.
-    """
+def _graded_parts(tokens: list[tuple]) -> Iterator[tuple]:
+    """Each token, or else its long parts between slashes, with a stratum and a grade.
 
-    def tested(part: re.Match) -> list[tuple[int, int, int, int]]:
-        symbols = part[0].encode()
-        number = next((n for n, each in enumerate(alphabets) if each.holds(symbols)), None)
-        if number is None or _PLAIN_WORD.fullmatch(part[0]):
-            return []
-        return [(*part.span(), number, alphabets[number].grade(symbols))]
-
-    whole = tested(token)
-    if "/" not in token[0] or any(grade <= _WORST_GRADE for *_, grade in whole):
-        return whole
-    segments = _SEGMENT.finditer(token.string, *token.span())
-    return [each for segment in segments for each in tested(segment)] or whole
-
-
-class _Alphabet:
-    """One encoding, with the test battery for strings that are uniformly random in it."""
-
-    def __init__(self, kinds: tuple[str, ...]):
-        self.symbols = "".join(kinds).encode()
-        self.kind_sizes = np.array([len(kind) for kind in kinds])
-        # Where the alphabet has a letter in one case only, prose may spell it in either.
-        numbers = {ord(chr(symbol).swapcase()): n for n, symbol in enumerate(self.symbols)}
-        numbers |= {symbol: n for n, symbol in enumerate(self.symbols)}
-        self.numbering = bytes(numbers.get(value, 0) for value in range(256))
-        self.foreign = bytes(value for value in range(256) if value not in numbers)
-
-    def holds(self, token: bytes) -> bool:
-        return not token.translate(None, self.symbols)
-
-    def grade(self, token: bytes) -> int:
-        return int(self._grades(self._numbered(token)[None])[0])
-
-    def decoy_grades(self, prose: bytes, length: int) -> list[int]:
-        """The grades of evenly spaced parts of ``prose``, written ``Like_This`` or ``LikeThis``.
-
-        They are shorter than ``length`` if that is very long or the prose is not. Shorter decoys
-        pass for random more easily, so this errs on the side of fewer discoveries.
-        """
-        joint = b"/_".translate(None, self.foreign)
-        numbers = self._numbered(prose.title().replace(b" ", joint))
-        length = min(length, len(numbers) // 2, _LONGEST_DECOY)
-        if length < _LEAST_LENGTH:
-            return []
-        starts = np.unique(np.linspace(0, len(numbers) - length, _DECOYS).astype(int))
-        return self._grades(numbers[starts[:, None] + np.arange(length)]).tolist()
-
-    def _numbered(self, text: bytes) -> np.ndarray:
-        """The symbols of ``text`` that are in the alphabet, as their places in it."""
-        return np.frombuffer(text.translate(self.numbering, self.foreign), np.uint8)
-
-    def _grades(self, rows: np.ndarray) -> np.ndarray:
-        """Twice the sum of each row's squared standard scores in the four tests, rounded down."""
-        (count, length), size = rows.shape, len(self.symbols)
-        cells = rows + size * np.arange(count)[:, None]
-        seen = np.bincount(cells.ravel(), None, count * size).reshape(count, size)
-        by_kind = np.add.reduceat(seen, np.cumsum(self.kind_sizes) - self.kind_sizes, axis=1)
-        centred = (rows - (size - 1) / 2) / math.sqrt((size**2 - 1) / 12)
-        products = centred[:, 1:] * centred[:, :-1]
-        scores = (
-            _chi_squared_score(seen, np.full(size, length / size)),
-            _chi_squared_score(by_kind, length * self.kind_sizes / size),
-            # A run above or below the alphabet's middle ends wherever a product is negative.
-            np.sign(products).sum(axis=1) / math.sqrt(length - 1),
-            products.sum(axis=1) / math.sqrt(length - 1),
-        )
-        return np.minimum(2 * np.square(scores).sum(axis=0), _WORST_GRADE + 1).astype(int)
+    A path that is not random as a whole may still hold a key. A token is a match and its context.
+    """
+    segments = []
+    for token, stratum, p_value in zip(tokens, *p_values([match[0] for match, *_ in tokens])):
+        match, *context = token
+        is_path = p_value == 1 and not _SEGMENT.fullmatch(match[0])
+        if parts := is_path and [*_SEGMENT.finditer(match.string, *match.span())]:
+            segments += [(part, *context) for part in parts]
+        elif stratum >= 0:
+            yield token, stratum, int(-4 * math.log2(max(p_value, 2 ** (-_BEST_GRADE / 4))))
+    if segments:
+        yield from _graded_parts(segments)
+
+
+def p_values(tokens: Sequence[str]) -> tuple[list[int], list[float]]:
+    """Each token's stratum, which is -1 without an encoding, and its p-value.
+
+    The root of a harmless token's statistic is taken as normal with variance 1, as that of a
+    noncentral chi-squared nearly is. A token that fails the tests outright has a p-value of 1.
+    """
+    column = pa.array(tokens, pa.large_binary())
+    strata, scores = np.full(len(tokens), -1), np.full(len(tokens), np.inf)
+    for number, encoding in enumerate(ENCODINGS.values()):
+        has_foreign = pc.match_substring_regex(column, f"[^{re.escape(''.join(encoding.kinds))}]")
+        own = np.flatnonzero((strata < 0) & ~has_foreign.to_numpy(zero_copy_only=False))
+        if not len(own):
+            continue
+        lengths = pc.binary_length(column.take(own)).to_numpy()
+        statistics = encoding.statistics(column.take(own).to_pylist())
+        if_harmless = np.sqrt(_MEAN_IF_RANDOM + encoding.departure * lengths)
+        scores[own] = np.where(statistics > _MOST_IF_RANDOM, np.inf, statistics**0.5 - if_harmless)
+        strata[own] = number * _LENGTH_CLASSES + (2 * np.log2(lengths)).astype(int)
+    return strata.tolist(), [math.erfc(-score / math.sqrt(2)) / 2 for score in scores.tolist()]
 
 
 def _chi_squared_score(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """By how many standard deviations counts are too uneven (Wilson-Hilferty), or else 0."""
-    freedom = len(expected) - 1
+    """By how many standard deviations counts are more uneven than usual (Wilson-Hilferty)."""
+    freedom = seen.shape[1] - 1
     statistic = ((seen - expected) ** 2 / expected).sum(axis=1)
     variance = 2 / (9 * freedom)
-    return np.maximum((np.cbrt(statistic / freedom) - 1 + variance) / math.sqrt(variance), 0)
+    return (np.cbrt(statistic / freedom) - 1 + variance) / math.sqrt(variance)

@@ -1,7 +1,9 @@
 import random
 import string
 
-from citylake.llm.secrets import RANDOM, find_secrets, redact_secrets
+import pytest
+
+from citylake.llm.secrets import ENCODINGS, RANDOM, find_secrets, redact_secrets
 from tests.helpers import values
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -47,6 +49,47 @@ def test_random_tokens_are_found_and_long_words_are_not(spark):
     assert not any(found[-3:])
 
 
+def made_up_names(count: int) -> list[str]:
+    """Long names such as programs use, in one case and in several styles."""
+    words = """
+        get set default maximum buffer window query result table column value number of for with
+        connection timeout server client request handler config file path user group key type
+        """.split()
+    generator, styles = random.Random(7), [str.lower, str.upper, str.title]
+    return [
+        generator.choice(["", "", "_"]).join(map(styles[n % 3], generator.sample(words, 7)))
+        for n in range(count)
+    ]
+
+
+@pytest.mark.parametrize("name", ENCODINGS)
+def test_the_battery_equals_its_textbook_form(name):
+    kinds, generator = ENCODINGS[name].kinds, random.Random(8)
+    sources = ["".join(kinds), kinds[0], kinds[-1][0]] * 10
+    tokens = ["".join(generator.choices(each, k=generator.randint(20, 99))) for each in sources]
+    expected = [brute_force.randomness_statistic(token, kinds) for token in tokens]
+    found = ENCODINGS[name].statistics([token.encode() for token in tokens])
+    assert found == pytest.approx(expected, rel=1e-6)
+
+
+def test_keys_in_files_without_prose_are_found_in_every_encoding(spark):
+    generator, alphabets = random.Random(9), ["".join(each.kinds) for each in ENCODINGS.values()]
+    keys = [["".join(generator.choices(each, k=40)) for _ in range(100)] for each in alphabets[1:]]
+    names = [*made_up_names(1_000), string.ascii_lowercase]
+    tokens = sum(keys, names)
+    spans = spans_of(spark, [f"export DB_AUTH={token}" for token in tokens])
+    found = {token for token, own in zip(tokens, spans) if own == [(RANDOM, 15, 15 + len(token))]}
+
+    assert found == brute_force.random_tokens(tokens, ENCODINGS.values(), rate=0.05)
+    assert all(len(found.intersection(own)) >= 90 for own in keys)
+    assert len(found.intersection(names)) <= 0.05 * len(found) and names[-1] not in found
+
+
+def test_a_lone_key_counts_but_names_alone_give_no_discovery(spark):
+    assert spans_of(spark, made_up_keys(32, 1)) == [[(RANDOM, 0, 32)]]
+    assert not any(spans_of(spark, made_up_names(2_000)))
+
+
 def made_up_keys(length: int, count: int) -> list[str]:
     generator, symbols = random.Random(length), string.ascii_letters + string.digits
     return ["".join(generator.choices(symbols, k=length)) for _ in range(count)]
