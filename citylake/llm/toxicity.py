@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ _STEM_BYTES = (4, 6)
 _SIEVE_BITS = 20
 _SENTENCE_END = re.compile(rb"[.!?\n]")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+_VECTOR = "array<struct<feature: int, value: double>>"
 _STEPS = 400
 _LASSO, _RIDGE = 0.5, 0.1
 # A word counts 1 in a text of the usual length. The allowance keeps it from soaring in a tiny one.
@@ -63,7 +65,8 @@ class ToxicityModel:
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add, or replace, a ``score`` from 0 to 1 for each row's whole text.
 
-    A null or empty text scores the bias alone. No other column is looked at.
+    A null or empty text scores the bias alone, and a text of any length counts with all its words.
+    No other column is looked at or changed, and an empty table stays empty.
     """
     return docs.withColumn("score", arrays.map_texts(F.col("text"), model.scores, "double"))
 
@@ -74,28 +77,49 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     swap_penalty: float = 10.0,
     max_rows: int = 20_000,
-    max_features: int = 1_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` of the documents that ``labels`` marks 1 (toxic) or 0.
 
-    Spark counts all words of that sample and picks the ``max_features`` that point to toxicity most
-    clearly. Only the counts of those in each text are collected. A ``swap_penalty`` of 0 gives the
-    plain classifier. Without any label, every text scores 0.1.
+    Spark counts all words of that sample, and keeps every one that toxic texts hold significantly
+    more often. Only the counts of those in each text are collected, so ``max_rows`` is the only
+    bound. A ``swap_penalty`` of 0 gives the plain classifier. Without any label, as for an empty
+    table, every text scores 0.1.
     """
     sample = stored(labelled_sample(docs, labels, max_rows))
-    features = _select_features(sample, max_features)
+    features = _select_features(sample)
 
     def held(texts: list[bytes]) -> pa.Array:
         text, feature, value = _values(texts, features)
         entries = pa.StructArray.from_arrays([feature.astype("i4"), value], ["feature", "value"])
         return arrays.list_array(entries, np.bincount(text, None, len(texts)))
 
-    vector = arrays.map_texts(F.col("text"), held, "array<struct<feature: int, value: double>>")
+    vector = arrays.map_texts(F.col("text"), held, _VECTOR)
     columns = "doc_id", "label", vector.alias("held")
     rows = sample.select(*columns).toArrow().sort_by("doc_id")
-    swaps = _swap_matrix(sample, features, identity_terms)
-    weights, bias = _minimize(rows, swap_penalty * swaps)
-    return ToxicityModel(features, weights, bias)
+    swaps = _swap_changes(sample, features, identity_terms)
+    counts = _SparseMatrix.of(rows["held"], len(features))
+    changes = _SparseMatrix.of(swaps["change"], len(features))
+    penalties = swap_penalty * swaps["weight"].to_numpy()
+    return ToxicityModel(features, *_minimize(counts, rows["label"].to_numpy(), changes, penalties))
+
+
+class _SparseMatrix(NamedTuple):
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, vectors: pa.ChunkedArray, width: int) -> "_SparseMatrix":
+        lists = vectors.combine_chunks()
+        entries = (field.to_numpy() for field in lists.flatten().flatten())
+        return cls(pc.list_parent_indices(lists).to_numpy(), *entries, (len(lists), width))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, vector[self.columns] * self.values, self.shape[0])
+
+    def transposed(self) -> "_SparseMatrix":
+        return _SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 
 
 def _words(texts: list[bytes]) -> arrays.Words:
@@ -125,12 +149,15 @@ def _values(texts: list[bytes], features: np.ndarray) -> tuple[np.ndarray, np.nd
     pairs = (owners[likely] << 32 | numbers)[features[numbers] == hashes[likely]]
     pairs, counts = np.unique(pairs, return_counts=True)
     text, feature = np.divmod(pairs, 1 << 32)
-    scales = np.sqrt((_USUAL_WORDS + _ALLOWANCE) / (words.counts + _ALLOWANCE))
-    return text, feature, counts * scales[text]
+    return text, feature, counts * _scale(words.counts)[text]
+
 
+def _scale(n_words):
+    return np.sqrt((_USUAL_WORDS + _ALLOWANCE) / (n_words + _ALLOWANCE))
 
-def _select_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features that toxic texts hold clearly more often, by how many more of them do."""
+
+def _select_features(sample: DataFrame) -> np.ndarray:
+    """All features that toxic texts hold clearly more often than others."""
 
     def distinct(texts: list[bytes]) -> pa.Array:
         owners, hashes = _hashed_features(_words(texts))
@@ -148,75 +175,65 @@ def _select_features(sample: DataFrame, max_features: int) -> np.ndarray:
     best = (
         sample.select("label", features.alias("feature"))
         .groupBy("feature")
-        .agg((log_odds - 2 * error).alias("least_log_odds"), toxic.alias("toxic"))
+        .agg((log_odds - 2 * error).alias("least_log_odds"))
         .where(F.col("least_log_odds") > 0.5)
-        .orderBy(F.desc(F.col("least_log_odds") * F.sqrt("toxic")), "feature")
-        .limit(max_features)
     )
     return np.sort(best.toArrow()["feature"].to_numpy())
 
 
-def _swap_matrix(
+def _swap_changes(
     sample: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]
-) -> np.ndarray:
-    """The matrix ``Q`` for which ``w @ Q @ w`` sums the squared logit changes of all swaps.
+) -> pa.Table:
+    """Each distinct ``change`` that swaps make to the features, with the ``weight`` of its square.
 
-    A swap is summed up as the features that it loses and gains, so the number of distinct ones is
-    bounded by the list of terms. The swaps of one mention are averaged.
+    A change is -1 for the features lost and 1 for those gained, so the list of terms bounds how
+    many there are. The swaps of one mention are averaged.
     """
     kinds = [[term.lower().encode() for term in kind] for kind in identity_terms]
     stand_ins = {term: sorted({*kind} - {term}) for kind in kinds for term in kind}
-    swap_type = "array<struct<lost: array<int>, gained: array<int>, weight: double>>"
+    swap_type = f"array<struct<change: {_VECTOR}, weight: double>>"
     swaps = arrays.map_texts(F.col("text"), partial(_swaps, features, stand_ins), swap_type)
-    totals = sample.select(F.inline(swaps)).groupBy("lost", "gained").sum("weight").collect()
-    matrix = np.zeros((len(features), len(features)))
-    for lost, gained, weight in sorted(totals):
-        change = np.array([-1.0] * len(lost) + [1.0] * len(gained))
-        matrix[np.ix_(lost + gained, lost + gained)] += round(weight, 6) * np.outer(change, change)
-    return matrix
+    weight = F.round(F.sum("weight"), 6).alias("weight")
+    totals = sample.select(F.inline(swaps)).groupBy("change").agg(weight)
+    return totals.coalesce(1).sortWithinPartitions("change").toArrow()
 
 
 def _swaps(features: np.ndarray, stand_ins: dict, texts: list[bytes]) -> pa.Array:
+    owners, numbers, _ = _values([*stand_ins], features)
+    held = {term: {*numbers[owners == at].tolist()} for at, term in enumerate(stand_ins)}
+
     def of_sentence(words: list[bytes]) -> Iterator[tuple]:
         for term in stand_ins.keys() & words:
-            versions = [
-                b" ".join(other if word == term else word for word in words)
-                for other in (term, *stand_ins[term])
-            ]
-            version, feature, value = _values(versions, features)
-            vectors = np.zeros((len(versions), len(features)))
-            vectors[version, feature] = value
-            for change in vectors[1:] - vectors[0]:
-                if change.any():
-                    weight = np.square(change).max() / len(stand_ins[term])
-                    lost, gained = np.flatnonzero(change < 0), np.flatnonzero(change > 0)
-                    yield lost.tolist(), gained.tolist(), weight
+            size = words.count(term) * _scale(len(words))
+            for other in stand_ins[term]:
+                if changed := sorted(held[term] ^ held[other]):
+                    change = [(each, 1.0 if each in held[other] else -1.0) for each in changed]
+                    yield change, size**2 / len(stand_ins[term])
 
     def of_text(text: bytes) -> list[tuple]:
         sentences = map(_WORD.findall, _SENTENCE_END.split(text.lower()))
         return [swap for words in sentences for swap in of_sentence(words)]
 
-    numbers = pa.list_(pa.int32())
-    swap = pa.struct({"lost": numbers, "gained": numbers, "weight": pa.float64()})
+    vector = pa.list_(pa.struct({"feature": pa.int32(), "value": pa.float64()}))
+    swap = pa.struct({"change": vector, "weight": pa.float64()})
     return pa.array([of_text(text) for text in texts], pa.list_(swap))
 
 
-def _minimize(rows: pa.Table, swaps: np.ndarray) -> tuple[np.ndarray, float]:
+def _minimize(
+    counts: _SparseMatrix, labels: np.ndarray, changes: _SparseMatrix, penalties: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Adam on the log loss, the swap penalty and an elastic net.
 
     Weights stay non-negative, so that no word can cancel an insult.
     """
-    labels, held = rows["label"].to_numpy(), rows["held"].combine_chunks()
-    row = pc.list_parent_indices(held).to_numpy()
-    feature, value = (field.to_numpy() for field in held.flatten().flatten())
     start = base_logit(labels, prior=0.1)
-    fitted = np.append(np.zeros(len(swaps)), start)
+    fitted = np.append(np.zeros(counts.shape[1]), start)
     momentum, scale = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, _STEPS + 1):
         weights, bias = fitted[:-1], fitted[-1]
-        errors = sigmoid(bias + np.bincount(row, weights[feature] * value, len(labels))) - labels
-        slopes = np.bincount(feature, errors[row] * value, len(weights)) + 2 * swaps @ weights
-        slopes += _LASSO + _RIDGE * weights
+        errors = sigmoid(bias + counts.times(weights)) - labels
+        unfairness = changes.transposed().times(2 * penalties * changes.times(weights))
+        slopes = counts.transposed().times(errors) + unfairness + _LASSO + _RIDGE * weights
         gradient = np.append(slopes, errors.sum() + _RIDGE * (bias - start))
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)

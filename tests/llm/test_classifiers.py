@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -28,6 +31,54 @@ def test_swapping_groups_stops_neutral_mentions_from_scoring_as_toxic(spark):
     assert fair[0] == pytest.approx(fair[1], abs=0.01) and fair[0] < 0.3 < min(fair[2:])
 
 
+def test_every_one_of_many_insults_is_learnt(spark):
+    # The insults are made-up strings of letters.
+    generator = random.Random(8)
+    insults = ["".join(generator.choices("bfgjkqvwxz", k=9)) for _ in range(600)]
+    toxic = [f"{prose(n, 8)} {insults[n % 600]}" for n in range(3_600)]
+    clean = [prose(-n, 9) for n in range(1, 14_000)]
+    labels = frame(spark, LABELS, list(enumerate([1] * len(toxic) + [0] * len(clean))))
+    model = fit_toxicity(documents(spark, toxic + clean), labels)
+    unseen = [f"{prose(insult, 8)} {insult}".encode() for insult in insults]
+    assert len(model.features) > 1_700 and min(model.scores(unseen).to_pylist()) >= 0.3
+
+
+def test_the_toxicity_fit_minimises_the_loss_as_plainly_written(spark):
+    # Made-up sentences of words too short to have stems, of which three go with the label.
+    generator, telling = random.Random(9), ["ugh", "oaf", "elf"]
+    rates = {1: [3, 2, 3, 0, 9, 9], 0: [0.2, 0.1, 0.3, 3, 9, 9]}
+    labels = [int(generator.random() < 0.3) for _ in range(600)]
+    words = [*telling, "orc", "the", "sky"]
+    texts = [" ".join(generator.choices(words, rates[label], k=4 + label)) for label in labels]
+    marks = frame(spark, LABELS, list(enumerate(labels)))
+    model = fit_toxicity(documents(spark, texts), marks, [("elf", "orc")], swap_penalty=0.05)
+
+    def logit(fitted: list[float], text: str) -> float:
+        counts = Counter(re.findall("[a-z]+", text.lower()))
+        evidence = sum(weight * counts[word] for word, weight in zip(telling, fitted))
+        return fitted[-1] + evidence * math.sqrt(230 / (counts.total() + 30))
+
+    def loss(fitted: list[float]) -> float:
+        prior = math.log((sum(labels) + 0.1) / (labels.count(0) + 0.9))
+        total = sum(0.5 * w + 0.05 * w**2 for w in fitted[:-1]) + 0.05 * (fitted[-1] - prior) ** 2
+        for text, label in zip(texts, labels):
+            own = logit(fitted, text)
+            total += math.log1p(math.exp(-own if label else own))
+            for swapped in (text.replace("elf", "orc"), text.replace("orc", "elf")):
+                total += 0.05 * (logit(fitted, swapped) - own) ** 2
+        return total
+
+    def scored(text: str) -> float:
+        (score,) = model.scores([text.encode()]).to_pylist()
+        return math.log(score / (1 - score))
+
+    fitted = [*[(scored(word) - model.bias) / math.sqrt(230 / 31) for word in telling], model.bias]
+    for text in (*texts[:20], "", "UGH, an oaf! " + "sky " * 500):
+        assert scored(text) == pytest.approx(logit(fitted, text))
+    for nudge in np.vstack([np.eye(4), -np.eye(4)]) * 0.01:
+        assert loss(fitted + nudge) > loss(fitted)
+
+
 def test_a_pair_term_finds_what_no_single_measurement_shows():
     points = np.random.default_rng(8).random((6_000, 5))
     labels = ((points[:, 1] > 0.5) ^ (points[:, 3] > 0.5)).astype(int)
