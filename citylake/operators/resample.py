@@ -50,12 +50,13 @@ def on_regular_grid(
     # Each instant stands for the grid times from its own up to the next instant.
     in_time = Window.partitionBy(key, "slot").orderBy("at")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    following = {name: F.expr(f"lead({name}) IGNORE NULLS") for name in scales}
     spans = instants.select(
         key,
         period_start(F.greatest(at, "slot") + (step - 1), step).alias("first"),
         F.least(F.lead(at).over(in_time) - 1, at + gap, F.col("slot") + (slot - 1)).alias("last"),
         *[F.last(name, ignorenulls=True).over(so_far).alias(f"before_{name}") for name in scales],
-        *[F.expr(f"lead({name}) IGNORE NULLS").over(in_time).alias(f"after_{name}") for name in scales],
+        *[following[name].over(in_time).alias(f"after_{name}") for name in scales],
     )
     interpolated = [F.isnotnull(name) & (F.col(f"before_{name}.at") < at) for name in scales]
     return (

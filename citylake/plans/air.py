@@ -132,7 +132,8 @@ def count_streamed(lake: Lake, documents: DataFrame, compact: bool = False) -> N
         earlier = air_index.streamed_totals_of_files(lake, files)
         days = _city_days(additions, earlier)
         others = air_index.streamed_totals(lake, days).join(files, SILVER_KEYS, "left_anti")
-        _update_gold(lake, days, air_index.silver_of_days(lake, days), others.unionByName(additions))
+        streamed = others.unionByName(additions)
+        _update_gold(lake, days, air_index.silver_of_days(lake, days), streamed)
 
         kept = under_their_days(additions)
         totals.upsert(kept, SILVER_KEYS, retired=under_their_days(earlier))

@@ -78,7 +78,7 @@ class Lake:
         return History(self.spark, f"{self.root}/bronze/history/{feed}", schema)
 
     def withdrawn_files(self, feed: str) -> Table:
-        """The versions in Bronze that a rollback has set aside. They stay, but no load reads them."""
+        """The Bronze versions that a rollback has set aside. They stay, but no load reads them."""
         return self.table(
             f"bronze/withdrawn/{feed}",
             "source_file string, name string, version int",

@@ -101,7 +101,8 @@ class BronzeFolder:
         if but is None:
             requests = firsts.withColumn("left_out", F.lit(None).cast("array<int>"))
         else:
-            requests = firsts.join(but.groupBy("name").agg(F.collect_set("version")), "name", "left")
+            left_out = but.groupBy("name").agg(F.collect_set("version"))
+            requests = firsts.join(left_out, "name", "left")
         schema = "name string, version int, landed_ns bigint, content binary"
         return self._as_text(requests.mapInArrow(partial(_read_files, self.uri), schema))
 

@@ -33,7 +33,7 @@ class History:
         return bool(self._landings())
 
     def land(self, rows: DataFrame) -> int:
-        """Keep the rows of the files that are not held yet, and return the number of those files."""
+        """Keep the rows of the files that are not held yet, and return how many those are."""
         new = rows.join(self.files().select("source_file"), "source_file", "left_anti")
         if new.isEmpty():
             return 0

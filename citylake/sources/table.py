@@ -94,7 +94,7 @@ class Table:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def damaged_files(self) -> dict[str, str]:
-        """List and read through every file on the executors; return the error of each that fails."""
+        """List and read every file on the executors, and return the error of each that fails."""
         if not self.exists():
             return {}
         uri = str(self._folder)

@@ -86,7 +86,7 @@ def test_a_landed_file_never_changes_and_is_read_from_its_own_day(spark, lake):
     assert "= 2025-01-16" in physical_plan(rows).split("PartitionFilters")[1].splitlines()[0]
 
 
-def test_a_rollback_outlasts_refreshes_and_replays_but_not_a_new_delivery(spark, lake, without_gold):
+def test_a_rollback_outlasts_refreshes_and_replays_but_not_new_content(spark, lake, without_gold):
     land_history(lake, bike_feeds(spark, bike_row(bikes=5), NEXT_DAY))
     lake.bronze_bikes.land(snapshot(spark, 9))
     refresh(lake, bike_feeds(spark), "silver_bikes")
@@ -126,7 +126,7 @@ def test_any_delivery_can_be_made_current_and_every_request_is_answered(spark, l
     assert lake.rollbacks.read().count() == 7
 
 
-def test_a_stopped_air_rollback_is_finished_and_leaves_nothing_in_any_city(spark, lake, monkeypatch):
+def test_a_stopped_air_rollback_is_finished_in_every_city(spark, lake, monkeypatch):
     original, worthless = reading(10, "a"), air_document(site(sensor("-1")), name="b.json")
     catalog = frame(spark, "station_catalog", [])
     documents = frame(spark, "air_snapshots", [original, worthless, reading(20, "c")])
