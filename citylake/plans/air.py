@@ -1,5 +1,7 @@
 """The air-quality feed, from its documents to its report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from citylake.plans.air_index import CITY_DAY, SILVER_KEYS, under_their_days
 from citylake.plans.deliveries import FileFeed, cleaning, unloaded_files
 from citylake.plans.lake import Lake
 from citylake.plans.steps import has_data, report_files, skipping_damaged, write_reports
+from citylake.runtime import run_together
 from citylake.sources.bronze import with_bronze_date
 from citylake.sources.formats import air_documents, format_air_documents, parse_air_files
 from citylake.sources.paths import staged, stored
@@ -41,10 +44,14 @@ def bronze_files(lake: Lake) -> DataFrame:
     return with_bronze_date(lake.bronze_air.read())
 
 
-def load_documents(lake: Lake, documents: DataFrame) -> None:
-    """Clean nested documents into Silver, replacing the earlier rows of their files."""
+def load_documents(lake: Lake, documents: DataFrame, defer_index: bool = False) -> None:
+    """Clean nested documents into Silver, replacing the earlier rows of their files.
+
+    Only updates need the table's index. With ``defer_index``, a first load leaves it to be built
+    by the first of those, if there ever is one.
+    """
     readings = clean_air(documents, lake.air_rules)
-    if not _first_load(lake, readings):
+    if not _first_load(lake, readings, defer_index):
         with staged(readings) as cleaned:
             _store(lake, cleaned)
 
@@ -122,8 +129,8 @@ def merge_late_files(lake: Lake, files: DataFrame) -> DataFrame:
 def count_streamed(lake: Lake, documents: DataFrame, compact: bool = False) -> None:
     """Bring Gold up to date with ``documents`` without storing their readings in Silver.
 
-    Only each file's totals are kept, in place of any earlier ones. As in a merge, Gold comes first,
-    and only the days concerned are read. With ``compact``, their small files are merged.
+    Only each file's totals are kept, and only the days concerned are read. If they replace earlier
+    totals, Gold comes first, as in a merge. With ``compact``, those days' small files are merged.
     """
     _finish_interrupted_updates(lake)
     totals = lake.streamed_air_totals
@@ -132,11 +139,14 @@ def count_streamed(lake: Lake, documents: DataFrame, compact: bool = False) -> N
         earlier = air_index.streamed_totals_of_files(lake, files)
         days = _city_days(additions, earlier)
         others = air_index.streamed_totals(lake, days).join(files, SILVER_KEYS, "left_anti")
-        streamed = others.unionByName(additions)
-        _update_gold(lake, days, air_index.silver_of_days(lake, days), streamed)
-
-        kept = under_their_days(additions)
-        totals.upsert(kept, SILVER_KEYS, retired=under_their_days(earlier))
+        streamed, kept = others.unionByName(additions), under_their_days(additions)
+        update = partial(_update_gold, lake, days, air_index.silver_of_days(lake, days), streamed)
+        if earlier.isEmpty():
+            append = partial(totals.append, kept, totals.partition_sizes(kept))
+            run_together(lake.spark, [update, append])
+        else:
+            update()
+            totals.upsert(kept, SILVER_KEYS, retired=under_their_days(earlier))
         if compact:
             totals.compact(only=totals.partition_sizes(kept))
 
@@ -165,13 +175,14 @@ def _update_gold(lake: Lake, days: DataFrame, readings: DataFrame, streamed: Dat
     lake.gold(GOLD_TABLE).load(refreshed, CITY_DAY, retired=days)
 
 
-def _first_load(lake: Lake, readings: DataFrame) -> bool:
+def _first_load(lake: Lake, readings: DataFrame, defer_index: bool = False) -> bool:
     """If there is no Silver table yet, write ``readings`` as that in one pass, and say so."""
     lake.silver_air.finish_interrupted_update()
     if lake.silver_air.exists():
         return False
     lake.silver_air.overwrite(readings)
-    air_index.rebuild(lake)
+    if not defer_index:
+        air_index.rebuild(lake)
     return True
 
 

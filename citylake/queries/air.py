@@ -150,7 +150,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    jobs.load_documents(lake, read_landed(spark, data_dir, "air_snapshots"))
+    jobs.load_documents(lake, read_landed(spark, data_dir, "air_snapshots"), defer_index=True)
     return lake
 
 

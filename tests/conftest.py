@@ -12,6 +12,9 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # The tables are tiny, and would otherwise get 64 MB for every sort and aggregation.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving and a half-hour offset shows any reliance on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
