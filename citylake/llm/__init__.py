@@ -2,6 +2,6 @@
 
 A table of documents has ``doc_id`` and ``text``. Unless an operator says otherwise, a null text is
 an empty one, every row gets its own result even if its id is null or repeated, other columns pass
-through, and an added column replaces an input column of the same name. An empty table gives an
-empty result.
+through, and an added column replaces an input column of the same name. A text of any length is
+processed whole, and an empty table gives an empty result.
 """

@@ -45,8 +45,9 @@ def remove_boilerplate(
 
     A line must also be in ``min_pages`` pages, or a small site would lose everything. Lines are
     compared without their outer white space, and count once per page; every row is a page. Blank
-    lines and pages with a null or empty site are left alone, and a null text stays null. Adds
-    ``n_lines`` before the removal, and ``n_removed_lines``.
+    lines and pages with a null or empty site are left alone, and a null text stays null. Adds, or
+    replaces, ``n_lines`` before the removal and ``n_removed_lines``; other columns pass through. A
+    text of any length is cleaned whole, and an empty table stays empty.
 
     With ``copies_count_once``, a site's equal texts are one page. An article that is merely copied
     very often then stays whole, for deduplication to keep one copy.

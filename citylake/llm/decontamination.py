@@ -36,7 +36,8 @@ def with_matches(
     ``item_id`` as a string, and its ``item_start``. Also adds ``n_words``, the ``n_hit`` words in
     any match and the sorted ``item_ids``, in which repeated ids, and all null ones, count once.
     A null text has no words, and an item without words matches nothing. Every row stays, and the
-    added columns replace any of the same names.
+    added columns replace any of the same names. A text of any length is searched whole, and an
+    empty table stays empty.
 
     The benchmark reaches the tasks in blocks of ``block_bytes``, at the price of one pass over the
     corpus for each.

@@ -59,7 +59,8 @@ def plan_mix(
     cycle of weights that is dealt to the sources in sorted order. Null is a source like any other,
     and comes last. A document without words is never taken, and rows with the same id and text are
     taken together. The result depends on ``seed``, but not on partitioning or reruns. Of the
-    input's columns, it keeps ``doc_id`` and ``source``.
+    input's columns, it keeps ``doc_id`` and ``source``. A text of any length is counted and taken
+    whole, and an empty table stays empty.
     """
     sized = _ranked_sizes(docs, seed)
 

@@ -73,7 +73,8 @@ class AdditiveModel:
 def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add, or replace, a ``score`` from 0 to 1 for each row's whole text.
 
-    A null or empty text measures 0 in everything. No other column is looked at.
+    A null or empty text measures 0 in everything, and one of any length is measured whole. No other
+    column is looked at or changed, and an empty table stays empty.
     """
     return docs.withColumn("score", arrays.map_texts(F.col("text"), model.scores, "double"))
 

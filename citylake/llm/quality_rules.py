@@ -72,7 +72,8 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``n_capitals``; ``n_lines`` that hold a word; ``n_dup_lines`` of those that equal an earlier
     one; and ``n_repeat_words``, the words in any three-word phrase that the text holds twice or
     more. All are 0 for a null or empty text. Repeated rows and null ids each keep their row, and no
-    other input column is carried over.
+    other input column is carried over. A text of any length is measured whole, and an empty table
+    gives an empty ledger.
     """
     measured = with_fields(docs.select("doc_id", "text"), _measurements()).drop("text")
     return measured.withColumn("failure_bits", _failure_bits(rules))

@@ -37,7 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     then the one with the longer host, then a block. Rules without a host or a valid verdict are
     ignored. Where none fits, ``rule`` is null and the verdict is ``default``. A URL that is null or
     lacks ``://`` has an empty host and path. Every row stays, and the four added columns replace
-    any of the same names.
+    any of the same names. A URL of any length is judged whole, and an empty table stays empty.
     """
     listed = stored(_listed_rules(rules))
     # Only the shapes that rules have are worth expanding; the longest rule bounds their number.

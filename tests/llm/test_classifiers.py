@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from citylake.llm.quality_model import fit_additive, fit_quality, with_quality
+from citylake.llm.quality_model import fit_additive, fit_quality, measure, with_quality
 from citylake.llm.toxicity import fit_toxicity, with_toxicity
 from citylake.llm.training import labelled_sample
 from tests.helpers import frame, values
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, label int"
@@ -91,6 +92,37 @@ def test_a_pair_term_finds_what_no_single_measurement_shows():
     assert accuracy(additive) < 0.6 and accuracy(paired) > 0.95
 
 
+def plain_measurements(text: str) -> list[float]:
+    data, words = text.encode(), [word.encode() for word in brute_force.words_of(text)]
+    classes = rb"[A-Z]", rb"\d", rb"[][#*$%&|<>=_~^{}\\]", rb"[.,;:]", rb"[!?]", rb"\n"
+    phrases = brute_force.runs(words, min(3, len(words))) if words else []
+    per_word = len, lambda word: len(word) <= 3, lambda word: len(word) > 15
+    return [
+        *[len(re.findall(each, data)) / max(len(data), 1) for each in classes],
+        len(words),
+        *[sum(map(each, words)) / max(len(words), 1) for each in per_word],
+        *[len(set(each)) / max(len(each), 1) for each in (words, phrases)],
+    ]
+
+
+def test_quality_measurements_and_look_ups_equal_their_plain_forms():
+    generator = random.Random(10)
+    marks = [" ", " ", ". ", "!\n", " #1 ", " É[X] "]
+    texts = [prose(n, 1 + n % 60, 30).replace(" ", generator.choice(marks)) for n in range(300)]
+    texts += ODD_TEXTS[1:]
+    encoded, plain = [text.encode() for text in texts], [*map(plain_measurements, texts)]
+    assert measure(encoded).tolist() == plain
+
+    labels = np.array([("#" in text) != (len(text) > 99) for text in texts], int)
+    model = fit_additive(measure(encoded), labels, pairs=2, cycles=5)
+    for row, score in zip(plain, model.scores(encoded).to_pylist()):
+        logit = model.intercept
+        for term in model.terms:
+            bins = [sum(cuts < row[feature]) for feature, cuts in zip(term.features, term.edges)]
+            logit += term.table[tuple(bins)]
+        assert score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
 def test_the_sample_is_bounded_and_ignores_invalid_and_repeated_labels(spark):
     docs = documents(spark, [f"text {number}" for number in range(30)])
     labels = [(None, 1), (0, None), (1, 7), (2, 0), (2, 1), *[(n, 0) for n in range(3, 30)]]

@@ -1,7 +1,9 @@
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from citylake.llm.mixing import mix_sources, plan_mix
 from tests.helpers import frame, records, values
@@ -45,6 +47,17 @@ def test_sources_reach_their_capped_targets_and_smaller_mixes_are_nested(corpus)
     )
 
 
+def test_the_histograms_cut_where_a_plain_sort_by_rank_does(corpus):
+    rank = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 28).alias("rank")
+    plan = records(plan_mix(corpus).join(corpus.select("doc_id", rank), "doc_id").where("size > 0"))
+    for source in COUNTS.keys() - {"blank"}:
+        own = sorted((row for row in plan if row["source"] == source), key=lambda row: row["rank"])
+        epochs, rest = divmod(round(own[0]["target"]), own[0]["source_size"])
+        totals = [0, *accumulate(row["size"] for row in own)]
+        more = min(range(len(totals)), key=lambda count: abs(totals[count] - rest))
+        assert [row["copies"] for row in own] == [epochs + (at < more) for at in range(len(own))]
+
+
 def test_a_table_of_weights_leaves_out_the_sources_that_it_lacks(spark, corpus):
     given = [("a", 1.0), ("b", 0.5), ("b", None), ("unknown", 9.0)]
     plan = records(plan_mix(corpus, frame(spark, "source string, weight double", given)))

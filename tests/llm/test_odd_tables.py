@@ -7,17 +7,19 @@ import corpus_pipeline
 from citylake.llm import boilerplate, decontamination, mixing, quality_rules, repeats, secrets, urls
 from citylake.llm.near_duplicates import find_near_duplicates
 from citylake.llm.quality_model import fit_quality, with_quality
+from citylake.llm.substrings import remove_copied_passages
 from citylake.llm.toxicity import fit_toxicity, with_toxicity
 from tests.helpers import frame, records
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose
 
 CLASHING = (
     "key row size rank count node site line lines at bytes scan label score kept matches found"
-    " n_words failure_bits host path rule verdict epoch spans"
+    " n_words failure_bits host path rule verdict epoch spans part start"
 ).split() + ["a.b"]
 ROWS = [
     *[(number, text, None) for number, text in enumerate(ODD_TEXTS)],
     *[(None, prose(1, 90), "a"), (20, prose(2, 90), "")] * 2,
+    (21, prose(3, 150_000), "a"),
 ]
 
 
@@ -46,6 +48,19 @@ ROW_FOR_ROW = {
     "mixing": mixing.plan_mix,
     "quality_model": lambda docs: with_quality(docs, fit_quality(docs, labels(docs))),
     "boilerplate": lambda docs: boilerplate.remove_boilerplate(docs, "source"),
+    "substrings": remove_copied_passages,
+}
+# The clashing columns that each operator says it sets. Any other that it returns is unchanged.
+REPLACED = {
+    "quality_rules": {"n_words", "failure_bits"},
+    "near_duplicates": {"kept"},
+    "toxicity": {"score"},
+    "overlap": {"matches", "n_words"},
+    "repeats": {"spans", "kept"},
+    "urls": {"host", "path", "rule", "verdict"},
+    "mixing": {"size"},
+    "quality_model": {"score"},
+    "substrings": {"matches", "n_words", "spans"},
 }
 
 
@@ -58,7 +73,17 @@ def odd_table(spark, rows):
 def test_every_row_gets_one_result(spark, name, rows):
     result = ROW_FOR_ROW[name](odd_table(spark, rows))
     assert len(set(result.columns)) == len(result.columns)
-    assert sorted(str(row["doc_id"]) for row in records(result)) == sorted(str(r[0]) for r in rows)
+    found = records(result)
+    assert sorted(str(row["doc_id"]) for row in found) == sorted(str(row[0]) for row in rows)
+    untouched = set(CLASHING).intersection(result.columns) - REPLACED.get(name, set())
+    assert all(row[column] == "mine" for row in found for column in untouched)
+
+
+def test_the_summaries_of_an_empty_table_are_empty(spark):
+    docs = odd_table(spark, [])
+    assert records(repeats.repeat_groups(docs)) == []
+    assert records(decontamination.leaked_items(ROW_FOR_ROW["overlap"](docs))) == []
+    assert records(quality_rules.ablations(quality_rules.build_ledger(docs))) == []
 
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
