@@ -13,7 +13,7 @@ window. So nothing is missed, and as hashes only say where to look, nothing is r
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import compress
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ _PASSAGE_WINDOWS = 2048
 # Within its batch, an anchor is the only one of its kind, the earliest of several, or a later one.
 _ALONE, _HEAD, _FOLLOWER = range(3)
 
+_TO_SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"n_words": "int64", "n_removed": "int64", "spans": _SPANS, "kept_text": "binary"})
 _CUT_TYPE = "n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept_text"
@@ -57,9 +58,9 @@ def remove_copied_passages(
     matches = stored_result(_matches_by_document, docs, min_words, min(seed_words, min_words))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        rows = ((text.as_py() or b"", own) for both in batches for text, own in zip(*both))
-        for block in arrays.blocks(rows, arrays.BLOCK_BYTES, lambda row: len(row[0])):
-            yield pa.array([_cut(text, own.as_py(), min_words) for text, own in block], _CUT)
+        for both in batches:
+            for block in _blocks(pa.record_batch([*both], ["bytes", "matches"])):
+                yield _cut(min_words, block)
 
     def own_matches(found: Column) -> dict[str, Column]:
         return {"matches": F.coalesce(found["matches"], F.array())}
@@ -170,6 +171,11 @@ class _Windows(arrays.Words):
         """Where the space before each word lies in its own text."""
         return self.starts[words] - self.starts[words - self.number[words]]
 
+    def inside(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each word lies in one of these ranges."""
+        opened, closed = (np.bincount(edges, None, len(self.owner) + 1) for edges in (starts, ends))
+        return np.cumsum(opened - closed)[:-1] > 0
+
     def run_hashes(self, width: int) -> np.ndarray:
         hashes = self.hashes()
         runs = hashes.copy()
@@ -214,13 +220,17 @@ class _Windows(arrays.Words):
         return [self.data[a:b] for a, b in zip((self.starts[firsts] - 1).tolist(), ends.tolist())]
 
 
+def _evenly_spaced(docs: pa.RecordBatch) -> list[bytes]:
+    texts = [b" %b " % (text or b"").translate(_TO_SPACE) for text in docs["bytes"].to_pylist()]
+    return [b" ".join([b"", *text.split(), b""]) if b"  " in text else text for text in texts]
+
+
 def _passages(min_words: int, docs: pa.RecordBatch) -> tuple:
     """Evenly spaced passages that hold each distinct window of a text once.
 
     A text that repeats itself, however often, thus costs no more than its first period.
     """
-    texts = [b" ".join([b"", *(text or b"").split(), b""]) for text in docs["bytes"].to_pylist()]
-    words = _Windows(texts, min_words)
+    words = _Windows(_evenly_spaced(docs), min_words)
     windows = np.flatnonzero(words.opens & (words.first_equals() == np.arange(len(words.opens))))
     firsts, lasts = words.stretches(windows, words.number[windows] // _PASSAGE_WINDOWS)
     firsts, lasts = windows[firsts], windows[lasts]
@@ -290,16 +300,27 @@ def _extended(min_words: int, chains: pa.RecordBatch) -> tuple:
     return origins, starts, starts + (lasts - firsts) + min_words, unsettled
 
 
-def _cut(text: bytes, matches: list[dict], min_words: int) -> tuple:
+def _cut(min_words: int, docs: pa.RecordBatch) -> pa.Array:
     """A window that its own text repeats was searched once, and goes wherever it stands."""
-    words = text.split()
-    if not matches:
-        return len(words), 0, [], b" ".join(words)
-    is_copied = np.zeros(len(words), bool)
-    for match in matches:
-        is_copied[match["start"] : match["end"] - min_words + 1] = True
-    is_copied = is_copied[_Windows([text], min_words).first_equals()]
-    is_removed = np.convolve(is_copied, np.ones(min_words, bool))[: len(words)]
-    edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).tolist()
-    kept = b" ".join(compress(words, (~is_removed).tolist()))
-    return len(words), int(is_removed.sum()), list(zip(edges[::2], edges[1::2])), kept
+    texts, counts = _evenly_spaced(docs), docs["matches"].value_lengths().to_numpy()
+    words = _Windows([text if count else b"" for text, count in zip(texts, counts)], min_words)
+    starts, ends = (docs["matches"].flatten().field(name).to_numpy() for name in ("start", "end"))
+    earlier = np.repeat(words.bounds[:-1], counts)
+    is_copied = words.inside(earlier + starts, earlier + ends - min_words + 1)
+    copied = np.flatnonzero(is_copied[words.first_equals()])
+    removed = np.flatnonzero(words.inside(copied, copied + min_words))
+
+    firsts, lasts = (removed[each] for each in words.stretches(removed))
+    in_words = words.number[firsts], words.number[lasts] + 1
+    in_bytes = words.byte_of(firsts), words.byte_of(lasts) + words.lengths[lasts] + 1
+    spans, edges = [[] for _ in texts], [[0] for _ in texts]
+    found = np.transpose([words.owner[firsts], *in_words, *in_bytes])
+    for owner, *span, low, high in found.tolist():
+        spans[owner].append(tuple(span))
+        edges[owner] += low, high
+
+    def result(text: bytes, own: list[tuple], cuts: list[int]) -> tuple:
+        kept = b"".join(text[low:high] for low, high in zip_longest(cuts[::2], cuts[1::2]))
+        return text.count(b" ") - 1, sum(end - start for start, end in own), own, kept[1:-1]
+
+    return pa.array([*map(result, texts, spans, edges)], _CUT)
