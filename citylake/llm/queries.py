@@ -100,6 +100,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of every maximal repeat of 200 bytes or more in the documents."""
+    return repeats.repeat_groups(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page; a page that none fits is allowed."""
     rows = [F.struct(*map(F.lit, rule)).cast(f"struct<{urls.RULE_SCHEMA}>") for rule in URL_RULES]

@@ -9,6 +9,10 @@ their anchors form a *bucket*. Spark sorts the suffixes of each bucket; a stack
 prefixes then walks the interval tree, and extends each interval to the left until its members
 differ. The repeats found so are *tiles*: they end where their pieces do, and together they cover
 every repeated byte. Hashes only decide what is compared; the bytes establish each repeat.
+
+In a run of one byte or of a short period, nearly every window has an anchor of its own. A piece
+that merely *echoes* the bytes one period earlier is known to be repeated, so the removal indexes
+only the first period and the ends of such a run, and takes the rest as one range.
 """
 
 import math
@@ -16,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,8 @@ from citylake.functions.arrays import let
 from citylake.llm import arrays
 from citylake.llm.columns import document_key, whole_text, with_facts
 from citylake.operators.frames import union_tables
-from citylake.sources.paths import stored
+from citylake.operators.ranking import number_rows
+from citylake.sources.paths import stored, stored_result
 
 MIN_BYTES = 200
 BUCKET_PIECES = 2000
@@ -37,7 +43,8 @@ _CHUNK_WINDOWS = 1 << 14
 _PIECE = ("bucket", "piece_id")
 _ANCHORS = "start int, anchor int, end int, bucket long, lane int, seen_twice boolean"
 _SCANNED = "bucket long, piece_id long, tiles array<struct<tile: int, start: int, end: int>>"
-_INTERVALS = "bucket long, length int, first long, last long"
+_ENTRY = "rank: long, suffix: binary, before: binary, count: long, diverse_from: long"
+_INTERVALS = f"bucket long, length int, first long, last long, open struct<{_ENTRY}>"
 
 
 def remove_repeats(
@@ -50,26 +57,30 @@ def remove_repeats(
     ``end``), ``n_removed`` and the remaining bytes as ``kept``. A cut can fall inside a character,
     so ``kept`` is binary; ``kept_text`` has such remnants replaced.
 
-    A bucket with more than ``bucket_pieces`` distinct pieces is split, which changes no result.
+    These columns replace any of the same name, and all others pass through. A null text is an empty
+    one, a text of any length is searched whole, and an empty table stays empty. A bucket with more
+    than ``bucket_pieces`` distinct pieces is split, which changes no result.
     """
-    pieces, scanned = _index(docs, min_bytes, bucket_pieces)
+    spans = stored_result(_repeated_spans, docs, min_bytes, bucket_pieces)
+    return with_facts(docs, document_key(), spans.hint("merge"), _cut_out)
+
+
+def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_pieces: int) -> DataFrame:
+    shared, echoes = _shared_pieces(docs, min_bytes, merge_echoes=True)
+    pieces, scanned = _index(shared, min_bytes, bucket_pieces)
     # All tiles of a piece hold its anchor, so together they cover one range.
     covers = scanned.select(
-        *_PIECE, F.array_min("tiles.start").alias("first"), F.array_max("tiles.end").alias("last")
-    )
-    ranges = pieces.join(stored(covers), list(_PIECE)).select(
-        "key",
-        (F.col("at") + F.col("first")).alias("start"),
-        (F.col("at") + F.col("last")).alias("end"),
+        *_PIECE, F.array_min("tiles.start").alias("start"), F.array_max("tiles.end").alias("end")
     )
-    spans = (
+    edges = [(F.col("at") + F.col(edge)).alias(edge) for edge in ("start", "end")]
+    ranges = union_tables(pieces.join(stored(covers), list(_PIECE)), echoes).select("key", *edges)
+    return (
         _with_runs(ranges.distinct())
         .groupBy("key", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    return with_facts(docs, document_key(), stored(spans).hint("merge"), _cut_out)
 
 
 def repeat_groups(
@@ -79,31 +90,43 @@ def repeat_groups(
 
     The rows of a ``group_id`` are all the places of one string of ``length`` bytes that would lose
     an occurrence if it grew by a byte on either side. The tiles show where such a string can begin.
-    The suffixes from there are sorted at full length and streamed through the same stack scan.
+    The suffixes from there are sorted at full length, and go through the same stack scan in slices
+    of ``bucket_pieces``. Only the ends of intervals that reach a slice's edge are scanned again.
+
+    Null and empty texts, and so an empty table, give no rows; each repeated row is an occurrence.
+    A long run of one period holds a repeat of every length, and gives rows by its square.
     """
+    shared, _ = _shared_pieces(docs, min_bytes, merge_echoes=False)
     texts = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("bytes"))
     suffix = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start"))
     places = stored(
-        _openings(*_index(docs, min_bytes, bucket_pieces))
+        _openings(*_index(shared, min_bytes, bucket_pieces))
         .join(texts.hint("merge"), "key")
         .select("key.doc_id", "start", "before", suffix.alias("suffix"))
         .withColumn("bucket", F.xxhash64(F.substring("suffix", 1, min_bytes)))
         .withColumn("entry", F.xxhash64("before", "suffix"))
     )
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("suffix", "before")) - 1
     distinct = places.groupBy("bucket", "suffix", "before", "entry").count()
-    entries = stored(distinct.withColumn("rank", rank))
-    intervals = (
-        entries.repartition("bucket")
-        .sortWithinPartitions("bucket", "rank")
-        .select("bucket", "suffix", "before", "count")
-        .mapInArrow(*_bucket_scan(_left_diverse_intervals, min_bytes, _INTERVALS))
-    )
+    entries = number_rows(distinct, distinct.columns).withColumnRenamed("rank_no", "rank")
+
+    def scanned(rows: DataFrame, group: Column, scan: Callable) -> DataFrame:
+        own = rows.select(group.alias("bucket"), *_Entry._fields)
+        in_order = own.repartition("bucket").sortWithinPartitions("bucket", "rank")
+        return in_order.mapInArrow(*_bucket_scan(scan, min_bytes, _INTERVALS))
+
+    slices = entries.withColumn("diverse_from", F.lit(0))
+    inner = stored(scanned(slices, F.expr(f"rank DIV {bucket_pieces}"), _inner_intervals))
+    bucket = F.xxhash64(F.substring("suffix", 1, min_bytes))
+    outer = scanned(inner.where(F.isnull("length")).select("open.*"), bucket, _outer_intervals)
+    stretch = F.sequence("from", F.least(F.col("from") + (bucket_pieces - 1), "last"))
     return (
-        intervals.withColumn("rank", F.explode(F.sequence("first", F.col("last") - 1)))
-        .join(entries, ["bucket", "rank"])
+        outer.unionByName(inner.where(F.isnotnull("length")))
+        .withColumn("from", F.explode(F.sequence("first", "last", F.lit(bucket_pieces))))
+        .repartition("from", "length")
+        .select("length", "first", F.explode(stretch).alias("rank"))
+        .join(entries, "rank")
         .join(places, ["bucket", "entry"])
-        .select(F.xxhash64(*intervals.columns).alias("group_id"), "length", "doc_id", "start")
+        .select(F.xxhash64("length", "first").alias("group_id"), "length", "doc_id", "start")
     )
 
 
@@ -129,27 +152,56 @@ def _openings(pieces: DataFrame, scanned: DataFrame) -> DataFrame:
     )
 
 
-def _left_diverse_intervals(entries: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
-    """The intervals whose suffixes are not all preceded by the same byte, in bounded memory."""
-    # For the two latest entries, the last rank at which an interval that ends there may start.
-    latest_starts = [-1, -1]
+class _Entry(NamedTuple):
+    """A sorted suffix. Intervals up to it differ to the left if they start by ``diverse_from``."""
+
+    rank: int
+    suffix: bytes
+    before: bytes
+    count: int
+    diverse_from: int
 
-    def suffixes() -> Iterator[tuple[bytes, int]]:
-        latest, previous = -1, None
-        for rank, (suffix, before, count) in enumerate(entries):
-            if not before or before != previous:
-                latest = rank - 1 if before else rank
-            latest_starts[rank % 2], previous = latest, before
-            yield suffix, count
 
-    for length, first, last in lcp_intervals(suffixes()):
-        if length >= min_bytes and first <= latest_starts[(last - 1) % 2]:
-            yield length, first, last
+def _inner_intervals(rows: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
+    """A slice's repeats that end inside it, and the entries that bound its other intervals."""
+    entries = _with_diversity(rows)
+    edges, bounds = {0, len(entries) - 1}, set()
+    for length, first, last in _long_intervals(entries, min_bytes):
+        if edges & {first, last}:
+            bounds |= {first, last}
+        elif entries[first].rank <= entries[last].diverse_from:
+            yield length, entries[first].rank, entries[last].rank, None
+    for at in edges | bounds:
+        # The copies of an inner entry have been reported as a repeat already.
+        yield None, None, None, entries[at] if at in edges else entries[at]._replace(count=1)
 
 
-def _index(docs: DataFrame, min_bytes: int, bucket_pieces: int) -> tuple[DataFrame, DataFrame]:
+def _outer_intervals(rows: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
+    entries = _with_diversity(rows)
+    for length, first, last in _long_intervals(entries, min_bytes):
+        if entries[first].rank <= entries[last].diverse_from:
+            yield length, entries[first].rank, entries[last].rank, None
+
+
+def _with_diversity(rows: Iterable[tuple]) -> list[_Entry]:
+    entries = []
+    for entry in map(_Entry._make, rows):
+        latest = entry.diverse_from if entry.before else entry.rank
+        for previous in entries[-1:]:
+            differs = previous.before != entry.before
+            latest = max(latest, previous.rank if differs else previous.diverse_from)
+        entries.append(entry._replace(diverse_from=latest))
+    return entries
+
+
+def _long_intervals(entries: list[_Entry], min_bytes: int) -> Iterator[tuple[int, int, int]]:
+    intervals = lcp_intervals((entry.suffix, entry.count) for entry in entries)
+    return ((length, first, end - 1) for length, first, end in intervals if length >= min_bytes)
+
+
+def _index(shared: DataFrame, min_bytes: int, bucket_pieces: int) -> tuple[DataFrame, DataFrame]:
     """Where the pieces occur, and the repeated ``tiles`` of each distinct piece that has any."""
-    pieces = _in_small_buckets(stored(_shared_pieces(docs, min_bytes)), min_bytes, bucket_pieces)
+    pieces = _in_small_buckets(stored(shared), min_bytes, bucket_pieces)
     scanned = (
         pieces.groupBy(*_PIECE, "anchor", "bytes")
         .count()
@@ -171,11 +223,13 @@ def _seed_bytes(min_bytes: int) -> int:
     return max(min_bytes // 3, 1)
 
 
-def _shared_pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """The pieces that are not alone in their bucket. Only those have their ``bytes`` fetched.
+def _shared_pieces(
+    docs: DataFrame, min_bytes: int, merge_echoes: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The pieces that are not alone in their bucket, with their ``bytes``, and the echoed ranges.
 
-    A piece starts ``at`` a byte of the document ``key``, and its ``anchor`` counts from there. The
-    byte ``before`` it is empty at the start of a text.
+    A piece starts ``at`` a byte of the document ``key``, and its ``anchor`` counts from there, as
+    do a range's ``start`` and ``end``. The byte ``before`` a piece is empty at the start of a text.
     """
     size = F.octet_length("bytes")
     chunks = (
@@ -190,15 +244,16 @@ def _shared_pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
     shared = stored(
         # A fixed order gives a task that runs again the same batches, and so the same lanes.
         chunks.sortWithinPartitions("key", "at")
-        .mapInArrow(partial(_sample_anchors, min_bytes=min_bytes), schema)
+        .mapInArrow(partial(_sample_anchors, min_bytes, merge_echoes), schema)
         .withColumn("is_shared", F.col("seen_twice") | (company > 1))
         .where("is_shared")
         .groupBy("key", "at")
         .agg(F.collect_set(F.struct("start", "anchor", "end", "bucket")).alias("ranges"))
     )
     fetched = shared.join(chunks.hint("merge"), ["key", "at"])
-    located = fetched.select("*", F.inline(F.sort_array("ranges")))
-    return _cut_piece(located, F.col("start"), F.col("end"), F.col("bucket"))
+    located = fetched.select("*", F.inline(F.sort_array("ranges"))).where("anchor >= 0")
+    echoes = shared.select("key", "at", F.inline("ranges")).where("anchor < 0")
+    return _cut_piece(located, F.col("start"), F.col("end"), F.col("bucket")), echoes
 
 
 def _cut_piece(rows: DataFrame, start: Column, end: Column, bucket: Column) -> DataFrame:
@@ -216,8 +271,10 @@ def _byte_before(start: Column) -> Column:
     return F.when(start > 0, F.substring("bytes", start, 1)).otherwise(F.col("before"))
 
 
-def _sample_anchors(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The pieces of each chunk of text, as ranges.
+def _sample_anchors(
+    min_bytes: int, merge_echoes: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of each chunk of text, as ranges. An echoed range has a negative anchor.
 
     A bucket that a batch holds twice is known to be shared. It sends one piece down lane 0, where
     the other batches look for company, and scatters the rest, so a hot bucket crowds no task.
@@ -225,9 +282,9 @@ def _sample_anchors(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterat
     for batch in batches:
         texts = (value.as_py() for value in batch["bytes"])
         found = [
-            pieces
+            _with_merged_echoes(text, pieces) if merge_echoes else pieces
             for block in arrays.blocks(texts, arrays.BLOCK_BYTES)
-            for pieces in _hashed_pieces(block, min_bytes)
+            for text, pieces in zip(block, _hashed_pieces(block, min_bytes))
         ]
         chunk = np.repeat(np.arange(len(found)), [pieces.shape[1] for pieces in found])
         *ranges, buckets = np.hstack(found)
@@ -237,7 +294,7 @@ def _sample_anchors(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterat
         numbers = [values.astype(np.int32) for values in ranges]
         yield pa.record_batch(
             [*batch.select(["key", "at"]).take(chunk).columns, *numbers]
-            + [buckets, lanes.astype(np.int32), counts[kinds] > 1],
+            + [buckets, lanes.astype(np.int32), (counts[kinds] > 1) | (ranges[1] < 0)],
             ["key", "at", "start", "anchor", "end", "bucket", "lane", "seen_twice"],
         )
 
@@ -253,6 +310,26 @@ def _hashed_pieces(texts: list[bytes], min_bytes: int) -> list[np.ndarray]:
     return np.split(np.vstack([ranges, buckets]), arrays.offsets(counts)[1:-1], axis=1)
 
 
+def _with_merged_echoes(text: bytes, pieces: np.ndarray) -> np.ndarray:
+    """Replace the pieces whose bytes also stand around the previous anchor of their bucket."""
+    if len({*pieces[3].tolist()}) == pieces.shape[1]:
+        return pieces
+    kept, echoed, previous = [], [], {}
+    for start, anchor, end, bucket in pieces.T.tolist():
+        period, previous[bucket] = anchor - previous.get(bucket, anchor), anchor
+        if 0 < period <= start and text[start:end] == text[start - period : end - period]:
+            echoed += (start - period, end - period), (start, end)
+        else:
+            kept.append((start, anchor, end, bucket))
+    ranges = []
+    for start, end in sorted(echoed):
+        if ranges and start <= ranges[-1][2]:
+            ranges[-1][2] = max(ranges[-1][2], end)
+        else:
+            ranges.append([start, -1, end, start])
+    return np.array(kept + ranges).T
+
+
 def _pieces(text: bytes, min_bytes: int) -> np.ndarray:
     """A window's anchor is its first place with the lowest hash that leaves room for the seed."""
     seed = _seed_bytes(min_bytes)

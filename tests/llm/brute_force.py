@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
+from os.path import commonprefix
 from statistics import NormalDist, mean, pstdev
 
 
@@ -101,6 +102,24 @@ def maximal_repeats(texts, size: int) -> list[tuple]:
     )
 
 
+def long_maximal_repeats(texts: dict, size: int) -> list[tuple]:
+    """Like ``maximal_repeats`` in bytes, by growing each repeated window to the right."""
+    data, windows = {key: (text or "").encode() for key, text in texts.items()}, defaultdict(list)
+    for key, own in data.items():
+        for at in range(len(own) - size + 1):
+            windows[own[at : at + size]].append((key, at))
+    found, waiting = [], [places for places in windows.values() if len(places) > 1]
+    while waiting:
+        places, longer = waiting.pop(), defaultdict(list)
+        if len({data[key][at - 1] if at else (key,) for key, at in places}) > 1:
+            length = len(commonprefix([data[key][at:] for key, at in places]))
+            found.append((length, sorted(places)))
+            for key, at in places:
+                longer[data[key][at + length : at + length + 1] or key].append((key, at))
+            waiting += longer.values()
+    return sorted(found)
+
+
 def url_verdict(url, rules) -> tuple:
     rest = (url or "").partition("://")[2]
     host, slash, path = re.split("[?#]", rest)[0].partition("/")

@@ -13,6 +13,7 @@ from citylake.llm.boilerplate import markup_lines
 from citylake.llm.training import in_fold
 from tests.helpers import values
 from tests.llm import brute_force
+from tests.llm.test_repeats import listed
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +78,11 @@ def test_repeated_passages(spark, tables, texts):
     ]
 
 
+def test_maximal_repeat_groups(spark, tables, texts):
+    expected = brute_force.long_maximal_repeats(texts, 200)
+    assert listed(queries.maximal_repeat_groups(spark, tables)) == expected != []
+
+
 def test_copied_passages(spark, tables, texts):
     expected = brute_force.without_copied_passages(list(texts.items()), 13)
     assert [row[1:] for row in values(queries.copied_passages(spark, tables))] == [

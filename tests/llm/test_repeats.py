@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from citylake.llm import repeats
 from citylake.llm.repeats import lcp_intervals, remove_repeats, repeat_groups
 from tests.helpers import frame, records, values
 from tests.llm import brute_force
@@ -45,19 +47,37 @@ def test_dense_repeats_equal_brute_force_however_buckets_are_split(spark, min_by
     check_removal(spark, [*texts, "Z"], min_bytes, bucket_pieces=bucket_pieces)
 
 
+def test_runs_of_short_periods_equal_brute_force(spark):
+    line = prose(7, 12)
+    texts = ["-" * 150_000, "ab" * 20_000, f"<{'=' * 200}>", f"<{'+' * 201}>", f"[{'ba' * 100}]"]
+    texts += [f"{prose(8, 99)}{line * 400}{prose(9, 99)}", f"{'xyz' * 67}x", f"{'uvw' * 67}uv"]
+    check_removal(spark, texts, 200)
+
+
+@pytest.mark.parametrize("period", [b"-", b"ab", b"| --- "])
+def test_a_run_is_indexed_by_its_first_period_and_one_range(period):
+    chunks = pa.record_batch({"key": [0], "at": [0], "bytes": [period * 2_500]})
+    (pieces,) = repeats._sample_anchors(200, True, [chunks])
+    assert len(pieces) <= 3 and pieces.to_pylist()[-1]["end"] == 2_500 * len(period)
+
+
 def test_repeated_rows_are_copies_and_a_shared_id_mixes_nothing_up(spark):
     rows = [(1, prose(1, 60)), (1, prose(1, 60)), (1, prose(2, 60)), (None, prose(3, 60))]
     cut = remove_repeats(frame(spark, DOCUMENTS, rows))
     assert values(cut, "doc_id", "kept_text") == [rows[3], (1, ""), (1, ""), rows[2]]
 
 
-def groups_of(spark, texts, *options) -> list[tuple]:
+def listed(occurrences) -> list[tuple]:
     groups = defaultdict(list)
-    for row in records(repeat_groups(documents(spark, texts), *options)):
+    for row in records(occurrences):
         groups[row["group_id"], row["length"]].append((row["doc_id"], row["start"]))
     return sorted((length, sorted(places)) for (_, length), places in groups.items())
 
 
+def groups_of(spark, texts, *options) -> list[tuple]:
+    return listed(repeat_groups(documents(spark, texts), *options))
+
+
 def test_groups_are_maximal_and_hold_all_occurrences(spark):
     passage, lead = prose(5, 400), prose(6, 10)
     texts = [f"A{passage}B", f"CC{passage}D{passage}E", f"F{lead}{passage}G", f"{lead}{passage}"]
