@@ -12,26 +12,29 @@ default forest happens to 3 in a million at a similarity of 0.8, and to 7 in a b
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.functions.arrays import let
 from citylake.llm import arrays
 from citylake.llm.columns import document_key, one_row_per_key, with_fields, with_group_facts
 from citylake.operators.components import connected_components
-from citylake.sources.paths import stored
+from citylake.runtime import shuffle_tasks
+from citylake.sources.paths import stored, stored_result
 
 # Below its region, a node's path in a tree is one byte from each of so many signature values.
 _LEVELS = 7
 # In a block, a node counts as at least so many shingles, which bounds the number of nodes too.
-_LEAST_WEIGHT = 250
-_SHINGLES_AT_ONCE = 1 << 11
+_LEAST_WEIGHT = 1000
+_BUNDLE_NODES = 64
+_SHINGLES_AT_ONCE = 1 << 10
+_BUNDLE = "components array<long>, sizes array<long>, shingles array<long>, holders binary"
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class Forest:
     min_depth: int = 5
     leaf_size: int = 8
     slice_size: int = 500
-    block_shingles: int = 250_000
+    block_shingles: int = 2_000_000
     seed: int = 0
 
     def shingles(self, texts: list[bytes]) -> pa.Array:
@@ -103,48 +106,64 @@ class Forest:
             signatures[filled, number] = np.minimum.reduceat(permuted, starts)
         return signatures
 
-    def bridges(self, asking: pa.Table, asked: pa.Table) -> pa.Table:
-        """The fewest pairs of components that connect what the links between two blocks do.
-
-        The exact overlaps of all their sets are one product of incidence matrices.
-        """
-        sets = [block["shingles"].combine_chunks() for block in (asking, asked)]
-        common = pc.unique(sets[0].flatten().filter(pc.is_in(sets[0].flatten(), sets[1].flatten())))
-        overlaps = np.zeros((len(asking), len(asked)), np.int64)
-        for own, other in zip(*[_incidence(each, common) for each in sets]):
-            overlaps += (own @ other.T).astype(np.int64)
-        unions = np.add.outer(*[each.value_lengths().to_numpy() for each in sets]) - overlaps
-        rows, columns = np.nonzero(100 * overlaps >= self.min_percent * unions)
-
-        parents = {}
-
-        def root(component: int) -> int:
-            while component in parents:
-                parents[component] = parents.get(parents[component], parents[component])
-                component = parents[component]
-            return component
-
-        ends = asking["component"].take(rows), asked["component"].take(columns)
-        for own, other in zip(*[end.to_pylist() for end in ends]):
-            if root(own) != root(other):
-                parents[root(own)] = root(other)
-        schema = pa.schema({"node": pa.int64(), "other": pa.int64()})
-        return pa.table([list(parents), list(map(root, parents))], schema=schema)
+    def bridges(self, meetings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each two blocks, the fewest pairs of components that connect what their links do."""
+        for blocks in (pair for batch in meetings for pair in zip(*batch.columns)):
+            ones, others = (block.values for block in blocks)
+            ids = [bundles.field("components").flatten().to_numpy() for bundles in (ones, others)]
+            links = self._links(ones, others) & np.not_equal.outer(*ids)
+            components, numbers = np.unique(np.concatenate(ids), return_inverse=True)
+            merged = np.arange(len(components))
+            for row in np.flatnonzero(links.any(axis=1)):
+                linked = merged[numbers[len(links) :][links[row]]]
+                merged[np.isin(merged, linked)] = merged[numbers[row]]
+            moved = components[merged] != components
+            yield pa.record_batch([components[moved], components[merged][moved]], ["node", "other"])
+
+    def _links(self, ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+        """The exact overlaps of two blocks' sets are one product of incidence matrices."""
+        sizes, shingles = (
+            [bundles.field(name).flatten().to_numpy() for bundles in (ones, others)]
+            for name in ("sizes", "shingles")
+        )
+        common, missing = np.intersect1d(*shingles), self.min_percent * np.add.outer(*sizes)
+        for first in range(0, len(common), _SHINGLES_AT_ONCE):
+            some = common[first : first + _SHINGLES_AT_ONCE]
+            overlaps = _incidence(ones, some) @ _incidence(others, some).T
+            missing -= (100 + self.min_percent) * overlaps.astype(np.int32)
+        return missing <= 0
 
     def is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are linked if they have ``overlap`` shingles in common."""
         return 100 * overlap.cast("long") >= self.min_percent * (size + other_size - overlap)
 
 
-def _incidence(sets: pa.ListArray, shingles: pa.Array) -> Iterator[np.ndarray]:
-    """Which of ``sets`` holds which of ``shingles``, a bounded number of columns at a time."""
-    rows = pc.list_parent_indices(sets).to_numpy()
-    columns = pc.index_in(sets.flatten(), shingles).fill_null(-1).to_numpy()
-    for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-        here = columns // _SHINGLES_AT_ONCE == first // _SHINGLES_AT_ONCE
-        matrix = np.zeros((len(sets), min(len(shingles) - first, _SHINGLES_AT_ONCE)), np.float32)
-        matrix[rows[here], columns[here] - first] = 1
-        yield matrix
+def _bundled(nodes: pa.Table) -> pa.Table:
+    """Some similar sets as their distinct shingles, with one bit for each set that holds one."""
+    sets = nodes["shingles"].combine_chunks()
+    shingles, numbers = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    holders = np.zeros((len(shingles), len(nodes)), bool)
+    holders[numbers, pc.list_parent_indices(sets).to_numpy()] = True
+    bundle = {
+        "block": nodes["block"][0].as_py(),
+        "components": nodes["component"].to_numpy(),
+        "sizes": nodes["size"].to_numpy(),
+        "shingles": shingles,
+        "holders": np.packbits(holders, axis=1).tobytes(),
+    }
+    return pa.Table.from_pylist([bundle])
+
+
+def _incidence(bundles: pa.StructArray, shingles: np.ndarray) -> np.ndarray:
+    """Which set of the ``bundles`` holds which of ``shingles``."""
+
+    def of_bundle(bundle: pa.StructScalar) -> np.ndarray:
+        known = bundle["shingles"].values.to_numpy()
+        at = np.searchsorted(known, shingles).clip(max=len(known) - 1)
+        bits = np.frombuffer(bundle["holders"].as_buffer(), np.uint8).reshape(len(known), -1)
+        return np.unpackbits(bits[at], 1, len(bundle["sizes"])).T & (known[at] == shingles)
+
+    return np.vstack([*map(of_bundle, bundles)]).astype(np.float32)
 
 
 def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -153,9 +172,10 @@ def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words
     than a shingle has one shingle; a null or blank text has none and is linked with nothing.
     ``component_id`` is the smallest id that a chain of links reaches, and the rows with that id are
-    ``kept``. A null id comes after all others.
+    ``kept``. A null id comes after all others. Texts of any length count whole, each repeated row
+    gets a result, no other column is carried over, and an empty table stays empty.
     """
-    return _components(docs, forest).select(
+    return stored_result(_components, docs, forest).select(
         "key.doc_id",
         "n_shingles",
         F.col("leader.doc_id").alias("component_id"),
@@ -164,9 +184,12 @@ def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Exactly one row of each group of ``find_near_duplicates``, even if rows are repeated."""
-    leaders = _components(docs, forest).where(F.col("key") == F.col("leader")).select("key")
-    return one_row_per_key(docs, document_key(), stored(leaders).hint("merge"))
+    """Of each group of ``find_near_duplicates``, exactly one whole row with the smallest id."""
+
+    def leaders() -> DataFrame:
+        return _components(docs, forest).where(F.col("key") == F.col("leader")).select("key")
+
+    return one_row_per_key(docs, document_key(), stored_result(leaders).hint("merge"))
 
 
 def _components(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -318,34 +341,49 @@ def _settle_crowds(
 ) -> DataFrame:
     """Merge the components that any link inside a crowded region joins.
 
-    Only the nodes outside a region's largest component need to ask. The contenders of a hub are cut
-    into blocks, and the askers of a block meet each block that they share a region with, once for
-    all trees. No pair of nodes becomes a row.
+    Only the nodes outside a region's largest component need to ask. The askers and the other
+    contenders of a hub are cut into blocks, and a block of askers meets each block that it shares
+    a region with, once for all trees. The members of a crowd have nearly the same shingles, so a
+    block travels as bundles of about one bit for each of them. No pair of nodes becomes a row.
     """
-    contenders = stored(_contenders(crowds, labels, sets, forest))
+    contenders = stored_result(_contenders, crowds, labels, sets, forest)
     asks = F.size("asks_in") > 0
     if contenders.where(asks).isEmpty():
         return labels
 
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    parts = contenders.groupBy("hub").agg(F.ceil(weight / forest.block_shingles).alias("parts"))
-    blocked = contenders.join(stored(parts), "hub").withColumn(
-        "block", F.xxhash64("hub", F.pmod(F.xxhash64("node"), "parts"))
+    contenders = contenders.withColumn("family", F.xxhash64("hub", asks))
+    parts = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / forest.block_shingles)
+    bundles = parts * F.ceil(F.count("*") / parts / _BUNDLE_NODES)
+    shapes = parts.alias("blocks"), bundles.alias("bundles")
+    blocked = (
+        contenders.join(stored(contenders.groupBy("family").agg(*shapes)), "family")
+        .withColumn("bundle", F.pmod(F.xxhash64("node"), "bundles"))
+        .withColumn("block", F.xxhash64("family", F.col("bundle") % F.col("blocks")))
     )
+    blocks = stored(
+        blocked.select("block", "bundle", "component", "size", "shingles")
+        .groupBy("block", "bundle")
+        .applyInArrow(_bundled, f"block long, {_BUNDLE}")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("components", "sizes", "shingles", "holders")))
+        .toDF("block", "bundles")
+    )
+
     asking, asked = (
         blocked.select(F.explode(regions).alias("region"), F.col("block").alias(role)).distinct()
         for regions, role in [("asks_in", "asking"), ("regions", "asked")]
     )
-    meetings = asking.join(asked, "region").drop("region").distinct()
-
-    def side(rows: DataFrame, role: str) -> GroupedData:
-        met = rows.withColumnRenamed("block", role).join(meetings, role)
-        # Both sides derive from the same tables; new column identities keep them apart.
-        fresh = [F.col(name).alias(name) for name in (*meetings.columns, "component", "shingles")]
-        return met.join(sets.hint("merge"), "node").select(fresh).groupBy(meetings.columns)
-
-    sides = side(blocked.where(asks), "asking").cogroup(side(blocked, "asked"))
-    bridges = sides.applyInArrow(lambda a, b: forest.bridges(a, b), "node long, other long")
+    ends = F.least("asking", "asked").alias("one"), F.greatest("asking", "asked").alias("other")
+    bridges = (
+        asking.join(asked, "region")
+        .select(*ends)
+        .distinct()
+        .join(blocks.toDF("one", "ones").hint("merge"), "one")
+        .join(blocks.toDF("other", "others").hint("merge"), "other")
+        .repartition(shuffle_tasks(labels.sparkSession), "one", "other")
+        .select("ones", "others")
+        .mapInArrow(lambda meetings: forest.bridges(meetings), "node long, other long")
+    )
     merged = connected_components(labels.toDF("member", "node"), bridges)
     return stored(merged.select(F.col("member").alias("node"), "component"))
 
@@ -353,7 +391,7 @@ def _settle_crowds(
 def _contenders(crowds: DataFrame, labels: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     """The nodes that could still be linked with another component in some of their ``regions``.
 
-    Such a link can only rest on the ``shared`` shingles that some other component holds too. That
+    Such a link can only rest on the ``shingles`` that some other component holds too. That
     rules out, without comparing any two, the many documents that merely have a passage in common.
     """
     members = crowds.join(labels, "node")
@@ -362,13 +400,17 @@ def _contenders(crowds: DataFrame, labels: DataFrame, sets: DataFrame, forest: F
     )
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
     common = stored(held.groupBy("shingle").agg(is_mixed).where("is_mixed").select("shingle"))
-    shared = held.join(common, "shingle", "left_semi").groupBy("node").count()
-    able = stored(
-        members.join(shared.toDF("node", "shared"), "node")
-        .where(forest.is_enough(F.col("shared"), F.col("size"), F.col("shared")))
-        .withColumn("region", F.explode("regions"))
-        .drop("regions")
+    shared = (
+        held.join(common, "shingle", "left_semi")
+        .groupBy("node")
+        .agg(F.collect_list("shingle").alias("shingles"), F.count("*").alias("shared"))
+    )
+    survivors = stored(
+        members.join(shared.hint("merge"), "node").where(
+            forest.is_enough(F.col("shared"), F.col("size"), F.col("shared"))
+        )
     )
+    able = survivors.withColumn("region", F.explode("regions")).drop("regions", "shingles")
 
     largest = F.max(F.struct("nodes", "component"))["component"]
     regions = stored(
@@ -384,4 +426,5 @@ def _contenders(crowds: DataFrame, labels: DataFrame, sets: DataFrame, forest: F
         .where(forest.is_enough(F.col("shared"), F.col("size"), F.col("least_size")))
         .groupBy("node", "component", "hub", "size")
         .agg(F.collect_list("region").alias("regions"), F.collect_list(outside).alias("asks_in"))
+        .join(survivors.select("node", "shingles").hint("merge"), "node")
     )

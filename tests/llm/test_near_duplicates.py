@@ -1,3 +1,5 @@
+import pytest
+
 from citylake.llm.near_duplicates import Forest, drop_near_duplicates, find_near_duplicates
 from tests.helpers import frame, values
 from tests.llm import brute_force
@@ -19,7 +21,8 @@ def test_thresholds_chains_and_odd_texts_equal_brute_force(spark):
     assert check_groups(spark, texts, Forest())[:33] == [0, 0, 2, *[3] * 30]
 
 
-def test_no_link_is_lost_in_crowds(spark):
+@pytest.mark.parametrize("forest", [Forest(), Forest(slice_size=40, block_shingles=9_000)])
+def test_no_link_is_lost_in_crowds(spark, forest):
     original, orphaned, passage = prose(3, 200), prose(4, 200), prose(5, 100)
     texts = [
         *[edited(original, seed, 1 + seed % 6) for seed in range(150)],
@@ -27,7 +30,7 @@ def test_no_link_is_lost_in_crowds(spark):
         *[edited(orphaned, seed, 3) for seed in range(80)],
         *[f"{passage} {prose(seed, 8 + seed % 30)}" for seed in range(100, 250)],
     ]
-    assert len(set(check_groups(spark, texts, Forest(slice_size=40, block_shingles=9_000)))) > 100
+    assert len(set(check_groups(spark, texts, forest))) > 100
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
