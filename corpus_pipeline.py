@@ -18,7 +18,7 @@ from citylake.llm.near_duplicates import drop_near_duplicates
 from citylake.llm.quality_rules import keep_accepted
 from citylake.llm.queries import read_table
 from citylake.session import build_session
-from citylake.sources.paths import stored
+from citylake.sources.paths import release, stored_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group at a similarity of 0.8 on five-word shingles."""
+    """Keep the smallest id of each group at a similarity of 0.8 on five-word shingles."""
     return drop_near_duplicates(docs)
 
 
@@ -61,10 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix. Each stage's result is written to the shared folder and read again."""
+    """The training mix. Each stage's result is written to the shared folder and read again.
+
+    A stage's input and its working tables are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        given, docs = docs, stored_result(stage, spark, docs, sf_dir)
+        release(given)
     return docs
 
 
