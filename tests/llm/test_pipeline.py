@@ -1,4 +1,6 @@
 import corpus_pipeline
+from citylake.runtime import shared_folder
+from citylake.sources.paths import LakePath
 from tests.helpers import frame, records
 from tests.llm.corpora import edited, prose
 
@@ -17,5 +19,8 @@ def test_each_stage_removes_its_own_case_and_clean_documents_stay(spark, tmp_pat
     for name, table in tables.items():
         frame(spark, *table).write.parquet(str(tmp_path / f"{name}.parquet"))
 
+    shared = LakePath(spark, shared_folder(spark))
+    tables_before = set(shared.children())
     mix = sorted(tuple(row.values()) for row in records(corpus_pipeline.run(spark, str(tmp_path))))
     assert mix == [(number, text, "en", "web", len(text), 1) for number, text in enumerate(clean)]
+    assert len(set(shared.children()) - tables_before) == 1
