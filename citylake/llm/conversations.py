@@ -100,9 +100,10 @@ def conversation_reports(pieces: DataFrame) -> DataFrame:
 def _whole_pieces(turns: DataFrame, grammar: Grammar) -> DataFrame:
     is_seen = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
     marks = {"place": F.lit(None).cast("long"), "part": F.lit(0), "is_seen": is_seen}
-    return _packed(turns.repartition("conv_id").withColumns(marks)).withColumns(
-        {"entry": F.lit(0), "exit": F.lit(grammar.states), "previous": F.lit(None).cast(_HEAD)}
-    )
+    # With a constant as their piece, the planner skips these where only cut ones are asked for.
+    uncut = {"piece": marks["place"], "previous": F.lit(None).cast(_HEAD)}
+    states = {"entry": F.lit(0), "exit": F.lit(grammar.states)}
+    return _packed(turns.repartition("conv_id").withColumns(marks)).withColumns(uncut | states)
 
 
 def _cut_pieces(turns: DataFrame, grammar: Grammar, piece_turns: int) -> DataFrame:
