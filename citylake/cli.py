@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from citylake import schemas
 from citylake.domain import COUNTRY
-from citylake.plans import air, bikes, cross, weather
+from citylake.plans import air, bikes, cross, verify, weather
 from citylake.plans.deliveries import inventory
 from citylake.plans.lake import Lake
-from citylake.plans.refresh import STAGES, Feeds, land_history, refresh, table_sizes
+from citylake.plans.refresh import (
+    STAGES,
+    Feeds,
+    land_history,
+    rebuild_gold,
+    refresh,
+    restore_history,
+    table_sizes,
+)
 from citylake.plans.repair import repair_silver
 from citylake.plans.rollback import roll_back
 from citylake.plans.steps import log
@@ -22,6 +30,7 @@ from citylake.queries.catalog import QUERIES
 from citylake.session import build_session
 from citylake.sources.archive import url_archive
 from citylake.sources.formats import read_station_catalog
+from citylake.sources.history import BrokenHistoryError
 from citylake.sources.landed import read_landed
 from citylake.sources.table import COMPACT_FILE_BYTES, EmptyFileError, NoDataError
 from citylake.streaming.bronze import STREAMS
@@ -35,11 +44,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(args)
-    except (EmptyFileError, NoDataError) as error:
+        return args.run(args) or 0
+    except (BrokenHistoryError, EmptyFileError, NoDataError) as error:
         log.error("%s", error)
         return 1
-    return 0
 
 
 def download_weather(args: argparse.Namespace) -> None:
@@ -111,6 +119,35 @@ def repair_lake(args: argparse.Namespace) -> None:
     log.info("Found and replaced %d damaged files.", len(found))
 
 
+def verify_history(args: argparse.Namespace) -> int:
+    """Name the files of the Bronze history whose rows are no longer those that were landed."""
+    lake = _lake(args)
+    if args.mend_from:
+        restore_history(lake, Feeds.landed(lake.spark, args.mend_from))
+    return _show_differences(verify.verify_history(lake), args.rows)
+
+
+def verify_silver(args: argparse.Namespace) -> int:
+    """Name the files whose Silver rows are not those that Bronze gives."""
+    lake = _lake(args)
+    report = verify.verify_silver(lake)
+    if args.mend:
+        if verify.mend_silver(lake, report):
+            report = verify.verify_silver(lake)
+        # Also with nothing to mend: an earlier run may have stopped right here.
+        rebuild_gold(lake, _catalog(args))
+    return _show_differences(report, args.rows)
+
+
+def verify_gold_air(args: argparse.Namespace) -> int:
+    """Name the city-days of Gold air that disagree with Silver and the daily stream."""
+    lake = _lake(args)
+    report = verify.verify_gold_air(lake)
+    if args.mend and verify.mend_gold_air(lake, report):
+        report = verify.verify_gold_air(lake)
+    return _show_differences(report, args.rows)
+
+
 def compact_silver(args: argparse.Namespace) -> None:
     """Merge the small files that streams leave in Silver. Stop those streams first."""
     lake = _lake(args)
@@ -148,6 +185,15 @@ def list_queries(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _show_differences(report: DataFrame, rows: int) -> int:
+    """Show what is not equal, and return the exit code."""
+    differences = report.where(F.col("status") != "equal")
+    log.info("Differences found: %d.", count := differences.count())
+    if count:
+        differences.orderBy(report.columns).show(rows, truncate=False)
+    return int(count > 0)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -166,8 +212,10 @@ def _parser() -> argparse.ArgumentParser:
     landed_help = "folder of landed Parquet tables"
     cross_help = "the station catalog as CSV; without it, the cross table is not rebuilt"
 
-    def command(name: str, run: Callable, on_lake: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(
+        name: str, run: Callable, on_lake: bool = True, among=commands
+    ) -> argparse.ArgumentParser:
+        options = among.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         if on_lake:
             options.add_argument("--lake", required=True, help="root folder of the lake")
@@ -216,6 +264,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command("repair", repair_lake).add_argument("--catalog", help=cross_help)
 
+    verifying = commands.add_parser("verify", help="Hold a layer against what it is made from.")
+    layers = verifying.add_subparsers(required=True, metavar="LAYER")
+    options = command("history", verify_history, among=layers)
+    options.add_argument("--mend-from", help=f"take lost rows back from this {landed_help}")
+    options = command("silver", verify_silver, among=layers)
+    options.add_argument("--mend", action="store_true", help="reload those files, rebuild Gold")
+    options.add_argument("--catalog", help=cross_help)
+    options = command("gold-air", verify_gold_air, among=layers)
+    options.add_argument("--mend", action="store_true", help="recompute those city-days")
+    for options in layers.choices.values():
+        options.add_argument("--rows", type=int, default=100, help="how many rows to show")
+
     options = command("compact", compact_silver)
     options.add_argument("--file-mib", type=int, default=COMPACT_FILE_BYTES >> 20)
 

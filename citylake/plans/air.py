@@ -151,6 +151,13 @@ def count_streamed(lake: Lake, documents: DataFrame, compact: bool = False) -> N
             totals.compact(only=totals.partition_sizes(kept))
 
 
+def refresh_days(lake: Lake, days: DataFrame) -> None:
+    """Recompute some city-days of Gold, opening only their own partitions."""
+    _finish_interrupted_updates(lake)
+    readings, streamed = air_index.silver_of_days(lake, days), air_index.streamed_totals(lake, days)
+    _update_gold(lake, days, readings, streamed)
+
+
 def build_report(lake: Lake) -> None:
     """Replace the tables of the air-quality report. Raises ``NoDataError`` without Gold data."""
     index = report.air_quality_index(lake.gold(GOLD_TABLE).require())

@@ -1,13 +1,16 @@
 """Bronze history: a feed's raw rows that came as tables instead of as files."""
 
+import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake import schemas
-from citylake.sources.paths import LakePath
+from citylake.operators.reconcile import compare_fingerprints, fingerprints
+from citylake.sources.paths import LakePath, staged
 from citylake.sources.table import Table
 
 # The day or else the leading year in a file's name.
@@ -15,6 +18,10 @@ _PERIOD = """coalesce(
     regexp_substr(source_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}|^[0-9]{4}(?=/)'), 'undated')"""
 
 
+class BrokenHistoryError(RuntimeError):
+    """The history no longer holds as many rows as were landed."""
+
+
 @dataclass(frozen=True)
 class History:
     """Raw rows with a ``source_file``, added one landing at a time and never changed.
@@ -23,6 +30,9 @@ class History:
     them. Each landing therefore writes its rows and a manifest into folders of its own, and then
     one marker. Only landings with a marker count, so a file is held with all its rows or not at
     all. What a stopped landing leaves behind is never read.
+
+    The manifest has each file's row count and fingerprint. They show any later loss, and whether a
+    copy that is offered in its place is the original.
     """
 
     spark: SparkSession
@@ -38,28 +48,62 @@ class History:
         if new.isEmpty():
             return 0
         landing = uuid.uuid4().hex
-        layout = {"partition_by": ["period"], "sort_by": ["source_file"]}
-        data = self._table(f"rows/landing={landing}", self._row_schema, **layout)
-        data.overwrite(new.withColumn("period", F.expr(_PERIOD)))
-
         manifest = self._table(f"files/landing={landing}", self._manifest_schema)
-        files = data.read().groupBy(manifest.columns[:-1])
-        manifest.overwrite(files.agg(F.count("*").alias("row_count")))
+        manifest.overwrite(fingerprints(self._write(landing, new), manifest.columns[:-2]))
         count = manifest.read().count()
         (self._markers / landing).create(f"{count} files\n")
         return count
 
     def files(self) -> DataFrame:
         """Each file's ``source_file``, ``row_count`` and any ``bronze_date``; no rows are read."""
-        return self._completed("files", self._manifest_schema)
+        return self._manifests().drop("fingerprint")
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of some ``files``, for which only their days or years are read."""
-        rows = self._completed("rows", self._row_schema)
-        if files is not None:
-            periods = [period for (period,) in files.selectExpr(_PERIOD).distinct().collect()]
-            rows = rows.where(F.col("period").isin(periods)).join(files, "source_file", "left_semi")
-        return rows.select(schemas.column_names(self.schema))
+        """All rows, or those of some ``files``, for which only their days or years are read.
+
+        Raises ``BrokenHistoryError`` unless they are as many as were landed, so that no table is
+        rebuilt from a part of them.
+        """
+        rows, landed = self._rows(self._replaced_parts(), files), _of(self.files(), files)
+        balance = rows.select(F.lit(-1)).union(landed.select("row_count")).toDF("rows")
+        if self.exists() and (lost := balance.agg(F.sum("rows")).first()[0]):
+            raise BrokenHistoryError(
+                f"{self.path} holds {abs(lost)} rows {'fewer' if lost > 0 else 'more'} than were "
+                "landed. Verify the history to name the files."
+            )
+        return rows
+
+    def verify(self) -> DataFrame:
+        """Read every row, and give each ``source_file`` the status of ``compare_fingerprints``.
+
+        The rows of an unreadable Parquet file count as lost.
+        """
+        return self._against_manifests(self._rows(self._damaged_parts()))
+
+    def restore(self, copies: DataFrame) -> int:
+        """Take lost rows back from ``copies``, and return how many files got any.
+
+        A copy counts only if it is its whole file exactly as that was landed. Just the lost rows
+        are written, as a landing without a manifest, so a restore that is stopped or repeated
+        doubles nothing. Unreadable Parquet files stay where they are, but are no longer read.
+        """
+        damaged, landing = self._damaged_parts(), uuid.uuid4().hex
+        unequal = self._against_manifests(self._rows(damaged)).where("status != 'equal'")
+        with staged(unequal.select("source_file")) as broken:
+            offered = _of(copies, broken).select(self._columns)
+            originals = self._against_manifests(offered).where("status = 'equal'")
+            with staged(originals.select("source_file")) as files:
+                lost = _of(offered, files).exceptAll(self._rows(damaged, files))
+                count = self._write(landing, lost).select("source_file").distinct().count()
+        if damaged or self._replaced.exists():
+            self._replaced.rewrite(json.dumps(damaged))
+        if count:
+            (self._markers / landing).create(f"lost rows of {count} files\n")
+        return count
+
+    @property
+    def _columns(self) -> list[str]:
+        return schemas.column_names(self.schema)
 
     @property
     def _row_schema(self) -> str:
@@ -67,19 +111,55 @@ class History:
 
     @property
     def _manifest_schema(self) -> str:
-        date = "bronze_date date," if "bronze_date" in schemas.column_names(self.schema) else ""
-        return f"source_file string, {date} row_count bigint"
+        date = "bronze_date date," if "bronze_date" in self._columns else ""
+        return f"source_file string, {date} row_count bigint, fingerprint decimal(38, 0)"
 
     @property
     def _markers(self) -> LakePath:
         return LakePath(self.spark, f"{self.path}/complete")
 
+    @property
+    def _replaced(self) -> LakePath:
+        return LakePath(self.spark, f"{self.path}/replaced_parts.json")
+
     def _landings(self) -> list[tuple[str]]:
         return [(landing,) for landing in self._markers.children()]
 
-    def _completed(self, name: str, schema: str) -> DataFrame:
-        table = self._table(name, f"{schema}, landing string", partition_by=["landing"])
+    def _replaced_parts(self) -> list[str]:
+        return json.loads(self._replaced.read_text()) if self._replaced.exists() else []
+
+    def _damaged_parts(self) -> list[str]:
+        return list(self._by_landing("rows", self._row_schema).damaged_files())
+
+    def _write(self, landing: str, rows: DataFrame) -> DataFrame:
+        """Write a landing's rows, and return them as they read back."""
+        layout = {"partition_by": ["period"], "sort_by": ["source_file"]}
+        data = self._table(f"rows/landing={landing}", self._row_schema, **layout)
+        data.overwrite(rows.withColumn("period", F.expr(_PERIOD)))
+        return data.read().select(self._columns)
+
+    def _rows(self, skipped: Iterable[str], files: DataFrame | None = None) -> DataFrame:
+        table = self._by_landing("rows", self._row_schema).without(skipped)
+        rows = table.read_partitions(self._landings())
+        if files is not None:
+            periods = [period for (period,) in files.selectExpr(_PERIOD).distinct().collect()]
+            rows = rows.where(F.col("period").isin(periods))
+        return _of(rows, files).select(self._columns)
+
+    def _manifests(self) -> DataFrame:
+        table = self._by_landing("files", self._manifest_schema)
         return table.read_partitions(self._landings()).drop("landing")
 
+    def _against_manifests(self, rows: DataFrame) -> DataFrame:
+        keys = ["source_file"]
+        return compare_fingerprints(self._manifests(), fingerprints(rows, keys), keys)
+
+    def _by_landing(self, name: str, schema: str) -> Table:
+        return self._table(name, f"{schema}, landing string", partition_by=["landing"])
+
     def _table(self, name: str, schema: str, **layout) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, **layout)
+
+
+def _of(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    return rows if files is None else rows.join(files, "source_file", "left_semi")
