@@ -20,7 +20,7 @@ from citylake.sources.paths import stored
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
 
-_SHARD_BYTES = 2 << 20
+_LEAST_SHARD_BYTES = 2 << 20
 _HITS_AT_ONCE = 1 << 20
 _MATCHES = "array<struct<start: int, length: int, item_id: string, item_start: int>>"
 
@@ -84,7 +84,9 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: i
     for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
         search = _TestSuffixes(items, window).search
         result_type = f"n_words long, found {_MATCHES}"
-        result = arrays.map_texts(F.col("row.text"), search, result_type, _SHARD_BYTES)
+        # Every shard is searched for the whole block, so a larger block gets larger shards.
+        shard_bytes = max(_LEAST_SHARD_BYTES, sum(len(item.text) for item in items) // 2)
+        result = arrays.map_texts(F.col("row.text"), search, result_type, shard_bytes)
         # A pass of its own for each block keeps a task from holding more than one.
         rows = with_fields(stored(rows) if number else rows, result)
         rows = rows.withColumn("matches", F.sort_array(F.concat("matches", "found"))).drop("found")
@@ -118,7 +120,7 @@ def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
     """
     ranks, span = tokens.astype(np.int64), 1
     while True:
-        bits = max(int(ranks.max()).bit_length(), 1)
+        bits = max(int(ranks.max(initial=0)).bit_length(), 1)
         parts = min(63 // bits, -(-depth // span))
         keys = ranks.copy()
         for shift in range(span, parts * span, span):
@@ -132,7 +134,7 @@ def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
 
 
 class _TestSuffixes:
-    """A block of benchmark items as word numbers, with the suffixes that start a window."""
+    """A block of benchmark items as word numbers, with the sorted suffixes that start a window."""
 
     def __init__(self, items: Sequence, window: int):
         words = arrays.Words([bytes(item.text).lower() for item in items], arrays.ALPHANUMERIC)
@@ -145,7 +147,11 @@ class _TestSuffixes:
         self.tokens[self.tokens == 0] = -1
         widths = np.minimum(words.counts, window)
         item, place = arrays.enumerate_groups(np.where(widths, words.counts - widths + 1, 0))
-        self.starts, self.widths = self.firsts[item] + place, widths[item]
+        width_at = np.zeros(len(self.tokens), np.int32)
+        width_at[self.firsts[item] + place] = widths[item]
+        order = suffix_array(self.tokens.clip(min=0), window)
+        self.starts = order[width_at[order] > 0]
+        self.widths = width_at[self.starts]
 
     def search(self, texts: list[bytes]) -> pa.Array:
         """For each text of one shard, its number of words and its matches."""
@@ -168,22 +174,26 @@ class _TestSuffixes:
         return pa.StructArray.from_arrays([words.counts, found], ["n_words", "found"])
 
     def _ranges(self, tokens: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each test suffix, the range of ``order`` that starts with its window."""
-
-        def first_from(low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray):
-            while (is_open := low < high).any():
-                middle = np.where(is_open, (low + high) // 2, 0)
-                is_below = tokens.take(order[middle] + depth, mode="clip") < wanted
-                low = np.where(is_open & is_below, middle + 1, low)
-                high = np.where(is_open & ~is_below, middle, high)
-            return low
+        """For each test suffix, the range of ``order`` that starts with its window.
 
+        The ranges are narrowed a word at a time. Test suffixes that agree so far share a range,
+        whose next words are fetched once, and a suffix whose range is empty drops out.
+        """
         lows, highs = np.zeros_like(self.starts), np.full_like(self.starts, len(order))
+        live, base = np.arange(len(self.starts)), len(self.vocabulary) + 1
         for depth in range(self.window):
-            live = np.flatnonzero((lows < highs) & (depth < self.widths))
-            word = self.tokens[self.starts[live] + depth]
-            lows[live] = first_from(lows[live], highs[live], depth, word)
-            highs[live] = first_from(lows[live], highs[live], depth, word + 1)
+            low = lows[live]
+            distinct = live[np.diff(low, prepend=-1) != 0]
+            group, place = arrays.enumerate_groups(highs[distinct] - lows[distinct])
+            range_start = lows[distinct][group]
+            rows = range_start + place
+            keys = range_start * base + tokens[order[rows] + depth]
+            wanted = low * base + self.tokens[self.starts[live] + depth]
+            first = np.searchsorted(keys, wanted)
+            count = np.searchsorted(keys, wanted, "right") - first
+            low = rows.take(first, mode="clip")
+            lows[live], highs[live] = low, low + count
+            live = live[(count > 0) & (depth + 1 < self.widths[live])]
         return lows, highs
 
     def _longest_matches(

@@ -49,3 +49,14 @@ def test_matches_are_the_longest_and_their_documents_go(spark):
 def test_an_empty_benchmark_removes_nothing(spark):
     docs = documents(spark, ODD_TEXTS)
     assert values(decontaminate(docs, frame(spark, ITEMS, []))) == values(docs)
+
+
+@pytest.mark.parametrize("window", [1, 3, 10])
+def test_items_that_share_their_beginnings_are_all_found(spark, window):
+    opening = prose("instruction", 14).split()
+    items = [(size, " ".join(opening[:size])) for size in range(1, 15)]
+    items += [(100 + n, " ".join([*opening, prose(n, 12, vocabulary=6)])) for n in range(30)]
+    texts = [text for _, text in items[::3]] + [prose(n, 50, vocabulary=6) for n in range(40, 60)]
+    matched = with_matches(documents(spark, texts), frame(spark, ITEMS, items), window)
+    found = values(matched, "doc_id", "n_words", "n_hit", "item_ids")
+    assert [row[1:] for row in found] == brute_force.benchmark_overlaps(texts, items, window)
