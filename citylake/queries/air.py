@@ -7,6 +7,7 @@ from citylake.operators.air import clean, levels, report
 from citylake.operators.audit import document_sizes
 from citylake.plans import air as jobs
 from citylake.plans.lake import Lake
+from citylake.plans.verify import verify_gold_air
 from citylake.queries import inputs
 from citylake.sources.formats import parse_air_files
 from citylake.sources.landed import read_landed
@@ -45,6 +46,13 @@ def air_gold_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(*gold.columns, F.isnotnull("refreshed").alias("refreshed"))
 
 
+def air_gold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the delivered files into Silver alone, and tell which Gold city-days now lag behind."""
+    lake = _lake_with_gold(spark, data_dir)
+    jobs.load_files(lake, read_landed(spark, data_dir, "air_files"))
+    return verify_gold_air(lake)
+
+
 def air_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the air-quality report from Gold, and return its summary from worst to best."""
     lake = Lake.scratch(spark)

@@ -116,6 +116,18 @@ AIR_GOLD_LATE_MERGE = f"""
                AS refreshed
     FROM ({_daily("FROM merged")}) AS gold"""
 
+_SAME_MEANS = " AND ".join(
+    f"abs(coalesce(gold.avg_{code}, -1) - coalesce(due.avg_{code}, -1)) < 1e-10"
+    for code in _THRESHOLDS
+)
+
+AIR_GOLD_DRIFT = f"""
+    SELECT city, date,
+           CASE WHEN gold.city IS NULL THEN 'missing' WHEN due.city IS NULL THEN 'unexpected'
+                WHEN {_SAME_MEANS} THEN 'equal' ELSE 'different' END AS status
+    FROM ({AIR_GOLD_DAILY}) AS gold
+    FULL JOIN ({_daily(MERGED_AIR_SILVER)}) AS due USING (city, date)"""
+
 AIR_HOURLY_PROFILE = f"""
     SELECT city, pollutant, hour(timestamp)::INT AS heure, {_FIGURES},
            avg(value) / nullif(any_value(overall), 0) AS relative_level

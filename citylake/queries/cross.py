@@ -1,5 +1,7 @@
 """Queries that relate the three feeds to each other."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citylake.operators.air.levels import air_city_hourly, air_daily
@@ -14,6 +16,7 @@ from citylake.plans import cross as jobs
 from citylake.plans.lake import Lake
 from citylake.plans.refresh import Feeds, land_files, land_history, refresh, table_sizes
 from citylake.plans.rollback import roll_back
+from citylake.plans.verify import verify_silver
 from citylake.queries import inputs
 from citylake.queries.bikes import bike_city_daily
 from citylake.queries.weather import weather_city_daily
@@ -45,6 +48,19 @@ def lake_redelivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named("feed", {feed: summary(feed) for feed in files})
 
 
+def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver, land the delivered files, and tell for each file if Silver still equals Bronze.
+
+    Those that are not ``equal`` are exactly the files that the next refresh would change.
+    """
+    lake, history = Lake.scratch(spark), Feeds.landed(spark, data_dir)
+    land_history(lake, history)
+    from_bronze = partial(refresh, lake, Feeds(history.catalog))
+    run_together(spark, [partial(from_bronze, f"silver_{feed}") for feed in lake.silver])
+    land_files(lake, inputs.delivered_files(spark, data_dir))
+    return verify_silver(lake)
+
+
 def lake_correction_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the lake, undo every redelivery, and sum up each file before and after.
 

@@ -205,6 +205,20 @@ def _file_totals(silver: str, measure: str) -> str:
         FROM ({silver}) GROUP BY source_file"""
 
 
+LAKE_RECONCILIATION = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, source_file,
+           sum(due)::BIGINT AS expected_rows, sum(held)::BIGINT AS found_rows,
+           CASE WHEN found_rows = 0 THEN 'missing' WHEN expected_rows = 0 THEN 'unexpected'
+                WHEN bool_and(due = held) THEN 'equal' ELSE 'different' END AS status
+    FROM (SELECT * EXCLUDE (is_due), count_if(is_due) AS due, count_if(NOT is_due) AS held
+          FROM (SELECT *, true AS is_due FROM ({updated})
+                UNION ALL BY NAME SELECT *, false AS is_due FROM ({_FIRST_SILVER[feed]}))
+          GROUP BY ALL)
+    GROUP BY source_file"""
+    for feed, *_, updated in _UPDATED_FEEDS
+)
+
 LAKE_REDELIVERY_REFRESH = " UNION ALL ".join(
     f"""
     SELECT '{feed}' AS feed, source_file,
