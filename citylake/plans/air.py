@@ -18,7 +18,7 @@ from citylake.plans.steps import has_data, report_files, skipping_damaged, write
 from citylake.runtime import run_together
 from citylake.sources.bronze import with_bronze_date
 from citylake.sources.formats import air_documents, format_air_documents, parse_air_files
-from citylake.sources.paths import staged, stored
+from citylake.sources.paths import LakePath, staged, stored
 from citylake.sources.table import Table
 
 GOLD_TABLE = "daily_aggregates"
@@ -131,24 +131,38 @@ def count_streamed(lake: Lake, documents: DataFrame, compact: bool = False) -> N
 
     Only each file's totals are kept, and only the days concerned are read. If they replace earlier
     totals, Gold comes first, as in a merge. With ``compact``, those days' small files are merged.
+
+    Wherever this is stopped, repeating it counts each file once. A stopped write can leave totals
+    under their date but not yet under their file's day, so both are searched for earlier ones.
     """
     _finish_interrupted_updates(lake)
     totals = lake.streamed_air_totals
     with staged(daily_totals(clean_air(documents, lake.air_rules), ["source_file"])) as additions:
-        files = additions.select(SILVER_KEYS)
-        earlier = air_index.streamed_totals_of_files(lake, files)
+        files, kept = additions.select(SILVER_KEYS), under_their_days(additions)
+        sizes = totals.partition_sizes(kept)
+        earlier = totals.read_partitions(sizes).join(files, SILVER_KEYS, "left_semi")
         days = _city_days(additions, earlier)
         others = air_index.streamed_totals(lake, days).join(files, SILVER_KEYS, "left_anti")
-        streamed, kept = others.unionByName(additions), under_their_days(additions)
+        streamed = others.unionByName(additions)
         update = partial(_update_gold, lake, days, air_index.silver_of_days(lake, days), streamed)
         if earlier.isEmpty():
-            append = partial(totals.append, kept, totals.partition_sizes(kept))
-            run_together(lake.spark, [update, append])
+            _totals_folder(lake).make_folder()
+            run_together(lake.spark, [update, partial(totals.append, kept, sizes)])
         else:
             update()
             totals.upsert(kept, SILVER_KEYS, retired=under_their_days(earlier))
         if compact:
-            totals.compact(only=totals.partition_sizes(kept))
+            totals.compact(only=sizes)
+
+
+def can_recompute_gold(lake: Lake) -> bool:
+    """Whether Gold air, if there is any, stems from Silver or from the daily stream.
+
+    The stream makes the folder of its totals before it writes Gold, so a first batch that was
+    stopped between the two still counts.
+    """
+    has_source = lake.silver_air.exists() or _totals_folder(lake).exists()
+    return has_source or not lake.gold(GOLD_TABLE).exists()
 
 
 def refresh_days(lake: Lake, days: DataFrame) -> None:
@@ -208,5 +222,9 @@ def _finish_interrupted_updates(lake: Lake) -> None:
         table.finish_interrupted_update()
 
 
+def _totals_folder(lake: Lake) -> LakePath:
+    return LakePath(lake.spark, lake.streamed_air_totals.path)
+
+
 def _city_days(*tables: DataFrame) -> DataFrame:
     return union_tables(*[table.select(CITY_DAY) for table in tables]).distinct()

@@ -147,7 +147,7 @@ class Table:
         if retired is not None:
             outdated = outdated.unionByName(retired.select(*keys))
             touched.update(self.partition_sizes(retired))
-        rewritten = self._replace_outdated(touched, outdated, rows) if self.exists() else set()
+        rewritten = self._replace_outdated(touched, outdated, rows, sizes)
         if rest := {part: size for part, size in sizes.items() if part not in rewritten}:
             self.append(rows.where(~self.lies_in(rewritten)), rest)
 
@@ -269,9 +269,11 @@ class Table:
             raise ValueError(f"{self.path} is partitioned by {recorded}, not by {layout}.")
 
     def _replace_outdated(
-        self, partitions: set[Partition], outdated: DataFrame, rows: DataFrame
+        self, partitions: set[Partition], outdated: DataFrame, rows: DataFrame, sizes: Sizes
     ) -> set[Partition]:
         """Rewrite, and return, those of ``partitions`` that hold one of the ``outdated`` keys."""
+        if not self.exists():
+            return set()
         stored = self.read_partitions(partitions)
         # As a written table, the keys have a known size. Spark broadcasts them if they are few, and
         # can otherwise split a hot key, which it cannot do in a join with an aggregation.
@@ -282,8 +284,8 @@ class Table:
             is_stale = self.lies_in(stale)
             survivors = stored.where(is_stale).join(keys, keys.columns, "left_anti")
             arrivals = rows.where(is_stale).select(self.columns)
-            if survivors.isEmpty():
-                # A stop could only lose rows that the repeated upsert brings again.
+            if stale <= sizes.keys() and survivors.isEmpty():
+                # Whatever a stop leaves in these partitions, the repeated upsert writes them again.
                 self._swap(stale, arrivals)
             else:
                 self.replace_partitions(stale, survivors.unionByName(arrivals))

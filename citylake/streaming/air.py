@@ -38,8 +38,7 @@ def stream_daily(lake: Lake, documents: DataFrame, continuous: bool = False) ->
     from those and from Silver, so the readings that came another way stay in the means. For the
     same reason the stream refuses to start on a Gold table that neither can account for.
     """
-    totals = lake.streamed_air_totals
-    if lake.gold(air.GOLD_TABLE).exists() and not (lake.silver_air.exists() or totals.exists()):
+    if not air.can_recompute_gold(lake):
         raise NoDataError("Gold air holds days whose readings are not in Silver. Load those first.")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
