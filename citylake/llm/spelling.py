@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from citylake.llm import arrays
 from citylake.llm.columns import with_group_facts
-from citylake.operators.frames import one_row_each, union_tables, where_present
+from citylake.operators.frames import one_row_each, union_tables, where_present, with_computed
 from citylake.runtime import shuffle_tasks
 from citylake.sources.paths import release, stored, stored_result
 
@@ -40,7 +40,11 @@ def words_of(docs: DataFrame, min_length: int = 1) -> DataFrame:
     """
     runs = F.regexp_extract_all("text", F.lit(f"{_LETTER}{{{min_length},}}"), 0)
     words = docs.select("doc_id", F.explode(runs).alias("word"))
-    return words.withColumn("word", F.translate("word", _ASCII_UPPER, _ASCII_UPPER.lower()))
+    # ``lower`` is far quicker than ``translate``, but would change accented capitals as well.
+    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word")).otherwise(
+        F.translate("word", _ASCII_UPPER, _ASCII_UPPER.lower())
+    )
+    return words.withColumn("word", lowered)
 
 
 def group_variants(
@@ -64,7 +68,8 @@ def group_variants(
         raise ValueError("With a ratio of 1 or less, two words could be each other's form.")
 
     def grouped() -> DataFrame:
-        long = occurrences.where(F.length("word") >= min_length)
+        words = with_computed(occurrences.select("word"), word=F.col("word"))
+        long = words.where(F.length("word") >= min_length)
         counts = long.groupBy("word").agg(F.count("*").alias("n"))
         vocabulary = stored(counts.where(F.col("n") >= min_count))
         forms = stored(_forms(near_pairs(vocabulary, block_words), min_ratio))

@@ -55,5 +55,10 @@ def test_words_are_runs_of_latin_letters_in_whole_texts(spark):
     ]
 
 
+def test_only_the_letters_from_a_to_z_lose_their_case(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "INDIGO Indigo INDIGÖ ÀÞ straßE")])
+    assert values(words_of(docs), "word") == ["indigo", "indigo", "indigÖ", "straße", "ÀÞ"]
+
+
 def test_no_documents_give_no_words(spark):
     assert values(group_variants(words_of(frame(spark, DOCUMENTS, [])))) == []
