@@ -1,6 +1,7 @@
 """Taking delivered files from Bronze into Silver, so that the latest usable version wins."""
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from citylake.plans.lake import Lake
 from citylake.plans.steps import report_files
 from citylake.runtime import materialize
 from citylake.sources.bronze import folder_date
-from citylake.sources.paths import staged
+from citylake.sources.paths import LakePath, staged
 
 # While a file is cleaned, its name starts with a number of this many digits that orders versions.
 _VERSION_DIGITS, _TIME_DIGITS = 9, 19
@@ -77,14 +78,28 @@ def forget_loaded_files(lake: Lake, feed: str) -> None:
         record.overwrite(record.no_rows())
 
 
+def loaded_landings(lake: Lake, feed: str) -> set[str]:
+    """The landings of a feed's history that Silver has taken in whole."""
+    record = _landings_record(lake, feed)
+    return set(json.loads(record.read_text())) if record.exists() else set()
+
+
+def record_landings(lake: Lake, feed: str, landings: Iterable[str]) -> None:
+    """Make ``landings`` all the ``loaded_landings``."""
+    _landings_record(lake, feed).rewrite(json.dumps(sorted(landings)))
+
+
 @contextmanager
 def cleaning(lake: Lake, feed: FileFeed, wanted: DataFrame) -> Iterator[Delivery]:
     """Clean the ``wanted`` Bronze files, and any later versions of them, for a block to store.
 
     The files that give no rows are logged in ``skipped_files``: the bad ones, and those that a
     later version has ``superseded`` or a rollback has ``withdrawn``. Only when the block has ended
-    well are the files recorded as loaded, so a load that is stopped is taken up again.
+    well are the files recorded as loaded, so a load that is stopped is taken up again. What was
+    recorded for a Silver table that is gone does not count for its successor.
     """
+    if not lake.silver[feed.name].exists():
+        forget_loaded_files(lake, feed.name)
     with _latest_versions(lake, feed, wanted) as (rows, claimed, outcomes):
         withdrawn = lake.withdrawn_files(feed.name).read()
         refused = withdrawn.join(wanted, ["name", "version"], "left_semi").select(
@@ -141,6 +156,11 @@ def _latest_versions(
         yield latest.select(cleaned.columns), _unnumbered(feed.claims(parsed, cleaned)), outcomes
 
 
+def _landings_record(lake: Lake, feed: str) -> LakePath:
+    """This file lies inside Silver, so whatever replaces that table also voids it."""
+    return LakePath(lake.spark, f"{lake.silver[feed].path}/_landings.json")
+
+
 def _unnumbered(rows: DataFrame) -> DataFrame:
     digits = F.lit(_VERSION_DIGITS + _TIME_DIGITS)
     number, name = F.left("source_file", digits), F.substr("source_file", digits + 1)

@@ -96,7 +96,7 @@ class BronzeFolder:
             (self.listing() if wanted is None else wanted)
             .repartition(shuffle_tasks(self.spark), "name")
             .groupBy("name")
-            .agg(F.min("version"))
+            .agg(F.min("version"), F.max("version"))
         )
         if but is None:
             requests = firsts.withColumn("left_out", F.lit(None).cast("array<int>"))
@@ -152,11 +152,11 @@ def _name_and_version(stored: Column) -> list[Column]:
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store = FileStore(uri)
     requests = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for name, first, left_out in requests:
+    for name, first, latest, left_out in requests:
         if first is None:
             yield pa.record_batch([[name], [0], [0], [None]], _CONTENTS)
             continue
-        for version, stored, landed_ns in store.versions(name, first):
+        for version, stored, landed_ns in store.versions(name, first, latest):
             if version in (left_out or ()):
                 continue
             with store.open(stored) as file:

@@ -36,13 +36,17 @@ class FileStore:
     def open(self, name: str) -> pa.NativeFile:
         return self._files.open_input_file(f"{self._root}/{name}")
 
-    def versions(self, name: str, first: int = 1) -> Iterator[tuple[int, str, int]]:
-        """The number, stored name and modification time of each version from ``first`` on."""
+    def versions(self, name: str, first: int = 1, known: int = 1) -> Iterator[tuple[int, str, int]]:
+        """The number, stored name and modification time of each version from ``first`` on.
+
+        A lost version hides no later one up to the latest that is ``known``.
+        """
         for version in count(first):
             found = self._files.get_file_info(f"{self._root}/{_versioned(name, version)}")
-            if not found.is_file:
+            if found.is_file:
+                yield version, _versioned(name, version), found.mtime_ns or 0
+            elif version >= known:
                 return
-            yield version, _versioned(name, version), found.mtime_ns or 0
 
     def put(self, name: str, chunks: Iterable[bytes]) -> None:
         """Write a file under a hidden name and then rename it, so it is never seen half written."""

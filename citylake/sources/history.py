@@ -40,7 +40,11 @@ class History:
     schema: str
 
     def exists(self) -> bool:
-        return bool(self._landings())
+        return bool(self.landings())
+
+    def landings(self) -> set[str]:
+        """The names of the landings that are whole."""
+        return set(self._markers.children())
 
     def land(self, rows: DataFrame) -> int:
         """Keep the rows of the files that are not held yet, and return how many those are."""
@@ -54,9 +58,12 @@ class History:
         (self._markers / landing).create(f"{count} files\n")
         return count
 
-    def files(self) -> DataFrame:
-        """Each file's ``source_file``, ``row_count`` and any ``bronze_date``; no rows are read."""
-        return self._manifests().drop("fingerprint")
+    def files(self, landings: Iterable[str] | None = None) -> DataFrame:
+        """Each file's ``source_file``, ``row_count`` and any ``bronze_date``; no rows are read.
+
+        With ``landings``, only the files that those brought.
+        """
+        return self._manifests(landings).drop("fingerprint")
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """All rows, or those of some ``files``, for which only their days or years are read.
@@ -122,8 +129,8 @@ class History:
     def _replaced(self) -> LakePath:
         return LakePath(self.spark, f"{self.path}/replaced_parts.json")
 
-    def _landings(self) -> list[tuple[str]]:
-        return [(landing,) for landing in self._markers.children()]
+    def _partitions(self, landings: Iterable[str] | None = None) -> list[tuple[str]]:
+        return [(name,) for name in sorted(self.landings() if landings is None else landings)]
 
     def _replaced_parts(self) -> list[str]:
         return json.loads(self._replaced.read_text()) if self._replaced.exists() else []
@@ -140,15 +147,15 @@ class History:
 
     def _rows(self, skipped: Iterable[str], files: DataFrame | None = None) -> DataFrame:
         table = self._by_landing("rows", self._row_schema).without(skipped)
-        rows = table.read_partitions(self._landings())
+        rows = table.read_partitions(self._partitions())
         if files is not None:
             periods = [period for (period,) in files.selectExpr(_PERIOD).distinct().collect()]
             rows = rows.where(F.col("period").isin(periods))
         return _of(rows, files).select(self._columns)
 
-    def _manifests(self) -> DataFrame:
+    def _manifests(self, landings: Iterable[str] | None = None) -> DataFrame:
         table = self._by_landing("files", self._manifest_schema)
-        return table.read_partitions(self._landings()).drop("landing")
+        return table.read_partitions(self._partitions(landings)).drop("landing")
 
     def _against_manifests(self, rows: DataFrame) -> DataFrame:
         keys = ["source_file"]

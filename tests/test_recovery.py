@@ -1,6 +1,7 @@
 """Rollbacks, repairs and landings, also when they are stopped. All files are made up."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -86,6 +87,75 @@ def test_a_landed_file_never_changes_and_is_read_from_its_own_day(spark, lake):
     assert "= 2025-01-16" in physical_plan(rows).split("PartitionFilters")[1].splitlines()[0]
 
 
+def committing_one_day(write):
+    """A stand-in for a write to Silver that stops with only one of its partitions committed."""
+
+    def stop_halfway(table, rows, *args):
+        if "/silver/" not in table.path:
+            return write(table, rows, *args)
+        write(table, rows.where(rows["source_file"] == SNAPSHOT))
+        raise InterruptedError
+
+    return stop_halfway
+
+
+def test_a_first_load_of_the_history_that_stops_halfway_is_finished(spark, lake, monkeypatch):
+    land_history(lake, bike_feeds(spark, bike_row(bikes=1), NEXT_DAY))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "overwrite", committing_one_day(Table.overwrite))
+        refresh(lake, bike_feeds(spark), "silver_bikes")
+    assert counts(lake) == [1]
+    refresh(lake, bike_feeds(spark), "silver_bikes")
+    assert counts(lake) == [1, 2]
+
+
+def test_a_later_landing_is_loaded_once_and_undoes_no_correction(spark, lake):
+    land_history(lake, bike_feeds(spark, NEXT_DAY))
+    lake.bronze_bikes.land(snapshot(spark, 9))
+    refresh(lake, bike_feeds(spark), "silver_bikes")
+    other_day = data_files(lake.silver_bikes, "*=2025-01-17/*.parquet")
+
+    new = bike_row(time="2025-01-18T10-00-00Z", bikes=3)
+    land_history(lake, bike_feeds(spark, bike_row(bikes=1), new))
+    refresh(lake, bike_feeds(spark), "silver_bikes")
+    loaded = data_files(lake.silver_bikes)
+    assert counts(lake) == [2, 3, 9] and other_day < loaded
+    refresh(lake, bike_feeds(spark), "silver_bikes")
+    assert data_files(lake.silver_bikes) == loaded
+
+
+def test_later_landings_of_weather_and_air_reach_silver_too(spark, lake):
+    catalog = frame(spark, "station_catalog", [])
+    for value, name in enumerate("ab", 1):
+        line = weather_line(source_file=f"2024/{name}.csv", tmp=f"+00{value}0")
+        lines, late = frame(spark, "weather_obs", numbered([line])), "2025-01-18"
+        documents = frame(spark, "air_snapshots", [reading(value, name, filed=late)])
+        land_history(lake, Feeds(catalog, lines, air_documents=documents))
+        stages = "silver_weather", "silver_air"
+        run_together(spark, [lambda s=s: refresh(lake, Feeds(catalog), s) for s in stages])
+    assert values(lake.silver_weather.read(), "temperature") == [1, 2]
+    assert values(lake.silver_air.read(), "value") == [1, 2]
+
+
+def test_a_lost_silver_table_is_rebuilt_whole_even_after_a_stop(spark, lake, monkeypatch):
+    bikes.load_files(lake, snapshot(spark, 1).union(snapshot(spark, 2, NEXT_DAY["source_file"])))
+    shutil.rmtree(lake.silver_bikes.path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", committing_one_day(Table.append))
+        refresh(lake, bike_feeds(spark), "silver_bikes")
+    refresh(lake, bike_feeds(spark), "silver_bikes")
+    assert counts(lake) == [1, 2]
+
+
+def test_a_lost_version_hides_no_later_correction(spark, lake):
+    for count in (5, 7, 9):
+        lake.bronze_bikes.land(snapshot(spark, count))
+    (second,) = Path(lake.bronze_bikes.path).rglob("*@2")
+    second.unlink()
+    bikes.load_bronze(lake)
+    assert counts(lake) == [9]
+
+
 def test_a_rollback_outlasts_refreshes_and_replays_but_not_new_content(spark, lake, without_gold):
     land_history(lake, bike_feeds(spark, bike_row(bikes=5), NEXT_DAY))
     lake.bronze_bikes.land(snapshot(spark, 9))
