@@ -69,6 +69,15 @@ def load_bronze(lake: Lake, wanted: DataFrame | None = None) -> dict[str, int]:
     return delivery.counts
 
 
+def reapply_corrections(lake: Lake, documents: DataFrame) -> None:
+    """Load again the Bronze files of the same name and day as ``documents``, which outrank them."""
+    if not lake.bronze_air.exists():
+        return
+    with staged(lake.bronze_air.versions_of(documents)) as corrections:
+        if not corrections.isEmpty():
+            load_bronze(lake, corrections)
+
+
 def replace_files(lake: Lake, files: DataFrame, readings: DataFrame) -> None:
     """Make ``readings`` all that is left of each ``source_file`` in ``files``, in any city."""
     cities = F.explode(F.lit([city.name for city in lake.cities])).alias("city")

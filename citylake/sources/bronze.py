@@ -106,6 +106,11 @@ class BronzeFolder:
         schema = "name string, version int, landed_ns bigint, content binary"
         return self._as_text(requests.mapInArrow(partial(_read_files, self.uri), schema))
 
+    def versions_of(self, files: DataFrame) -> DataFrame:
+        """Each ``name`` and ``version`` held where ``files`` would land. Nothing is listed."""
+        firsts = files.select(self.stored_name().alias("name"), F.lit(1).alias("version"))
+        return self.read(firsts.where(F.isnotnull("name"))).select("name", "version")
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Like ``read``, as a stream of the files that arrive."""
         LakePath(self.spark, self.path).make_folder()

@@ -15,10 +15,14 @@ _BATCHES_PER_COMPACTION = 60
 
 
 def stream_silver(lake: Lake, documents: DataFrame, continuous: bool = False) -> StreamingQuery:
-    """Clean each new document into the Silver air table."""
+    """Clean each new document into the Silver air table.
+
+    A document that comes late, or is replayed, undoes no correction that Bronze holds for its day.
+    """
 
     def write_batch(batch: DataFrame, _: int) -> None:
         air.load_documents(lake, batch)
+        air.reapply_corrections(lake, batch)
 
     return start(lake, "air_silver", documents, write_batch, continuous)
 
