@@ -43,3 +43,10 @@ def test_a_reload_writes_silver_once_with_its_corrections(spark, lake, silver_wr
     refresh(lake, feeds, "silver_bikes", reload=True)
     assert silver_writes == [[1], [9]]
     assert values(lake.silver_bikes.read(), "bikes_available") == [9]
+
+
+def test_a_first_refresh_writes_silver_once_and_the_next_not_at_all(spark, lake, silver_writes):
+    feeds = corrected_history(spark, lake)
+    for _ in range(2):
+        refresh(lake, feeds, "silver_bikes")
+    assert silver_writes == [[9]]
