@@ -1,13 +1,17 @@
 """What jobs sort, shuffle and rewrite, which decides their cost. All rows are made up."""
 
 import json
+import math
+import random
+import re
 
 import pytest
 
+from citylake.operators import spatial
 from citylake.plans import bikes
 from citylake.plans.refresh import Feeds, refresh
 from citylake.sources.table import Table
-from tests.helpers import bike_row, frame, numbered, values
+from tests.helpers import bike_row, frame, km_between, numbered, physical_plan, values
 
 
 @pytest.fixture
@@ -50,3 +54,29 @@ def test_a_first_refresh_writes_silver_once_and_the_next_not_at_all(spark, lake,
     for _ in range(2):
         refresh(lake, feeds, "silver_bikes")
     assert silver_writes == [[9]]
+
+
+def test_each_days_nearest_site_is_exact_and_is_never_shuffled(spark, monkeypatch):
+    dice = random.Random(5)
+    probes = [(n, dice.uniform(-0.3, 0.3), dice.uniform(-0.3, 0.3)) for n in range(2000)]
+    probes += [(2000, 0.0, 0.0), (2001, math.nan, 0.0), (2002, 50.0, 0.0)]
+    days = {day: [(dice.gauss(0, 0.1), dice.gauss(0, 0.1)) for _ in range(day)] for day in (1, 30)}
+    days |= {day: [(0.01, 0.0), (-0.01, 0.0), (0.0, day / 1000)] for day in range(40, 56)}
+    sites = [(day, *at) for day, places in days.items() for at in places]
+    monkeypatch.setattr(spatial, "PROBES_PER_BLOCK", 500, raising=False)
+    found = spatial.nearest_within(
+        frame(spark, "probe int, latitude double, longitude double", probes + probes[:9]),
+        frame(spark, "day int, latitude double, longitude double", sites),
+        on=[],
+        radius_km=30,
+        per=["day"],
+    ).where("nearest IS NOT NULL")
+    assert not re.search(r"hashpartitioning\(probe.*day", physical_plan(found))
+    expected = [
+        (number, day, *nearest)
+        for number, *here in probes
+        for day, places in days.items()
+        for km, nearest in [min((km_between(here, at), at) for at in places)]
+        if km <= 30
+    ]
+    assert values(found.select("probe", "day", "nearest.latitude", "nearest.longitude")) == expected
