@@ -4,14 +4,28 @@ import json
 import math
 import random
 import re
+from datetime import date
 
 import pytest
 
-from citylake.operators import spatial
+from citylake.operators import paths, spatial
+from citylake.operators.air.clean import clean_air
+from citylake.operators.cross.routes import low_exposure_routes
 from citylake.plans import bikes
 from citylake.plans.refresh import Feeds, refresh
 from citylake.sources.table import Table
-from tests.helpers import bike_row, frame, km_between, numbered, physical_plan, values
+from tests.helpers import (
+    PARIS,
+    air_document,
+    bike_row,
+    frame,
+    km_between,
+    numbered,
+    physical_plan,
+    sensor,
+    site,
+    values,
+)
 
 
 @pytest.fixture
@@ -80,3 +94,18 @@ def test_each_days_nearest_site_is_exact_and_is_never_shuffled(spark, monkeypatc
         if km <= 30
     ]
     assert values(found.select("probe", "day", "nearest.latitude", "nearest.longitude")) == expected
+
+
+def test_a_town_of_thousands_of_nodes_is_searched_in_one_round(spark, monkeypatch):
+    rounds, cross = [], paths._cross_tiles
+    monkeypatch.setattr(paths, "_cross_tiles", lambda *args: rounds.append(1) or cross(*args))
+    nodes = [(n, PARIS[0] + n / 12_000, PARIS[1], f"s{n}") for n in range(2401)]
+    found = low_exposure_routes(
+        frame(spark, "route_requests", [(1, date(2025, 1, 16), "paris", "s0", "s2400")]),
+        frame(spark, "street_nodes", nodes),
+        frame(spark, "street_edges", [(n, n, n + 1, 10, False) for n in range(2400)]),
+        clean_air(frame(spark, "air_snapshots", [air_document(site(sensor()))])),
+    )
+    way = ",".join(map(str, range(2400)))
+    assert values(found, "short_length_m", "clean_exposure", "clean_edges") == [(24_000, 240, way)]
+    assert len(rounds) == 1
