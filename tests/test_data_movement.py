@@ -7,7 +7,9 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from citylake.llm.repeats import repeat_groups
 from citylake.operators import paths, spatial
 from citylake.operators.air.clean import clean_air
 from citylake.operators.cross.routes import low_exposure_routes
@@ -26,6 +28,7 @@ from tests.helpers import (
     site,
     values,
 )
+from tests.llm.corpora import documents, prose
 
 
 @pytest.fixture
@@ -109,3 +112,31 @@ def test_a_town_of_thousands_of_nodes_is_searched_in_one_round(spark, monkeypatc
     way = ",".join(map(str, range(2400)))
     assert values(found, "short_length_m", "clean_exposure", "clean_edges") == [(24_000, 240, way)]
     assert len(rounds) == 1
+
+
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of all tables that are written or checkpointed."""
+    seen, table = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, table.checkpoint
+
+    def writing(writer, *args, **options):
+        seen.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    def keeping(rows):
+        seen.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    monkeypatch.setattr(table, "checkpoint", keeping)
+    return seen
+
+
+def test_repeat_groups_send_no_table_and_no_whole_suffix_to_the_driver(spark, plans):
+    passage = prose(1, 300)
+    groups = repeat_groups(documents(spark, [f"A{passage}B", f"C{passage}D"]))
+    plans.append(physical_plan(groups))
+    assert values(groups, "doc_id", "length") == [(0, len(passage)), (1, len(passage))]
+    assert "Broadcast" not in "".join(plans)
+    assert not re.search(r"rangepartitioning\(.* suffix#\d+ ASC", "".join(plans))
