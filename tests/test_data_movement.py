@@ -5,13 +5,17 @@ import math
 import random
 import re
 from datetime import date
+from itertools import groupby
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from citylake.llm.repeats import repeat_groups
-from citylake.operators import paths, spatial
+from citylake.operators import frames, paths, spatial
 from citylake.operators.air.clean import clean_air
+from citylake.operators.bikes.clean import clean_bikes
 from citylake.operators.cross.routes import low_exposure_routes
 from citylake.plans import bikes
 from citylake.plans.refresh import Feeds, refresh
@@ -21,6 +25,7 @@ from tests.helpers import (
     air_document,
     bike_row,
     frame,
+    in_order,
     km_between,
     numbered,
     physical_plan,
@@ -140,3 +145,30 @@ def test_repeat_groups_send_no_table_and_no_whole_suffix_to_the_driver(spark, pl
     assert values(groups, "doc_id", "length") == [(0, len(passage)), (1, len(passage))]
     assert "Broadcast" not in "".join(plans)
     assert not re.search(r"rangepartitioning\(.* suffix#\d+ ASC", "".join(plans))
+
+
+def sorts_before_shuffling(rows, *plans: str) -> bool:
+    """Whether a task sorts all the readings that it scans, and so spills on a large file."""
+    early_sort = r"(row_no|sensor_no)#\w+ ASC NULLS FIRST\], row_number\(\), 1, Partial"
+    return bool(re.search(early_sort, "".join([physical_plan(rows), *plans])))
+
+
+def stored_stations(folder: str) -> str:
+    (file,) = Path(folder).glob("*=2025-01-16/*.parquet")
+    return "".join(pq.ParquetFile(file).read()["station_id"].to_pylist())
+
+
+def test_the_history_keeps_a_stations_rows_together_and_is_cleaned_unsorted(spark, lake):
+    history = lake.bronze_history("bikes")
+    history.land(polls(spark))
+    (landing,) = Path(history.path, "rows").iterdir()
+    assert stored_stations(landing) == "aaabbbccc"
+    assert not sorts_before_shuffling(clean_bikes(history.read()))
+
+
+@pytest.mark.parametrize(("stretch_bytes", "runs"), [(1, 9), (1 << 20, 3)])
+def test_rows_that_are_alike_become_neighbours_within_each_stretch(spark, stretch_bytes, runs):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("id", "nullif(id % 3, 0) AS kind")
+    ordered = in_order(frames.side_by_side(rows, "kind", stretch_bytes=stretch_bytes))
+    assert sorted(ordered) == in_order(rows)
+    assert len(list(groupby(kind for _, kind in ordered))) == runs
