@@ -19,6 +19,7 @@ from citylake.operators.bikes.clean import clean_bikes
 from citylake.operators.cross.routes import low_exposure_routes
 from citylake.plans import bikes
 from citylake.plans.refresh import Feeds, refresh
+from citylake.queries import inputs
 from citylake.sources.table import Table
 from tests.helpers import (
     PARIS,
@@ -29,9 +30,11 @@ from tests.helpers import (
     km_between,
     numbered,
     physical_plan,
+    records,
     sensor,
     site,
     values,
+    write_landed,
 )
 from tests.llm.corpora import documents, prose
 
@@ -172,3 +175,18 @@ def test_rows_that_are_alike_become_neighbours_within_each_stretch(spark, stretc
     ordered = in_order(frames.side_by_side(rows, "kind", stretch_bytes=stretch_bytes))
     assert sorted(ordered) == in_order(rows)
     assert len(list(groupby(kind for _, kind in ordered))) == runs
+
+
+@pytest.fixture
+def landed(spark, tmp_path) -> str:
+    tables = {
+        "bike_readings": records(polls(spark)),
+        "air_snapshots": [air_document(site(sensor("20")))],
+    }
+    return write_landed(tmp_path, tables)
+
+
+def test_whole_bike_rows_are_those_of_silver(spark, landed):
+    whole = inputs.whole_bikes(spark, landed)
+    assert values(whole) == values(clean_bikes(polls(spark)))
+    assert not sorts_before_shuffling(whole)
