@@ -15,7 +15,8 @@ from pyspark.sql import DataFrameWriter
 from citylake.llm.repeats import repeat_groups
 from citylake.operators import frames, paths, spatial
 from citylake.operators.air.clean import clean_air
-from citylake.operators.bikes.clean import clean_bikes
+from citylake.operators.bikes.clean import clean_bikes, valid_bikes
+from citylake.operators.bikes.history import station_history
 from citylake.operators.cross.routes import low_exposure_routes
 from citylake.plans import bikes
 from citylake.plans.refresh import Feeds, refresh
@@ -190,3 +191,7 @@ def test_whole_bike_rows_are_those_of_silver(spark, landed):
     whole = inputs.whole_bikes(spark, landed)
     assert values(whole) == values(clean_bikes(polls(spark)))
     assert not sorts_before_shuffling(whole)
+
+
+def test_station_history_sorts_only_shuffled_readings(spark):
+    assert not sorts_before_shuffling(station_history(valid_bikes(polls(spark))))
