@@ -195,3 +195,9 @@ def test_whole_bike_rows_are_those_of_silver(spark, landed):
 
 def test_station_history_sorts_only_shuffled_readings(spark):
     assert not sorts_before_shuffling(station_history(valid_bikes(polls(spark))))
+
+
+def test_silver_keeps_a_stations_rows_together_through_an_update(spark, lake):
+    bikes.load_rows(lake, polls(spark))
+    bikes.load_rows(lake, polls(spark).where("row_no < 2"))
+    assert stored_stations(lake.silver_bikes.path) == "aaabbbcc"
