@@ -201,3 +201,18 @@ def test_silver_keeps_a_stations_rows_together_through_an_update(spark, lake):
     bikes.load_rows(lake, polls(spark))
     bikes.load_rows(lake, polls(spark).where("row_no < 2"))
     assert stored_stations(lake.silver_bikes.path) == "aaabbbcc"
+
+
+def test_a_compaction_puts_rows_in_order_before_it_shuffles_them(spark, lake, monkeypatch):
+    table, drafts, publish = lake.silver_bikes, [], Table._publish
+    rows = valid_bikes(polls(spark)).coalesce(1)
+    rows.write.option("maxRecordsPerFile", 6).parquet(f"{table.path}/snapshot_date=2025-01-16")
+
+    def recording(table, update):
+        files = Path(table.path, "_updates").glob("*/rows/*.parquet")
+        drafts.extend(pq.read_table(file)["station_id"].to_pylist() for file in files)
+        publish(table, update)
+
+    monkeypatch.setattr(Table, "_publish", recording)
+    assert table.compact() == 1
+    assert sum(map(len, drafts)) == 9 and all(each == sorted(each) for each in drafts)
