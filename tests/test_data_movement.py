@@ -216,3 +216,7 @@ def test_a_compaction_puts_rows_in_order_before_it_shuffles_them(spark, lake, mo
     monkeypatch.setattr(Table, "_publish", recording)
     assert table.compact() == 1
     assert sum(map(len, drafts)) == 9 and all(each == sorted(each) for each in drafts)
+
+
+def test_weather_is_cleaned_without_sorting_whole_files(spark, landed):
+    assert not sorts_before_shuffling(inputs.weather(spark, landed))
