@@ -220,3 +220,7 @@ def test_a_compaction_puts_rows_in_order_before_it_shuffles_them(spark, lake, mo
 
 def test_weather_is_cleaned_without_sorting_whole_files(spark, landed):
     assert not sorts_before_shuffling(inputs.weather(spark, landed))
+
+
+def test_air_is_cleaned_without_sorting_whole_files(spark, landed):
+    assert not sorts_before_shuffling(inputs.air(spark, landed))
