@@ -21,6 +21,7 @@ from citylake.operators.cross.routes import low_exposure_routes
 from citylake.plans import bikes
 from citylake.plans.refresh import Feeds, refresh
 from citylake.queries import inputs
+from citylake.queries.catalog import QUERIES
 from citylake.sources.table import Table
 from tests.helpers import (
     PARIS,
@@ -224,3 +225,7 @@ def test_weather_is_cleaned_without_sorting_whole_files(spark, landed):
 
 def test_air_is_cleaned_without_sorting_whole_files(spark, landed):
     assert not sorts_before_shuffling(inputs.air(spark, landed))
+
+
+def test_city_hours_sort_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["cross_city_hourly"](spark, landed), *plans)
