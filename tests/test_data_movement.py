@@ -229,3 +229,7 @@ def test_air_is_cleaned_without_sorting_whole_files(spark, landed):
 
 def test_city_hours_sort_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["cross_city_hourly"](spark, landed), *plans)
+
+
+def test_bike_silver_sorts_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["bike_silver"](spark, landed), *plans)
