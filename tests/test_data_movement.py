@@ -233,3 +233,7 @@ def test_city_hours_sort_only_shuffled_readings(spark, landed, plans):
 
 def test_bike_silver_sorts_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["bike_silver"](spark, landed), *plans)
+
+
+def test_weather_bands_sort_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["cycling_weather_bands"](spark, landed), *plans)
