@@ -237,3 +237,7 @@ def test_bike_silver_sorts_only_shuffled_readings(spark, landed, plans):
 
 def test_weather_bands_sort_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["cycling_weather_bands"](spark, landed), *plans)
+
+
+def test_bike_gold_sorts_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["bike_gold_build"](spark, landed), *plans)
