@@ -241,3 +241,7 @@ def test_weather_bands_sort_only_shuffled_readings(spark, landed, plans):
 
 def test_bike_gold_sorts_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["bike_gold_build"](spark, landed), *plans)
+
+
+def test_the_rain_effect_sorts_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["rain_effect_on_bikes"](spark, landed), *plans)
