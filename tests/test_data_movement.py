@@ -245,3 +245,7 @@ def test_bike_gold_sorts_only_shuffled_readings(spark, landed, plans):
 
 def test_the_rain_effect_sorts_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["rain_effect_on_bikes"](spark, landed), *plans)
+
+
+def test_the_pollution_effect_sorts_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["pollution_effect_on_bikes"](spark, landed), *plans)
