@@ -249,3 +249,9 @@ def test_the_rain_effect_sorts_only_shuffled_readings(spark, landed, plans):
 
 def test_the_pollution_effect_sorts_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["pollution_effect_on_bikes"](spark, landed), *plans)
+
+
+def test_no_task_of_the_fill_forecast_stacks_sorts_of_its_examples(spark, landed, plans):
+    QUERIES["bike_fill_forecast"](spark, landed)
+    sorts_by_station = r"\) Sort\n.*\nArguments: \[station_id"
+    assert max(len(re.findall(sorts_by_station, plan)) for plan in plans if "lag(" in plan) == 1
