@@ -255,3 +255,7 @@ def test_no_task_of_the_fill_forecast_stacks_sorts_of_its_examples(spark, landed
     QUERIES["bike_fill_forecast"](spark, landed)
     sorts_by_station = r"\) Sort\n.*\nArguments: \[station_id"
     assert max(len(re.findall(sorts_by_station, plan)) for plan in plans if "lag(" in plan) == 1
+
+
+def test_rebalancing_pairs_sort_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["bike_rebalancing_pairs"](spark, landed), *plans)
