@@ -259,3 +259,7 @@ def test_no_task_of_the_fill_forecast_stacks_sorts_of_its_examples(spark, landed
 
 def test_rebalancing_pairs_sort_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["bike_rebalancing_pairs"](spark, landed), *plans)
+
+
+def test_fill_rates_sort_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["bike_fill_rate"](spark, landed), *plans)
