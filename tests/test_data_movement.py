@@ -263,3 +263,7 @@ def test_rebalancing_pairs_sort_only_shuffled_readings(spark, landed, plans):
 
 def test_fill_rates_sort_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["bike_fill_rate"](spark, landed), *plans)
+
+
+def test_cyclist_alerts_sort_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["stream_cyclist_alerts"](spark, landed), *plans)
