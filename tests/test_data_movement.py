@@ -267,3 +267,7 @@ def test_fill_rates_sort_only_shuffled_readings(spark, landed, plans):
 
 def test_cyclist_alerts_sort_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["stream_cyclist_alerts"](spark, landed), *plans)
+
+
+def test_city_days_sort_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["cross_city_daily"](spark, landed), *plans)
