@@ -271,3 +271,7 @@ def test_cyclist_alerts_sort_only_shuffled_readings(spark, landed, plans):
 
 def test_city_days_sort_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["cross_city_daily"](spark, landed), *plans)
+
+
+def test_the_cross_report_sorts_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["cross_report"](spark, landed), *plans)
