@@ -275,3 +275,7 @@ def test_city_days_sort_only_shuffled_readings(spark, landed, plans):
 
 def test_the_cross_report_sorts_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["cross_report"](spark, landed), *plans)
+
+
+def test_station_status_sorts_only_shuffled_readings(spark, landed, plans):
+    assert not sorts_before_shuffling(QUERIES["stream_bike_station_status"](spark, landed), *plans)
