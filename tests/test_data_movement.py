@@ -22,10 +22,12 @@ from citylake.plans import bikes
 from citylake.plans.refresh import Feeds, refresh
 from citylake.queries import inputs
 from citylake.queries.catalog import QUERIES
+from citylake.sources import bronze
 from citylake.sources.table import Table
 from tests.helpers import (
     PARIS,
     air_document,
+    arrow_table,
     bike_row,
     frame,
     in_order,
@@ -279,3 +281,24 @@ def test_the_cross_report_sorts_only_shuffled_readings(spark, landed, plans):
 
 def test_station_status_sorts_only_shuffled_readings(spark, landed, plans):
     assert not sorts_before_shuffling(QUERIES["stream_bike_station_status"](spark, landed), *plans)
+
+
+def test_small_bronze_files_share_a_batch_and_a_large_one_ends_it(spark, tmp_path):
+    contents = [b"a", b"", b"c" * (1 << 20), b"d", b"e"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    requests = [(f"{number}.csv", 1, 1, None) for number in range(5)]
+    asked = arrow_table("name string, first int, latest int, but array<int>", requests)
+    batches = bronze._read_files(f"file://{tmp_path}", asked.to_batches())
+    assert [batch["content"].to_pylist() for batch in batches] == [contents[:3], contents[3:]]
+
+
+def test_an_update_matches_stored_files_and_not_their_rows(spark, lake, monkeypatch):
+    silver, rows = lake.silver_bikes, valid_bikes(polls(spark))
+    silver.overwrite(rows)
+    asked, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda self: asked.append(self) or collect(self))
+    silver.upsert(rows.where("station_id != 'c'"), ["source_file"])
+    (search,) = [plan for plan in map(physical_plan, asked) if "Join" in plan]
+    assert re.search(r"Keys \[1\]: \[source_file#\d+\]\nFunctions .*partial_count", search)
+    assert values(silver.read(), "station_id") == list("aaabbb")
