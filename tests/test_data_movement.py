@@ -302,3 +302,16 @@ def test_an_update_matches_stored_files_and_not_their_rows(spark, lake, monkeypa
     (search,) = [plan for plan in map(physical_plan, asked) if "Join" in plan]
     assert re.search(r"Keys \[1\]: \[source_file#\d+\]\nFunctions .*partial_count", search)
     assert values(silver.read(), "station_id") == list("aaabbb")
+
+
+def silver_bike_plan(plans: list[str]) -> str:
+    (plan,) = [plan for plan in plans if " AS snapshot_date" in plan]
+    return plan
+
+
+def test_a_refresh_shuffles_the_bike_history_once_and_keeps_its_order(spark, lake, plans):
+    lake.bronze_history("bikes").land(polls(spark))
+    refresh(lake, Feeds(frame(spark, "station_catalog", [])), "silver_bikes")
+    plan = silver_bike_plan(plans)
+    assert plan.count(") Exchange") == 1 and "MapInArrow" not in plan
+    assert stored_stations(lake.silver_bikes.path) == "aaabbbccc"
