@@ -315,3 +315,28 @@ def test_a_refresh_shuffles_the_bike_history_once_and_keeps_its_order(spark, lak
     plan = silver_bike_plan(plans)
     assert plan.count(") Exchange") == 1 and "MapInArrow" not in plan
     assert stored_stations(lake.silver_bikes.path) == "aaabbbccc"
+
+
+@pytest.fixture
+def shuffles_of(spark, landed, plans, monkeypatch):
+    """A query's shuffles as first key and tasks, if its bike readings are enough for 20 sorts."""
+    size = Path(landed, "bike_readings.parquet").stat().st_size
+    monkeypatch.setattr("citylake.runtime.FILE_BYTES_PER_SORT", size / 19.5, raising=False)
+
+    def shuffles(name: str) -> list[tuple[str, int]]:
+        plans.append(physical_plan(QUERIES[name](spark, landed)))
+        found = re.findall(r"Arguments: hashpartitioning\((\w+)#.*, (\d+)\), ", "".join(plans))
+        return [(key, int(tasks)) for key, tasks in found]
+
+    return shuffles
+
+
+def bike_shuffles(plans: list[str]) -> list[str]:
+    """The first key of each shuffle that carries bike readings."""
+    shuffle = r"\) Exchange\nInput .*bikes_available.*\nArguments: \w+\((\w+)"
+    return re.findall(shuffle, "".join(plans))
+
+
+def test_city_hours_shuffle_readings_once_to_clean_and_once_for_the_steps(shuffles_of, plans):
+    assert ("_lot", 20) in shuffles_of("cross_city_hourly")
+    assert bike_shuffles(plans) == ["_lot", "_lot"]
