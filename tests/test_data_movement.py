@@ -340,3 +340,15 @@ def bike_shuffles(plans: list[str]) -> list[str]:
 def test_city_hours_shuffle_readings_once_to_clean_and_once_for_the_steps(shuffles_of, plans):
     assert ("_lot", 20) in shuffles_of("cross_city_hourly")
     assert bike_shuffles(plans) == ["_lot", "_lot"]
+
+
+def test_a_large_day_is_cleaned_and_written_by_several_tasks(spark, lake, plans, monkeypatch):
+    monkeypatch.setattr("citylake.sources.table.ROWS_PER_LOT", 10, raising=False)
+    monkeypatch.setattr("citylake.operators.dedup.sorting_tasks", lambda _: 16, raising=False)
+    large = [bike_row(station) for station in [*"abcdefghijklmnopqrs", None]]
+    small = [bike_row(station, "2025-01-17T10-00-00Z") for station in "abc"]
+    bikes.load_rows(lake, frame(spark, "bike_readings", numbered([*large, *small, *large])))
+    days = [file.parent.name[-2:] for file in Path(lake.silver_bikes.path).glob("*/*.parquet")]
+    assert 1 < days.count("16") <= 4 and days.count("17") == 1
+    assert values(lake.silver_bikes.read(), "row_no") == list(range(23))
+    assert silver_bike_plan(plans).count(") Exchange") == 1
