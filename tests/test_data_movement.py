@@ -352,3 +352,8 @@ def test_a_large_day_is_cleaned_and_written_by_several_tasks(spark, lake, plans,
     assert 1 < days.count("16") <= 4 and days.count("17") == 1
     assert values(lake.silver_bikes.read(), "row_no") == list(range(23))
     assert silver_bike_plan(plans).count(") Exchange") == 1
+
+
+def test_weather_bands_get_more_tasks_for_more_readings(shuffles_of, plans):
+    assert ("_lot", 20) in shuffles_of("cycling_weather_bands")
+    assert bike_shuffles(plans) == ["_lot", "_lot"]
