@@ -357,3 +357,8 @@ def test_a_large_day_is_cleaned_and_written_by_several_tasks(spark, lake, plans,
 def test_weather_bands_get_more_tasks_for_more_readings(shuffles_of, plans):
     assert ("_lot", 20) in shuffles_of("cycling_weather_bands")
     assert bike_shuffles(plans) == ["_lot", "_lot"]
+
+
+def test_bike_gold_shuffles_whole_readings_once(shuffles_of, plans):
+    assert ("_lot", 20) in shuffles_of("bike_gold_build")
+    assert silver_bike_plan(plans).count(") Exchange") == 1
