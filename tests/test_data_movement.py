@@ -15,8 +15,9 @@ from pyspark.sql import DataFrameWriter
 from citylake.llm.repeats import repeat_groups
 from citylake.operators import frames, paths, spatial
 from citylake.operators.air.clean import clean_air
-from citylake.operators.bikes.clean import clean_bikes, valid_bikes
+from citylake.operators.bikes.clean import clean_bikes, valid_bikes, with_fill_rate
 from citylake.operators.bikes.history import station_history
+from citylake.operators.bikes.series import station_series
 from citylake.operators.cross.routes import low_exposure_routes
 from citylake.plans import bikes
 from citylake.plans.refresh import Feeds, refresh
@@ -362,3 +363,18 @@ def test_weather_bands_get_more_tasks_for_more_readings(shuffles_of, plans):
 def test_bike_gold_shuffles_whole_readings_once(shuffles_of, plans):
     assert ("_lot", 20) in shuffles_of("bike_gold_build")
     assert silver_bike_plan(plans).count(") Exchange") == 1
+
+
+def test_the_rain_effect_shuffles_each_feeds_readings_once(shuffles_of, plans):
+    assert ("_lot", 20) in shuffles_of("rain_effect_on_bikes")
+    assert bike_shuffles(plans) == ["_lot"]
+
+
+def test_one_sort_drops_repeats_and_finds_steps_over_midnight(spark):
+    late, early = "2025-01-16T23-00-00Z", "2025-01-17T01-00-00Z"
+    rows = [bike_row(time=time, bikes=n) for time, n in [(late, 3), (late, 9), (early, 4)]]
+    rows.append(bike_row(time=late, bikes=7, source_file="z.json"))
+    rated = with_fill_rate(valid_bikes(frame(spark, "bike_readings", numbered(rows))))
+    series = station_series(rated)
+    assert re.findall(r"\) (Exchange|Sort)", physical_plan(series)) == ["Exchange", "Sort"]
+    assert values(series, "row_no", "change", "step_seconds") == [(0, None, None), (2, 1, 7200)]
