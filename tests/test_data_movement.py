@@ -378,3 +378,10 @@ def test_one_sort_drops_repeats_and_finds_steps_over_midnight(spark):
     series = station_series(rated)
     assert re.findall(r"\) (Exchange|Sort)", physical_plan(series)) == ["Exchange", "Sort"]
     assert values(series, "row_no", "change", "step_seconds") == [(0, None, None), (2, 1, 7200)]
+
+
+def test_the_pollution_effect_shuffles_readings_once_without_positions(shuffles_of, plans):
+    assert ("_lot", 20) in shuffles_of("pollution_effect_on_bikes")
+    assert bike_shuffles(plans) == ["_lot"]
+    (carried,) = re.findall(r"\) Exchange\nInput .*bikes_available.*", plans[-1])
+    assert not re.search("latitude|longitude|ville", carried)
