@@ -385,3 +385,15 @@ def test_the_pollution_effect_shuffles_readings_once_without_positions(shuffles_
     assert bike_shuffles(plans) == ["_lot"]
     (carried,) = re.findall(r"\) Exchange\nInput .*bikes_available.*", plans[-1])
     assert not re.search("latitude|longitude|ville", carried)
+
+
+def test_fill_rates_get_more_tasks_for_more_readings(shuffles_of, monkeypatch):
+    assert shuffles_of("bike_fill_rate") == [("_lot", 20)]
+    monkeypatch.setattr("citylake.runtime.FILE_BYTES_PER_SORT", 1)
+    assert shuffles_of("bike_fill_rate")[-1] == ("_lot", 200)
+
+
+def test_readings_of_unknown_size_get_the_sessions_tasks(spark):
+    rows = polls(spark)
+    plan = physical_plan(clean_bikes(spark.createDataFrame(rows.rdd, rows.schema)))
+    assert re.findall(r"hashpartitioning\(_lot#\d+, (\d+)\)", plan) == ["8"]
