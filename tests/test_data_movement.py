@@ -397,3 +397,8 @@ def test_readings_of_unknown_size_get_the_sessions_tasks(spark):
     rows = polls(spark)
     plan = physical_plan(clean_bikes(spark.createDataFrame(rows.rdd, rows.schema)))
     assert re.findall(r"hashpartitioning\(_lot#\d+, (\d+)\)", plan) == ["8"]
+
+
+def test_cyclist_alerts_get_more_tasks_for_a_larger_batch(shuffles_of):
+    lots = [tasks for key, tasks in shuffles_of("stream_cyclist_alerts") if key == "_lot"]
+    assert len(lots) == 2 and min(lots) >= 20
