@@ -402,3 +402,7 @@ def test_readings_of_unknown_size_get_the_sessions_tasks(spark):
 def test_cyclist_alerts_get_more_tasks_for_a_larger_batch(shuffles_of):
     lots = [tasks for key, tasks in shuffles_of("stream_cyclist_alerts") if key == "_lot"]
     assert len(lots) == 2 and min(lots) >= 20
+
+
+def test_city_days_get_more_tasks_for_more_readings(shuffles_of):
+    assert ("_lot", 20) in shuffles_of("cross_city_daily")
