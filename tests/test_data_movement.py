@@ -406,3 +406,7 @@ def test_cyclist_alerts_get_more_tasks_for_a_larger_batch(shuffles_of):
 
 def test_city_days_get_more_tasks_for_more_readings(shuffles_of):
     assert ("_lot", 20) in shuffles_of("cross_city_daily")
+
+
+def test_the_cross_report_gets_more_tasks_for_more_readings(shuffles_of):
+    assert ("_lot", 20) in shuffles_of("cross_report")
