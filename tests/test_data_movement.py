@@ -410,3 +410,7 @@ def test_city_days_get_more_tasks_for_more_readings(shuffles_of):
 
 def test_the_cross_report_gets_more_tasks_for_more_readings(shuffles_of):
     assert ("_lot", 20) in shuffles_of("cross_report")
+
+
+def test_station_status_gets_more_tasks_for_a_larger_batch(shuffles_of):
+    assert ("_lot", 20) in shuffles_of("stream_bike_station_status")
