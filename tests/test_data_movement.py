@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from citylake.llm.repeats import repeat_groups
-from citylake.operators import frames, paths, spatial
+from citylake.operators import dedup, frames, paths, spatial
 from citylake.operators.air.clean import clean_air
+from citylake.operators.bikes import rollups
 from citylake.operators.bikes.clean import clean_bikes, valid_bikes, with_fill_rate
 from citylake.operators.bikes.history import station_history
 from citylake.operators.bikes.series import station_series
@@ -43,6 +44,8 @@ from tests.helpers import (
 )
 from tests.llm.corpora import documents, prose
 
+COUNTRYSIDE = {"at": (46.5, 0.5), "ville": "Village"}
+
 
 @pytest.fixture
 def silver_writes(monkeypatch) -> list[list]:
@@ -414,3 +417,52 @@ def test_the_cross_report_gets_more_tasks_for_more_readings(shuffles_of):
 
 def test_station_status_gets_more_tasks_for_a_larger_batch(shuffles_of):
     assert ("_lot", 20) in shuffles_of("stream_bike_station_status")
+
+
+def town_and_country() -> list[dict]:
+    """Stations in Paris and far from any city, and two that move there with a repeated reading."""
+    first, second, third = times = [f"2025-01-16T1{hour}-00-00Z" for hour in "012"]
+    rows = [bike_row("urban", time) for time in times]
+    rows += [bike_row("named", time, at=COUNTRYSIDE["at"]) for time in times]
+    rows += [bike_row(name, time, **COUNTRYSIDE) for name in ("rural", "remote") for time in times]
+    for name in ("moved", None):
+        rows += [bike_row(name, first, 1, **COUNTRYSIDE), bike_row(name, second, 2, **COUNTRYSIDE)]
+        rows += [bike_row(name, second, 0), bike_row(name, third, 9)]
+    return numbered(rows)
+
+
+@pytest.mark.parametrize(("max_skipped", "rows_left"), [(0, 20), (1, 17), (9, 14)])
+def test_skipping_stations_outside_the_cities_changes_no_figure(spark, max_skipped, rows_left):
+    rows = frame(spark, "bike_readings", town_and_country())
+    fewer = rollups.skip_stations_outside(rows, max_skipped=max_skipped)
+    assert fewer.count() == rows_left
+    whole, part = (with_fill_rate(clean_bikes(each)) for each in (rows, fewer))
+    for rollup in (rollups.bikes_city_daily, rollups.bikes_city_hourly, rollups.moves_city_hourly):
+        assert values(rollup(part)) == values(rollup(whole))
+
+
+@pytest.fixture
+def stations_shuffled_by(spark, tmp_path, monkeypatch):
+    """For each of a query's shuffles of bike readings, the stations that it carries."""
+    tables = {"bike_readings": town_and_country(), "air_snapshots": [air_document(site(sensor()))]}
+    landed, seen, in_lots = write_landed(tmp_path, tables), [], dedup.in_lots
+
+    def recording(rows, lot):
+        if "bikes_available" in rows.columns:
+            seen.append(set(in_order(rows, "station_id")))
+        return in_lots(rows, lot)
+
+    monkeypatch.setattr(dedup, "in_lots", recording)
+    monkeypatch.setattr("citylake.operators.bikes.series.in_lots", recording)
+
+    def stations(name: str) -> list[set]:
+        QUERIES[name](spark, landed)
+        return seen
+
+    return stations
+
+
+@pytest.mark.parametrize("name", ["cycling_weather_bands", "cross_city_hourly"])
+def test_city_hours_shuffle_only_stations_that_are_ever_in_a_city(stations_shuffled_by, name):
+    stations = {"urban", "named", "moved"}
+    assert stations_shuffled_by(name) == [{*stations, None}, stations]
