@@ -466,3 +466,8 @@ def stations_shuffled_by(spark, tmp_path, monkeypatch):
 def test_city_hours_shuffle_only_stations_that_are_ever_in_a_city(stations_shuffled_by, name):
     stations = {"urban", "named", "moved"}
     assert stations_shuffled_by(name) == [{*stations, None}, stations]
+
+
+@pytest.mark.parametrize("name", ["rain_effect_on_bikes", "pollution_effect_on_bikes"])
+def test_city_moves_shuffle_only_stations_that_are_ever_in_a_city(stations_shuffled_by, name):
+    assert stations_shuffled_by(name) == [{"urban", "named", "moved"}]
