@@ -471,3 +471,7 @@ def test_city_hours_shuffle_only_stations_that_are_ever_in_a_city(stations_shuff
 @pytest.mark.parametrize("name", ["rain_effect_on_bikes", "pollution_effect_on_bikes"])
 def test_city_moves_shuffle_only_stations_that_are_ever_in_a_city(stations_shuffled_by, name):
     assert stations_shuffled_by(name) == [{"urban", "named", "moved"}]
+
+
+def test_cyclist_alerts_shuffle_only_stations_that_are_ever_in_a_city(stations_shuffled_by):
+    assert stations_shuffled_by("stream_cyclist_alerts") == [{"urban", "named", "moved", None}]
