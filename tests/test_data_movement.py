@@ -475,3 +475,8 @@ def test_city_moves_shuffle_only_stations_that_are_ever_in_a_city(stations_shuff
 
 def test_cyclist_alerts_shuffle_only_stations_that_are_ever_in_a_city(stations_shuffled_by):
     assert stations_shuffled_by("stream_cyclist_alerts") == [{"urban", "named", "moved", None}]
+
+
+@pytest.mark.parametrize("name", ["cross_city_daily", "bike_city_daily", "condition_impact"])
+def test_city_days_shuffle_only_stations_that_are_ever_in_a_city(stations_shuffled_by, name):
+    assert stations_shuffled_by(name) == [{"urban", "named", "moved", None}]
