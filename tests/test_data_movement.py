@@ -480,3 +480,7 @@ def test_cyclist_alerts_shuffle_only_stations_that_are_ever_in_a_city(stations_s
 @pytest.mark.parametrize("name", ["cross_city_daily", "bike_city_daily", "condition_impact"])
 def test_city_days_shuffle_only_stations_that_are_ever_in_a_city(stations_shuffled_by, name):
     assert stations_shuffled_by(name) == [{"urban", "named", "moved", None}]
+
+
+def test_the_cross_report_shuffles_only_stations_that_are_ever_in_a_city(stations_shuffled_by):
+    assert stations_shuffled_by("cross_report") == [{"urban", "named", "moved", None}]
